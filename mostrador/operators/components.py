@@ -48,7 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             if edge_count == 0:
                 break
             ends = F.array("one", "other")
-            ranked = F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(seed), end), end.alias("end")))
+            ranked = F.array(
+                *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in ("one", "other"))
+            )
             labels = scratch.keep(
                 edges.select(F.explode(ends).alias("node"), F.array_min(ranked).alias("lowest"))
                 .groupBy("node")
