@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from mostrador.functions import ColumnOrName
 
 _INTEGER = r"[+-]?[0-9]+"
-_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# The usual decimal, which is too short to overflow and so has to be converted only once.
+_SHORT_DECIMAL = r"-?[0-9]{1,300}+(?:\.[0-9]*)?"
 
 
 def _whole(form: str) -> str:
@@ -28,8 +30,9 @@ def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite number with optional sign, decimal point and exponent, as a double."""
     trimmed = F.trim(text)
-    number = F.when(trimmed.rlike(_whole(_DECIMAL)), trimmed.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = trimmed.try_cast("double")
+    is_finite = trimmed.rlike(_whole(_DECIMAL)) & (F.abs(number) < float("inf"))
+    return F.when(trimmed.rlike(_whole(_SHORT_DECIMAL)) | is_finite, number)
 
 
 def parse_date(text: ColumnOrName, layout: str) -> Column:
@@ -48,5 +51,5 @@ def parse_date(text: ColumnOrName, layout: str) -> Column:
     form = re.escape(layout).replace("yyyy", "(?!0000)yyyy")
     form = re.sub("[yMd]", "[0-9]", form)
     full_year = field(year) if year == "yyyy" else F.concat(F.lit("20"), field(year))
-    iso = F.concat_ws("-", full_year, field("MM"), field("dd"))
+    iso = trimmed if layout == "yyyy-MM-dd" else F.concat_ws("-", full_year, field("MM"), field("dd"))
     return F.when(trimmed.rlike(_whole(form)), iso.try_cast("date"))

@@ -13,13 +13,21 @@ from mostrador.functions import ColumnOrName
 _WORD_START = r"(?<=[a-z0-9])(?=[A-Z])"
 
 
+def _null_only_if_null(text: ColumnOrName, cleaned: Column) -> Column:
+    """``cleaned``, written so that Spark can answer a null test from the raw ``text``.
+
+    Every join adds such a test on its key. This way it reaches the scan and cleans nothing twice.
+    """
+    return F.when(F.isnotnull(text), F.coalesce(cleaned, F.lit("")))
+
+
 def trim_text(text: ColumnOrName) -> Column:
-    return F.trim(text)
+    return _null_only_if_null(text, F.trim(text))
 
 
 def normalize_code(text: ColumnOrName) -> Column:
     """Trim and upper-case, so that codes typed in different ways compare equal."""
-    return F.upper(F.trim(text))
+    return _null_only_if_null(text, F.upper(F.trim(text)))
 
 
 def has_text(text: ColumnOrName) -> Column:

@@ -1,16 +1,31 @@
 """The yes-or-no model that the predictions share."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.sources.scratch import Scratch
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's score as a plain expression over ``features``.
+
+    ``model.transform`` would send the training summary to the executors, and with it the session,
+    which Spark 4.1 cannot serialize once any query in it has observed metrics.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    vector = F.unwrap_udt("features")
+    terms = F.transform(
+        vector["values"], lambda value, place: value * weights[F.coalesce(vector["indices"][place], place)]
+    )
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-margin))
+
+
 def fit_probability(
     examples: DataFrame, label: str, encoder: Transformer, output: str
 ) -> Callable[[DataFrame], DataFrame]:
@@ -25,13 +40,8 @@ def fit_probability(
         weighted = scratch.keep(examples.groupBy(*encoder.getInputCols(), outcome).count())
         counts = dict(weighted.groupBy("label").sum("count").collect())
         if len(counts) < 2:
-            share = (counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2)
-            return lambda rows: rows.withColumn(output, F.lit(share))
-        regression = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
-        model = regression.fit(encoder.transform(weighted))
-
-    def score(rows: DataFrame) -> DataFrame:
-        scored = model.transform(encoder.transform(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))
-
-    return score
+            probability = F.lit((counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2))
+        else:
+            regression = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
+            probability = _probability(regression.fit(encoder.transform(weighted)))
+    return lambda rows: encoder.transform(rows).select(*rows.columns, probability.alias(output))

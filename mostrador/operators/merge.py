@@ -3,6 +3,8 @@
 The rules are those of SQL. A source row overwrites every target row with its key, with nulls
 too. A null key matches nothing. No row is ever deleted. The source is read more than once, so
 pass one that is stored.
+
+None of this uses a full outer join, which Spark cannot split when one key has very many rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,19 +16,21 @@ from mostrador.operators.columns import all_present, drop_null_keys
 from mostrador.operators.joins import not_matching, split_join
 from mostrador.sources.scratch import Scratch
 
+_COPIES_PER_CHUNK = 10_000
+
 
 class RepeatedKeyError(ValueError):
     """Several source rows claim one key, so the outcome of a merge would be arbitrary."""
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys that more than one row holds."""
-    counts = drop_null_keys(df, keys).groupBy(*keys).count()
-    return counts.where(F.col("count") > 1).select(*keys)
+    """The non-null keys that more than one row holds, with the number of rows as ``_copies``."""
+    counts = drop_null_keys(df, keys).groupBy(*keys).agg(F.count("*").alias("_copies"))
+    return counts.where(F.col("_copies") > 1)
 
 
 def reject_repeated_keys(df: DataFrame, keys: Sequence[str]) -> None:
-    example = repeated_keys(df, keys).first()
+    example = repeated_keys(df, keys).select(*keys).first()
     if example is not None:
         raise RepeatedKeyError(f"more than one source row has the key {example.asDict()}")
 
@@ -36,10 +40,41 @@ def separate_conflicts(
 ) -> tuple[DataFrame, DataFrame]:
     """Collapse plain copies, then return the rows that can merge and those that share a key."""
     rows = scratch.keep(source.distinct())
-    contested = scratch.keep(repeated_keys(rows, keys))
+    contested = scratch.keep(repeated_keys(rows, keys).select(*keys))
     return split_join(rows, contested, keys, "left_anti"), split_join(rows, contested, keys, "left_semi")
 
 
+def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`upsert_all` for when both sides hold each key once. Of the source, only keys are joined."""
+    return split_join(target, source.select(*keys), keys, "left_anti").unionByName(source)
+
+
+def _further_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row ``_copies - 1`` times, made in chunks so that many tasks share a large number."""
+    first, copies = F.col("_first"), F.col("_copies")
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(2), copies, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, first)
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, copies))))
+        .drop("_copies", "_first", "_copy")
+    )
+
+
+def upsert_all(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], check_keys: bool = True
+) -> DataFrame:
+    """Overwrite every column of matched rows and insert the other source rows.
+
+    Nothing of a matched row survives, so it is simply replaced, and a key that the target repeats
+    is then topped up to its old number of rows. Turn ``check_keys`` off for a source whose keys
+    are unique by construction.
+    """
+    if check_keys:
+        reject_repeated_keys(source, keys)
+    repeats = _further_copies(split_join(source, repeated_keys(target, keys), keys), keys)
+    return replace_by_key(target, source, keys).unionByName(repeats).select(*target.columns)
+
+
 def upsert_columns(
     target: DataFrame,
     source: DataFrame,
@@ -51,10 +86,6 @@ def upsert_columns(
     """Overwrite the ``update`` columns of matched rows and insert the other source rows.
 
     ``complete`` gives inserted rows the target columns that the source lacks, such as an id.
-    Turn ``check_keys`` off for a source whose keys are unique by construction.
-
-    This is a left join and an anti join rather than one full outer join, which Spark cannot
-    split when a key has very many copies in the target.
     """
     if check_keys:
         reject_repeated_keys(source, keys)
@@ -68,16 +99,3 @@ def upsert_columns(
     unmatched = not_matching(changes, target, keys).select(*keys, "_source.*")
     inserted = unmatched.unionByName(source.where(~all_present(keys)))
     return updated.select(*target.columns).unionByName(complete(inserted))
-
-
-def upsert_all(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], check_keys: bool = True
-) -> DataFrame:
-    """Overwrite every column of matched rows and insert the other source rows."""
-    update = [name for name in target.columns if name not in keys]
-    return upsert_columns(target, source, keys, update, check_keys=check_keys)
-
-
-def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`upsert_all` with a single join, for when both sides hold each key once."""
-    return split_join(target, source.select(*keys), keys, "left_anti").unionByName(source)

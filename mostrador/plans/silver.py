@@ -12,7 +12,7 @@ from mostrador.functions.text import default_if_blank, full_name, normalize_code
 from mostrador.operators.columns import TypedField, cast_columns, drop_null_keys
 from mostrador.operators.dedup import latest_per_key, one_per_key
 from mostrador.operators.joins import split_join
-from mostrador.schemas import LINES, PURCHASES
+from mostrador.schemas import CATEGORIES, LINES, PURCHASES
 
 # What tills send as the ship date of a purchase that has not been shipped.
 NOT_SHIPPED = ("NaN", '"NaN"')
@@ -61,7 +61,7 @@ def type_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
         {
             "producto": trim_text("producto"),
             "subtotal": retail.line_subtotal("unidades", "precio_unitario"),
-            **{name: normalize_code(name) for name in ("factura", "categoria", "subcategoria")},
+            **{name: normalize_code(name) for name in ("factura", *CATEGORIES)},
         }
     )
 
@@ -94,7 +94,7 @@ def silver_customers(typed_purchases: DataFrame) -> DataFrame:
 def product_catalog(typed_lines: DataFrame) -> DataFrame:
     """One row per product name, filed under the category of its first line. It has no ids yet."""
     named = drop_null_keys(typed_lines, ["producto"])
-    order = ["detalle_id", "categoria", "subcategoria"]
+    order = ["detalle_id", *CATEGORIES]
     return one_per_key(named.select("producto", *order), ["producto"], order).drop("detalle_id")
 
 

@@ -12,7 +12,7 @@ from mostrador.operators.columns import Schema, union_by_name
 from mostrador.schemas import stamped
 from mostrador.sources.folders import SharedPath
 from mostrador.sources.scratch import new_folder
-from mostrador.sources.tables import MonthlyTable, PartitionedTable, Table, sql_string
+from mostrador.sources.tables import MonthlyTable, PartitionedTable, Table, definition, sql_string
 
 CUSTOMER_VIEW = "gold_dim_clientes"
 PRODUCT_VIEW = "gold_dim_productos"
@@ -87,22 +87,20 @@ class Warehouse:
 
     def inventory(self) -> DataFrame:
         """One row per table and view in the catalog, with its shape and its number of rows."""
-        catalog = self.spark.catalog
-
-        def describe(entry) -> DataFrame:
-            name = f"{self.database}.{entry.name}"
-            columns = catalog.listColumns(name)
-            partitioning = ",".join(column.name for column in columns if column.isPartition)
-            return self.spark.table(name).agg(
-                F.lit(entry.name).alias("object_name"),
-                F.lit("view" if entry.tableType == "VIEW" else "table").alias("object_kind"),
-                F.lit(len(columns)).alias("column_count"),
+
+        def describe(name: str) -> DataFrame:
+            entry = definition(self.spark, f"{self.database}.{name}")
+            partitioning = ",".join(entry.get("partition_columns", []))
+            return self.spark.table(f"{self.database}.{name}").agg(
+                F.lit(name).alias("object_name"),
+                F.lit("view" if entry["type"] == "VIEW" else "table").alias("object_kind"),
+                F.lit(len(entry["columns"])).alias("column_count"),
                 F.lit(partitioning or None).cast("string").alias("partition_column"),
                 F.count("*").alias("row_count"),
             )
 
-        entries = [entry for entry in catalog.listTables(self.database) if not entry.isTemporary]
-        return union_by_name(*map(describe, entries))
+        listing = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
+        return union_by_name(*(describe(row.tableName) for row in listing if not row.isTemporary))
 
 
 def row_counts(tables: Sequence[Table | MonthlyTable]) -> DataFrame:

@@ -88,23 +88,24 @@ def dominant_values(rows: DataFrame, key: str, min_share: float = 0.0075) -> Dat
     The tasks' sketches are merged in two steps, so no task has to read all of them.
     """
     most_values = int(1 / min_share) + 1
-    partial = (
+    part = (F.spark_partition_id() % _MERGE_FAN_IN).alias("part")
+    return (
         drop_null_keys(rows, [key])
-        .select(F.col(key).cast("string").alias("value"), (F.spark_partition_id() % _MERGE_FAN_IN).alias("part"))
+        .select(F.col(key).cast("string").alias("value"), part)
         .groupBy("part")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"))
-    )
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_VALUES})"
-    return (
-        partial.agg(F.sum("rows").alias("total_rows"), F.expr(f"{merged} AS sketch"))
-        .select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})")))
-        .where(F.col("count") >= F.col("total_rows") * min_share)
-        .select(
-            F.lit(key).alias("key_name"),
-            F.col("item").alias("key_value"),
-            F.col("count").alias("approx_rows"),
-            "total_rows",
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"),
+        )
+        .groupBy(F.lit(key).alias("key_name"))
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
         )
+        .select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_values})")))
+        .where(F.col("count") >= F.col("total_rows") * min_share)
+        .select("key_name", "item", "count", "total_rows")
+        .withColumnsRenamed({"item": "key_value", "count": "approx_rows"})
     )
 
 

@@ -69,6 +69,7 @@ PRODUCTS = {
     "categoria": "string",
     "subcategoria": "string",
 }
+CATEGORIES = ("categoria", "subcategoria")
 LINES = {
     "detalle_id": "bigint",
     "factura": "string",

@@ -52,6 +52,11 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def definition(spark: SparkSession, name: str) -> dict:
+    """What the catalog holds about a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+
 @dataclass(frozen=True)
 class _StoredTable:
     spark: SparkSession
@@ -67,9 +72,6 @@ class _StoredTable:
         rows = self.spark.table(self.name)
         return rows.select(*columns) if columns else rows
 
-    def _definition(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-
     def _conform(self, df: DataFrame) -> DataFrame:
         """Put the columns in the table's order, since inserts bind by position."""
         stored, given = self.read().dtypes, df.dtypes
@@ -109,7 +111,7 @@ class Table(_StoredTable):
     def _folders(self) -> tuple[str, str]:
         """The folder in use and the spare one."""
         first, second = (f"{self.location}/{copy}" for copy in _COPIES)
-        on_first = self._definition()["location"].endswith(f"/{_COPIES[0]}")
+        on_first = definition(self.spark, self.name)["location"].endswith(f"/{_COPIES[0]}")
         return (first, second) if on_first else (second, first)
 
     def overwrite(self, df: DataFrame) -> None:
@@ -162,10 +164,9 @@ class PartitionedTable(_StoredTable):
         return self._conform(df).hint("rebalance", *self.partition_columns)
 
     def _insert(self, rows: DataFrame) -> None:
-        options = self._definition().get("storage_properties", {})
-        if {key.lower(): value for key, value in options.items()}.get(
-            "partitionoverwritemode"
-        ) != "dynamic":
+        stored = definition(self.spark, self.name).get("storage_properties", {})
+        options = {key.lower(): value for key, value in stored.items()}
+        if options.get("partitionoverwritemode") != "dynamic":
             raise RuntimeError(f"{self.name} lacks partitionOverwriteMode; a write would wipe it")
         rows.write.insertInto(self.name, overwrite=True)
 

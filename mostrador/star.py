@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.retail import store_from_file
 from mostrador.operators.columns import drop_null_keys
+from mostrador.operators.dedup import one_per_key
 from mostrador.operators.joins import split_join
 from mostrador.plans import gold, silver
 from mostrador.plans.warehouse import Warehouse
-from mostrador.schemas import LINES, PURCHASES
+from mostrador.schemas import CATEGORIES, LINES, PURCHASES
 from mostrador.sources.extracts import DataFolder, Extract
 
-_CATEGORIES = ("categoria", "subcategoria")
-
 
 class Star(ABC):
     """Typed ``purchases`` and ``lines``, the ``customers`` and ``products`` dimensions, and sales."""
@@ -43,13 +42,17 @@ class WarehouseStar(Star):
         self.purchases = warehouse.purchases.read(list(PURCHASES))
         self.lines = warehouse.lines.read(list(LINES))
         self.customers = warehouse.dim_customers()
-        self.products = warehouse.dim_products()
+        self._products_by_id = warehouse.dim_products()
+        # An inherited dimension may list a name twice; lines carry the lowest of its ids.
+        self.products = one_per_key(
+            drop_null_keys(self._products_by_id, ["producto"]), ["producto"], ["producto_id"]
+        )
         self._fact = warehouse.fact.read()
 
     def sales(self, *attributes: str, lines_where: Column | None = None) -> DataFrame:
         fact = self._fact if lines_where is None else self._fact.where(lines_where)
-        if set(attributes) & {"producto", *_CATEGORIES}:
-            fact = split_join(fact, self.products, ["producto_id"])
+        if set(attributes) & {"producto", *CATEGORIES}:
+            fact = split_join(fact, self._products_by_id, ["producto_id"])
         fact_rows = F.lit(1).cast("bigint").alias("fact_rows")
         return fact.select("factura", *attributes, fact_rows, F.col("unidades").cast("bigint"), "subtotal")
 
@@ -99,10 +102,10 @@ class ExtractStar(Star):
         of_purchase = [name for name in attributes if name in PURCHASES]
         of_line = [name for name in attributes if name not in PURCHASES]
         purchases = self.purchases.select("factura", *of_purchase)
-        lines = drop_null_keys(self.typed_lines, ["producto"]).drop(*_CATEGORIES)
+        lines = drop_null_keys(self.typed_lines, ["producto"]).drop(*CATEGORIES)
         if lines_where is not None:
             lines = lines.where(lines_where)
-        if set(of_line) & set(_CATEGORIES):
+        if set(of_line) & set(CATEGORIES):
             lines = split_join(lines, self.products, ["producto"])
 
         if of_line:

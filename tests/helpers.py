@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -81,13 +80,13 @@ def cases(job, *folder_names: str):
     )
 
 
-@contextmanager
 def session_with(spark, settings: dict[str, str]):
     session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)
-    yield session
+    return session
 
 
 def physical_plan(df) -> str:
+    """The plan as it stands; once the frame has been collected, as adaptive execution left it."""
     return df._jdf.queryExecution().executedPlan().toString()
