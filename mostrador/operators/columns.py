@@ -12,6 +12,7 @@ from mostrador.functions.months import in_months, trailing_months
 from mostrador.functions.text import null_sentinels, snake_case
 
 Schema = Mapping[str, str]
+Columns = dict[str, Column]
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,8 @@ class TypedField:
         return stated.isNotNull() & self.value().isNull()
 
 
-def cast_columns(df: DataFrame, fields: Mapping[str, TypedField], strict: bool = False) -> DataFrame:
-    """Add or replace typed columns. Malformed text gives null, or fails the job if ``strict``."""
+def typed_columns(fields: Mapping[str, TypedField], strict: bool = False) -> Columns:
+    """The typed value of each field. Malformed text gives null, or fails the job if ``strict``."""
 
     def typed(field: TypedField) -> Column:
         if not strict:
@@ -40,7 +41,12 @@ def cast_columns(df: DataFrame, fields: Mapping[str, TypedField], strict: bool =
         failure = F.raise_error(F.concat(F.lit(f"malformed {field.source}: "), field.source))
         return F.when(field.is_malformed(), failure).otherwise(field.value())
 
-    return df.withColumns({name: typed(field) for name, field in fields.items()})
+    return {name: typed(field) for name, field in fields.items()}
+
+
+def cast_columns(df: DataFrame, fields: Mapping[str, TypedField], strict: bool = False) -> DataFrame:
+    """Add or replace the :func:`typed_columns` of ``fields``."""
+    return df.withColumns(typed_columns(fields, strict))
 
 
 def snake_case_columns(df: DataFrame) -> DataFrame:

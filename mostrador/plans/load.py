@@ -67,38 +67,36 @@ class Load:
     def run(self, source: str | Extract, stop_after: str | None = None) -> None:
         """Load every layer from a landing folder, or silver and gold from a raw extract.
 
-        Tables that don't depend on each other load side by side. ``stop_after`` names a table;
-        the run ends once it and its companions are stored, and can be resumed later.
+        Purchases and lines don't meet before the fact, so they load side by side. ``stop_after``
+        names one of :attr:`Warehouse.tables`; those after it are left for when the run is resumed.
         """
-        tables = self.warehouse
-        if isinstance(source, Extract):
-            stages = []
-            purchases, lines = lambda: source.purchases, lambda: source.lines
-        else:
-            stages = [
-                {
-                    tables.bronze_purchases.short_name: lambda: self.store_bronze_purchases(source),
-                    tables.bronze_lines.short_name: lambda: self.store_bronze_lines(source),
-                }
-            ]
-            purchases, lines = tables.bronze_purchases.read, tables.bronze_lines.read
-        stages += [
-            {
-                tables.customers.short_name: lambda: self.store_customers(purchases()),
-                tables.products.short_name: lambda: self.store_products(lines()),
-            },
-            {
-                tables.purchases.short_name: lambda: self.store_purchases(purchases()),
-                tables.lines.short_name: lambda: self.store_lines(lines()),
-            },
-            {tables.fact.short_name: self.store_fact},
-        ]
-        if stop_after is not None and not any(stop_after in stage for stage in stages):
+        tables, from_files = self.warehouse, not isinstance(source, Extract)
+        names = [table.short_name for table in tables.tables if from_files or table not in tables.bronze]
+        if stop_after is not None and stop_after not in names:
             raise ValueError(f"this load does not write a table {stop_after!r}")
-        for stage in stages:
-            in_parallel(self._spark, *(partial(self._once, *step) for step in stage.items()))
-            if stop_after in stage:
-                return
+        due = names[: names.index(stop_after) + 1] if stop_after else names
+
+        def step(table: Table | MonthlyTable, store: Callable, *inputs: object) -> None:
+            if table.short_name in due:
+                self._once(table.short_name, partial(store, *inputs))
+
+        def purchase_side() -> None:
+            step(tables.bronze_purchases, self.store_bronze_purchases, source)
+            raw = tables.bronze_purchases.read() if from_files else source.purchases
+            in_parallel(
+                self._spark,
+                lambda: step(tables.customers, self.store_customers, raw),
+                lambda: step(tables.purchases, self.store_purchases, raw),
+            )
+
+        def line_side() -> None:
+            step(tables.bronze_lines, self.store_bronze_lines, source)
+            raw = tables.bronze_lines.read() if from_files else source.lines
+            step(tables.products, self.store_products, raw)
+            step(tables.lines, self.store_lines, raw)
+
+        in_parallel(self._spark, line_side, purchase_side)
+        step(tables.fact, self.store_fact)
 
     def _once(self, table_name: str, store: Callable[[], object]) -> None:
         if self.journal.is_done(table_name):

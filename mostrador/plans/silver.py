@@ -1,6 +1,6 @@
 """Raw text as typed purchases, customers, products and lines. These functions write nothing."""
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from mostrador.functions import retail
 from mostrador.functions.months import month_start
 from mostrador.functions.parsing import parse_date, parse_decimal, parse_integer
 from mostrador.functions.text import default_if_blank, full_name, normalize_code, trim_text
-from mostrador.operators.columns import TypedField, cast_columns, drop_null_keys
+from mostrador.operators.columns import Columns, TypedField, drop_null_keys, typed_columns
 from mostrador.operators.dedup import latest_per_key, one_per_key
 from mostrador.operators.joins import split_join
 from mostrador.schemas import CATEGORIES, LINES, PURCHASES
@@ -39,31 +39,43 @@ LINE_TYPING = {
 CUSTOMER_RECENCY = ("fecha_orden", "venta_id", "cliente_code", "nombres", "apellidos", "tipo_cliente")
 
 
+@lru_cache(maxsize=4)
+def _purchase_rules(_application: str, strict: bool) -> tuple[Columns, Columns]:
+    """The typed fields, and what is then tidied or derived from them.
+
+    Building these takes thousands of calls to the JVM, so each application does it once.
+    """
+    days = retail.shipping_days("estado", "fecha_envio", "fecha_orden")
+    return typed_columns(PURCHASE_TYPING, strict), {
+        "periodo": month_start("fecha_orden"),
+        "dias_envio": days,
+        "grupo_dias_envio": retail.shipping_band(days),
+        "factura": normalize_code("factura"),
+        "vendedor": default_if_blank("vendedor", retail.UNKNOWN_SELLER),
+        "departamento": trim_text("departamento"),
+        "metodo_pago": trim_text("metodo_pago"),
+    }
+
+
+@lru_cache(maxsize=4)
+def _line_rules(_application: str, strict: bool) -> tuple[Columns, Columns]:
+    return typed_columns(LINE_TYPING, strict), {
+        "producto": trim_text("producto"),
+        "subtotal": retail.line_subtotal("unidades", "precio_unitario"),
+        **{name: normalize_code(name) for name in ("factura", *CATEGORIES)},
+    }
+
+
 def type_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Clean and type purchases, one row out per row in. Columns without a rule pass through."""
-    days = retail.shipping_days("estado", "fecha_envio", "fecha_orden")
-    return cast_columns(raw, PURCHASE_TYPING, strict).withColumns(
-        {
-            "periodo": month_start("fecha_orden"),
-            "dias_envio": days,
-            "grupo_dias_envio": retail.shipping_band(days),
-            "factura": normalize_code("factura"),
-            "vendedor": default_if_blank("vendedor", retail.UNKNOWN_SELLER),
-            "departamento": trim_text("departamento"),
-            "metodo_pago": trim_text("metodo_pago"),
-        }
-    )
+    typed, derived = _purchase_rules(raw.sparkSession.sparkContext.applicationId, strict)
+    return raw.withColumns(typed).withColumns(derived)
 
 
 def type_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Clean, type and price lines, one row out per row in. Columns without a rule pass through."""
-    return cast_columns(raw, LINE_TYPING, strict).withColumns(
-        {
-            "producto": trim_text("producto"),
-            "subtotal": retail.line_subtotal("unidades", "precio_unitario"),
-            **{name: normalize_code(name) for name in ("factura", *CATEGORIES)},
-        }
-    )
+    typed, derived = _line_rules(raw.sparkSession.sparkContext.applicationId, strict)
+    return raw.withColumns(typed).withColumns(derived)
 
 
 def silver_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:

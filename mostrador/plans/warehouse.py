@@ -38,6 +38,8 @@ class Warehouse:
 
         self.bronze = (self.bronze_purchases, self.bronze_lines)
         self.silver = (self.purchases, self.customers, self.products, self.lines)
+        # Each table comes after those that it is built from.
+        self.tables = (*self.bronze, *self.silver, self.fact)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -67,7 +69,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.root)}"
         )
-        for table in (*self.bronze, *self.silver, self.fact):
+        for table in self.tables:
             table.create()
         for view, table, columns in (
             (CUSTOMER_VIEW, self.customers, schemas.CUSTOMERS),

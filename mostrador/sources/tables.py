@@ -98,15 +98,18 @@ class Table(_StoredTable):
             if (time := SharedPath(self.spark, f"{folder}/_SUCCESS").modified_at())
         }
         if finished:
-            folder, columns = max(finished, key=finished.get), ""
+            self._register(max(finished, key=finished.get))
         else:
-            folder, columns = folders[0], f"({ddl(self.schema)})"
-            SharedPath(self.spark, folder).make_folder()
+            SharedPath(self.spark, folders[0]).make_folder()
+            self._register(folders[0], self.schema)
+        return self
+
+    def _register(self, folder: str, schema: Schema | None = None) -> None:
+        """Without a ``schema``, the table takes the columns of the files in ``folder``."""
+        columns = f"({ddl(schema)})" if schema else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet"
-            f" LOCATION {sql_string(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet LOCATION {sql_string(folder)}"
         )
-        return self
 
     def _folders(self) -> tuple[str, str]:
         """The folder in use and the spare one."""
@@ -121,9 +124,11 @@ class Table(_StoredTable):
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(spare)}")
 
     def overwrite_with_schema(self, df: DataFrame) -> None:
-        """Replace rows and columns in place. For raw tables, which their files can rebuild."""
-        in_use, _ = self._folders()
-        df.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=in_use)
+        """Replace rows and columns. Dropping the catalog's entry leaves the files where they are."""
+        _, spare = self._folders()
+        df.write.mode("overwrite").parquet(spare)
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self._register(spare, dict(df.dtypes))
 
     def append(self, df: DataFrame) -> None:
         self._conform(df).write.insertInto(self.name)

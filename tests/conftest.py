@@ -11,7 +11,13 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    # Thousands of tiny jobs gain more from quick compilation than from optimized code.
+    jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn700m"
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": jvm,
+    }
     session = build_session("local[*]", LOCAL_SETTINGS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
