@@ -24,6 +24,7 @@ REPORTS = {
     "product_abc_classes": products.abc_classes,
     "product_price_changes": products.price_changes,
     "promotion_results": products.promotion_comparison,
+    "category_return_rates": products.return_rates,
     "product_pairs": baskets.product_pairs,
     "basket_frequent_itemsets": baskets.frequent_subcategory_sets,
     "approx_monthly_counts": estimates.monthly_distinct_counts,

@@ -14,6 +14,7 @@ from mostrador.plans import maintenance
 from mostrador.plans.load import run_load
 from mostrador.plans.request import WINDOW_MONTHS, LoadRequest
 from mostrador.plans.warehouse import Warehouse
+from mostrador.quality import integrity
 from mostrador.reports.sales import monthly_sales
 from mostrador.session import build_session
 from mostrador.sources.extracts import Extract
@@ -69,6 +70,23 @@ def _prune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return monthly_sales(WarehouseStar(warehouse))
 
 
+def _resync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring every month in line with the last delivery, keeping the product ids."""
+    warehouse = _warehouse(spark, options).create()
+    maintenance.resync(warehouse, _loaded_extract(warehouse))
+    return monthly_sales(WarehouseStar(warehouse))
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the null, repeated and orphaned values of every key."""
+    return integrity.key_integrity(_warehouse(spark, options).create())
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the line ids that loads have set aside."""
+    return integrity.quarantined_lines(_warehouse(spark, options).create())
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the fact with its dimensions as one flat folder for a dashboard."""
     exported = maintenance.export_star(_warehouse(spark, options).create(), options.folder)
@@ -116,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on a malformed value")
     command("backfill", _backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
     command("prune", _prune)
+    command("resync", _resync)
+    command("check", _check)
+    command("quarantine", _quarantine)
     command("export", _export).add_argument("folder")
     report = command("report", _report)
     report.add_argument("name", choices=sorted(REPORTS | DATED_REPORTS))

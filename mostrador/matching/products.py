@@ -55,7 +55,8 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
         .withColumn("hole", F.explode(F.sequence(F.lit(0), F.length("segment") - dropped)))
         .withColumn("rest", F.concat(F.left("segment", hole), F.substr("segment", hole + dropped + 1)))
     )
-    return links_within_groups(materialize(holed.select("node", "context", "hole", "rest")), ["context", "hole", "rest"])
+    look = ["context", "hole", "rest"]
+    return links_within_groups(materialize(holed.select("node", *look)), look)
 
 
 def name_clusters(lines: DataFrame) -> DataFrame:

@@ -108,6 +108,7 @@ def _with_expected_sales(lines: DataFrame) -> DataFrame:
     is_control = F.col("promoted_lines") == 0
     controls = lines.where(is_control)
     common_units = controls.select(F.avg("unidades")).scalar()
+    usual_units = (F.col("units") + common_units * _CREDIBLE_LINES) / (F.col("lines") + _CREDIBLE_LINES)
     usual = (
         controls.groupBy("producto")
         .agg(
@@ -115,11 +116,7 @@ def _with_expected_sales(lines: DataFrame) -> DataFrame:
             F.count("*").alias("lines"),
             F.percentile_approx("precio_unitario", 0.5, 200).alias("usual_price"),
         )
-        .select(
-            "producto",
-            "usual_price",
-            ((F.col("units") + common_units * _CREDIBLE_LINES) / (F.col("lines") + _CREDIBLE_LINES)).alias("usual_units"),
-        )
+        .select("producto", "usual_price", usual_units.alias("usual_units"))
     )
     price_ratio = F.col("precio_unitario") / F.col("usual_price")
     compared = materialize(

@@ -44,6 +44,33 @@ def separate_conflicts(
     return split_join(rows, contested, keys, "left_anti"), split_join(rows, contested, keys, "left_semi")
 
 
+def separate_routine(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the source rows that can be taken as they are, and the rest of target and source.
+
+    A full extract sends nearly every key exactly once, for at most one stored row. The merge of
+    such a key is just its source row, so only the rest has to be deduplicated and merged. That
+    rest is found by shuffling the key columns alone. Its keys are written down, so that Spark
+    knows their size; while they fit a broadcast, neither table is shuffled in full.
+    """
+    sides = target.select(*keys, F.lit(0).alias("_sent")).union(source.select(*keys, F.lit(1)))
+    times_sent = F.sum("_sent")
+    special = scratch.keep(
+        drop_null_keys(sides, keys)
+        .groupBy(*keys)
+        .agg(((times_sent != 1) | (F.count("*") - times_sent > 1)).alias("_special"))
+        .where("_special")
+    )
+
+    def rest_of(rows: DataFrame) -> DataFrame:
+        marked = split_join(rows, special, keys, "left")
+        return marked.where(F.isnotnull("_special") | ~all_present(keys)).select(*rows.columns)
+
+    routine = split_join(drop_null_keys(source, keys), special, keys, "left_anti")
+    return routine, rest_of(target), rest_of(source)
+
+
 def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`upsert_all` for when both sides hold each key once. Of the source, only keys are joined."""
     return split_join(target, source.select(*keys), keys, "left_anti").unionByName(source)

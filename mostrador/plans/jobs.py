@@ -69,6 +69,14 @@ def merge_into_fact(warehouse: Warehouse, extract: Extract) -> list[date | None]
     return load.store_fact()
 
 
+def warehouse_after_both_loads(spark: SparkSession, folder: DataFolder) -> Warehouse:
+    """A temporary warehouse with the earlier extract loaded in full and the current one on top."""
+    load = _first_load(spark)
+    load.run(folder.previous())
+    _next_load(load.warehouse).run(folder.current())
+    return load.warehouse
+
+
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the current delivery's files, and report sales per month."""
     warehouse = Warehouse.temporary(spark)
@@ -286,6 +294,15 @@ def gold_fact_prune_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_fact_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring an incrementally loaded fact back to what a rebuild gives, rewriting only drifted months."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = warehouse_with_fact(spark, folder.previous())
+    merge_into_fact(warehouse, folder.current())
+    drifted = maintenance.resync(warehouse, folder.current())
+    return gold.monthly_totals(warehouse.fact.read()).withColumn("rewritten", in_months("periodo", drifted))
+
+
 def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored monthly report current by recomputing only the months that a merge touched."""
     folder = DataFolder(spark, data_dir)

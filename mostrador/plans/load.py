@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mostrador.operators.columns import all_present, filter_trailing_months, stamp_audit
 from mostrador.operators.keys import assign_surrogate_keys
-from mostrador.operators.merge import replace_by_key, separate_conflicts, upsert_all, upsert_columns
+from mostrador.operators.merge import replace_by_key, separate_conflicts, separate_routine, upsert_all, upsert_columns
 from mostrador.plans import bronze, gold, silver
 from mostrador.plans.journal import Journal
 from mostrador.plans.request import WINDOW_MONTHS, LoadRequest
@@ -158,8 +158,11 @@ class Load:
         rows = silver.silver_lines(typed, self.warehouse.products.read())
         if self.request.is_full:
             table.overwrite(self._stamp(rows))
-        else:
-            self._merge_by_line(rows, table)
+            return
+        with Scratch(self._spark) as scratch:
+            routine, stored, sent = separate_routine(table.read(), scratch.keep(rows), _LINE_KEY, scratch)
+            merged = self._upsert_once(stored, self._quarantine_conflicts(sent, table, scratch), _LINE_KEY)
+            table.overwrite(self._stamp(routine).unionByName(merged))
 
     def store_fact(self) -> list[Month] | None:
         """Build the fact from the stored silver tables. Returns the changed months; None is all."""
@@ -167,23 +170,19 @@ class Load:
         if self.request.is_full:
             table.overwrite(self._stamp(gold.gold_fact(purchases.read(), lines.read())))
             return None
-        recent = purchases.read_months(self.request.months)
-        return self._merge_by_line(gold.gold_fact(recent, lines.read()), table)
+        recent = gold.gold_fact(purchases.read_months(self.request.months), lines.read())
+        with Scratch(self._spark) as scratch:
+            return table.upsert(self._quarantine_conflicts(recent, table, scratch), _LINE_KEY, self._upsert_once)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return stamp_audit(rows, UPDATED_AT, self.journal.run_time)
 
-    def _merge_by_line(self, rows: DataFrame, table: Table | MonthlyTable) -> list[Month] | None:
-        """Merge by line id. Different rows that claim one id are quarantined and change nothing."""
-        with Scratch(self._spark) as scratch:
-            mergeable, conflicting = separate_conflicts(rows, _LINE_KEY, scratch)
-            rejected = self._stamp(conflicting).withColumn("run_id", F.lit(self.journal.run_id))
-            _, months = in_parallel(
-                self._spark,
-                lambda: self.warehouse.quarantine(table).write_partitions(rejected),
-                lambda: table.upsert(self._stamp(mergeable), _LINE_KEY, self._upsert_once),
-            )
-        return months
+    def _quarantine_conflicts(self, rows: DataFrame, table: Table | MonthlyTable, scratch: Scratch) -> DataFrame:
+        """Set aside different rows that claim one line id, and return the others once each, stamped."""
+        mergeable, conflicting = separate_conflicts(rows, _LINE_KEY, scratch)
+        rejected = self._stamp(conflicting).withColumn("run_id", F.lit(self.journal.run_id))
+        self.warehouse.quarantine(table).write_partitions(rejected)
+        return self._stamp(mergeable)
 
     def _upsert_once(self, target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
         """An upsert that this run can repeat, should it stop between writing and noting that down.

@@ -1,7 +1,7 @@
-"""Upkeep that regular loads leave undone: backfills, deletes, a stored report and an export."""
+"""Upkeep that regular loads leave undone: backfills, deletes, resyncs, a stored report and an export."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from mostrador.operators.joins import not_matching, split_join
 from mostrador.plans import gold, silver
 from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import MONTHLY_REPORT, UPDATED_AT
+from mostrador.session import in_parallel
+from mostrador.sources.extracts import Extract
 from mostrador.sources.folders import SharedPath
 from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import Month, Table, distinct_months
@@ -62,6 +64,26 @@ def prune_fact(warehouse: Warehouse, purchases: DataFrame, lines: DataFrame) ->
     return months
 
 
+def resync(warehouse: Warehouse, extract: Extract) -> list[Month]:
+    """Undo the drift of incremental loads; returns the months of the fact that had drifted.
+
+    Purchases, lines and the fact end up as a full load of ``extract`` would leave them. Unlike
+    a full load, this keeps the product ids and leaves alone the months that are already right.
+    ``extract`` must be the one that was loaded last, so that its products are all known.
+    """
+    now = datetime.now(UTC)
+    purchases = stamp_audit(silver.silver_purchases(extract.purchases), UPDATED_AT, now)
+    lines = silver.silver_lines(silver.type_lines(extract.lines), warehouse.products.read())
+    with Scratch(warehouse.spark) as scratch:
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.purchases.sync(scratch.keep(purchases)),
+            lambda: warehouse.lines.overwrite(stamp_audit(lines, UPDATED_AT, now)),
+        )
+        fact = scratch.keep(gold.gold_fact(warehouse.purchases.read(), warehouse.lines.read()))
+        return warehouse.fact.sync(stamp_audit(fact, UPDATED_AT, now))
+
+
 def refresh_monthly_report(warehouse: Warehouse, months: Sequence[Month] | None = None) -> Table:
     """Recompute ``months`` of the stored report from the fact, or all of it for None.
 

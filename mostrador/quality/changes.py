@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.money import money_sum
-from mostrador.functions.months import in_months
+from mostrador.functions.months import date_literal, in_months, month_number
 from mostrador.operators.columns import drop_null_keys
 
 
@@ -74,3 +74,29 @@ def fact_drift(incremental: DataFrame, rebuilt: DataFrame) -> DataFrame:
             sales(due).alias("full_sales"),
         )
     )
+
+
+def window_coverage(old: DataFrame, new: DataFrame, load_date: date) -> DataFrame:
+    """How much of the difference between two purchase tables a window of each length would load.
+
+    A row differs if one side holds more copies of it. There is one result row per length at which
+    the window reaches another month with differences. Those in undated or future months are out
+    of any window's reach, and have a null ``window_months``.
+    """
+    months_back = month_number(date_literal(load_date)) - month_number("periodo")
+    surplus = F.col("right") - F.col("left")
+    per_month = (
+        copies_on_each_side(old, new)
+        .where(surplus != 0)
+        .groupBy(F.when(months_back >= 0, months_back + 1).alias("window_months"))
+        .agg(
+            F.sum(F.greatest(surplus, F.lit(0))).alias("rows_in"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_out"),
+        )
+    )
+    # These windows see one row per calendar month.
+    by_length = Window.orderBy(F.asc_nulls_last("window_months"))
+    differences = F.sum(F.col("rows_in") + F.col("rows_out"))
+    everything = differences.over(by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    covered = F.when(F.isnotnull("window_months"), differences.over(by_length) / everything)
+    return per_month.withColumn("covered_share", covered)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from mostrador.functions.months import trailing_months
 from mostrador.operators.columns import union_by_name
 from mostrador.plans import gold, silver
-from mostrador.plans.jobs import merge_into_fact, warehouse_with_fact
+from mostrador.plans.jobs import merge_into_fact, warehouse_after_both_loads, warehouse_with_fact
 from mostrador.plans.request import WINDOW_MONTHS
-from mostrador.quality import changes, files, keys, values
+from mostrador.quality import changes, files, integrity, keys, values
 from mostrador.schemas import NAMED_FACT
 from mostrador.sources.extracts import EXTRACT_DATE, DataFolder
 from mostrador.sources.scratch import new_folder
@@ -117,3 +117,26 @@ def incremental_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = gold.with_product_names(warehouse.fact.read(), warehouse.dim_products())
     rebuilt = gold.gold_fact(current.purchases, current.lines, NAMED_FACT)
     return changes.fact_drift(loaded.select(*NAMED_FACT), rebuilt)
+
+
+def load_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of the changes between the extracts each length of load window would catch."""
+    folder = DataFolder(spark, data_dir)
+    return changes.window_coverage(
+        silver.silver_purchases(folder.previous().purchases),
+        silver.silver_purchases(folder.current().purchases),
+        EXTRACT_DATE,
+    )
+
+
+def warehouse_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the primary and foreign keys of the stored tables after an incremental load."""
+    return integrity.key_integrity(warehouse_after_both_loads(spark, DataFolder(spark, data_dir)))
+
+
+def merge_quarantine_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the line ids that an incremental load set aside, with the columns their rows disagree in."""
+    folder = DataFolder(spark, data_dir)
+    warehouse = warehouse_with_fact(spark, folder.previous())
+    merge_into_fact(warehouse, folder.current())
+    return integrity.quarantined_lines(warehouse).drop("run_id")

@@ -41,7 +41,8 @@ def rfm_scores(star: Star, as_of: date) -> DataFrame:
     """
     customers = materialize(recency_frequency_monetary(star, as_of))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    values = customers.unpivot([], [merit.cast("double").alias(name) for name, merit in merits.items()], "score", "merit")
+    as_numbers = [merit.cast("double").alias(name) for name, merit in merits.items()]
+    values = customers.unpivot([], as_numbers, "score", "merit")
     fifths_below = F.col("rows_before") * _TOP_SCORE
     steps = (
         value_positions(values, ["score"], "merit")

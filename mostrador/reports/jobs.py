@@ -114,6 +114,11 @@ def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.promotion_comparison(current_star(spark, data_dir))
 
 
+def category_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each category's monthly sales comes back as returns."""
+    return products.return_rates(current_star(spark, data_dir))
+
+
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that are bought together, with confidence and lift."""
     return baskets.product_pairs(current_star(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.money import whole_cents
+from mostrador.functions.money import money_sum, whole_cents
 from mostrador.operators.columns import drop_null_keys
 from mostrador.operators.dedup import latest_per_key
 from mostrador.operators.joins import split_join
@@ -102,3 +102,22 @@ def promotion_comparison(star: Star) -> DataFrame:
             (F.sum(F.when(compared, F.col("unidades"))) / F.sum("usual_units")).alias("units_ratio"),
         )
     )
+
+
+def return_rates(star: Star) -> DataFrame:
+    """Per category and month, the units sold and returned and the money refunded.
+
+    A return is a line with negative units. The other reports net it against sales, which hides it.
+    """
+    units = F.col("unidades").cast("bigint")
+    dated = split_join(star.lines.where(units != 0), invoice_months(star), ["factura"])
+    return (
+        split_join(dated, star.products, ["producto"])
+        .groupBy("categoria", "periodo")
+        .agg(
+            F.sum(F.greatest(units, F.lit(0))).alias("units_sold"),
+            F.sum(F.greatest(-units, F.lit(0))).alias("units_returned"),
+            F.coalesce(money_sum(F.when(units < 0, -F.col("subtotal"))), F.lit(0.0)).alias("refunds"),
+        )
+        .withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
+    )

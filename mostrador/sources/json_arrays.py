@@ -1,4 +1,8 @@
-"""JSON files that each hold one array of objects, read with every value as text."""
+"""JSON files that each hold one array of objects, read with every value as text.
+
+Spark reads a multi-line JSON file in one task. That suits small files. A large one is read in
+splits instead and cut between its objects, so a single export can hold a whole channel's sales.
+"""
 
 from collections import defaultdict
 
@@ -7,9 +11,16 @@ from pyspark.sql import functions as F
 
 from mostrador.functions import ColumnOrName
 from mostrador.functions.text import snake_case
+from mostrador.operators.joins import split_join
+from mostrador.operators.ordering import running_totals
+from mostrador.sources.scratch import materialize
+
+# Files up to this many bytes are parsed whole, which needs no shuffle.
+WHOLE_FILE_BYTES = 32 << 20
 
+_SPACE = "\ufeff \t\r\n"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INTEGER = r"-?[0-9]++(?![.eE])"
+_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
 _OTHER_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity"
 # Steps over strings, integers and punctuation to the next number that a parser would rewrite.
 _NEXT_OTHER_NUMBER = rf'\G((?:[^"0-9NI-]++|{_STRING}|{_INTEGER})*+)({_OTHER_NUMBER})'
@@ -21,7 +32,7 @@ def json_objects(document: ColumnOrName) -> Column:
     Bare numbers are put in quotes before parsing, so that ``1.50`` stays ``1.50``. A nested
     value comes back as compact JSON.
     """
-    text = F.btrim(document, F.lit("\ufeff \t\r\n"))
+    text = F.btrim(document, F.lit(_SPACE))
     quoted = F.regexp_replace(F.when(F.endswith(text, F.lit("]")), text), _NEXT_OTHER_NUMBER, '$1"$2"')
     objects = F.from_json(quoted, "array<map<string,string>>", {"allowSingleQuotes": "false"})
     # The one-element array names the parsed value, so that it is parsed only once.
@@ -29,14 +40,74 @@ def json_objects(document: ColumnOrName) -> Column:
     return F.get(complete, 0)
 
 
-def read_json_arrays(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Regroup the lines of each ``file`` into numbered pieces of ``text`` that hold whole objects.
+
+    A JSON string cannot span lines, so each line alone tells how it changes the depth of nesting.
+    A running total then shows the lines that start outside any object, and each opens a piece.
+    Files that aren't one balanced array are left out first, as they would make one huge piece.
+    """
+    text = F.btrim("value", F.lit(_SPACE))
+    bare = F.regexp_replace(text, _STRING, "")
+    numbered = lines.where(text != "").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        text.alias("text"),
+        (F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))).alias("step"),
+    )
+
+    def so_far(rows: DataFrame, **measures: Column) -> DataFrame:
+        return running_totals(rows, ["file"], ["position"], measures, block=F.col("split"))
+
+    nested = materialize(so_far(numbered, depth=F.col("step")).where(F.col("depth_total") == 0))
+    depth_before = F.col("depth") - F.col("step")
+    is_stray = (depth_before <= 0) & ~F.startswith("text", F.lit("["))
+    in_order = F.array_sort(F.collect_list(F.struct("split", "position", "text")))
+    return (
+        so_far(nested, piece=(depth_before <= 1).cast("int"), strays=is_stray.cast("int"))
+        .where(F.col("strays_total") == 0)
+        .groupBy("file", "piece", "piece_total")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+
+
+def _objects_in_splits(lines: DataFrame) -> DataFrame:
+    """The ``objects`` of each piece, for the files whose pieces all parse and join up with commas."""
+    text, is_first, is_last = F.col("text"), F.col("piece") == 1, F.col("piece") == F.col("piece_total")
+    is_enclosed = (~is_first | text.startswith("[")) & (~is_last | text.endswith("]"))
+    opening, closing = is_first.cast("int"), is_last.cast("int")
+    inside = F.btrim(F.substr(text, opening + 1, F.length(text) - opening - closing), F.lit(_SPACE))
+    listed = F.regexp_replace(inside, r"\A,|,\z", "")
+    parsed = materialize(
+        _pieces(lines).select(
+            "file",
+            (F.length(inside) - F.length(listed)).alias("commas"),
+            F.when(is_enclosed, json_objects(F.concat(F.lit("["), listed, F.lit("]")))).alias("objects"),
+        )
+    )
+    joins_up = F.sum("commas") == F.count_if(F.array_size("objects") > 0) - 1
+    files = parsed.groupBy("file").agg((F.bool_and(F.isnotnull("objects")) & joins_up).alias("is_whole"))
+    return split_join(parsed, files.where("is_whole"), ["file"], "left_semi").select("objects")
+
+
+def read_json_arrays(
+    spark: SparkSession, folder: str, name_pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """One row per object and one text column per field, with names in snake case.
 
     Files may spell a name differently. A file that doesn't parse, because it was cut off for
-    instance, gives no rows and no columns.
+    instance, gives no rows and no columns. A file above ``whole_file_bytes`` is spread over many
+    tasks, provided that it has line breaks between its objects.
     """
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter=name_pattern)
-    objects = documents.select(F.explode(json_objects("value")).alias("fields"))
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    documents = spark.read.text(folder, wholetext=True, pathGlobFilter=name_pattern).where(~is_large)
+    arrays = documents.select(json_objects("value").alias("objects"))
+    lines = spark.read.text(folder, pathGlobFilter=name_pattern).where(is_large)
+    if not lines.isEmpty():
+        arrays = arrays.union(_objects_in_splits(lines))
+    # A plain explode would add a test for empty arrays, which parses every document again.
+    objects = arrays.select(F.explode_outer("objects").alias("fields")).where(F.isnotnull("fields"))
     spellings = defaultdict(list)
     for row in objects.select(F.explode(F.map_keys("fields"))).distinct().collect():
         spellings[snake_case(row[0])].append(row[0])

@@ -223,6 +223,25 @@ class MonthlyTable(PartitionedTable):
             self._replace(merge(self.read_months(months), source, keys), months)
         return months
 
+    def sync(self, df: DataFrame) -> list[Month]:
+        """Make the table equal to ``df``, rewriting only the months that differ; returns those.
+
+        Months are compared by their number of rows and the sum of their rows' hashes, so nothing
+        but one row per month is shuffled. Timestamps are audit columns and don't count as a
+        difference. ``df`` is read twice, so pass one that is stored.
+        """
+        rows = self._conform(df)
+        compared = [name for name, kind in rows.dtypes if kind != "timestamp"]
+        row_hash = F.xxhash64(*compared, *map(F.isnull, compared)).cast("decimal(20, 0)")
+
+        def fingerprints(side: DataFrame) -> set:
+            return set(side.groupBy("periodo").agg(F.count("*"), F.sum(row_hash)).collect())
+
+        months = list({row.periodo for row in fingerprints(self.read()) ^ fingerprints(rows)})
+        if months:
+            self._replace(rows.where(in_months("periodo", months)), months)
+        return months
+
     def _replace(self, df: DataFrame, months: Iterable[Month]) -> None:
         """Dynamic overwrite skips a month without rows, so note what was written on the way."""
         written = Observation()

@@ -67,7 +67,7 @@ def job_results(request, spark, spread_spark, folders):
         for item in request.session.items
         if item.module is request.module and "result" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=8)
     yield {key: pool.submit(run, *key) for key in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 

@@ -43,7 +43,8 @@ _ODD_DAYS = [None, "", "2025-6-1", "2025-02-30", "0000-01-01", "2025-06-01T00",
 _PRODUCTS = [
     *(f"Lámpara {word} {number}" for word in ("azul", "roja", "mini") for number in range(40)),
     *("", " ", "Lampara azul 1", "LÁMPARA  azul\u00a01", "La\u0301mpara azul 1", "Lámpra azul 1", "Lmpra azul 1"),
-    *("a", "b", "ab", "ba", "Taza 😀", "Taza ﬁna", "Taza fina", "Taza ｚ", "largo " * 60, "largo " * 30 + "lago " + "largo " * 29),
+    *("a", "b", "ab", "ba", "Taza 😀", "Taza ﬁna", "Taza fina", "Taza ｚ"),
+    *("largo " * 60, "largo " * 30 + "lago " + "largo " * 29),
 ]
 
 
@@ -55,7 +56,9 @@ def _purchase(rng: random.Random, number: int) -> dict:
     day = date(2025, 6, 30) - timedelta(days=rng.choice([rng.randrange(120), rng.randrange(800)]))
     shipped, delivered = (day + timedelta(days=rng.randrange(-2, 12)) for _ in range(2))
     customer = rng.choice([1, rng.randrange(2, 90), rng.randrange(2, 90)])
-    document = rng.choice([f"{customer + 7000}", f"0000{customer + 7000}", f"20{customer:09d}", f"10{customer // 3:09d}"])
+    document = rng.choice(
+        [f"{customer + 7000}", f"0000{customer + 7000}", f"20{customer:09d}", f"10{customer // 3:09d}"]
+    )
     odd_codes = [None, "", "77", "8-", "8-0", "C9-1", "5-2-3", " 6 - 7001 ", "-4-4", f"{customer}-{customer + 7001}"]
     return raw_purchase(
         venta_id=_usually(rng, str(number), [*_ODD_INTEGERS, "12", " 12 "]),
@@ -192,7 +195,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "detalles_prev": earlier_lines,
         "compras_feed": _feed(rng, purchases),
         "productos_dim": [
-            {"producto_id": 2**33 - 7 * n, "producto": name, "categoria": "VIEJA", "fecha_actualizacion": datetime(2024, 1, 1)}
+            {
+                "producto_id": 2**33 - 7 * n,
+                "producto": name,
+                "categoria": "VIEJA",
+                "fecha_actualizacion": datetime(2024, 1, 1),
+            }
             for n, name in enumerate(names)
         ],
         "landing_files": _delivery(rng, 1, earlier_purchases, earlier_lines) + _delivery(rng, 2, purchases, lines),

@@ -1,5 +1,6 @@
 """Reading landing files, against plain Python. File contents written here are made up."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -153,6 +154,34 @@ def test_json_values_keep_their_written_text(spark, tmp_path):
     assert Counter(read) == Counter([*values, "ñ 1.0", "", None])
 
 
+def test_large_json_files_are_read_in_splits_and_only_if_whole(spark, tmp_path):
+    def objects(name: str) -> list[dict]:
+        return [{"Archivo": name, "Texto": f'{n} }}], \\"{{['} for n in range(150)]
+
+    def lines(name: str) -> list[str]:
+        return list(map(json.dumps, objects(name)))
+
+    whole = {
+        "indented": "\ufeff" + json.dumps(objects("indented"), indent=2).replace("\n", "\r\n"),
+        "by_line": "[" + ",\n".join(lines("by_line")) + "]\n\n",
+        "comma_first": "[\n" + "\n,".join(lines("comma_first")) + "\n]",
+        "one_line": json.dumps(objects("one_line")),
+    }
+    broken = {
+        "cut": "[\n" + ",\n".join(lines("cut")),
+        "no_commas": "[\n" + "\n".join(lines("no_commas")) + "\n]",
+        "scalar": "[\n" + ",\n".join([*lines("scalar"), "null"]) + "\n]",
+        "wrapped": json.dumps({"Ventas": objects("wrapped")}, indent=2),
+    }
+    for name, content in (whole | broken | {"small": '[{"Archivo": "small"}]'}).items():
+        (tmp_path / f"{name}.json").write_bytes(content.encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
+    records = read_json_arrays(session, str(tmp_path), whole_file_bytes=100)
+    assert records.columns == ["archivo", "texto"]
+    expected = [tuple(one.values()) for name in whole for one in objects(name)]
+    assert Counter(map(tuple, records.collect())) == Counter([*expected, ("small", None)])
+
+
 def test_a_promotion_column_that_no_store_sends_is_null(spark, tmp_path):
     (tmp_path / "detalles").mkdir()
     (tmp_path / "detalles" / "San Luis.csv").write_text("DetalleID|Factura\n1|B-1\n")

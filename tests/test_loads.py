@@ -145,6 +145,16 @@ def test_pruning_rewrites_only_affected_months_and_only_once(spark):
     assert rows_of(warehouse.fact.read(), "detalle_id") == [(101,), (103,)]
 
 
+def test_a_resync_ends_like_a_full_load_but_keeps_the_product_ids(spark):
+    warehouse, current = loaded_in_full(spark), sales(spark, CURRENT)
+    Load(warehouse, "Incremental", "2025-06-30").run(current)
+    products = rows_of(warehouse.dim_products())
+    february = date(2025, 2, 1)
+    assert sorted(maintenance.resync(warehouse, current)) == [february, MARCH, APRIL, JUNE]
+    assert rows_of(gold.monthly_sales(warehouse.fact.read())) == [(february, 1, 51), (MARCH, 1, 30), (JUNE, 5, 241.5)]
+    assert rows_of(warehouse.dim_products()) == products
+
+
 def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, merged, tmp_path):
     maintenance.export_star(loaded_in_full(spark), str(tmp_path / "export"))
     exported = maintenance.export_star(merged, str(tmp_path / "export"))

@@ -108,6 +108,18 @@ def test_copies_collapse_and_conflicts_are_set_aside(spark):
         assert rows_of(conflicting) == [(2, "a"), (2, None)]
 
 
+def test_only_keys_sent_once_and_stored_at_most_once_are_routine(spread_spark):
+    target = [(1, "old"), (2, "old"), (2, "old"), (3, "unsent"), (4, "old"), (None, "old")]
+    source = [(1, "new"), (2, "new"), (4, "new"), (4, "new"), (5, "added"), (None, "new")]
+    with Scratch(spread_spark) as scratch:
+        routine, stored, sent = merge.separate_routine(
+            frame(spread_spark, target, PAIRS), frame(spread_spark, source, PAIRS), ["key"], scratch
+        )
+        assert rows_of(routine) == [(1, "new"), (5, "added")]
+        assert rows_of(stored) == target[1:]
+        assert rows_of(sent) == [(2, "new"), (4, "new"), (4, "new"), (None, "new")]
+
+
 def test_surrogate_keys_are_dense_above_existing_ones_and_ignore_partitioning(spread_spark):
     names = frame(spread_spark, [(f"p{number}",) for number in range(2000)] + [("",)], "name string")
     existing = frame(spread_spark, [(5,), (2**33,)], "id bigint")

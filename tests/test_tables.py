@@ -78,6 +78,15 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, monthly):
     assert set(monthly.months()) == {MAY, JUNE, None}
 
 
+def test_a_sync_rewrites_only_the_months_that_differ(spark, monthly):
+    files = set(monthly.read_months([JANUARY]).select(F.input_file_name()).collect())
+    wanted = [START[0], START[2], START[2], (4, None, None)]
+    assert set(monthly.sync(rows(spark, *wanted))) == {MAY, JUNE, None}
+    assert rows_of(monthly.read()) == wanted
+    assert set(monthly.read_months([JANUARY]).select(F.input_file_name()).collect()) == files
+    assert monthly.sync(rows(spark, *wanted)) == []
+
+
 def test_a_listed_month_without_rows_ends_up_empty(spark, monthly):
     monthly.replace_months(rows(spark, (9, "z", JUNE)), [MAY, JUNE, date(2025, 7, 1)])
     assert rows_of(monthly.read()) == [START[0], START[3], (9, "z", JUNE)]
@@ -103,6 +112,9 @@ def test_a_raw_table_takes_on_new_columns(spark, warehouse):
     table.overwrite_with_schema(frame(spark, [("x",)], "`other field` string"))
     assert table.read().columns == ["other field"]
     assert rows_of(table.read()) == [("x",)]
+    with pytest.raises(PySparkException, match="lost"):
+        table.overwrite_with_schema(table.read().select(F.raise_error("lost").cast("string").alias("third")))
+    assert rows_of(table.read()) == [("x",)]
 
 
 def test_scratch_results_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
