@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.columns import all_present, filter_trailing_months, stamp_audit
+from mostrador.operators.columns import all_present, drop_null_keys, filter_trailing_months, stamp_audit
 from mostrador.operators.keys import assign_surrogate_keys
 from mostrador.operators.merge import replace_by_key, separate_conflicts, separate_routine, upsert_all, upsert_columns
 from mostrador.plans import bronze, gold, silver
@@ -152,17 +152,22 @@ class Load:
             table.overwrite(rows)
 
     def store_lines(self, raw_lines: DataFrame) -> None:
-        """Lines take their ids from the stored products, so those must be stored first."""
+        """Lines take their ids from the stored products, so those must be stored first.
+
+        A merge sorts out its keys on the raw lines, before products are looked up, so the largest
+        table is written only once.
+        """
         table = self.warehouse.lines
-        typed = silver.type_lines(raw_lines, self.strict)
-        rows = silver.silver_lines(typed, self.warehouse.products.read())
+        typed = drop_null_keys(silver.type_lines(raw_lines, self.strict), ["producto"])
+        with_ids = partial(silver.silver_lines, products=self.warehouse.products.read())
         if self.request.is_full:
-            table.overwrite(self._stamp(rows))
+            table.overwrite(self._stamp(with_ids(typed)))
             return
         with Scratch(self._spark) as scratch:
-            routine, stored, sent = separate_routine(table.read(), scratch.keep(rows), _LINE_KEY, scratch)
-            merged = self._upsert_once(stored, self._quarantine_conflicts(sent, table, scratch), _LINE_KEY)
-            table.overwrite(self._stamp(routine).unionByName(merged))
+            routine, stored, sent = separate_routine(table.read(), typed, _LINE_KEY, scratch)
+            mergeable = self._quarantine_conflicts(with_ids(sent), table, scratch)
+            merged = self._upsert_once(stored, mergeable, _LINE_KEY)
+            table.overwrite(self._stamp(with_ids(routine)).unionByName(merged))
 
     def store_fact(self) -> list[Month] | None:
         """Build the fact from the stored silver tables. Returns the changed months; None is all."""

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, is slower to write and has no statistics for skipping files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins count on adaptive execution to cut up the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,6 +35,9 @@ LOCAL_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.buffer.pageSize": "2m",
+    # A table of a few megabytes still has dozens of months, whose files all cores should write.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions import ColumnOrName
+from mostrador.functions import ColumnOrName, as_column
 from mostrador.functions.text import has_text, snake_case_text
 from mostrador.sources.scratch import materialize
 
@@ -35,8 +35,9 @@ def header_names(header: ColumnOrName, separator: str) -> Column:
 
 def field_count(line: ColumnOrName, separator: str) -> Column:
     """How many fields a line has; empty ones count, and a quoted separator doesn't split."""
-    escaped = re.escape(separator)
-    unquoted = F.regexp_replace(line, rf'(?<![^{escaped}])"[^"]*+"', "")
+    line = as_column(line)
+    quoted_field = rf'(?<![^{re.escape(separator)}])"[^"]*+"'
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, quoted_field, "")).otherwise(line)
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(separator))) + 1
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,8 @@ from mostrador.sources.tables import PartitionedTable
 
 BATCH = "batch_id"
 
+Store = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class BatchTable(PartitionedTable):
@@ -23,11 +25,18 @@ class BatchTable(PartitionedTable):
         rows = self._conform(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
         spread_over = [name for name in self.partition_columns if name != BATCH]
         self._insert(rows.hint("rebalance", *spread_over) if spread_over else rows)
+        # A stream writes from a session of its own, which leaves this one's list of files stale.
+        self.spark.catalog.refreshTable(self.name)
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The appended rows, or those of the batches ``before`` one."""
-        rows = self.read() if before is None else self.read().where(F.col(BATCH) < before)
-        return rows.select([name for name in self.schema if name != BATCH])
+        return self._rows_where(F.lit(True) if before is None else F.col(BATCH) < before)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        return self._rows_where(F.col(BATCH) == batch_id)
+
+    def _rows_where(self, condition: Column) -> DataFrame:
+        return self.read().where(condition).select([name for name in self.schema if name != BATCH])
 
 
 def batch_table(warehouse: Warehouse, name: str, schema: Schema, *partition_by: str) -> BatchTable:
@@ -35,28 +44,31 @@ def batch_table(warehouse: Warehouse, name: str, schema: Schema, *partition_by:
     return BatchTable(*place, (*partition_by, BATCH)).create()
 
 
-def start_batches(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    store: Callable[[DataFrame, int], None],
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``store``, with its id.
+def staged(warehouse: Warehouse, store: Store) -> Store:
+    """Write each batch down before ``store`` gets it.
 
-    The batch is written down first, so ``store`` can read it repeatedly without updating the
-    stream's state twice, and its joins are planned adaptively like those of any batch job. The
-    checkpoint lies in the warehouse, because the two only make sense together.
+    It can then be read repeatedly without updating the stream's state twice, and its joins are
+    planned adaptively like those of any batch job. A plain append needs neither.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def stage_and_store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             store(scratch.keep(batch), batch_id)
 
+    return stage_and_store
+
+
+def start_batches(
+    stream: DataFrame, warehouse: Warehouse, name: str, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """Hand each batch of new or changed rows to ``store``, with its id.
+
+    The checkpoint lies in the warehouse, because the two only make sense together.
+    """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .foreachBatch(process)
+        .foreachBatch(store)
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start()

@@ -21,7 +21,7 @@ from mostrador.sources.folders import SharedPath
 from mostrador.sources.landing import STORE_LINES
 from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import Table
-from mostrador.streaming.batches import BatchTable, batch_table, first_arrivals, start_batches
+from mostrador.streaming.batches import BatchTable, batch_table, first_arrivals, staged, start_batches
 
 FILES_PER_BATCH = 10_000
 
@@ -99,7 +99,7 @@ def start_product_keys(raw_lines: DataFrame, warehouse: Warehouse, interval: str
             products.append(stamp_audit(assign_surrogate_keys(unseen, "producto", "producto_id", known), UPDATED_AT))
         table.append(silver.silver_lines(lines, products.read()), batch_id)
 
-    return start_batches(_named_lines(raw_lines), warehouse, table.short_name, store, interval)
+    return start_batches(_named_lines(raw_lines), warehouse, table.short_name, staged(warehouse, store), interval)
 
 
 def streamed_fact(warehouse: Warehouse) -> BatchTable:
@@ -124,20 +124,20 @@ def start_fact_join(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        purchases = batch.where(F.isnull("producto")).select(*schemas.FACT_FROM_PURCHASE)
-        lines = batch.where(F.isnotnull("producto")).select(*_LINE_SIDE)
-        completed = union_by_name(
-            gold.gold_fact(purchases, line_side.rows(before=batch_id).union(lines), schemas.NAMED_FACT),
-            gold.gold_fact(purchase_side.rows(before=batch_id), lines, schemas.NAMED_FACT),
-        )
+        is_line = F.isnotnull("producto")
         in_parallel(
             warehouse.spark,
-            lambda: fact.append(completed, batch_id),
-            lambda: purchase_side.append(purchases, batch_id),
-            lambda: line_side.append(lines, batch_id),
+            lambda: purchase_side.append(batch.where(~is_line).select(*schemas.FACT_FROM_PURCHASE), batch_id),
+            lambda: line_side.append(batch.where(is_line).select(*_LINE_SIDE), batch_id),
+        )
+        completed = union_by_name(
+            gold.gold_fact(purchase_side.batch(batch_id), line_side.rows(before=batch_id + 1), schemas.NAMED_FACT),
+            gold.gold_fact(purchase_side.rows(before=batch_id), line_side.batch(batch_id), schemas.NAMED_FACT),
         )
+        fact.append(completed, batch_id)
 
-    return start_batches(drop_null_keys(arrivals, ["factura"]), warehouse, fact.short_name, store, interval)
+    invoiced = drop_null_keys(arrivals, ["factura"])
+    return start_batches(invoiced, warehouse, fact.short_name, store, interval)
 
 
 def live_monthly_report(warehouse: Warehouse) -> Table:
@@ -174,4 +174,4 @@ def start_monthly_sales(
             .agg(F.sum("new_invoices").alias("total_invoices"), money_sum("sales").alias("total_sales"))
         )
 
-    return start_batches(events, warehouse, report.short_name, store, interval)
+    return start_batches(events, warehouse, report.short_name, staged(warehouse, store), interval)

@@ -17,7 +17,7 @@ from mostrador.schemas import LOADED_AT, PURCHASE_TEXT, PURCHASES, UPDATED_AT
 from mostrador.session import in_parallel
 from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import MonthlyTable
-from mostrador.streaming.batches import BATCH, BatchTable, batch_table, first_arrivals, start_batches
+from mostrador.streaming.batches import BATCH, BatchTable, batch_table, first_arrivals, staged, start_batches
 
 ACCEPTED = "accepted"
 SHIPPING_HOURS = 168
@@ -58,7 +58,7 @@ def start_purchase_state(feed: DataFrame, warehouse: Warehouse, interval: str |
     def store(changed: DataFrame, _: int) -> None:
         table.upsert(changed, ["venta_id"], replace_by_key)
 
-    return start_batches(states.select(*PURCHASE_STATE), warehouse, table.short_name, store, interval)
+    return start_batches(states.select(*PURCHASE_STATE), warehouse, table.short_name, staged(warehouse, store), interval)
 
 
 def start_customer_upsert(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -69,7 +69,7 @@ def start_customer_upsert(feed: DataFrame, warehouse: Warehouse, interval: str |
         table.upsert(stamp_audit(changed, UPDATED_AT), ["cliente_id"], replace_by_key)
 
     customers = silver.silver_customers(silver.type_purchases(feed))
-    return start_batches(customers, warehouse, table.short_name, store, interval)
+    return start_batches(customers, warehouse, table.short_name, staged(warehouse, store), interval)
 
 
 def routed_messages(warehouse: Warehouse) -> tuple[BatchTable, BatchTable]:
@@ -165,4 +165,4 @@ def start_unshipped_alerts(feed: DataFrame, warehouse: Warehouse, interval: str
                 lambda: watched.write_partitions(still_watched.select(*_WATCHED)),
             )
 
-    return start_batches(events, warehouse, alerts.short_name, store, interval)
+    return start_batches(events, warehouse, alerts.short_name, staged(warehouse, store), interval)
