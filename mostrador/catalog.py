@@ -13,6 +13,7 @@ REPORTS = {
     "customer_type_category_sales": sales.customer_category_sales,
     "seller_monthly_ranking": sales.seller_ranking,
     "sales_growth": sales.category_growth,
+    "category_sales_bridge": sales.year_on_year_bridge,
     "daily_sales_moving_average": sales.daily_moving_averages,
     "shipping_band_shares": shipping.band_shares,
     "delivery_time_percentiles": shipping.delivery_percentiles,
@@ -38,6 +39,7 @@ REPORTS = {
 # These also take a day: the last one that counts, or the first one to predict.
 DATED_REPORTS = {
     "customer_rfm_scores": customers.rfm_scores,
+    "customer_lifecycle_monthly": customers.lifecycle,
     "customer_segments": customer_models.segment_customers,
     "customer_return_model": customer_models.predict_returns,
     "slow_shipping_model": shipping_models.predict_slow_shipping,

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from mostrador.functions import ColumnOrName, as_column
 from mostrador.functions.parsing import parse_integer
 
-# Purchase statuses run from 1 to 5: placed, paid, packed, cancelled, shipped.
-STATUSES = (1, 2, 3, 4, 5)
-CANCELLED = 4
-SHIPPED = 5
+# The status codes of a purchase.
+PLACED, PAID, PACKED, CANCELLED, SHIPPED = STATUSES = (1, 2, 3, 4, 5)
 
 # Shipping bands as dashboards label them, with the last day of the first two.
 FAST_BAND, MEDIUM_BAND, SLOW_BAND = "[0 - 3 días]", "[4 - 7 días]", "[más de 8 días]"

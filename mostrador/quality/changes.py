@@ -1,4 +1,4 @@
-"""Comparing two versions of a table, to see what an incremental load misses."""
+"""Comparing two versions of a table, to see what an incremental load or the live feed misses."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.money import money_sum
 from mostrador.functions.months import date_literal, in_months, month_number
-from mostrador.operators.columns import drop_null_keys
+from mostrador.functions.retail import STATUSES
+from mostrador.operators.columns import drop_null_keys, union_by_name
+
+FEED_OUTCOMES = ["agrees", "feed_behind", "feed_ahead", "not_in_feed", "not_in_extract"]
 
 
 def copies_on_each_side(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -100,3 +103,37 @@ def window_coverage(old: DataFrame, new: DataFrame, load_date: date) -> DataFram
     everything = differences.over(by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     covered = F.when(F.isnotnull("window_months"), differences.over(by_length) / everything)
     return per_month.withColumn("covered_share", covered)
+
+
+def reconcile_feed(messages: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Count the sales of each order month by how their status in the feed compares with the extract's.
+
+    Each side counts with its most advanced status, and an unreadable one is behind all others. A
+    sale belongs to the earliest month that either side gives it.
+    """
+    status = F.when(F.col("estado").isin(*STATUSES), F.col("estado")).otherwise(0)
+    sides = union_by_name(
+        messages.select("venta_id", "periodo", status.alias("in_feed")),
+        purchases.select("venta_id", "periodo", status.alias("in_extract")),
+    )
+    outcome = (
+        F.when(F.isnull("in_feed"), "not_in_feed")
+        .when(F.isnull("in_extract"), "not_in_extract")
+        .when(F.col("in_feed") < F.col("in_extract"), "feed_behind")
+        .when(F.col("in_feed") > F.col("in_extract"), "feed_ahead")
+        .otherwise("agrees")
+    )
+    return (
+        drop_null_keys(sides, ["venta_id"])
+        .groupBy("venta_id")
+        .agg(
+            F.min("periodo").alias("periodo"),
+            F.max("in_feed").alias("in_feed"),
+            F.max("in_extract").alias("in_extract"),
+        )
+        .withColumn("outcome", outcome)
+        .groupBy("periodo")
+        .pivot("outcome", FEED_OUTCOMES)
+        .count()
+        .fillna(0, FEED_OUTCOMES)
+    )

@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.functions.retail import store_from_file
 from mostrador.functions.text import has_text
+from mostrador.operators.columns import union_by_name
 from mostrador.sources.delimited import field_count, header_names
 from mostrador.sources.json_arrays import json_objects
 from mostrador.sources.landing import IN_PERSON, ONLINE, STORE_LINES, Feed
+from mostrador.sources.scratch import materialize
+
+# Deliveries are full extracts, so a source should keep at least this percentage of its records.
+KEPT_PERCENT = 95
 
 _LINE_END = r"\r?\n"
 
@@ -84,3 +90,44 @@ def file_audit(archive: DataFrame) -> DataFrame:
         records_where(lambda width: width < header_width).alias("short_records"),
         records_where(lambda width: width > header_width).alias("long_records"),
     )
+
+
+def delivery_volumes(archive: DataFrame, kept_percent: int = KEPT_PERCENT) -> DataFrame:
+    """Set the records that each channel and store delivered against its delivery before.
+
+    The verdict is ``missing`` or ``shrunk`` where a load would lose rows, else ``new`` or ``ok``.
+    """
+    source = (
+        F.when(STORE_LINES.owns("path"), store_from_file(F.substring_index("path", "/", -1)))
+        .when(ONLINE.owns("path"), ONLINE.prefix)
+        .otherwise(IN_PERSON.prefix)
+    )
+    sent = materialize(
+        file_audit(archive)
+        .where(F.col("outcome") != "ignored")
+        .groupBy("delivery", F.split("path", "/")[1].alias("feed"), source.alias("source"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(F.col("outcome") == "unreadable").alias("unreadable_files"),
+            F.sum("record_count").alias("record_count"),
+        )
+    )
+    expected = sent.select(
+        (F.col("delivery") + 1).alias("delivery"), "feed", "source", F.col("record_count").alias("previous_records")
+    )
+    first, last = (archive.select(bound("delivery")).scalar() for bound in (F.min, F.max))
+    counts = ("file_count", "unreadable_files", "record_count", "previous_records")
+    now, before = F.col("record_count"), F.col("previous_records")
+    verdict = (
+        F.when((now == 0) & (before > 0), "missing")
+        .when(now * 100 < before * kept_percent, "shrunk")
+        .when((now > 0) & (before == 0), "new")
+        .otherwise("ok")
+    )
+    return (
+        union_by_name(sent, expected)
+        .where((F.col("delivery") > first) & (F.col("delivery") <= last))
+        .groupBy("delivery", "feed", "source")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        .withColumn("verdict", verdict)
+    )

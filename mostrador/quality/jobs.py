@@ -25,6 +25,11 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.file_audit(DataFolder(spark, data_dir).landing_archive())
 
 
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the channels and stores that delivered fewer records than last time, or none."""
+    return files.delivery_volumes(DataFolder(spark, data_dir).landing_archive())
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw text columns for nulls, blanks, padding, distinct values and length."""
     extract = DataFolder(spark, data_dir).current()
@@ -81,6 +86,11 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sale_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of sale numbers that are missing from the extract."""
+    return keys.missing_sale_numbers(current_star(spark, data_dir).purchases)
+
+
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each invoice's total at the till with the sum of its lines."""
     star = current_star(spark, data_dir)
@@ -129,6 +139,14 @@ def load_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the status that the live feed gives each sale with the status in the extract."""
+    folder = DataFolder(spark, data_dir)
+    return changes.reconcile_feed(
+        silver.silver_purchases(folder.feed()), silver.silver_purchases(folder.current().purchases)
+    )
+
+
 def warehouse_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the primary and foreign keys of the stored tables after an incremental load."""
     return integrity.key_integrity(warehouse_after_both_loads(spark, DataFolder(spark, data_dir)))

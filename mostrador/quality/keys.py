@@ -1,4 +1,4 @@
-"""Audits of keys: repeats, orphans and the lines that joins lose or multiply."""
+"""Audits of keys: repeats, gaps, orphans and the lines that joins lose or multiply."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from mostrador.functions.parsing import parse_decimal
 from mostrador.functions.text import has_text
 from mostrador.operators.columns import drop_null_keys, union_by_name
 from mostrador.operators.joins import split_join
+from mostrador.operators.ordering import with_previous_row
 
 
 def repeated_key_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +27,26 @@ def repeated_key_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def missing_sale_numbers(purchases: DataFrame) -> DataFrame:
+    """Each run of sale numbers that no purchase has, with the order dates of the sales around it.
+
+    Runs are found between neighbours and never spelled out, so a stray huge number costs one row.
+    """
+    sales = drop_null_keys(purchases, ["venta_id"]).groupBy("venta_id").agg(F.min("fecha_orden").alias("ordered"))
+    number, before = F.col("venta_id"), F.col("previous.venta_id")
+    return (
+        with_previous_row(sales, [], ["venta_id"])
+        .where(before + 1 < number)
+        .select(
+            (before + 1).alias("first_missing"),
+            (number - 1).alias("last_missing"),
+            F.try_subtract(number - 1, before).alias("missing_count"),
+            F.col("previous.ordered").alias("ordered_before"),
+            F.col("ordered").alias("ordered_after"),
+        )
+    )
+
+
 def reconcile_invoices(typed_purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Set each invoice's total at the till against its lines, and expose orphans on both sides.
 

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.money import money_sum
+from mostrador.functions.money import exact_sum, money_sum
 from mostrador.functions.months import date_literal, month_number, month_start
 from mostrador.functions.text import has_text, normalize_code
 from mostrador.operators.columns import drop_null_keys
 from mostrador.operators.dedup import latest_per_key
+from mostrador.operators.joins import split_join
 from mostrador.operators.ordering import value_positions, with_previous_row
-from mostrador.plans.gold import customer_count
+from mostrador.plans.gold import customer_count, join_purchase_lines, total_sales
 from mostrador.sources.scratch import materialize
 from mostrador.star import ExtractStar, Star
 
@@ -74,6 +75,40 @@ def cohort_retention(star: Star) -> DataFrame:
     )
 
 
+def lifecycle(star: Star, as_of: date) -> DataFrame:
+    """Account for the change in active customers from each month to the next, up to ``as_of``.
+
+    An active customer is new, retained from the month before, or back after a break. One who was
+    active in the month before but not in this one has lapsed. A window holds one row per month.
+    """
+    day, month = date_literal(as_of), month_number("periodo")
+    months = Window.partitionBy("cliente_id").orderBy("periodo")
+    since, until = month - F.lag(month).over(months), F.lead(month).over(months) - month
+    active = (
+        star.purchases.where(F.isnotnull("cliente_id") & (F.col("fecha_orden") <= day))
+        .select("cliente_id", "periodo")
+        .distinct()
+        .select(
+            "periodo",
+            F.when(since.isNull(), "new").when(since == 1, "retained").otherwise("reactivated").alias("state"),
+            F.when(~until.eqNullSafe(1), F.add_months("periodo", 1)).alias("lapses_in"),
+        )
+    )
+    lapse = F.struct(F.col("lapses_in").alias("periodo"), F.lit("lapsed").alias("state"))
+    return (
+        active.select(F.inline(F.array(F.struct("periodo", "state"), lapse)))
+        .where(F.col("periodo") <= day)
+        .groupBy("periodo")
+        .agg(
+            F.count_if(F.col("state") != "lapsed").alias("active_customers"),
+            *(
+                F.count_if(F.col("state") == state).alias(f"{state}_customers")
+                for state in ("new", "retained", "reactivated", "lapsed")
+            ),
+        )
+    )
+
+
 def channel_moves(star: Star) -> DataFrame:
     """From which channel to which customers move between successive purchases, and how soon."""
     visits = (
@@ -123,3 +158,20 @@ def type_history(star: ExtractStar) -> DataFrame:
             F.lead("fecha_orden").over(days).alias("valid_to"),
         )
     )
+
+
+def type_restatement(star: ExtractStar) -> DataFrame:
+    """Each year's sales by the customer type on the purchase and the type that the dimension holds now."""
+    purchases = drop_null_keys(star.typed_purchases, ["cliente_id"]).select(
+        "factura",
+        "cliente_id",
+        F.year("fecha_orden").alias("order_year"),
+        normalize_code("tipo_cliente").alias("type_at_purchase"),
+    )
+    invoices = star.lines.groupBy("factura").agg(exact_sum("subtotal").alias("subtotal"))
+    return (
+        split_join(join_purchase_lines(purchases, invoices), star.customers, ["cliente_id"])
+        .groupBy("order_year", "type_at_purchase", F.col("tipo_cliente").alias("current_type"))
+        .agg(customer_count(), total_sales())
+        .withColumn("is_restated", ~F.equal_null("type_at_purchase", "current_type"))
+    )

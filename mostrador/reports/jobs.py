@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.operators.columns import union_by_name
+from mostrador.plans import silver
 from mostrador.reports import baskets, customers, estimates, products, sales, shipping
-from mostrador.sources.extracts import EXTRACT_DATE
+from mostrador.sources.extracts import EXTRACT_DATE, DataFolder
 from mostrador.sources.scratch import materialize
 from mostrador.star import current_star
 
@@ -49,6 +50,11 @@ def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_growth(current_star(spark, data_dir))
 
 
+def category_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's change in sales since the year before by volume, price and range."""
+    return sales.year_on_year_bridge(current_star(spark, data_dir))
+
+
 def daily_sales_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each department a gapless daily sales series with moving averages."""
     return sales.daily_moving_averages(current_star(spark, data_dir))
@@ -74,6 +80,11 @@ def unshipped_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.daily_backlog(current_star(spark, data_dir))
 
 
+def status_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure from the feed how long payment, packing, shipping and cancellation take."""
+    return shipping.step_durations(silver.type_purchases(DataFolder(spark, data_dir).feed()))
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and money spent."""
     return customers.rfm_scores(current_star(spark, data_dir), EXTRACT_DATE)
@@ -84,6 +95,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(current_star(spark, data_dir))
 
 
+def customer_lifecycle_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's new, retained, reactivated and lapsed customers."""
+    return customers.lifecycle(current_star(spark, data_dir), EXTRACT_DATE)
+
+
 def customer_channel_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how customers move between channels from one purchase to the next."""
     return customers.channel_moves(current_star(spark, data_dir))
@@ -94,6 +110,11 @@ def customer_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.type_history(current_star(spark, data_dir))
 
 
+def customer_type_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each year's sales the overwriting dimension moves to another customer type."""
+    return customers.type_restatement(current_star(spark, data_dir))
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best-selling products of each category in each month."""
     return products.top_products(current_star(spark, data_dir))

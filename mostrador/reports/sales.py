@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.money import money_sum, whole_cents
 from mostrador.functions.months import month_number
 from mostrador.functions.retail import UNKNOWN_SELLER
-from mostrador.operators.columns import drop_null_keys
+from mostrador.operators.columns import drop_null_keys, union_by_name
 from mostrador.operators.joins import split_join
 from mostrador.operators.ordering import rank_descending
 from mostrador.plans import gold
@@ -118,6 +118,49 @@ def category_growth(star: Star) -> DataFrame:
     )
 
 
+def year_on_year_bridge(star: Star) -> DataFrame:
+    """Split the change in each category's monthly sales since the year before into four causes.
+
+    Products sold in both months give a volume effect, at last year's mean price, and a price effect.
+    The others are gained or dropped. The price effect takes the rounding, so the four add up to the
+    change. Returns are left out, and so are months without a counterpart.
+    """
+    is_paid = (F.col("unidades") > 0) & (F.col("subtotal") > 0)
+    monthly = materialize(
+        drop_null_keys(star.sales("periodo", "producto", lines_where=is_paid), ["periodo"])
+        .groupBy("producto", "periodo")
+        .agg(F.sum("unidades").alias("units"), money_sum("subtotal").alias("sales"))
+    )
+    year_before = monthly.withColumn("periodo", F.add_months("periodo", 12)).withColumnsRenamed(
+        {"units": "prior_units", "sales": "prior_sales"}
+    )
+    products = (
+        union_by_name(monthly, year_before)
+        .groupBy("producto", "periodo")
+        .agg(*(F.sum(name).alias(name) for name in ("units", "sales", "prior_units", "prior_sales")))
+    )
+
+    def effect(amount: Column) -> Column:
+        return F.coalesce(money_sum(amount), F.lit(0.0))
+
+    sales, prior_sales = F.col("sales"), F.col("prior_sales")
+    added_units = F.col("units") - F.col("prior_units")
+    explained = sum(map(whole_cents, ("prior_sales", "gained_effect", "dropped_effect", "volume_effect")))
+    return (
+        split_join(products, star.products, ["producto"])
+        .groupBy("categoria", "periodo")
+        .agg(
+            money_sum(prior_sales).alias("prior_sales"),
+            money_sum(sales).alias("total_sales"),
+            effect(F.when(prior_sales.isNull(), sales)).alias("gained_effect"),
+            effect(F.when(sales.isNull(), -prior_sales)).alias("dropped_effect"),
+            effect(added_units * prior_sales / F.col("prior_units")).alias("volume_effect"),
+        )
+        .dropna(subset=["prior_sales", "total_sales"])
+        .withColumn("price_effect", (whole_cents("total_sales") - explained) / 100)
+    )
+
+
 def daily_moving_averages(star: Star) -> DataFrame:
     """Each department's sales for every day from its first to its last, with 7 and 28-day means."""
     daily = (

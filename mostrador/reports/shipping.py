@@ -5,10 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.retail import CANCELLED, SHIPPED, STATUSES
+from mostrador.functions.months import month_start
+from mostrador.functions.retail import CANCELLED, PACKED, PAID, PLACED, SHIPPED, STATUSES
 from mostrador.operators.columns import drop_null_keys
+from mostrador.schemas import LOADED_AT
 from mostrador.star import Star
 
+# The steps of fulfilment, each with the status that starts it and the one that ends it.
+STEPS = {
+    "payment": (PLACED, PAID),
+    "packing": (PAID, PACKED),
+    "shipping": (PACKED, SHIPPED),
+    "cancellation": (PLACED, CANCELLED),
+}
+
 
 def band_shares(star: Star) -> DataFrame:
     """How the shipped purchases of each month and department spread over the shipping bands."""
@@ -72,3 +82,34 @@ def daily_backlog(star: Star) -> DataFrame:
         .agg(F.sum(1 - F.col("is_exit")).alias("entered_count"), F.sum("is_exit").alias("left_count"))
         .withColumn("backlog", F.sum(F.col("entered_count") - F.col("left_count")).over(so_far))
     )
+
+
+def step_durations(typed_messages: DataFrame) -> DataFrame:
+    """The hours that each of the ``STEPS`` takes, per channel and month in which it started.
+
+    A status counts from its first message. Where the end was reported before the start, the
+    purchase is counted as overtaken and left out of the hours.
+    """
+    reached = (
+        drop_null_keys(typed_messages, ["venta_id"])
+        .groupBy("venta_id", "tipo_compra")
+        .pivot("estado", list(STATUSES))
+        .agg(F.min(LOADED_AT))
+    )
+    spans = [
+        F.struct(F.col(str(start)).alias("start"), F.col(str(end)).alias("end")).alias(step)
+        for step, (start, end) in STEPS.items()
+    ]
+    seconds = (F.col("span.end") - F.col("span.start")).cast("bigint")
+    measured = F.when(seconds >= 0, seconds)
+    return (
+        reached.unpivot("tipo_compra", spans, "step", "span")
+        .where(seconds.isNotNull())
+        .groupBy(month_start("span.start").alias("start_month"), "tipo_compra", "step")
+        .agg(
+            F.count("*").alias("purchase_count"),
+            F.count_if(seconds < 0).alias("overtaken_count"),
+            (F.avg(measured) / 3600).alias("average_hours"),
+            (F.max(measured) / 3600).alias("max_hours"),
+        )
+    )

@@ -15,7 +15,7 @@ from mostrador.sources.extracts import DataFolder
 from mostrador.sources.folders import SharedPath
 from mostrador.sources.landing import unpack_files
 from mostrador.sources.scratch import materialize, new_folder
-from mostrador.streaming import lines, purchases
+from mostrador.streaming import lines, purchases, traffic
 from mostrador.streaming.replay import Inbox, in_arrival_order, replay, scattered
 
 Start = Callable[[DataFrame, Warehouse], StreamingQuery]
@@ -58,6 +58,12 @@ def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.unshipped_alerts(_replay_feed(spark, data_dir, purchases.start_unshipped_alerts)).rows()
 
 
+def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the feed's messages per hour and channel as they arrive."""
+    warehouse = _replay_feed(spark, data_dir, traffic.start_hourly_traffic)
+    return traffic.hourly_traffic(warehouse).read(list(traffic.HOURLY_TRAFFIC))
+
+
 def stream_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the line files of all deliveries as they land, each exactly once."""
     archive, warehouse = DataFolder(spark, data_dir).landing_archive(), Warehouse.temporary(spark)

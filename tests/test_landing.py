@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from mostrador.plans import bronze
 from mostrador.plans import jobs as loads
 from mostrador.quality import jobs as audits
+from mostrador.quality.files import delivery_volumes
 from mostrador.schemas import LINE_FIELDS, LINE_TEXT, PURCHASE_FIELDS, PURCHASE_TEXT
 from mostrador.sources.delimited import read_delimited
 from mostrador.sources.json_arrays import read_json_arrays
@@ -116,6 +117,39 @@ def test_every_file_is_accounted_for(job, folder, result, folders):
     )
 
 
+@cases(audits.delivery_volume_check, "given", "awkward")
+def test_each_source_is_set_against_its_delivery_before(job, folder, result, folders):
+    def records_per_source(delivery: int) -> Counter:
+        tables = delivered(folders[folder], delivery)
+        channels = [("compras", record["tipo_compra"]) for record in tables["bronze_compras"]]
+        stores = [("detalles", record["nombre_archivo"].split(".")[0]) for record in tables["bronze_detalles"]]
+        return Counter(channels + stores)
+
+    assert set(result["delivery"].to_pylist()) == {2}
+    for delivery, column in ((1, "previous_records"), (2, "record_count")):
+        counts = {(feed, source): count for feed, source, count in tuples(result, ["feed", "source", column])}
+        assert Counter(counts) == records_per_source(delivery)
+
+
+def test_a_source_that_shrinks_or_stays_away_is_flagged(spark):
+    sizes = {"Igual": (20, 19), "Menos": (20, 18), "Cerrada": (5, None), "Nueva": (None, 5)}
+    files = [
+        (f"d{delivery}/detalles/{store}.csv", delivery, "Factura\n" + "B-1\n" * size)
+        for store, per_delivery in sizes.items()
+        for delivery, size in enumerate(per_delivery, 1)
+        if size
+    ]
+    files += [("d1/compras/Online.json", 1, "[{}]"), ("d2/compras/Online.json", 2, "[{}")]
+    volumes = delivery_volumes(frame(spark, files, "path string, delivery int, content string"))
+    assert rows_of(volumes, "source", "file_count", "unreadable_files", "verdict") == [
+        ("Cerrada", 0, 0, "missing"),
+        ("Igual", 1, 0, "ok"),
+        ("Menos", 1, 0, "shrunk"),
+        ("Nueva", 1, 0, "new"),
+        ("Online", 1, 1, "missing"),
+    ]
+
+
 @cases(audits.landing_header_drift, "given", "awkward")
 def test_header_layouts_are_set_against_the_expected_one(job, folder, result, folders):
     feeds = {"Presencial": ("compras", PURCHASE_FIELDS), "detalles": ("detalles", LINE_FIELDS)}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mostrador.jobs import all_jobs
-from mostrador.streaming import batches, jobs, lines, purchases, replay
+from mostrador.streaming import batches, jobs, lines, purchases, replay, traffic
 from tests.helpers import assert_same_rows, extract, query, raw_purchase, rows_of, tuples
 
 STATEMENTS = {
@@ -15,6 +15,7 @@ STATEMENTS = {
     "stream_customers_upsert": "stream_customers_upsert",
     "stream_late_purchase_routing": "stream_late_purchase_routing",
     "stream_unshipped_alerts": "stream_unshipped_alerts",
+    "stream_hourly_traffic": "stream_hourly_traffic",
     "stream_fact_join": "stream_fact_join",
     "stream_monthly_sales": "stream_monthly_sales",
     "stream_product_keys": "streamed_products",
@@ -43,7 +44,7 @@ def crashed_batches(monkeypatch) -> list[int]:
 
         replay.replay(releases, start_again)
 
-    for module in (purchases, lines):
+    for module in (purchases, lines, traffic):
         monkeypatch.setattr(module, "start_batches", start_batches)
     monkeypatch.setattr(jobs, "replay", replay_with_restarts)
     return crashed
