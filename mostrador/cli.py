@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from mostrador.catalog import DATED_REPORTS, REPORTS
 from mostrador.jobs import all_jobs
 from mostrador.plans import maintenance
-from mostrador.plans.load import run_load
+from mostrador.plans.journal import run_history
+from mostrador.plans.load import LAYERS, run_load
 from mostrador.plans.request import WINDOW_MONTHS, LoadRequest
-from mostrador.plans.warehouse import Warehouse
-from mostrador.quality import integrity
+from mostrador.plans.warehouse import Warehouse, row_counts
+from mostrador.quality import files, integrity
 from mostrador.reports.sales import monthly_sales
 from mostrador.session import build_session
 from mostrador.sources.extracts import Extract
+from mostrador.sources.landing import archive_folder
 from mostrador.star import ExtractStar, WarehouseStar
+from mostrador.streaming.lines import landed_lines, start_file_ingest
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_LANDING_AUDITS = {"files": files.file_audit, "headers": files.header_drift, "volumes": files.delivery_volumes}
+
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.database, options.warehouse)
@@ -32,21 +37,42 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _warehouse(spark, options).create().inventory()
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Audit the files, headers or volumes of a folder of deliveries, before loading one."""
+    return _LANDING_AUDITS[options.subject](archive_folder(spark, options.deliveries))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load a delivery of landing files through all layers, and report sales per month."""
+    """Load a delivery of landing files, and report sales per month or, short of gold, row counts."""
     warehouse = _warehouse(spark, options)
     run_load(
         warehouse,
         options.landing,
         options.mode,
         options.date,
+        options.through,
         run_id=options.run_id,
         window_months=options.window_months,
         strict=options.strict,
+        cut_documents=options.cut_documents,
     )
+    if options.through != "gold":
+        return row_counts([*warehouse.bronze, *warehouse.silver])
     return monthly_sales(WarehouseStar(warehouse))
 
 
+def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the loads so far, with the run ids that resume the unfinished ones."""
+    return run_history(_warehouse(spark, options))
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Append the line files that have landed since the last call to a raw table."""
+    warehouse = _warehouse(spark, options).create()
+    start_file_ingest(options.deliveries, warehouse, options.every).awaitTermination()
+    return row_counts([landed_lines(warehouse)])
+
+
 def _loaded_extract(warehouse: Warehouse) -> Extract:
     """The last delivery as the raw tables hold it. An empty one would wipe whatever follows it."""
     extract = Extract(warehouse.bronze_purchases.read(), warehouse.bronze_lines.read())
@@ -106,6 +132,13 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_jobs()[options.name](spark, options.data_dir)
 
 
+def _describe_jobs(name: str | None) -> str:
+    descriptions = {job_name: inspect.getdoc(job) for job_name, job in all_jobs().items()}
+    if name:
+        return descriptions[name]
+    return "\n".join(f"{job_name:32} {text.splitlines()[0]}" for job_name, text in descriptions.items())
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -125,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("setup", _setup)
+    audit = command("audit", _audit, on_warehouse=False)
+    audit.add_argument("subject", choices=_LANDING_AUDITS)
+    audit.add_argument("deliveries", help="a folder with one subfolder per delivery")
     load = command("load", _load)
     load.add_argument("landing", help="a folder with compras/ and detalles/")
     load.add_argument("--mode", help="Historico, or Incremental by default")
@@ -132,6 +168,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--window-months", type=int, default=WINDOW_MONTHS)
     load.add_argument("--run-id", help="give the id of a stopped run to resume it")
     load.add_argument("--strict", action="store_true", help="fail on a malformed value")
+    load.add_argument("--through", choices=LAYERS, default="gold", help="the last layer to load")
+    load.add_argument("--cut-documents", action="store_true", help="store eight characters of each document")
+    command("runs", _runs)
+    watch = command("watch", _watch)
+    watch.add_argument("deliveries", help="a folder with one subfolder per delivery")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
     command("backfill", _backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
     command("prune", _prune)
     command("resync", _resync)
@@ -144,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, on_warehouse=False)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="NAME")
     job.add_argument("data_dir")
-    commands.add_parser("jobs", help="List the jobs that run on a data folder.")
+    listing = commands.add_parser("jobs", help="List the jobs that run on a data folder, or describe one.")
+    listing.add_argument("name", nargs="?", choices=sorted(all_jobs()), metavar="NAME")
     return parser
 
 
@@ -152,8 +195,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+        print(_describe_jobs(options.name))
         return
     if options.command == "load":
         try:

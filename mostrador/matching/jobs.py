@@ -7,15 +7,27 @@ from mostrador.star import current_star
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the customer ids that share identity documents, directly or through others."""
+    """Link the customer ids that share identity documents, directly or through others.
+
+    Someone who registers again looks like a new customer and splits their history. Returns every id
+    with the lowest id of its cluster. Placeholder documents link nobody.
+    """
     return customers.identity_clusters(current_star(spark, data_dir).typed_purchases)
 
 
 def customer_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the ids of one person by names and region too, where no document is shared."""
+    """Link the ids of one person by names and region too, where no document is shared.
+
+    Ids that share a document teach how duplicates tend to agree, and rare names count for more than
+    common ones. Returns every id with its cluster and the evidence for it.
+    """
     return customers.link_records(current_star(spark, data_dir).typed_purchases)
 
 
 def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of one product, and name the usual one."""
+    """Group the spellings of one product, and name the usual one.
+
+    The name is the product's only key, so a typo makes a new product and splits its sales. Returns
+    every name with the most used spelling of its cluster, ready to use as a correction table.
+    """
     return products.name_clusters(current_star(spark, data_dir).lines)

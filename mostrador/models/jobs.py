@@ -15,40 +15,72 @@ LAST_QUARTER = shift_month(EXTRACT_DATE, -2)
 
 
 def slow_shipping_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each recent order its chance of falling into the slowest shipping band."""
+    """Give each recent order its chance of falling into the slowest shipping band.
+
+    Risky orders can then be expedited, or the customer warned. The last six months are scored, and
+    ``is_slow`` holds the real outcome where it is known.
+    """
     return shipping.predict_slow_shipping(current_star(spark, data_dir), LAST_HALF_YEAR)
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn categories from product names, and propose one for each product that has none."""
+    """Learn categories from product names, and propose one for each product that has none.
+
+    Products without a category fall out of category reports. About a fifth of the labelled products are
+    held out and predicted too, which shows how far to trust the proposals.
+    """
     return categories.predict_categories(current_star(spark, data_dir))
 
 
 def customer_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each known customer their chance of buying again within six months."""
+    """Give each known customer their chance of buying again within six months.
+
+    Low scores mark whom to win back. The model sees nothing of the last six months, and ``came_back``
+    holds what happened in them.
+    """
     return customers.predict_returns(current_star(spark, data_dir), LAST_HALF_YEAR)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster customers into five segments of similar recency, frequency and money spent."""
+    """Cluster customers into five segments of similar recency, frequency and money spent.
+
+    Five groups are easier to address than 125 combinations of scores. Measures are compared on a log
+    scale, so that a few very large buyers don't decide the segments.
+    """
     return customers.segment_customers(current_star(spark, data_dir), EXTRACT_DATE)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to each customer ten products that they have not bought yet."""
+    """Recommend to each customer ten products that they have not bought yet.
+
+    Popular products are weighted by the customer's taste in subcategories. The last six months are held
+    back for judging the result. The walk-in id is many people and gets no list.
+    """
     return recommendations.recommend_products(current_star(spark, data_dir), LAST_HALF_YEAR)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each category's units for three months, and set that against what was sold."""
+    """Forecast each category's units for three months, and set that against what was sold.
+
+    Purchasing orders a quarter ahead. The extract's last quarter is forecast from the months before it,
+    so the error can be read off each row. Returns are not netted.
+    """
     return demand.forecast_units(current_star(spark, data_dir), LAST_QUARTER)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per category how the units on a line respond to its price."""
+    """Estimate per category how the units on a line respond to its price.
+
+    Cheap products sell in larger numbers anyway, so each product is compared only with itself. An
+    elasticity of -0.5 means that 10% off sells about 5% more units.
+    """
     return demand.price_elasticities(current_star(spark, data_dir))
 
 
 def promotion_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each promotion's extra sales, net of season and of what other products lost."""
+    """Estimate each promotion's extra sales, net of season and of what other products lost.
+
+    Most of what sells under a promotion would have sold anyway. Returns one row per promotion, with a
+    standard error to tell a real effect from noise.
+    """
     return demand.promotion_uplift(current_star(spark, data_dir))

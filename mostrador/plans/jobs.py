@@ -78,14 +78,24 @@ def warehouse_after_both_loads(spark: SparkSession, folder: DataFolder) -> Wareh
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every layer from the current delivery's files, and report sales per month."""
+    """Rebuild every layer from the current delivery's files, and report sales per month.
+
+    This is the first load of a warehouse, and the way to start over. Nothing that the tables held
+    survives, product ids included. Returns one row per month of the stored fact, undated purchases
+    first.
+    """
     warehouse = Warehouse.temporary(spark)
     run_load(warehouse, _landing(spark, data_dir, CURRENT_DELIVERY), "Historico", LOAD_DATE)
     return gold.monthly_sales(warehouse.fact.read())
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the earlier delivery in full and the current one on top, and report sales per month."""
+    """Load the earlier delivery in full and the current one on top, and report sales per month.
+
+    This is the routine load. Customers, products and lines are merged whatever their age, while
+    purchases and the fact take only the last three months. Older months of the report therefore keep
+    their earlier values.
+    """
     warehouse = Warehouse.temporary(spark)
     run_load(warehouse, _landing(spark, data_dir, EARLIER_DELIVERY), "Historico", LOAD_DATE)
     run_load(warehouse, _landing(spark, data_dir, CURRENT_DELIVERY), "Incremental", LOAD_DATE)
@@ -93,7 +103,12 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an incremental load twice and resume it, then sum up each silver and gold table."""
+    """Stop an incremental load twice and resume it, then sum up each silver and gold table.
+
+    A load writes five tables without a transaction around them, so it has to survive a stop in between.
+    Each attempt here knows only the run id. Returns each table's rows, distinct keys and sales, which
+    equal those of an unbroken run.
+    """
     folder, load = DataFolder(spark, data_dir), _first_load(spark)
     load.run(folder.previous())
     warehouse = load.warehouse
@@ -119,21 +134,35 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_purchases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current delivery's in-person CSV and online JSON purchases as one raw table."""
+    """Store the current delivery's in-person CSV and online JSON purchases as one raw table.
+
+    Values stay as they were written, so that a cleaning rule can change without a new delivery. A JSON
+    file that was cut off gives no rows. Returns one row per record, with its channel in
+    ``tipo_compra``.
+    """
     load = _first_load(spark)
     load.store_bronze_purchases(_landing(spark, data_dir, CURRENT_DELIVERY))
     return load.warehouse.bronze_purchases.read(list(schemas.PURCHASE_TEXT))
 
 
 def bronze_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current delivery's line files, each read by its own header, as one raw table."""
+    """Store the current delivery's line files, each read by its own header, as one raw table.
+
+    Stores reorder, omit and add columns, which a read by position would mix up without a word. Returns
+    one row per record. Its file name is kept because nothing else tells which store sent it.
+    """
     load = _first_load(spark)
     load.store_bronze_lines(_landing(spark, data_dir, CURRENT_DELIVERY))
     return load.warehouse.bronze_lines.read(list(schemas.LINE_TEXT))
 
 
 def bronze_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both deliveries into the raw tables in turn, and count the values left in each column."""
+    """Load both deliveries into the raw tables in turn, and count the values left in each column.
+
+    The raw tables follow the files: columns that the latest delivery lacks go, and new ones come.
+    Returns one row per table and column, which shows a field that has appeared or has stopped being
+    filled.
+    """
     warehouse = Warehouse.temporary(spark)
     for delivery in (EARLIER_DELIVERY, CURRENT_DELIVERY):
         landing = _landing(spark, data_dir, delivery)
@@ -142,14 +171,22 @@ def bronze_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_layer_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the four typed tables from the current extract, and count their rows."""
+    """Rebuild the four typed tables from the current extract, and count their rows.
+
+    Run it after a change to the cleaning rules. Products are stored before lines, which take their ids.
+    The counts are the quickest sign of a lost or doubled input.
+    """
     load = _first_load(spark)
     load.run(DataFolder(spark, data_dir).current(), stop_after=load.warehouse.lines.short_name)
     return row_counts(load.warehouse.silver)
 
 
 def silver_layer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the four typed tables from the earlier extract to the current one, and count their rows."""
+    """Bring the four typed tables from the earlier extract to the current one, and count their rows.
+
+    Purchases are replaced within the three-month window. Customers, products and lines are merged and
+    never deleted, so rows of the fact that refer to them stay valid.
+    """
     folder, load = DataFolder(spark, data_dir), _first_load(spark)
     warehouse = load.warehouse
     load.run(folder.previous(), stop_after=warehouse.lines.short_name)
@@ -158,7 +195,11 @@ def silver_layer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the warehouse, fill its raw tables, declare it again and list what the catalog holds."""
+    """Declare the warehouse, fill its raw tables, declare it again and list what the catalog holds.
+
+    Every load starts with this declaration, so it must be harmless on a warehouse in use. Returns one
+    row per table and view, with its columns, partitioning and size.
+    """
     extract, warehouse = DataFolder(spark, data_dir).current(), Warehouse.temporary(spark)
     for table, rows in zip(warehouse.bronze, (extract.purchases, extract.lines), strict=True):
         table.overwrite(project_to_schema(rows, table.schema))
@@ -166,47 +207,76 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_request_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check requested loads, and show the months and rows that each valid one would process."""
+    """Check requested loads, and show the months and rows that each valid one would process.
+
+    A dry run for operators: each request gets the verdict ``ok``, ``bad_mode`` or ``bad_date``, by the
+    rules that a real load applies, before any cluster time is spent.
+    """
     star = current_star(spark, data_dir)
     return request_scope(DataFolder(spark, data_dir).load_requests(), star.purchases, star.lines)
 
 
 def silver_purchases_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the monthly table of typed purchases."""
+    """Rebuild the monthly table of typed purchases.
+
+    Every raw row gives one typed row, with days to ship and the order month added. Malformed numbers
+    and dates become null, so one bad value never holds up a load. Returns the stored rows.
+    """
     load = _first_load(spark)
     load.store_purchases(DataFolder(spark, data_dir).current().purchases)
     return load.warehouse.purchases.read(list(schemas.PURCHASES))
 
 
 def silver_customers_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the customer dimension from each customer's latest purchase."""
+    """Rebuild the customer dimension from each customer's latest purchase.
+
+    There is no customer file: names, type and document travel on every purchase. Documents get their
+    leading zeros back and are classed as personal or tax numbers. Returns the dimension's view.
+    """
     load = _first_load(spark)
     load.store_customers(DataFolder(spark, data_dir).current().purchases)
     return load.warehouse.dim_customers()
 
 
 def silver_products_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the product dimension from the lines, with new surrogate keys."""
+    """Rebuild the product dimension from the lines, with new surrogate keys.
+
+    There is no product file, so every distinct name is a product, filed under the category of its
+    lowest line id. The key lets the fact carry a number instead of a long name. Returns the dimension's
+    view.
+    """
     load = _first_load(spark)
     load.store_products(DataFolder(spark, data_dir).current().lines)
     return load.warehouse.dim_products()
 
 
 def silver_lines_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the table of typed, priced lines, with the ids of the stored products."""
+    """Rebuild the table of typed, priced lines, with the ids of the stored products.
+
+    A line's subtotal is its units times its price, and all sales figures come from it. Lines that name
+    no product are left out; repeats and returns stay. Returns the stored rows.
+    """
     load = _first_load(spark)
     _store_products_and_lines(load, DataFolder(spark, data_dir).current().lines)
     return load.warehouse.lines.read(list(schemas.LINES))
 
 
 def gold_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the fact from the stored purchases and lines."""
+    """Rebuild the fact from the stored purchases and lines.
+
+    Dashboards read this one table instead of joining by invoice. Orphans on either side drop out, and
+    an invoice with two purchase rows has its lines twice. Returns the stored rows with product names.
+    """
     warehouse = warehouse_with_fact(spark, DataFolder(spark, data_dir).current())
     return gold.with_product_names(warehouse.fact.read(), warehouse.dim_products())
 
 
 def silver_purchases_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the last three months of the earlier extract's purchases from the current one."""
+    """Replace the last three months of the earlier extract's purchases from the current one.
+
+    Recent purchases still change status while old ones rarely do, so only the window is rewritten.
+    Changes outside it are ignored. Returns the whole table.
+    """
     folder, load = DataFolder(spark, data_dir), _first_load(spark)
     load.store_purchases(folder.previous().purchases)
     _next_load(load.warehouse).store_purchases(folder.current().purchases)
@@ -214,7 +284,11 @@ def silver_purchases_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def silver_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the current extract's customers into those of the earlier one."""
+    """Merge the current extract's customers into those of the earlier one.
+
+    New values overwrite old ones, nulls too, and no history is kept. Customers who left the source
+    stay, since old sales refer to them. Returns the dimension's view.
+    """
     folder, load = DataFolder(spark, data_dir), _first_load(spark)
     load.store_customers(folder.previous().purchases)
     _next_load(load.warehouse).store_customers(folder.current().purchases)
@@ -222,7 +296,11 @@ def silver_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the current products into an inherited dimension; ``prior_id`` is null for new ones."""
+    """Merge the current products into an inherited dimension; ``prior_id`` is null for new ones.
+
+    Stored facts hold product ids, so a known product keeps its id and only takes the new categories.
+    New products are numbered above the highest id in use, and retired ones stay.
+    """
     folder, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
     inherited = folder.product_dimension()
     warehouse.products.overwrite(project_to_schema(inherited, warehouse.products.schema))
@@ -233,7 +311,11 @@ def silver_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the current extract's lines into those of the earlier one, quarantining conflicts."""
+    """Merge the current extract's lines into those of the earlier one, quarantining conflicts.
+
+    Lines are matched by ``detalle_id``. Where different rows claim one id, picking one would be a
+    guess, so all are set aside and the stored line stays. Returns the whole table.
+    """
     folder, load = DataFolder(spark, data_dir), _first_load(spark)
     _store_products_and_lines(load, folder.previous().lines)
     _store_products_and_lines(_next_load(load.warehouse), folder.current().lines)
@@ -241,7 +323,11 @@ def silver_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the current extract's last three months into the fact of the earlier one."""
+    """Merge the current extract's last three months into the fact of the earlier one.
+
+    Rows are matched by line id in any month, so a corrected order date moves a row instead of doubling
+    it. Only months that gain or lose rows are rewritten. Returns the whole fact with product names.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = warehouse_with_fact(spark, folder.previous())
     merge_into_fact(warehouse, folder.current())
@@ -249,7 +335,11 @@ def gold_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_purchases_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the extract's calendar year in the purchase table, and count rows before and after."""
+    """Reload the extract's calendar year in the purchase table, and count rows before and after.
+
+    This picks up corrections that are too old for the routine window. A listed month that the extract
+    no longer has is emptied, and no other month is touched. Returns one row per month.
+    """
     folder, load = DataFolder(spark, data_dir), _first_load(spark)
     load.store_purchases(folder.previous().purchases)
     table = load.warehouse.purchases
@@ -276,7 +366,11 @@ def silver_purchases_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_fact_prune_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete from the earlier extract's fact what the current extract no longer has."""
+    """Delete from the earlier extract's fact what the current extract no longer has.
+
+    Merges never delete, so voided invoices and lines would count as sales for ever. Returns, per month,
+    the rows deleted, the rows left and their sales.
+    """
     warehouse = warehouse_with_fact(spark, DataFolder(spark, data_dir).previous())
     before = materialize(warehouse.fact.read().groupBy("periodo").agg(F.count("*").alias("rows_before")))
     current = current_star(spark, data_dir)
@@ -295,7 +389,11 @@ def gold_fact_prune_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_fact_resync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring an incrementally loaded fact back to what a rebuild gives, rewriting only drifted months."""
+    """Bring an incrementally loaded fact back to what a rebuild gives, rewriting only drifted months.
+
+    Unlike a full load, this keeps the product ids that consumers may have stored. Returns the monthly
+    report, with a flag on the months that were rewritten.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = warehouse_with_fact(spark, folder.previous())
     merge_into_fact(warehouse, folder.current())
@@ -304,7 +402,11 @@ def gold_fact_resync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored monthly report current by recomputing only the months that a merge touched."""
+    """Keep a stored monthly report current by recomputing only the months that a merge touched.
+
+    Distinct invoices cannot be updated by adding a difference, so a touched month is counted anew and
+    the rest of the fact is not read. Returns the stored report, with a flag on those months.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = warehouse_with_fact(spark, folder.previous())
     maintenance.refresh_monthly_report(warehouse)
@@ -314,7 +416,11 @@ def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the current extract and export its star as one flat folder for a dashboard."""
+    """Load the current extract and export its star as one flat folder for a dashboard.
+
+    It serves tools that cannot join. There is one row per fact row, with the customer's and the
+    product's current attributes, in one subfolder per month. Returns the exported rows.
+    """
     load = _first_load(spark)
     load.run(DataFolder(spark, data_dir).current())
     return maintenance.export_star(load.warehouse, new_folder(spark, "export"))

@@ -1,14 +1,24 @@
-"""The stored progress of one load, which lets it resume after a stop."""
+"""The stored progress of each load, which lets it resume after a stop and be looked up later."""
 
 import json
 import re
 import uuid
+from dataclasses import asdict
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from mostrador.plans.request import LoadRequest
 from mostrador.plans.warehouse import Warehouse
 from mostrador.sources.folders import SharedPath
 
+_RUNS = "runs"
+_ENTRY = (
+    "run_id string, mode string, load_date date, window_months int, run_time timestamp,"
+    " step string, done_at timestamp"
+)
+
 
 class Journal:
     """A folder per run in the warehouse: what was asked and when, and a file per finished table."""
@@ -19,16 +29,16 @@ class Journal:
         if not re.fullmatch(r"\w[\w.-]*", self.run_id, re.ASCII):
             raise ValueError(f"run id {run_id!r} may hold only letters, digits, '_', '.' and '-'")
         self._spark = warehouse.spark
-        self._folder = f"{warehouse.root}/_runs/{self.run_id}"
+        self._folder = f"{warehouse.root}/{_RUNS}/run-{self.run_id}"
 
-        asked = [request.mode, request.load_date.isoformat(), request.window_months]
+        asked = asdict(request) | {"load_date": request.load_date.isoformat()}
         header = self._entry("run.json")
         started = json.loads(header.exists() and header.read_text() or "null")
         if started is None:
-            started = {"request": asked, "run_time": now.isoformat()}
+            started = asked | {"run_id": self.run_id, "run_time": now.isoformat()}
             header.write_text(json.dumps(started))
-        if started["request"] != asked:
-            raise ValueError(f"run {run_id} was started as {started['request']}, not as {asked}")
+        if not asked.items() <= started.items():
+            raise ValueError(f"run {run_id} was started as {started}, not as {asked}")
         self.run_time = datetime.fromisoformat(started["run_time"])
 
     def _entry(self, name: str) -> SharedPath:
@@ -38,4 +48,22 @@ class Journal:
         return self._entry(f"{step}.done").exists()
 
     def mark_done(self, step: str) -> None:
-        self._entry(f"{step}.done").write_text("")
+        done = {"run_id": self.run_id, "step": step, "done_at": datetime.now(UTC).isoformat()}
+        self._entry(f"{step}.done").write_text(json.dumps(done))
+
+
+def run_history(warehouse: Warehouse) -> DataFrame:
+    """One row per load, latest first: what was asked, what it stored, and whether it reached the fact."""
+    folder = SharedPath(warehouse.spark, f"{warehouse.root}/{_RUNS}")
+    folder.make_folder()
+    return (
+        warehouse.spark.read.json(folder.uri(), _ENTRY, recursiveFileLookup=True)
+        .groupBy("run_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("mode", "load_date", "window_months", "run_time")),
+            F.max("done_at").alias("last_write"),
+            F.array_sort(F.collect_set("step")).alias("tables"),
+        )
+        .withColumn("is_finished", F.array_contains("tables", warehouse.fact.short_name))
+        .orderBy(F.desc("run_time"))
+    )

@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.columns import all_present, drop_null_keys, filter_trailing_months, stamp_audit
+from mostrador.operators.columns import all_present, filter_trailing_months, stamp_audit
 from mostrador.operators.keys import assign_surrogate_keys
 from mostrador.operators.merge import replace_by_key, separate_conflicts, separate_routine, upsert_all, upsert_columns
 from mostrador.plans import bronze, gold, silver
@@ -37,6 +37,8 @@ from mostrador.sources.tables import Month, MonthlyTable, Table
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold")
+
 _LINE_KEY = ["detalle_id"]
 
 
@@ -45,7 +47,8 @@ class Load:
 
     Bad parameters are refused here, before anything is written. A ``run_id`` that was used before
     resumes that run: finished tables are skipped and the rest get the same stamp. With ``strict``,
-    a malformed value fails its table's load instead of becoming null.
+    a malformed value fails its table's load instead of becoming null. ``cut_documents`` stores only
+    the first eight characters of a document, for consumers that still match on those.
     """
 
     def __init__(
@@ -57,11 +60,13 @@ class Load:
         run_id: str | None = None,
         window_months: int = WINDOW_MONTHS,
         strict: bool = False,
+        cut_documents: bool = False,
     ):
         self.request = LoadRequest.parse(mode, load_date, window_months)
         self.journal = Journal(warehouse, self.request, run_id)
         self.warehouse = warehouse.create()
         self.strict = strict
+        self.cut_documents = cut_documents
         self._spark = warehouse.spark
 
     def run(self, source: str | Extract, stop_after: str | None = None) -> None:
@@ -125,7 +130,7 @@ class Load:
 
     def store_customers(self, raw_purchases: DataFrame) -> None:
         table = self.warehouse.customers
-        rows = silver.silver_customers(silver.type_purchases(raw_purchases, self.strict))
+        rows = silver.silver_customers(silver.type_purchases(raw_purchases, self.strict), self.cut_documents)
         if self.request.is_full:
             table.overwrite(self._stamp(rows))
             return
@@ -158,7 +163,7 @@ class Load:
         table is written only once.
         """
         table = self.warehouse.lines
-        typed = drop_null_keys(silver.type_lines(raw_lines, self.strict), ["producto"])
+        typed = silver.named_lines(silver.type_lines(raw_lines, self.strict))
         with_ids = partial(silver.silver_lines, products=self.warehouse.products.read())
         if self.request.is_full:
             table.overwrite(self._stamp(with_ids(typed)))
@@ -203,13 +208,18 @@ def run_load(
     landing: str,
     mode: str | None = None,
     load_date: str | None = None,
+    through: str = "gold",
     **options,
 ) -> dict[str, int]:
-    """Load a landing folder through all layers; log and return the bronze and silver row counts.
+    """Load a landing folder ``through`` a layer; log and return the bronze and silver row counts.
 
-    ``mode`` is ``Historico`` or ``Incremental``, in any case. ``options`` go to :class:`Load`.
+    ``mode`` is ``Historico`` or ``Incremental``, in any case. ``options`` go to :class:`Load`. A
+    scheduler can make each layer a task of its own by giving all three the same ``run_id``.
     """
-    Load(warehouse, mode, load_date, **options).run(landing)
+    if through not in LAYERS:
+        raise ValueError(f"unknown layer {through!r}; use one of {LAYERS}")
+    last_table = [table.short_name for table in warehouse.tables if table.short_name.startswith(through)][-1]
+    Load(warehouse, mode, load_date, **options).run(landing, stop_after=last_table)
     counts = dict(row_counts([*warehouse.bronze, *warehouse.silver]).collect())
     log.info("row counts: %s", counts)
     return counts

@@ -87,8 +87,8 @@ def latest_purchase_per_customer(typed_purchases: DataFrame) -> DataFrame:
     return latest_per_key(candidates, ["cliente_id"], CUSTOMER_RECENCY)
 
 
-def describe_customers(latest_purchases: DataFrame) -> DataFrame:
-    document = retail.pad_document(retail.customer_document("cliente_code"))
+def describe_customers(latest_purchases: DataFrame, cut_documents: bool = False) -> DataFrame:
+    document = retail.pad_document(retail.customer_document("cliente_code"), truncate=cut_documents)
     return latest_purchases.select(
         "cliente_id",
         retail.classify_document(document).alias("tipo_documento"),
@@ -98,9 +98,9 @@ def describe_customers(latest_purchases: DataFrame) -> DataFrame:
     )
 
 
-def silver_customers(typed_purchases: DataFrame) -> DataFrame:
+def silver_customers(typed_purchases: DataFrame, cut_documents: bool = False) -> DataFrame:
     """One row per customer, as their latest purchase describes them."""
-    return describe_customers(latest_purchase_per_customer(typed_purchases))
+    return describe_customers(latest_purchase_per_customer(typed_purchases), cut_documents)
 
 
 def product_catalog(typed_lines: DataFrame) -> DataFrame:
@@ -115,6 +115,11 @@ def product_keys(products: DataFrame) -> DataFrame:
     return products.groupBy("producto").agg(F.min("producto_id").alias("producto_id"))
 
 
+def named_lines(typed_lines: DataFrame) -> DataFrame:
+    """The line table before it has ids. Lines that name no product go, and so do unexpected fields."""
+    return drop_null_keys(typed_lines, ["producto"]).select([name for name in LINES if name != "producto_id"])
+
+
 def silver_lines(typed_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Give lines their product's id. A line that names no product is lost."""
-    return split_join(typed_lines, product_keys(products), ["producto"]).select(*LINES)
+    """Give the :func:`named_lines` their product's id."""
+    return split_join(named_lines(typed_lines), product_keys(products), ["producto"]).select(*LINES)

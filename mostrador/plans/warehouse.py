@@ -105,7 +105,7 @@ class Warehouse:
         return union_by_name(*(describe(row.tableName) for row in listing if not row.isTemporary))
 
 
-def row_counts(tables: Sequence[Table | MonthlyTable]) -> DataFrame:
+def row_counts(tables: Sequence[Table | PartitionedTable]) -> DataFrame:
     """``table_name`` and ``row_count`` of each stored table."""
     return union_by_name(
         *(

@@ -16,22 +16,38 @@ from mostrador.star import current_star
 
 
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the header layouts of the landed CSV files, and how each departs from the expected one."""
+    """List the header layouts of the landed CSV files, and how each departs from the expected one.
+
+    The readers cope with any layout, so a store that stops sending a column would show only as nulls.
+    Returns one row per delivery, feed and layout, with the number of files that use it.
+    """
     return files.header_drift(DataFolder(spark, data_dir).landing_archive())
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed file: whether it loads, and how many of its records are misshapen."""
+    """Account for every landed file: whether it loads, and how many of its records are misshapen.
+
+    Loading skips stray and cut-off files and pads short records, all without an error. Returns one row
+    per file, as ``loaded``, ``empty``, ``unreadable`` or ``ignored``.
+    """
     return files.file_audit(DataFolder(spark, data_dir).landing_archive())
 
 
 def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the channels and stores that delivered fewer records than last time, or none."""
+    """Flag the channels and stores that delivered fewer records than last time, or none.
+
+    A load trusts its delivery to be complete and replaces whole months with it, so run this first.
+    Returns one row per source and delivery after the first, with both counts and a verdict.
+    """
     return files.delivery_volumes(DataFolder(spark, data_dir).landing_archive())
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw text columns for nulls, blanks, padding, distinct values and length."""
+    """Profile the raw text columns for nulls, blanks, padding, distinct values and length.
+
+    It shows which cleaning a new source needs, and a jump between extracts points to a changed export.
+    Returns one row per table and column; all counts are exact.
+    """
     extract = DataFolder(spark, data_dir).current()
     return union_by_name(
         *(
@@ -42,7 +58,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_type_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw rows with a value that typing would silently lose, and list those values."""
+    """Quarantine the raw rows with a value that typing would silently lose, and list those values.
+
+    Loads are lenient, so this is where the owners of a source learn what to fix. Passing and failing
+    rows are stored apart. Returns one row per failing field, with its text as it came.
+    """
     extract = DataFolder(spark, data_dir).current()
     tables = {
         "compras_raw": (extract.purchases, silver.PURCHASE_TYPING),
@@ -63,22 +83,38 @@ def strict_type_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_date_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per month and channel, the purchases whose dates cannot be right."""
+    """Count, per month and channel, the purchases whose dates cannot be right.
+
+    Such dates are well-formed, so typing lets them through, and they then distort shipping times. Each
+    rule has a column, and a purchase can break several.
+    """
     return values.date_checks(current_star(spark, data_dir).purchases, EXTRACT_DATE)
 
 
 def line_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines priced far from their product's median, such as slipped decimal points."""
+    """Find lines priced far from their product's median, such as slipped decimal points.
+
+    One such line can outweigh a product's real sales. Returns the lines above four times the median or
+    below a quarter of it, for products with at least five priced lines.
+    """
     return values.price_outliers(current_star(spark, data_dir).lines)
 
 
 def silver_customers_cut_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build customers with documents cut to eight characters, as older loads stored them."""
+    """Build customers with documents cut to eight characters, as older loads stored them.
+
+    Cutting makes every tax number look like a personal document, and different numbers alike. Returns
+    one row per customer, so that consumers of the old values can see whom a migration affects.
+    """
     return values.cut_documents(current_star(spark, data_dir).customers)
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sale numbers, invoices and line ids that would multiply a join or break a merge."""
+    """Find the sale numbers, invoices and line ids that would multiply a join or break a merge.
+
+    Returns one row per repeated value. A single variant means that a row was sent twice, which is safe
+    to collapse; several mean that the source has to decide.
+    """
     star = current_star(spark, data_dir)
     return union_by_name(
         keys.repeated_key_values(star.purchases, ["venta_id", "factura"]),
@@ -87,30 +123,50 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of sale numbers that are missing from the extract."""
+    """List the runs of sale numbers that are missing from the extract.
+
+    Tills number sales one after another, so a gap is a lost file or a deleted sale, and auditors ask
+    about both. Returns one row per gap, with the order dates on either side to narrow the search.
+    """
     return keys.missing_sale_numbers(current_star(spark, data_dir).purchases)
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each invoice's total at the till with the sum of its lines."""
+    """Reconcile each invoice's total at the till with the sum of its lines.
+
+    Sales figures come from lines alone, and the till's total is the only independent check on them.
+    Returns one row per invoice on either side, with the first thing that is wrong with it or ``ok``.
+    """
     star = current_star(spark, data_dir)
     return keys.reconcile_invoices(star.typed_purchases, star.lines)
 
 
 def line_loss_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per store which raw lines are lost or multiplied on the way to the fact, and why."""
+    """Show per store which raw lines are lost or multiplied on the way to the fact, and why.
+
+    Two inner joins stand between a raw line and the fact, and neither reports what it drops. Returns
+    one row per store and outcome; the line counts add up to the extract.
+    """
     star = current_star(spark, data_dir)
     return keys.line_losses(star.typed_lines, star.purchases)
 
 
 def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that are filed under several categories."""
+    """Find products that are filed under several categories.
+
+    The dimension takes the category of a product's first line, which may be the mistyped one. Returns
+    each such product with its commonest category and whether the dimension agrees.
+    """
     star = current_star(spark, data_dir)
     return keys.category_conflicts(star.typed_lines, star.products)
 
 
 def purchase_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two extracts sale by sale, and flag the changes that the window would miss."""
+    """Compare the two extracts sale by sale, and flag the changes that the window would miss.
+
+    Returns one row per sale that was added, removed or changed, with the columns that differ. The
+    flagged ones tell which months need a backfill.
+    """
     folder = DataFolder(spark, data_dir)
     return changes.changed_purchases(
         silver.silver_purchases(folder.previous().purchases),
@@ -120,7 +176,11 @@ def purchase_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far an incrementally loaded fact is from a full rebuild, month by month."""
+    """Measure how far an incrementally loaded fact is from a full rebuild, month by month.
+
+    Late corrections and deletions never reach a merged fact, and the error grows with every load.
+    Returns stale rows, missing rows and both sales totals, for deciding when to resync.
+    """
     folder, current = DataFolder(spark, data_dir), current_star(spark, data_dir)
     warehouse = warehouse_with_fact(spark, folder.previous())
     merge_into_fact(warehouse, folder.current())
@@ -130,7 +190,11 @@ def incremental_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of the changes between the extracts each length of load window would catch."""
+    """Show what share of the changes between the extracts each length of load window would catch.
+
+    A longer window rewrites more months on every load. Returns one row per length at which more changes
+    come within reach, to weigh that cost against the drift.
+    """
     folder = DataFolder(spark, data_dir)
     return changes.window_coverage(
         silver.silver_purchases(folder.previous().purchases),
@@ -140,7 +204,11 @@ def load_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the status that the live feed gives each sale with the status in the extract."""
+    """Compare the status that the live feed gives each sale with the status in the extract.
+
+    The feed loses messages, so tables kept by streams fall behind unnoticed. Returns one row per order
+    month, with the sales that agree, differ or are known to one side only.
+    """
     folder = DataFolder(spark, data_dir)
     return changes.reconcile_feed(
         silver.silver_purchases(folder.feed()), silver.silver_purchases(folder.current().purchases)
@@ -148,12 +216,20 @@ def feed_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def warehouse_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the primary and foreign keys of the stored tables after an incremental load."""
+    """Check the primary and foreign keys of the stored tables after an incremental load.
+
+    Parquet enforces no constraints, so they are counted afterwards. Returns one row per table and key,
+    with its null, repeated and orphaned rows.
+    """
     return integrity.key_integrity(warehouse_after_both_loads(spark, DataFolder(spark, data_dir)))
 
 
 def merge_quarantine_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the line ids that an incremental load set aside, with the columns their rows disagree in."""
+    """List the line ids that an incremental load set aside, with the columns their rows disagree in.
+
+    Such lines stay out of date until the source is corrected. Returns one row per table and line id, as
+    a work list for its owner.
+    """
     folder = DataFolder(spark, data_dir)
     warehouse = warehouse_with_fact(spark, folder.previous())
     merge_into_fact(warehouse, folder.current())

@@ -11,162 +11,290 @@ from mostrador.star import current_star
 
 
 def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the number of invoices and the sales of each month."""
+    """Report the number of invoices and the sales of each month.
+
+    This is the figure by which a load is signed off. Every status counts, returns are netted, and money
+    is rounded only after summing. Undated purchases come first, in a row of their own.
+    """
     return sales.monthly_sales(current_star(spark, data_dir))
 
 
 def store_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report invoices, units and sales per month and store, known from each line's file name."""
+    """Report invoices, units and sales per month and store, known from each line's file name.
+
+    The stored tables have no store column, so this report has to read the raw lines. A file's version
+    or sequence number doesn't make it another store.
+    """
     return sales.store_sales(current_star(spark, data_dir))
 
 
 def channel_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare in-person and online trade month by month."""
+    """Compare in-person and online trade month by month.
+
+    Returns invoices, customers, sales, average ticket and share of the month for each channel, which
+    tells growth by more buyers from growth by larger baskets.
+    """
     return sales.channel_sales(current_star(spark, data_dir))
 
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales by year, category and subcategory, with subtotals and a grand total."""
+    """Report sales by year, category and subcategory, with subtotals and a grand total.
+
+    An invoice spans categories, so a dashboard cannot get invoice counts by adding rows; each level is
+    counted from the fact. ``depth`` runs from 0 for the grand total to 3 for a subcategory.
+    """
     return sales.category_rollup(current_star(spark, data_dir))
 
 
 def department_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute a dashboard's totals for any filter on department, payment method and channel."""
+    """Precompute a dashboard's totals for any filter on department, payment method and channel.
+
+    Distinct invoices and customers don't add up across filters, so all eight combinations are counted
+    exactly. ``rolled_up`` tells a filter left open from a null value.
+    """
     return sales.payment_cube(current_star(spark, data_dir))
 
 
 def customer_type_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each kind of customer buys in each category."""
+    """Report what each kind of customer buys in each category.
+
+    Customers are grouped by their present type and kind of document, also for old sales. Sales without
+    a customer keep a group, so the rows add up to the fact.
+    """
     return sales.customer_category_sales(current_star(spark, data_dir))
 
 
 def seller_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank sellers within each department and month, next to their rank of the month before."""
+    """Rank sellers within each department and month, next to their rank of the month before.
+
+    It feeds regional leaderboards. Sales without a named seller are left out, equal totals share a
+    rank, and a seller who sat out a month has no previous rank.
+    """
     return sales.seller_ranking(current_star(spark, data_dir))
 
 
 def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each category's monthly sales against the month before and the year before."""
+    """Set each category's monthly sales against the month before and the year before.
+
+    The yearly ratio is free of season and the monthly one shows turns early. A ratio is null where the
+    earlier month sold nothing. The running total restarts each January.
+    """
     return sales.category_growth(current_star(spark, data_dir))
 
 
 def category_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each category's change in sales since the year before by volume, price and range."""
+    """Explain each category's change in sales since the year before by volume, price and range.
+
+    A growth rate doesn't say whether more was sold, prices rose or new products came in. Returns one
+    row per category and month, with four effects that add up to the change.
+    """
     return sales.year_on_year_bridge(current_star(spark, data_dir))
 
 
 def daily_sales_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each department a gapless daily sales series with moving averages."""
+    """Give each department a gapless daily sales series with moving averages.
+
+    Days without sales count as zero, or the averages would flatter quiet regions. Spans of 7 and 28
+    days cancel out the weekday pattern.
+    """
     return sales.daily_moving_averages(current_star(spark, data_dir))
 
 
 def shipping_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how fast purchases are shipped, per month and department."""
+    """Show how fast purchases are shipped, per month and department.
+
+    This is the service-level view of shipping. Only shipped purchases with both dates count. Returns
+    one row per band, with its share and its mean days.
+    """
     return shipping.band_shares(current_star(spark, data_dir))
 
 
 def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact percentiles of the wait for delivery, per department and channel."""
+    """Give exact percentiles of the wait for delivery, per department and channel.
+
+    A promise to customers rests on the slow tail, which a mean hides. Deliveries dated before their
+    order are left out. Each percentile is a wait that really occurred.
+    """
     return shipping.delivery_percentiles(current_star(spark, data_dir))
 
 
 def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count purchases by status for each month and channel."""
+    """Count purchases by status for each month and channel.
+
+    Open purchases in old months point to stuck orders or to updates that were never loaded. Null and
+    unknown codes share one column, so a row adds up to all its purchases.
+    """
     return shipping.status_by_month(current_star(spark, data_dir))
 
 
 def unshipped_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many purchases wait for shipping in each department."""
+    """Track how many purchases wait for shipping in each department.
+
+    A growing queue shows a lack of capacity before delivery times do. Cancelled purchases never enter
+    it. Returns one row per day on which it changes.
+    """
     return shipping.daily_backlog(current_star(spark, data_dir))
 
 
 def status_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure from the feed how long payment, packing, shipping and cancellation take."""
+    """Measure from the feed how long payment, packing, shipping and cancellation take.
+
+    Extracts hold only the latest status, so only the feed can tell which step makes an order slow.
+    Returns one row per month, channel and step.
+    """
     return shipping.step_durations(silver.type_purchases(DataFolder(spark, data_dir).feed()))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer from 1 to 5 on recency, frequency and money spent."""
+    """Score every customer from 1 to 5 on recency, frequency and money spent.
+
+    Campaigns pick their audience by these scores. Each is the fifth of all customers that the customer
+    falls in on the day of the extract, with 5 the best; equal values get equal scores.
+    """
     return customers.rfm_scores(current_star(spark, data_dir), EXTRACT_DATE)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customers by the month of their first purchase, and show how many come back."""
+    """Group customers by the month of their first purchase, and show how many come back.
+
+    Cohorts at the same age show whether loyalty improves, which totals hide while the business grows.
+    Returns one row per cohort and later month with buyers.
+    """
     return customers.cohort_retention(current_star(spark, data_dir))
 
 
 def customer_lifecycle_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each month's new, retained, reactivated and lapsed customers."""
+    """Count each month's new, retained, reactivated and lapsed customers.
+
+    A steady number of buyers can hide heavy turnover. Last month's active customers, plus the new and
+    the reactivated, less the lapsed, are this month's.
+    """
     return customers.lifecycle(current_star(spark, data_dir), EXTRACT_DATE)
 
 
 def customer_channel_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how customers move between channels from one purchase to the next."""
+    """Count how customers move between channels from one purchase to the next.
+
+    It shows whether the web shop draws buyers from the stores. Returns one row per month and pair of
+    channels, staying put included, with the mean days between the two orders.
+    """
     return customers.channel_moves(current_star(spark, data_dir))
 
 
 def customer_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history of each customer's type as dated versions."""
+    """Rebuild the history of each customer's type as dated versions.
+
+    The dimension keeps only the latest type, but every purchase states the type of its day. A version
+    is valid from its first order day until, not including, the next version's.
+    """
     return customers.type_history(current_star(spark, data_dir))
 
 
 def customer_type_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each year's sales the overwriting dimension moves to another customer type."""
+    """Show how much of each year's sales the overwriting dimension moves to another customer type.
+
+    Reports by customer type change after the fact whenever a customer does. Returns one row per year,
+    type at purchase and current type, to judge whether keeping history would be worth it.
+    """
     return customers.type_restatement(current_star(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten best-selling products of each category in each month."""
+    """List the ten best-selling products of each category in each month.
+
+    Buyers plan stock and shelf space from it. Products are ranked by sales and then by name, so the
+    list is the same on every run.
+    """
     return products.top_products(current_star(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class products as A, B or C by their cumulative share of sales."""
+    """Class products as A, B or C by their cumulative share of sales.
+
+    Class A makes the first 80% of sales and deserves the closest stock control; B makes the next 15%.
+    Products whose returns cancel their sales are left out.
+    """
     return products.abc_classes(current_star(spark, data_dir))
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover list prices from sales, and report every change."""
+    """Recover list prices from sales, and report every change.
+
+    No price list is delivered, so the commonest unpromoted price of a month stands in for it. Returns
+    one row per product and month whose price differs from the last one known.
+    """
     return products.price_changes(current_star(spark, data_dir))
 
 
 def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare prices and quantities under each promotion with those of regular sales."""
+    """Compare prices and quantities under each promotion with those of regular sales.
+
+    Returns one row per promotion, with the depth of its discount and the change in units per line as
+    ratios. These are plain comparisons; ``promotion_uplift_model`` estimates the effect.
+    """
     return products.promotion_comparison(current_star(spark, data_dir))
 
 
 def category_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each category's monthly sales comes back as returns."""
+    """Show how much of each category's monthly sales comes back as returns.
+
+    Other reports net returns against sales, which hides a category with a quality problem. Returns
+    units sold, units returned, refunds and their rate per category and month.
+    """
     return products.return_rates(current_star(spark, data_dir))
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that are bought together, with confidence and lift."""
+    """Find products that are bought together, with confidence and lift.
+
+    The pairs suggest bundles and shelf neighbours. A pair needs three shared invoices, and a lift above
+    1 means that it occurs more often than chance would have it.
+    """
     return baskets.product_pairs(current_star(spark, data_dir))
 
 
 def basket_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of subcategories that often share an invoice."""
+    """Find the sets of subcategories that often share an invoice.
+
+    Single products are too rare to form larger patterns, but subcategories show typical shopping trips.
+    A set must occur on five invoices and on one in a thousand.
+    """
     return baskets.frequent_subcategory_sets(current_star(spark, data_dir))
 
 
 def approx_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct invoices, customers and products per month."""
+    """Estimate distinct invoices, customers and products per month.
+
+    Three exact distinct counts would each shuffle their values. Sketches avoid that at an error of
+    about one percent, which is enough for an overview.
+    """
     return estimates.monthly_distinct_counts(current_star(spark, data_dir))
 
 
 def approx_window_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per department and month, and estimate longer spans from those."""
+    """Store a customer sketch per department and month, and estimate longer spans from those.
+
+    Distinct counts cannot be added over months, but sketches can be merged. Returns customers in the
+    last three months and to date, without reading a purchase again.
+    """
     return estimates.window_customers(materialize(estimates.summarize_customers(current_star(spark, data_dir))))
 
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of invoice amounts per month and channel."""
+    """Estimate the median and upper quantiles of invoice amounts per month and channel.
+
+    A few wholesale invoices pull the average ticket far from the typical one. Each estimate is a real
+    invoice amount, close in rank to the exact quantile.
+    """
     return estimates.invoice_quantiles(current_star(spark, data_dir))
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products and customers that hold about a percent of all rows or more."""
+    """Find the products and customers that hold about a percent of all rows or more.
+
+    Such keys, like the walk-in customer, skew joins and distort averages per customer. One pass of
+    sketches finds them without counting every key.
+    """
     star = current_star(spark, data_dir)
     return union_by_name(
         estimates.dominant_values(star.lines, "producto"),
@@ -175,5 +303,9 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of whole invoices from every month and channel."""
+    """Draw a repeatable sample of whole invoices from every month and channel.
+
+    One invoice in fifty is drawn, rounded up, so small months are checked too. Every invoice has the
+    same chance, and an auditor who runs it again gets the same ones.
+    """
     return estimates.audit_sample(current_star(spark, data_dir))

@@ -82,8 +82,7 @@ class ExtractStar(Star):
 
     @cached_property
     def lines(self) -> DataFrame:
-        columns = [name for name in LINES if name != "producto_id"]
-        return drop_null_keys(self.typed_lines, ["producto"]).select(*columns)
+        return silver.named_lines(self.typed_lines)
 
     @cached_property
     def customers(self) -> DataFrame:

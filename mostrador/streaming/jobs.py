@@ -33,39 +33,67 @@ def _replay_feed(spark: SparkSession, data_dir: str, start: Start) -> Warehouse:
 
 
 def stream_purchases_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop resent messages from the feed and append the rest, typed, to a table."""
+    """Drop resent messages from the feed and append the rest, typed, to a table.
+
+    Senders retry, sometimes days later. Two messages are the same if all their text is, whenever they
+    arrived, so successive statuses of a purchase all stay. Returns the stored rows.
+    """
     return purchases.distinct_messages(_replay_feed(spark, data_dir, purchases.start_deduplication)).rows()
 
 
 def stream_purchase_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per purchase from the feed's status messages."""
+    """Keep one current row per purchase from the feed's status messages.
+
+    Messages overtake each other, so the highest status wins rather than the last to arrive. Returns the
+    stored table, with the number of messages behind each purchase.
+    """
     warehouse = _replay_feed(spark, data_dir, purchases.start_purchase_state)
     return purchases.purchase_states(warehouse).read(list(purchases.PURCHASE_STATE))
 
 
 def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the customer dimension current from the feed."""
+    """Keep the customer dimension current from the feed.
+
+    New customers then show up between two loads. The latest order decides a customer's details, so a
+    delayed message about an old one changes nothing. Returns the dimension's view.
+    """
     return _replay_feed(spark, data_dir, purchases.start_customer_upsert).dim_customers()
 
 
 def stream_late_purchase_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept the feed's timely purchases, divert the others, and count both per day."""
+    """Accept the feed's timely purchases, divert the others, and count both per day.
+
+    A batch load ignores purchases outside its window and leaves no trace. Here they go to a side table
+    as ``late``, ``early`` or ``undated``, from which a backfill can be planned.
+    """
     return purchases.routing_counts(_replay_feed(spark, data_dir, purchases.start_routing))
 
 
 def stream_unshipped_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on purchases that are neither shipped nor cancelled a week after they were first seen."""
+    """Alert on purchases that are neither shipped nor cancelled a week after they were first seen.
+
+    A stuck order sends no message, so the alert is raised by the passing of the feed's own time. It is
+    raised once and never withdrawn. Returns the stored alerts.
+    """
     return purchases.unshipped_alerts(_replay_feed(spark, data_dir, purchases.start_unshipped_alerts)).rows()
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the feed's messages per hour and channel as they arrive."""
+    """Count the feed's messages per hour and channel as they arrive.
+
+    An hour without a row, or with many unreadable messages, means that a channel has stopped sending or
+    changed its format. Returns the stored counts.
+    """
     warehouse = _replay_feed(spark, data_dir, traffic.start_hourly_traffic)
     return traffic.hourly_traffic(warehouse).read(list(traffic.HOURLY_TRAFFIC))
 
 
 def stream_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the line files of all deliveries as they land, each exactly once."""
+    """Ingest the line files of all deliveries as they land, each exactly once.
+
+    Lines can then be queried without waiting for the slowest store. The table is a log, so a line that
+    two deliveries hold is there twice. Returns the stored rows with their delivery.
+    """
     archive, warehouse = DataFolder(spark, data_dir).landing_archive(), Warehouse.temporary(spark)
     landing = new_folder(spark, "landing")
     SharedPath(spark, landing).make_folder()
@@ -78,7 +106,11 @@ def stream_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give products a lasting id as their lines stream in; ``prior_id`` is null for new ones."""
+    """Give products a lasting id as their lines stream in; ``prior_id`` is null for new ones.
+
+    A new product is stored before its first line, so no line ever refers to a missing id. Returns one
+    row per product seen, with the number of its stored lines.
+    """
     folder, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
     inherited = folder.product_dimension()
     warehouse.products.overwrite(project_to_schema(inherited, warehouse.products.schema))
@@ -91,7 +123,11 @@ def stream_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact from a stream of purchases and a stream of lines, in unrelated orders."""
+    """Build the fact from a stream of purchases and a stream of lines, in unrelated orders.
+
+    Tills and stores send independently, so either half of an invoice may wait for the other for any
+    length of time. Returns the stored rows, which are those of a full load.
+    """
     extract, warehouse = DataFolder(spark, data_dir).current(), Warehouse.temporary(spark)
     purchase_inbox = Inbox(extract.purchases, scattered("venta_id"))
     line_inbox = Inbox(extract.lines, scattered("detalle_id"))
@@ -103,7 +139,11 @@ def stream_fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly report current while the lines stream in."""
+    """Keep the monthly report current while the lines stream in.
+
+    No month is ever closed, and an invoice whose lines come in several batches counts once. Returns the
+    stored report, which ends equal to ``monthly_sales_report``.
+    """
     extract = DataFolder(spark, data_dir).current()
     standing = materialize(silver.type_purchases(extract.purchases).select("factura", "periodo"))
     warehouse = _replay_into(

@@ -1,6 +1,7 @@
 """The command line, from landing files to reports. The files' contents are made up for the test."""
 
 from datetime import date
+from itertools import count
 
 import pytest
 
@@ -9,6 +10,7 @@ from mostrador.cli import main
 from mostrador.jobs import all_jobs
 from tests.helpers import rows_of
 
+DATABASE = "from_command_line"
 DELIVERY = {
     "compras/Presencial.csv": "VentaID;Factura;FechaOrden;ClienteCode\n1;b-1;2025-05-02;7-123\n",
     "compras/Online.json": '[{"VentaID": 2, "Factura": "B-2", "FechaOrden": "2025-06-03"}]',
@@ -20,21 +22,31 @@ DELIVERY = {
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
 
-def test_a_delivery_is_loaded_checked_and_reported_on(spark, tmp_path):
-    for name, content in DELIVERY.items():
-        file = tmp_path / "landing" / name
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_text(content)
+def deliver(folder, files: dict[str, str]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+    return str(folder)
 
-    def run(command: str, *arguments: str):
-        """Each command starts with an empty catalog, as a new application does."""
-        place = ["--warehouse", f"{tmp_path}/warehouse", "--database", "from_command_line"]
-        main([command, *arguments, *place, "--output", f"{tmp_path}/{command}"])
-        for table in spark.catalog.listTables("from_command_line"):
-            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} from_command_line.{table.name}")
-        return spark.read.parquet(f"{tmp_path}/{command}")
 
-    assert rows_of(run("load", f"{tmp_path}/landing", "--mode", "historico")) == [(MAY, 1, 11), (JUNE, 1, 15)]
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command on one warehouse. Each starts with an empty catalog, as a new application does."""
+    outputs = (f"{tmp_path}/output-{number}" for number in count())
+
+    def run_command(*arguments: str):
+        output = next(outputs)
+        main([*arguments, "--warehouse", f"{tmp_path}/warehouse", "--database", DATABASE, "--output", output])
+        for table in spark.catalog.listTables(DATABASE):
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {DATABASE}.{table.name}")
+        return spark.read.parquet(output)
+
+    return run_command
+
+
+def test_a_delivery_is_loaded_checked_and_reported_on(run, tmp_path):
+    landing = deliver(tmp_path / "landing", DELIVERY)
+    assert rows_of(run("load", landing, "--mode", "historico")) == [(MAY, 1, 11), (JUNE, 1, 15)]
     orphaned = run("check").where("orphan_rows > 0")
     assert rows_of(orphaned, "table_name", "key_name", "orphan_rows") == [("silver_detalles", "factura", 1)]
     assert rows_of(run("report", "category_return_rates")) == [
@@ -44,6 +56,31 @@ def test_a_delivery_is_loaded_checked_and_reported_on(spark, tmp_path):
     assert rows_of(run("resync")) == [(MAY, 1, 11), (JUNE, 1, 15)]
 
 
+def test_layers_can_run_as_separate_tasks_of_one_run(run, tmp_path):
+    load = ["load", deliver(tmp_path / "landing", DELIVERY), "--date", "2025-06-30", "--run-id", "june"]
+    for layer, typed_lines, tables in (("bronze", 0, 2), ("silver", 4, 6)):
+        counts = dict(rows_of(run(*load, "--through", layer)))
+        assert (counts["bronze_detalles"], counts["silver_detalles"]) == (4, typed_lines)
+        [entry] = run("runs").collect()
+        assert (entry.run_id, entry.mode, len(entry.tables), entry.is_finished) == ("june", "incremental", tables, False)
+    assert rows_of(run(*load)) == [(MAY, 1, 11), (JUNE, 1, 15)]
+    assert rows_of(run("runs"), "load_date", "is_finished") == [(date(2025, 6, 30), True)]
+
+
+def test_watching_picks_up_each_file_once_across_applications(run, tmp_path):
+    for day, lines_so_far in (("2025-05-15", 4), ("2025-06-30", 8), ("2025-06-30", 8)):
+        deliver(tmp_path / "landing" / day, DELIVERY)
+        assert rows_of(run("watch", f"{tmp_path}/landing"), "row_count") == [(lines_so_far,)]
+
+
+def test_deliveries_can_be_audited_before_a_load(spark, tmp_path):
+    deliver(tmp_path / "landing" / "2025-05-15", DELIVERY)
+    deliver(tmp_path / "landing" / "2025-06-30", DELIVERY | {"detalles/Norte.csv": "DetalleID\n1\n"})
+    main(["audit", "volumes", f"{tmp_path}/landing", "--output", f"{tmp_path}/audit"])
+    verdicts = rows_of(spark.read.parquet(f"{tmp_path}/audit"), "source", "verdict")
+    assert verdicts == [("Norte", "shrunk"), ("Online", "ok"), ("Presencial", "ok")]
+
+
 def test_a_bad_mode_is_a_usage_error(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["load", str(tmp_path), "--warehouse", str(tmp_path), "--mode", "weekly"])
@@ -55,3 +92,8 @@ def test_every_job_is_listed_and_every_report_is_a_job(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     assert (REPORTS | DATED_REPORTS).keys() <= all_jobs().keys()
+
+
+def test_a_job_can_be_described(capsys):
+    main(["jobs", "monthly_sales_report"])
+    assert len(capsys.readouterr().out.splitlines()) > 2

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from mostrador.plans import gold, maintenance, silver
 from mostrador.plans.journal import Journal
@@ -185,6 +186,22 @@ def test_a_strict_load_fails_on_a_malformed_value(spark, warehouse):
     assert warehouse.purchases.read().isEmpty()
 
 
+@pytest.mark.parametrize(("cut", "stored"), [(False, ("RUC20", "20123456789")), (True, ("DNI", "20123456"))])
+def test_tax_numbers_are_cut_only_on_request(spark, warehouse, cut, stored):
+    raw = extract(spark, [raw_purchase(cliente_code="7-20123456789")]).purchases
+    Load(warehouse, "Historico", cut_documents=cut).store_customers(raw)
+    assert rows_of(warehouse.dim_customers(), "tipo_documento", "num_documento") == [stored]
+
+
+def test_unexpected_fields_do_not_reach_the_line_table(spark, warehouse):
+    raw = sales(spark, EARLIER[:1]).lines.withColumns({"producto_id": F.lit("X9"), "nota.interna": F.lit("")})
+    for mode in ("Historico", "Incremental"):
+        load = Load(warehouse, mode)
+        load.store_products(raw)
+        load.store_lines(raw)
+        assert rows_of(warehouse.lines.read(), "detalle_id", "producto_id") == [(101, 1)]
+
+
 def test_validation_sorts_whole_rows_or_refuses_them_all(spark, tmp_path):
     raw = extract(spark, lines=[raw_line(detalle_id="1"), raw_line(detalle_id="2.0", unidades="dos")]).lines
     tables = {"lines": (raw, silver.LINE_TYPING)}

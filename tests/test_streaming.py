@@ -1,13 +1,16 @@
 """Streaming loads give the same tables when Spark has to deliver every batch twice."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from mostrador.jobs import all_jobs
+from mostrador.plans.warehouse import Warehouse
 from mostrador.streaming import batches, jobs, lines, purchases, replay, traffic
-from tests.helpers import assert_same_rows, extract, query, raw_purchase, rows_of, tuples
+from tests.helpers import assert_same_rows, extract, query, raw_purchase, rows_of, session_with, tuples
 
 STATEMENTS = {
     "stream_purchases_dedup": "stream_purchases_dedup",
@@ -22,12 +25,17 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture
-def crashed_batches(monkeypatch) -> list[int]:
-    """Makes each batch die once after its writes, before Spark notes it as done."""
-    crashed = []
+@pytest.fixture(scope="module")
+def crashing_runs(spark, folders):
+    """Runs the loads side by side. Each batch dies once after its writes, before Spark notes it as done.
+
+    Gives, per job, its rows and the ids of the batches that died.
+    """
+    this_job = threading.local()
 
     def start_batches(stream, warehouse, name, store, interval):
+        crashed = this_job.crashed
+
         def store_then_crash(batch, batch_id):
             store(batch, batch_id)
             if batch_id not in crashed:
@@ -37,26 +45,50 @@ def crashed_batches(monkeypatch) -> list[int]:
         return batches.start_batches(stream, warehouse, name, store_then_crash, interval)
 
     def replay_with_restarts(releases, start):
-        def start_again():
-            with pytest.raises(StreamingQueryException, match="crashed after writing"):
-                start().awaitTermination()
-            return start()
+        def start_until_caught_up():
+            while True:
+                try:
+                    (stream := start()).awaitTermination()
+                    return stream
+                except StreamingQueryException as error:
+                    assert "crashed after writing" in str(error)
+
+        replay.replay(releases, start_until_caught_up)
 
-        replay.replay(releases, start_again)
+    def run(name: str):
+        this_job.crashed = []
+        return all_jobs()[name](spark, folders["awkward"]).drop("producto_id").toArrow(), this_job.crashed
 
-    for module in (purchases, lines, traffic):
-        monkeypatch.setattr(module, "start_batches", start_batches)
-    monkeypatch.setattr(jobs, "replay", replay_with_restarts)
-    return crashed
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STATEMENTS)) as pool:
+        for module in (purchases, lines, traffic):
+            patch.setattr(module, "start_batches", start_batches)
+        patch.setattr(jobs, "replay", replay_with_restarts)
+        return {name: pool.submit(run, name) for name in STATEMENTS}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_repeated_batches_change_nothing(spark, folders, crashed_batches, name):
-    result = all_jobs()[name](spark, folders["awkward"]).drop("producto_id").toArrow()
-    assert crashed_batches == list(range(replay.WAVES))
+def test_repeated_batches_change_nothing(folders, crashing_runs, name):
+    result, crashed_batches = crashing_runs[name].result()
+    # A watermark follows each wave with a batch that has no rows and only retires state.
+    batches_per_wave = 2 if name == "stream_hourly_traffic" else 1
+    assert crashed_batches == list(range(replay.WAVES * batches_per_wave))
     assert_same_rows(tuples(result), query(folders["awkward"], "FROM expected", expected=STATEMENTS[name]))
 
 
+def test_finished_hours_leave_the_state_and_ignore_the_time_zone(spark, tmp_path):
+    # Clocks in Madrid skip the hour from two to three on this day.
+    arrivals = [datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 3, 30), datetime(2025, 4, 5, 9)]
+    messages = extract(spark, [raw_purchase(fecha_carga=time) for time in arrivals]).purchases
+    messages.write.parquet(f"{tmp_path}/feed")
+    session = session_with(spark, {"spark.sql.session.timeZone": "Europe/Madrid"})
+    warehouse = Warehouse.temporary(session)
+    feed = session.readStream.schema(messages.schema).parquet(f"{tmp_path}/feed")
+    stream = traffic.start_hourly_traffic(feed, warehouse)
+    stream.awaitTermination()
+    assert rows_of(traffic.hourly_traffic(warehouse).read(), "arrival_hour") == [(2,), (3,), (9,)]
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_an_alert_is_raised_when_its_deadline_passes_and_never_withdrawn(spark, warehouse, tmp_path):
     schema = extract(spark).purchases.schema
     stream = purchases.start_unshipped_alerts(
