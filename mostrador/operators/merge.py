@@ -38,10 +38,23 @@ def reject_repeated_keys(df: DataFrame, keys: Sequence[str]) -> None:
 def separate_conflicts(
     source: DataFrame, keys: Sequence[str], scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """Collapse plain copies, then return the rows that can merge and those that share a key."""
-    rows = scratch.keep(source.distinct())
-    contested = scratch.keep(repeated_keys(rows, keys).select(*keys))
-    return split_join(rows, contested, keys, "left_anti"), split_join(rows, contested, keys, "left_semi")
+    """Collapse plain copies, then return the rows that can merge and those that share a key.
+
+    A key's rows are all copies if the lowest equals the highest. One aggregation thus settles both
+    questions, and reduces a hot key to two rows per task before the shuffle.
+    """
+    rows = scratch.keep(source)
+    row = F.struct(*rows.columns)
+    # Rows without a key never conflict, so each is grouped with its copies only.
+    keyless = F.when(~all_present(keys), row)
+    settled = scratch.keep(
+        rows.groupBy(*keys, keyless)
+        .agg(F.min(row).alias("_lowest"), F.max(row).alias("_highest"))
+        .select("_lowest.*", (F.col("_lowest") != F.col("_highest")).alias("_is_contested"))
+    )
+    contested = settled.where("_is_contested").select(*keys)
+    mergeable = settled.where(~F.col("_is_contested")).drop("_is_contested")
+    return mergeable, split_join(rows, contested, keys, "left_semi").distinct()
 
 
 def separate_routine(
@@ -52,8 +65,7 @@ def separate_routine(
     A full extract sends nearly every key exactly once, for at most one stored row. The merge of
     such a key is just its source row, so only the rest has to be deduplicated and merged. That
     rest is found by shuffling the key columns alone. Its keys are written down, so that Spark
-    knows their size; while they fit a broadcast, neither table is shuffled in full. The rest of
-    the target is written down too, because a merge reads it more than once.
+    knows their size; while they fit a broadcast, neither table is shuffled in full.
     """
     sides = target.select(*keys, F.lit(0).alias("_sent")).union(source.select(*keys, F.lit(1)))
     times_sent = F.sum("_sent")
@@ -69,7 +81,7 @@ def separate_routine(
         return marked.where(F.isnotnull("_special") | ~all_present(keys)).select(*rows.columns)
 
     routine = split_join(drop_null_keys(source, keys), special, keys, "left_anti")
-    return routine, scratch.keep(rest_of(target)), rest_of(source)
+    return routine, rest_of(target), rest_of(source)
 
 
 def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
