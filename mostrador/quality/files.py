@@ -115,7 +115,7 @@ def delivery_volumes(archive: DataFrame, kept_percent: int = KEPT_PERCENT) -> Da
     expected = sent.select(
         (F.col("delivery") + 1).alias("delivery"), "feed", "source", F.col("record_count").alias("previous_records")
     )
-    first, last = (archive.select(bound("delivery")).scalar() for bound in (F.min, F.max))
+    first, last = sent.select(F.min("delivery")).scalar(), archive.select(F.max("delivery")).scalar()
     counts = ("file_count", "unreadable_files", "record_count", "previous_records")
     now, before = F.col("record_count"), F.col("previous_records")
     verdict = (

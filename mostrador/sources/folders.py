@@ -22,10 +22,10 @@ class SharedPath:
         """Milliseconds since the epoch, or None if there is no such path."""
         return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else None
 
-    def names(self) -> list[str]:
+    def names(self, folders_only: bool = False) -> list[str]:
         """What the folder holds. For folders with few entries, such as one per month."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        return [entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory()]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -40,10 +40,11 @@ FEEDS = (IN_PERSON, ONLINE, STORE_LINES)
 def archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read a folder of deliveries into ``path``, ``delivery``, ``arrived_at`` and ``content``.
 
-    Deliveries are the subfolders of ``root``, numbered from 1 in the order of their names.
+    Deliveries are the subfolders of ``root``, numbered from 1 in the order of their names. A row
+    holds a whole file, so this fails on one of 2 GB or more; the loads' readers have no such limit.
     """
     root_path = SharedPath(spark, root)
-    deliveries = F.lit(sorted(root_path.names())).cast("array<string>")
+    deliveries = F.lit(sorted(root_path.names(folders_only=True))).cast("array<string>")
     files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
     path = F.substr(decode_path("_metadata.file_path"), F.lit(len(root_path.uri()) + 2))
     return files.select(

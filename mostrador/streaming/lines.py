@@ -25,6 +25,8 @@ from mostrador.streaming.batches import BatchTable, batch_table, first_arrivals,
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a new file that is dated a week before the newest one, as a restored file is.
+_ANY_AGE = "36500d"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDED_LINES = schemas.BRONZE_LINES | {"other_fields": "map<string,string>", "path": "string"}
 _LINE_SIDE = {"factura": "string"} | {
@@ -57,6 +59,7 @@ def start_file_ingest(landing: str, warehouse: Warehouse, interval: str | None =
             recursiveFileLookup=True,
             pathGlobFilter=STORE_LINES.name_pattern,
             maxFilesPerTrigger=FILES_PER_BATCH,
+            maxFileAge=_ANY_AGE,
         )
         .select("path")
         .where(STORE_LINES.owns(F.substr("path", below_root)))

@@ -62,7 +62,11 @@ def start_purchase_state(feed: DataFrame, warehouse: Warehouse, interval: str |
 
 
 def start_customer_upsert(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep the customer dimension at each customer's latest order, whenever its message arrives."""
+    """Keep the customer dimension at each customer's latest order, whenever its message arrives.
+
+    The stream's state holds the latest order that the feed has shown. The table has no order dates,
+    so a customer's first message always replaces what a batch load stored.
+    """
     table = warehouse.customers.create()
 
     def store(changed: DataFrame, _: int) -> None:

@@ -1,5 +1,7 @@
 """The command line, from landing files to reports. The files' contents are made up for the test."""
 
+import os
+import time
 from datetime import date
 from itertools import count
 
@@ -73,9 +75,19 @@ def test_watching_picks_up_each_file_once_across_applications(run, tmp_path):
         assert rows_of(run("watch", f"{tmp_path}/landing"), "row_count") == [(lines_so_far,)]
 
 
+def test_watching_picks_up_a_file_that_lands_with_an_old_date(run, tmp_path):
+    deliver(tmp_path / "landing" / "2025-06-30", DELIVERY)
+    run("watch", f"{tmp_path}/landing")
+    restored = deliver(tmp_path / "landing" / "2025-05-15", DELIVERY)
+    year_ago = time.time() - 365 * 24 * 3600
+    os.utime(f"{restored}/detalles/Norte.csv", (year_ago, year_ago))
+    assert rows_of(run("watch", f"{tmp_path}/landing"), "row_count") == [(8,)]
+
+
 def test_deliveries_can_be_audited_before_a_load(spark, tmp_path):
     deliver(tmp_path / "landing" / "2025-05-15", DELIVERY)
     deliver(tmp_path / "landing" / "2025-06-30", DELIVERY | {"detalles/Norte.csv": "DetalleID\n1\n"})
+    deliver(tmp_path / "landing", {"2025-06-01.txt": "not a delivery"})
     main(["audit", "volumes", f"{tmp_path}/landing", "--output", f"{tmp_path}/audit"])
     verdicts = rows_of(spark.read.parquet(f"{tmp_path}/audit"), "source", "verdict")
     assert verdicts == [("Norte", "shrunk"), ("Online", "ok"), ("Presencial", "ok")]
