@@ -1,6 +1,6 @@
 """The reports and models that need nothing but a star, by the names of their jobs."""
 
-from mostrador.models import categories, demand, recommendations
+from mostrador.models import categories, demand, promotions, recommendations
 from mostrador.models import customers as customer_models
 from mostrador.models import shipping as shipping_models
 from mostrador.reports import baskets, customers, estimates, products, sales, shipping
@@ -33,7 +33,7 @@ REPORTS = {
     "invoice_audit_sample": estimates.audit_sample,
     "product_category_model": categories.predict_categories,
     "price_elasticity": demand.price_elasticities,
-    "promotion_uplift_model": demand.promotion_uplift,
+    "promotion_uplift_model": promotions.promotion_uplift,
 }
 
 # These also take a day: the last one that counts, or the first one to predict.

@@ -1,25 +1,19 @@
-"""How much will sell, and how that responds to price and to promotions."""
+"""How much will sell, and how that responds to price."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.money import money_sum
 from mostrador.functions.months import date_literal, month_number, shift_month
 from mostrador.functions.text import has_text
-from mostrador.operators.columns import drop_null_keys
 from mostrador.operators.joins import split_join
-from mostrador.reports.products import invoice_months, paid_lines
+from mostrador.reports.products import paid_lines
 from mostrador.sources.scratch import materialize
 from mostrador.star import Star
 
 # A category's own season and growth count for half once it sells this many units a month.
 _CREDIBLE_UNITS = 5000
-# A product's own units per line count for half once it has this many regular lines.
-_CREDIBLE_LINES = 10
-# A price this many times above or below the product's median is taken for a typing error.
-_PLAUSIBLE_PRICE_FACTOR = 4
 
 
 def forecast_units(star: Star, first_month: date, months: int = 3) -> DataFrame:
@@ -101,77 +95,3 @@ def price_elasticities(star: Star) -> DataFrame:
             F.round(F.try_divide(F.sum("cross_products"), F.sum("squares")), 6).alias("elasticity"),
         )
     )
-
-
-def _with_expected_sales(lines: DataFrame) -> DataFrame:
-    """Add the units and sales that each line would have had on an invoice without promotions."""
-    is_control = F.col("promoted_lines") == 0
-    controls = lines.where(is_control)
-    common_units = controls.select(F.avg("unidades")).scalar()
-    usual_units = (F.col("units") + common_units * _CREDIBLE_LINES) / (F.col("lines") + _CREDIBLE_LINES)
-    usual = (
-        controls.groupBy("producto")
-        .agg(
-            F.sum("unidades").alias("units"),
-            F.count("*").alias("lines"),
-            F.percentile_approx("precio_unitario", 0.5, 200).alias("usual_price"),
-        )
-        .select("producto", "usual_price", usual_units.alias("usual_units"))
-    )
-    price_ratio = F.col("precio_unitario") / F.col("usual_price")
-    compared = materialize(
-        split_join(lines, usual, ["producto"])
-        .where(price_ratio.between(1 / _PLAUSIBLE_PRICE_FACTOR, _PLAUSIBLE_PRICE_FACTOR))
-        .withColumn("usual_sales", F.col("usual_units") * F.col("usual_price"))
-        .drop("producto")
-    )
-    seasons = (
-        compared.where(is_control)
-        .groupBy("periodo")
-        .agg(
-            (F.sum("unidades") / F.sum("usual_units")).alias("units_season"),
-            (F.sum("subtotal") / F.sum("usual_sales")).alias("sales_season"),
-        )
-    )
-    return split_join(compared.where(~is_control), seasons, ["periodo"]).withColumns(
-        {
-            "expected_units": F.col("usual_units") * F.col("units_season"),
-            "expected_sales": F.col("usual_sales") * F.col("sales_season"),
-        }
-    )
-
-
-def promotion_uplift(star: Star) -> DataFrame:
-    """The extra units and sales that each promotion caused, with a standard error.
-
-    Invoices without any promotion are the control. They give each product's usual line, and each
-    month's departure from it. A promoted line is credited only with what it sold beyond that,
-    since it may just have replaced another purchase. What the invoice's other lines fell short by
-    is ``displaced_sales``, shared among its promoted lines. Only lines with a plausible price
-    and a control for their product and month are measured.
-    """
-    lines = paid_lines(star).select("factura", "producto", "oferta_id", "unidades", "precio_unitario", "subtotal")
-    promoted_counts = lines.groupBy("factura").agg(F.count("oferta_id").alias("promoted_lines"))
-    invoices = promoted_counts.join(invoice_months(star), "factura")
-    measured = _with_expected_sales(materialize(split_join(lines, invoices, ["factura"])))
-
-    gain = F.col("subtotal") - F.col("expected_sales")
-    shortfalls = (
-        measured.where(F.isnull("oferta_id"))
-        .groupBy("factura")
-        .agg((-F.sum(gain) / F.max("promoted_lines")).alias("displaced"))
-    )
-    displaced = F.coalesce("displaced", F.lit(0.0))
-    return (
-        split_join(drop_null_keys(measured, ["oferta_id"]), shortfalls, ["factura"], "left")
-        .groupBy("oferta_id")
-        .agg(
-            F.count("*").alias("measured_lines"),
-            F.round(F.sum(F.col("unidades") - F.col("expected_units")), 2).alias("extra_units"),
-            money_sum("subtotal").alias("promoted_sales"),
-            money_sum("expected_sales").alias("expected_sales"),
-            money_sum(displaced).alias("displaced_sales"),
-            money_sum(gain - displaced).alias("net_uplift"),
-            F.round(F.stddev(gain - displaced) * F.sqrt(F.count("*")), 2).alias("standard_error"),
-        )
-    )

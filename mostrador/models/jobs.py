@@ -6,7 +6,7 @@ Those that predict are tried on the extract's last months, which they don't get
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.functions.months import shift_month
-from mostrador.models import categories, customers, demand, recommendations, shipping
+from mostrador.models import categories, customers, demand, promotions, recommendations, shipping
 from mostrador.sources.extracts import EXTRACT_DATE
 from mostrador.star import current_star
 
@@ -83,4 +83,4 @@ def promotion_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Most of what sells under a promotion would have sold anyway. Returns one row per promotion, with a
     standard error to tell a real effect from noise.
     """
-    return demand.promotion_uplift(current_star(spark, data_dir))
+    return promotions.promotion_uplift(current_star(spark, data_dir))

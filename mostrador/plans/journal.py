@@ -34,7 +34,8 @@ class Journal:
         asked = asdict(request) | {"load_date": request.load_date.isoformat()}
         header = self._entry("run.json")
         started = json.loads(header.exists() and header.read_text() or "null")
-        if started is None:
+        self.is_resumed = started is not None
+        if not self.is_resumed:
             started = asked | {"run_id": self.run_id, "run_time": now.isoformat()}
             header.write_text(json.dumps(started))
         if not asked.items() <= started.items():

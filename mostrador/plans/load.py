@@ -22,7 +22,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.columns import all_present, filter_trailing_months, stamp_audit
+from mostrador.operators.columns import drop_null_keys, filter_trailing_months, stamp_audit
+from mostrador.operators.joins import not_matching
 from mostrador.operators.keys import assign_surrogate_keys
 from mostrador.operators.merge import replace_by_key, separate_conflicts, separate_routine, upsert_all, upsert_columns
 from mostrador.plans import bronze, gold, silver
@@ -197,10 +198,15 @@ class Load:
     def _upsert_once(self, target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
         """An upsert that this run can repeat, should it stop between writing and noting that down.
 
-        Lines without an id never match, so those that carry this run's stamp are taken out first.
+        The run's stamp shows what an earlier attempt wrote. Two kinds of row would otherwise count
+        twice: its lines without an id, which never match, and the old copies of rows that it moved
+        out of a month which it did not get to empty.
         """
-        from_this_run = F.col(UPDATED_AT).eqNullSafe(F.lit(self.journal.run_time))
-        return upsert_all(target.where(all_present(keys) | ~from_this_run), source, keys, check_keys=False)
+        if self.journal.is_resumed:
+            from_this_run = F.col(UPDATED_AT).eqNullSafe(F.lit(self.journal.run_time))
+            written = drop_null_keys(target.where(from_this_run), keys)
+            target = not_matching(target.where(~from_this_run), written, keys).unionByName(written)
+        return upsert_all(target, source, keys, check_keys=False)
 
 
 def run_load(

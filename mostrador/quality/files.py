@@ -100,11 +100,10 @@ def delivery_volumes(archive: DataFrame, kept_percent: int = KEPT_PERCENT) -> Da
     source = (
         F.when(STORE_LINES.owns("path"), store_from_file(F.substring_index("path", "/", -1)))
         .when(ONLINE.owns("path"), ONLINE.prefix)
-        .otherwise(IN_PERSON.prefix)
+        .when(IN_PERSON.owns("path"), IN_PERSON.prefix)
     )
     sent = materialize(
-        file_audit(archive)
-        .where(F.col("outcome") != "ignored")
+        file_audit(archive.where(source.isNotNull()))
         .groupBy("delivery", F.split("path", "/")[1].alias("feed"), source.alias("source"))
         .agg(
             F.count("*").alias("file_count"),

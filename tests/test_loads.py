@@ -1,6 +1,7 @@
 """Two small made-up extracts, whose loads were worked out by hand."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,6 +14,7 @@ from mostrador.plans.request import LoadRequest
 from mostrador.plans.warehouse import Warehouse
 from mostrador.quality.values import MalformedValueError, validate_types
 from mostrador.schemas import UPDATED_AT
+from mostrador.sources.tables import MonthlyTable
 from tests.helpers import extract, raw_line, raw_purchase, rows_of
 
 MARCH, APRIL, JUNE = (date(2025, month, 1) for month in (3, 4, 6))
@@ -126,6 +128,21 @@ def test_a_run_that_dies_after_each_write_ends_like_an_unbroken_one(spark, merge
     assert warehouse.quarantine(warehouse.lines).read().count() == 2
 
 
+def test_a_run_that_dies_before_emptying_a_month_does_not_double_the_row_that_left_it(spark, merged, monkeypatch):
+    warehouse, current = loaded_in_full(spark), sales(spark, CURRENT)
+    june = partial(Load, warehouse, "Incremental", "2025-06-30", run_id="june")
+    june().run(current, stop_after=warehouse.lines.short_name)
+
+    def die(table, month):
+        raise InterruptedError(month)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyTable, "_clear", die)
+        june().run(current)
+    june().run(current)
+    assert contents(warehouse) == contents(merged)
+
+
 def test_a_run_cannot_be_resumed_with_other_parameters(merged):
     with pytest.raises(ValueError, match="was started as"):
         Load(merged, "Historico", "2025-06-30", run_id="june")

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from mostrador.models import customers, demand, jobs, logistic, shipping
+from mostrador.models import customers, jobs, logistic, promotions, shipping
 from mostrador.sources.extracts import DataFolder, Extract
 from mostrador.star import ExtractStar
 from tests.brute_force import area_under_curve
@@ -172,9 +172,31 @@ def test_uplift_finds_planted_effects_net_of_season_and_displacement(spark):
         for n, (_, promotion, lamps, mugs) in enumerate(invoices)
         for name, units, price, offer in (("Lamp", lamps, "10", promotion), ("Mug", mugs, "4", None))
     ]
-    uplift = demand.promotion_uplift(ExtractStar(extract(spark, purchases, lines)))
+    uplift = promotions.promotion_uplift(ExtractStar(extract(spark, purchases, lines)))
     effective, idle = uplift.orderBy("oferta_id").collect()
     assert effective.extra_units == pytest.approx(3 * 300, rel=0.03)
     assert effective.displaced_sales == pytest.approx(4 * 300, rel=0.05)
     assert effective.net_uplift == pytest.approx((30 - 4) * 300, rel=0.03)
     assert abs(idle.net_uplift) < 0.01 * idle.promoted_sales
+
+
+def test_pooling_brings_noisy_estimates_closer_to_the_truth_and_leaves_exact_ones(spark):
+    rng = random.Random(2)
+    truths = [rng.gauss(5, 1) for _ in range(200)]
+    rows = [(truth, rng.gauss(truth, 3), 9.0) for truth in truths] + [(7.0, 7.0, 0.0), (6.0, 6.0, None)]
+    estimates = frame(spark, rows, "truth double, value double, variance double")
+    pooled = dict(promotions.pool_estimates(estimates, "value", "variance").select("truth", "value").collect())
+    assert (pooled[7.0], pooled[6.0]) == (7.0, 6.0)
+    squared_error = sum((pooled[truth] - truth) ** 2 for truth in truths)
+    assert squared_error < 0.25 * sum((value - truth) ** 2 for truth, value, _ in rows)
+
+
+def test_sham_promotions_on_real_sales_show_no_uplift(spark, folders):
+    """The promotion numbers are made up: they are dealt out at random over lines that had none."""
+    raw = DataFolder(spark, folders["large"]).current()
+    draw = F.pmod(F.xxhash64("detalle_id"), F.lit(300))
+    lines = raw.lines.where(F.isnull("oferta_id")).withColumn("oferta_id", F.when(draw < 60, draw.cast("string")))
+    uplift = promotions.promotion_uplift(ExtractStar(Extract(raw.purchases, lines)))
+    scores = np.array([row.net_uplift / row.standard_error for row in uplift.collect()])
+    assert len(scores) == 60
+    assert np.mean(np.abs(scores) < 2) >= 0.85
