@@ -53,12 +53,12 @@ def start_purchase_state(feed: DataFrame, warehouse: Warehouse, interval: str |
         ["venta_id"],
         ["estado", LOADED_AT, "factura", "fecha_orden", "fecha_envio"],
         F.count("*").alias("message_count"),
-    )
+    ).select(*PURCHASE_STATE)
 
     def store(changed: DataFrame, _: int) -> None:
         table.upsert(changed, ["venta_id"], replace_by_key)
 
-    return start_batches(states.select(*PURCHASE_STATE), warehouse, table.short_name, staged(warehouse, store), interval)
+    return start_batches(states, warehouse, table.short_name, staged(warehouse, store), interval)
 
 
 def start_customer_upsert(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

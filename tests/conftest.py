@@ -11,8 +11,8 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    # Thousands of tiny jobs gain more from quick compilation than from optimized code.
-    jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn700m"
+    # Thousands of tiny jobs generate a lot of code and of short-lived objects.
+    jvm = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn700m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",

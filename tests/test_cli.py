@@ -64,7 +64,8 @@ def test_layers_can_run_as_separate_tasks_of_one_run(run, tmp_path):
         counts = dict(rows_of(run(*load, "--through", layer)))
         assert (counts["bronze_detalles"], counts["silver_detalles"]) == (4, typed_lines)
         [entry] = run("runs").collect()
-        assert (entry.run_id, entry.mode, len(entry.tables), entry.is_finished) == ("june", "incremental", tables, False)
+        assert (entry.run_id, entry.mode, len(entry.tables)) == ("june", "incremental", tables)
+        assert entry.is_finished is False
     assert rows_of(run(*load)) == [(MAY, 1, 11), (JUNE, 1, 15)]
     assert rows_of(run("runs"), "load_date", "is_finished") == [(date(2025, 6, 30), True)]
 
