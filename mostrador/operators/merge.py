@@ -65,7 +65,8 @@ def separate_routine(
     A full extract sends nearly every key exactly once, for at most one stored row. The merge of
     such a key is just its source row, so only the rest has to be deduplicated and merged. That
     rest is found by shuffling the key columns alone. Its keys are written down, so that Spark
-    knows their size; while they fit a broadcast, neither table is shuffled in full.
+    knows their size; while they fit a broadcast, neither table is shuffled in full. The rest of
+    the target is written down too, so that a merge can count a hot key's copies without a join.
     """
     sides = target.select(*keys, F.lit(0).alias("_sent")).union(source.select(*keys, F.lit(1)))
     times_sent = F.sum("_sent")
@@ -81,7 +82,7 @@ def separate_routine(
         return marked.where(F.isnotnull("_special") | ~all_present(keys)).select(*rows.columns)
 
     routine = split_join(drop_null_keys(source, keys), special, keys, "left_anti")
-    return routine, rest_of(target), rest_of(source)
+    return routine, scratch.keep(rest_of(target)), rest_of(source)
 
 
 def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

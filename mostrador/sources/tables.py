@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from mostrador.functions import quoted
 from mostrador.functions.months import in_months
 from mostrador.operators.columns import Schema
-from mostrador.operators.joins import matching
 from mostrador.operators.merge import upsert_all
 from mostrador.sources.folders import SharedPath
 
@@ -214,11 +213,12 @@ class MonthlyTable(PartitionedTable):
         """Merge by key, whatever the month, and return the months that were rewritten.
 
         A row can change month, so these are the source's months and those its keys are leaving.
-        Finding them reads only the key columns.
+        Finding them reads only the key columns, and a hot key is reduced to its months before the join.
         """
         source = self._conform(source)
-        overwritten = matching(self.read(["periodo", *keys]), source, keys)
-        months = distinct_months(source.select("periodo").union(overwritten.select("periodo")))
+        stored = self.read().groupBy(*keys).agg(F.collect_set(F.struct("periodo")).alias("months"))
+        overwritten = stored.join(source, list(keys), "left_semi").select(F.inline("months"))
+        months = distinct_months(source.select("periodo").union(overwritten))
         if months:
             self._replace(merge(self.read_months(months), source, keys), months)
         return months
