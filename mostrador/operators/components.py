@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from mostrador.operators.joins import split_join
 from mostrador.sources.scratch import Scratch, materialize
 
+_PASSES_PER_HASH = 4
+
 
 def links_within_groups(members: DataFrame, group: list[str]) -> DataFrame:
     """Connect all ``node`` values that share ``group`` by one ``hub`` link each, not by all pairs."""
@@ -38,15 +40,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column table of links with a member of its ``component``.
 
     In each pass, every node merges into whichever of itself and its neighbours has the lowest
-    hash. A fresh hash per pass shrinks the graph by a constant share whatever its shape, so a
-    chain of any length takes a logarithmic number of passes. Finished components drop out.
+    hash. A fresh hash shrinks the graph by a constant share whatever its shape, so a chain of
+    any length takes a logarithmic number of passes. Each hash serves a few passes, which lets a
+    star of any size collapse in two. Finished components drop out.
     """
     with Scratch(links.sparkSession) as scratch:
         edges, edge_count = _keep_edges(links.toDF("one", "other"), scratch)
         merges = []
-        for seed in count():
+        for number in count():
             if edge_count == 0:
                 break
+            seed = number // _PASSES_PER_HASH
             ends = F.array("one", "other")
             ranked = F.array(
                 *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in ("one", "other"))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 _HASH = "_key_hash"
 _GROUP = "_key_group"
 
+_ROWS_PER_SALT = 128
+_MOST_SALTS = 4096
+_MOST_HOT_KEYS = 50_000
+
 
 def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` in a shape that lets Spark split a hot key over many tasks.
@@ -34,6 +38,30 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     )
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the hot keys of ``left`` by their row counts.
+
+    Adaptive execution goes by compressed bytes, and overlooks a hot key of narrow rows. Here the
+    rows of such a key are dealt over many salts, and ``right`` repeats its rows for each of them.
+    Only keys with more than one in ``_MOST_HOT_KEYS`` of all rows are hot, which bounds the
+    broadcast list of them. ``sizes`` has the ``count`` of left rows for each key, once; without
+    it, ``left`` is read a second time to count them.
+    """
+    sizes = left.groupBy(*keys).count() if sizes is None else sizes
+    hot_share = sizes.agg(F.sum("count") / _MOST_HOT_KEYS).scalar()
+    hot = F.broadcast(
+        sizes.where(F.col("count") > F.greatest(hot_share, F.lit(_ROWS_PER_SALT))).select(
+            *keys, F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MOST_SALTS)).alias("_salts")
+        )
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = left.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    repeated = right.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """:func:`split_join` for grouping columns, where null is a group and so matches null."""
     group = F.struct(*keys)

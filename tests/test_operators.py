@@ -11,11 +11,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from mostrador.functions.parsing import parse_integer
+from mostrador.operators import bloom
 from mostrador.operators import columns, merge, ordering
 from mostrador.operators.components import connected_components
 from mostrador.operators.cooccurrence import frequent_pairs
 from mostrador.operators.dedup import latest_per_key, one_per_key
-from mostrador.operators.joins import join_groups, matching, not_matching, split_join
+from mostrador.operators.joins import join_groups, matching, not_matching, salted_join, split_join
 from mostrador.operators.keys import assign_surrogate_keys
 from mostrador.sources.scratch import Scratch
 from tests.brute_force import clusters
@@ -192,3 +193,26 @@ def test_frequent_pairs_are_exact_whatever_the_basket_sizes(spark, min_baskets,
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     pairs = frequent_pairs(frame(spark, entries, "basket int, item int"), min_baskets, chunk_size)
     assert rows_of(pairs) == sorted((*pair, count) for pair, count in together.items() if count >= min_baskets)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_gives_the_rows_of_a_plain_join(spread_spark, how):
+    left = spread_spark.range(6000).withColumn("key", F.expr("if(id % 3 = 0, 0, nullif(id % 500, 7))"))
+    right = spread_spark.range(600).selectExpr("id % 300 AS key", "id AS value")
+    found, expected = salted_join(left, right, ["key"], how), left.join(right, "key", how)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_salted_join_spreads_a_hot_key(spread_spark):
+    left = spread_spark.range(20_000).withColumn("key", F.lit(0).cast("long"))
+    joined = salted_join(left, spread_spark.range(3).toDF("key"), ["key"])
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 7000
+
+
+@pytest.mark.parametrize(("max_words", "most_passing"), [(1 << 23, 5500), (256, 25_000), (8, 50_000)])
+def test_a_bloom_filter_of_any_size_loses_no_match(spark, monkeypatch, max_words, most_passing):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    rows, findings = spark.range(50_000), spark.range(0, 50_000, 10).withColumn("found", F.lit(1))
+    passing = bloom.BloomFilter(findings.select("id")).candidates(rows, "id")
+    assert passing.where("id % 10 = 0").count() == 5000 and passing.count() <= most_passing
+    assert bloom.sparse_join(rows, findings, "id").agg(F.count("*"), F.sum("found")).first() == (50_000, 5000)
