@@ -1,0 +1,124 @@
+"""Running Python over the rows of a partition in bounded memory, and reaching shared files from there."""
+
+import io
+import threading
+import uuid
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from mostrador.sources.folders import SharedPath
+from mostrador.sources.scratch import new_folder
+
+_ROWS_IN = 256
+_ROWS_OUT = 4096
+_BYTES_OUT = 4 << 20
+
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Send this library's modules to the executors once, so that they need no installation."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        package = Path(__file__).parent.parent
+        if package.is_dir():  # Otherwise it came in an archive, which spark-submit has already sent.
+            packed = io.BytesIO()
+            with zipfile.ZipFile(packed, "w") as archive:
+                for module in package.rglob("*.py"):
+                    archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+            target = SharedPath(spark, f"{new_folder(spark, package.name)}.zip")
+            target.write_bytes(packed.getvalue())
+            context.addPyFile(target.uri())
+        _shipped_to.add(context.applicationId)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, _ROWS_IN):
+            yield from zip(*(column.to_pylist() for column in batch.slice(first, _ROWS_IN).columns), strict=True)
+
+
+def _size(value: object) -> int:
+    if isinstance(value, np.ndarray):
+        return value.nbytes
+    return len(value) if isinstance(value, bytes | str) else 8
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True)
+    return pa.record_batch([pa.array(c, field.type) for c, field in zip(columns, schema, strict=True)], schema=schema)
+
+
+def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
+    """Stream each partition through ``function``, from tuples to tuples of the DDL ``columns``.
+
+    Rows travel as Arrow batches. Those going out are cut by size, however much one row expands.
+    """
+    _ship_library(df.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def transform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in function(_rows(batches)):
+            pending.append(row)
+            size += sum(map(_size, row))
+            if size >= _BYTES_OUT or len(pending) >= _ROWS_OUT:
+                yield _batch(pending, schema)
+                pending, size = [], 0
+        if pending:
+            yield _batch(pending, schema)
+
+    return df.mapInArrow(transform, columns)
+
+
+def type_of(df: DataFrame, column: str) -> str:
+    """The DDL type of a column that a function passes through."""
+    return df.schema[column].dataType.simpleString()
+
+
+def unused_folder(spark: SparkSession, folder: str) -> str:
+    """Create an output folder and return its URI. One that holds anything is refused."""
+    path = SharedPath(spark, folder)
+    if path.names():
+        raise FileExistsError(f"{folder} is not empty")
+    path.make_folder()
+    return path.uri()
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a Hadoop URI. A ``file:`` must be mounted on every executor."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(use_mmap=True), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def create_file(uri: str) -> pa.NativeFile:
+    files, path = locate(uri)
+    return files.open_output_stream(path, compression=None, buffer_size=1 << 20)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open for random access: memory-mapped on a mounted file system, by ranges on any other."""
+    files, path = locate(uri)
+    return files.open_input_file(path)
+
+
+def output_name(sequence: int) -> str:
+    """A name for a task's file that sorts by partition and sequence, and that no other attempt uses.
+
+    A task reports its files in a manifest that Spark commits, so those of a lost attempt are never read.
+    """
+    return f"part-{TaskContext.get().partitionId():08d}-{sequence:06d}-{uuid.uuid4().hex[:12]}"
