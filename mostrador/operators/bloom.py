@@ -63,13 +63,13 @@ def _word_and_mask(key: ColumnOrName) -> tuple[Column, Column]:
 
 
 class BloomFilter:
-    """The values of a one-column table. It is read twice, so it should be stored or cheap.
+    """The values of a one-column table. It is read twice, unless its ``count`` is given.
 
     With more keys than the largest filter can tell apart, none is built and every row passes.
     """
 
-    def __init__(self, keys: DataFrame):
-        count = keys.count()
+    def __init__(self, keys: DataFrame, count: int | None = None):
+        count = keys.count() if count is None else count
         word, mask = _word_and_mask(keys.columns[0])
         bits = keys.select(word.alias("word"), mask.alias("mask"))
         self._table = BitTable(bits, count // _KEYS_PER_WORD) if count < MAX_WORDS * _FULL_KEYS_PER_WORD else None

@@ -1,8 +1,15 @@
 """The few file operations that DataFrames lack, on whatever file system Spark can write to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def below(root: str, path: str) -> str:
+    """``path`` itself if it is absolute or a URI, and otherwise its place under ``root``."""
+    return path if re.match(r"/|[A-Za-z][\w+.-]*:/", path) else f"{root}/{path}"
+
+
 class SharedPath:
     """A file or folder, reached through Hadoop with the session's own credentials."""
 
@@ -18,9 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def modified_at(self) -> int | None:
-        """Milliseconds since the epoch, or None if there is no such path."""
-        return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else None
+    def matching_files(self) -> list[str]:
+        """The URIs of the files that this path matches as a pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or [] if entry.isFile()]
 
     def names(self, folders_only: bool = False) -> list[str]:
         """What the folder holds. For folders with few entries, such as one per month."""

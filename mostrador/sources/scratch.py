@@ -55,9 +55,12 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return a frame that reads the written rows."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 

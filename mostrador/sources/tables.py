@@ -7,7 +7,8 @@ table as it was, and a table can be rewritten from a plan that reads it:
   them in when the job commits.
 * Any other table has two folders. New contents go to the one that is not in use, and the catalog
   is then pointed at it. That writes the rows once, where staging and copying back would write
-  them twice, and leaves the previous load in place for readers that are still running.
+  them twice, and leaves the previous load in place for readers that are still running. A folder
+  gets a generation number once it is complete, by which a new catalog finds the latest.
 
 One writer per table is assumed.
 """
@@ -16,6 +17,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from mostrador.functions import quoted
 from mostrador.functions.months import in_months
 from mostrador.operators.columns import Schema
+from mostrador.operators.lookup import possible_matches
 from mostrador.operators.merge import upsert_all
 from mostrador.sources.folders import SharedPath
 
@@ -31,6 +34,7 @@ Month = date | None
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 _COPIES = ("a", "b")
+_GENERATION = "_generation"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNLISTED = "rows fall outside the months to replace"
 
@@ -43,6 +47,10 @@ class UnlistedPartitionError(ValueError):
     """Rows to write belong to a month that the caller did not ask to replace."""
 
 
+class UnmarkedDataError(RuntimeError):
+    """A table's folders hold rows, but nothing says which of them is complete."""
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
@@ -67,6 +75,10 @@ class _StoredTable:
     def short_name(self) -> str:
         return self.name.rpartition(".")[2]
 
+    def registered_location(self) -> str:
+        """Where the catalog has the table."""
+        return definition(self.spark, self.name)["location"]
+
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
         return rows.select(*columns) if columns else rows
@@ -91,18 +103,23 @@ class Table(_StoredTable):
         if self.spark.catalog.tableExists(self.name):
             return self
         folders = [f"{self.location}/{copy}" for copy in _COPIES]
-        finished = {
-            folder: time
-            for folder in folders
-            if (time := SharedPath(self.spark, f"{folder}/_SUCCESS").modified_at())
-        }
-        if finished:
-            self._register(max(finished, key=finished.get))
-        else:
-            SharedPath(self.spark, folders[0]).make_folder()
-            self._register(folders[0], self.schema)
+        generation, latest = max((self._generation(folder), folder) for folder in folders)
+        if generation < 0:
+            if SharedPath(self.spark, f"{self.location}/?/*.parquet").matching_files():
+                raise UnmarkedDataError(f"write 1 to a file {_GENERATION} in the complete one of {folders}")
+            generation, latest = 0, folders[0]
+            self._mark(latest, generation)
+        self._register(latest, None if generation else self.schema)
         return self
 
+    def _generation(self, folder: str) -> int:
+        """How often the table had been replaced when ``folder`` was completed; -1 if it never was."""
+        marker = SharedPath(self.spark, f"{folder}/{_GENERATION}")
+        return int(marker.exists() and marker.read_text() or -1)
+
+    def _mark(self, folder: str, generation: int) -> None:
+        SharedPath(self.spark, f"{folder}/{_GENERATION}").write_text(str(generation))
+
     def _register(self, folder: str, schema: Schema | None = None) -> None:
         """Without a ``schema``, the table takes the columns of the files in ``folder``."""
         columns = f"({ddl(schema)})" if schema else ""
@@ -116,18 +133,30 @@ class Table(_StoredTable):
         on_first = definition(self.spark, self.name)["location"].endswith(f"/{_COPIES[0]}")
         return (first, second) if on_first else (second, first)
 
+    def _write_spare(self, rows: DataFrame) -> str:
+        in_use, spare = self._folders()
+        rows.write.mode("overwrite").parquet(spare)
+        self._mark(spare, max(self._generation(in_use), 0) + 1)
+        return spare
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace all rows at once, keeping the table's columns and the views on it."""
-        rows, (_, spare) = self._conform(df), self._folders()
-        rows.write.mode("overwrite").parquet(spare)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(spare)}")
+        written = self._write_spare(self._conform(df))
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(written)}")
 
     def overwrite_with_schema(self, df: DataFrame) -> None:
         """Replace rows and columns. Dropping the catalog's entry leaves the files where they are."""
-        _, spare = self._folders()
-        df.write.mode("overwrite").parquet(spare)
+        written = self._write_spare(df)
         self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(spare, dict(df.dtypes))
+        self._register(written, dict(df.dtypes))
+
+    def forget_previous(self) -> None:
+        """Overwrite the copy from before the last write with no rows."""
+        self.read().limit(0).write.mode("overwrite").parquet(self._folders()[1])
+
+    def registered_location(self) -> str:
+        """Where the catalog has the table, whichever of its two folders is in use."""
+        return super().registered_location().rpartition("/")[0]
 
     def append(self, df: DataFrame) -> None:
         self._conform(df).write.insertInto(self.name)
@@ -138,9 +167,10 @@ class Table(_StoredTable):
 
 @dataclass(frozen=True)
 class PartitionedTable(_StoredTable):
-    """A table that is written one partition at a time."""
+    """A table that is written one partition at a time, in files that are sorted by ``lookup_key``."""
 
     partition_columns: tuple[str, ...]
+    lookup_key: str | None = None
 
     def create(self):
         """Register the table unless it is known, adopting the partitions on disk."""
@@ -172,8 +202,28 @@ class PartitionedTable(_StoredTable):
         options = {key.lower(): value for key, value in stored.items()}
         if options.get("partitionoverwritemode") != "dynamic":
             raise RuntimeError(f"{self.name} lacks partitionOverwriteMode; a write would wipe it")
+        if self.lookup_key:
+            rows = rows.sortWithinPartitions(*self.partition_columns, self.lookup_key)
         rows.write.insertInto(self.name, overwrite=True)
 
+    def partitions(self) -> list[tuple[str | None, ...]]:
+        """The values of each stored partition, as the catalog spells them."""
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        values = ([unquote(level.partition("=")[2]) for level in row[0].split("/")] for row in listing)
+        return [tuple(None if value == _NULL_PARTITION else value for value in row) for row in values]
+
+    def _partition(self, values: Sequence[object]) -> str:
+        literals = ("NULL" if value is None else sql_string(str(value)) for value in values)
+        return f"PARTITION ({', '.join(map('{} = {}'.format, self.partition_columns, literals))})"
+
+    def _empty(self, values: Sequence[object]) -> None:
+        """Dropping a partition leaves its files behind, so it has to be overwritten with nothing first."""
+        nothing = f"SELECT {', '.join(['NULL'] * (len(self.read().columns) - len(values)))} LIMIT 0"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition(values)} {nothing}")
+
+    def _drop(self, partitions: Sequence[Sequence[object]]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._partition, partitions))}")
+
 
 @dataclass(frozen=True)
 class MonthlyTable(PartitionedTable):
@@ -183,9 +233,7 @@ class MonthlyTable(PartitionedTable):
 
     def months(self) -> list[Month]:
         """The stored months, from the catalog."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = [row[0].removeprefix("periodo=") for row in listing]
-        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+        return [month and date.fromisoformat(month) for (month,) in self.partitions()]
 
     def read_months(self, months: Iterable[Month]) -> DataFrame:
         return self.read().where(in_months("periodo", months))
@@ -213,10 +261,12 @@ class MonthlyTable(PartitionedTable):
         """Merge by key, whatever the month, and return the months that were rewritten.
 
         A row can change month, so these are the source's months and those its keys are leaving.
-        Finding them reads only the key columns, and a hot key is reduced to its months before the join.
+        Finding them reads only the key columns of the row groups that can hold the source's keys, and
+        shuffles only likely matches, so it doesn't grow with history. ``source`` should be stored.
         """
         source = self._conform(source)
-        stored = self.read().groupBy(*keys).agg(F.collect_set(F.struct("periodo")).alias("months"))
+        candidates = possible_matches(self.read([*keys, "periodo"]), source, keys[0])
+        stored = candidates.groupBy(*keys).agg(F.collect_set(F.struct("periodo")).alias("months"))
         overwritten = stored.join(source, list(keys), "left_semi").select(F.inline("months"))
         months = distinct_months(source.select("periodo").union(overwritten))
         if months:
@@ -248,14 +298,8 @@ class MonthlyTable(PartitionedTable):
         seen = F.collect_set(F.struct("periodo")).alias("months")
         self._insert(self._arrange(df).observe(written, seen))
         for month in set(months) - {row.periodo for row in written.get["months"]}:
-            self._clear(month)
-
-    def _clear(self, month: Month) -> None:
-        """Dropping a partition leaves its files behind, so it is overwritten with nothing first."""
-        partition = f"PARTITION (periodo = {sql_string(month.isoformat()) if month else 'NULL'})"
-        nothing = f"SELECT {', '.join(['NULL'] * (len(self.read().columns) - 1))} LIMIT 0"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {nothing}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+            self._empty([month])
+            self._drop([[month]])
 
 
 def distinct_months(df: DataFrame) -> list[Month]:

@@ -90,3 +90,9 @@ def session_with(spark, settings: dict[str, str]):
 def physical_plan(df) -> str:
     """The plan as it stands; once the frame has been collected, as adaptive execution left it."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(df) -> int:
+    """How many rows the leftmost file scan of a collected frame has read."""
+    node = df._jdf.queryExecution().executedPlan().executedPlan().plan()
+    return node.collectLeaves().head().metrics().apply("numOutputRows").value()

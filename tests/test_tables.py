@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mostrador.sources import scratch
-from mostrador.sources.tables import SchemaMismatchError, UnlistedPartitionError, ddl
+from mostrador.sources.tables import SchemaMismatchError, UnlistedPartitionError, UnmarkedDataError, ddl
 from tests.helpers import frame, rows_of, session_with
 
 JANUARY, MAY, JUNE = date(2025, 1, 1), date(2025, 5, 1), date(2025, 6, 1)
@@ -66,6 +66,24 @@ def test_rows_outlive_the_catalog(spark, any_table):
     assert rows_of(any_table.create().read()) == START[1:]
 
 
+def test_a_table_is_reopened_by_its_own_marker(spark, warehouse):
+    """Neither a missing success marker nor a later write that never finished misleads a new catalog."""
+    session = session_with(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    table = warehouse.table("sample", SCHEMA).create()
+    for size in (4, 3, 2):
+        table.overwrite(rows(session, *START[:size]))
+    rows(spark, (9, "unfinished", MAY)).write.parquet(f"{table.location}/a", mode="overwrite")
+    spark.sql(f"DROP TABLE {table.name}")
+    assert rows_of(table.create().read()) == START[:2]
+
+
+def test_rows_without_a_marker_are_not_taken_for_an_empty_table(spark, warehouse):
+    table = warehouse.table("sample", SCHEMA)
+    rows(spark, *START).write.parquet(f"{table.location}/b")
+    with pytest.raises(UnmarkedDataError):
+        table.create()
+
+
 def test_an_upsert_can_move_a_row_to_another_month(spark, any_table):
     any_table.upsert(rows(spark, (1, None, JUNE), (4, "dated", JUNE), (5, "e", JUNE)), ["id"])
     assert rows_of(any_table.read()) == [(1, None, JUNE), *START[1:3], (4, "dated", JUNE), (5, "e", JUNE)]
