@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.catalog import DATED_REPORTS, REPORTS
 from mostrador.jobs import all_jobs
-from mostrador.plans import maintenance
+from mostrador.plans import corrections, maintenance
 from mostrador.plans.journal import run_history
-from mostrador.plans.load import LAYERS, run_load
+from mostrador.plans.load import run_load
 from mostrador.plans.request import WINDOW_MONTHS, LoadRequest
-from mostrador.plans.warehouse import Warehouse, row_counts
+from mostrador.plans.warehouse import LAYERS, Warehouse, row_counts
 from mostrador.quality import files, integrity
 from mostrador.reports.sales import monthly_sales
 from mostrador.session import build_session
 from mostrador.sources.extracts import Extract
-from mostrador.sources.landing import archive_folder
+from mostrador.sources.landing import Feeds, folder_parts
 from mostrador.star import ExtractStar, WarehouseStar
 from mostrador.streaming.lines import landed_lines, start_file_ingest
 
@@ -29,7 +29,7 @@ _LANDING_AUDITS = {"files": files.file_audit, "headers": files.header_drift, "vo
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.database, options.warehouse)
+    return Warehouse(spark, options.database, options.warehouse, dict(options.location))
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -39,11 +39,11 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Audit the files, headers or volumes of a folder of deliveries, before loading one."""
-    return _LANDING_AUDITS[options.subject](archive_folder(spark, options.deliveries))
+    return _LANDING_AUDITS[options.subject](folder_parts(spark, options.deliveries))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load a delivery of landing files, and report sales per month or, short of gold, row counts."""
+    """Load landing files or a stored layer, and report sales per month or, short of gold, row counts."""
     warehouse = _warehouse(spark, options)
     run_load(
         warehouse,
@@ -51,6 +51,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.mode,
         options.date,
         options.through,
+        options.start,
+        feeds=Feeds().with_patterns(**{name: getattr(options, name) for name in Feeds._fields}),
         run_id=options.run_id,
         window_months=options.window_months,
         strict=options.strict,
@@ -103,6 +105,17 @@ def _resync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return monthly_sales(WarehouseStar(warehouse))
 
 
+def _merge_products(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge misspelled products into their usual spelling, and list those that went."""
+    return corrections.merge_duplicate_products(_warehouse(spark, options).create())
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Erase the customers whose last order is before a day from every layer, for good."""
+    erased = corrections.erase_inactive_customers(_warehouse(spark, options).create(), options.cutoff)
+    return spark.createDataFrame(list(erased.items()), "table_name string, erased_rows bigint")
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the null, repeated and orphaned values of every key."""
     return integrity.key_integrity(_warehouse(spark, options).create())
@@ -143,6 +156,11 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, folder = text.split("=", 1)
+    return name, folder
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mostrador")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -154,7 +172,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--rows", type=int, default=50, help="how many rows to show")
         if on_warehouse:
             options.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-            options.add_argument("--database", default="mostrador", help="their schema in the catalog")
+            options.add_argument("--database", default="mostrador", help="their schema, or catalog.schema")
+            options.add_argument(
+                "--location", type=_assignment, action="append", default=[], help="LAYER=FOLDER or TABLE=FOLDER"
+            )
         return options
 
     command("setup", _setup)
@@ -162,7 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("subject", choices=_LANDING_AUDITS)
     audit.add_argument("deliveries", help="a folder with one subfolder per delivery")
     load = command("load", _load)
-    load.add_argument("landing", help="a folder with compras/ and detalles/")
+    load.add_argument("landing", nargs="?", help="the delivery's folder; only bronze needs it")
+    load.add_argument("--from", dest="start", choices=LAYERS, default="bronze", help="the first layer to load")
+    for name, feed in Feeds()._asdict().items():
+        load.add_argument(f"--{name.replace('_', '-')}", default=feed.pattern, help="its files; %(default)s by default")
     load.add_argument("--mode", help="Historico, or Incremental by default")
     load.add_argument("--date", default=date.today().isoformat(), help="the load date; today by default")
     load.add_argument("--window-months", type=int, default=WINDOW_MONTHS)
@@ -177,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
     command("prune", _prune)
     command("resync", _resync)
+    command("merge-products", _merge_products)
+    command("erase", _erase).add_argument("cutoff", type=date.fromisoformat, metavar="YYYY-MM-DD")
     command("check", _check)
     command("quarantine", _quarantine)
     command("export", _export).add_argument("folder")

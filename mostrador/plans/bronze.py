@@ -10,19 +10,18 @@ from mostrador.operators.columns import Schema, ensure_columns, stamp_audit, uni
 from mostrador.schemas import BRONZE_LINES, BRONZE_PURCHASES, LOADED_AT
 from mostrador.session import in_parallel
 from mostrador.sources.delimited import FILE_NAME, FILE_PATH, read_delimited
+from mostrador.sources.folders import below
 from mostrador.sources.json_arrays import read_json_arrays
-from mostrador.sources.landing import IN_PERSON, ONLINE, STORE_LINES, Feed
+from mostrador.sources.landing import Feed, Feeds
+from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import Table
 
-IN_PERSON_CHANNEL = "Presencial"
-ONLINE_CHANNEL = "Online"
 
-
-def _read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    folder = f"{landing}/{feed.folder}"
+def _read_feed(spark: SparkSession, landing: str, feed: Feed, scratch: Scratch | None) -> DataFrame:
+    folder = below(landing, feed.folder)
     if feed.separator is None:
-        return read_json_arrays(spark, folder, feed.name_pattern)
-    return read_delimited(spark, folder, feed.separator, feed.name_pattern)
+        return read_json_arrays(spark, folder, feed.name_pattern, scratch)
+    return read_delimited(spark, folder, feed.separator, feed.name_pattern, scratch)
 
 
 def _as_bronze(records: DataFrame, schema: Schema, run_time: datetime | None) -> DataFrame:
@@ -40,19 +39,31 @@ def with_source_file(records: DataFrame) -> DataFrame:
     return records.withColumn("nombre_archivo", F.col(FILE_NAME))
 
 
-def bronze_purchases(spark: SparkSession, landing: str, run_time: datetime | None = None) -> DataFrame:
+def bronze_purchases(
+    spark: SparkSession,
+    landing: str,
+    run_time: datetime | None = None,
+    feeds: Feeds = Feeds(),
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """In-person and online purchases of one delivery, tagged with their channel."""
     in_person, online = in_parallel(
         spark,
-        lambda: tag_channel(_read_feed(spark, landing, IN_PERSON), IN_PERSON_CHANNEL),
-        lambda: tag_channel(_read_feed(spark, landing, ONLINE), ONLINE_CHANNEL),
+        lambda: tag_channel(_read_feed(spark, landing, feeds.in_person, scratch), feeds.in_person.name),
+        lambda: tag_channel(_read_feed(spark, landing, feeds.online, scratch), feeds.online.name),
     )
     return _as_bronze(union_by_name(in_person, online), BRONZE_PURCHASES, run_time)
 
 
-def bronze_lines(spark: SparkSession, landing: str, run_time: datetime | None = None) -> DataFrame:
+def bronze_lines(
+    spark: SparkSession,
+    landing: str,
+    run_time: datetime | None = None,
+    feeds: Feeds = Feeds(),
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """The invoice lines of all stores in one delivery, each with the name of its file."""
-    records = _read_feed(spark, landing, STORE_LINES)
+    records = _read_feed(spark, landing, feeds.lines, scratch)
     return _as_bronze(with_source_file(records), BRONZE_LINES, run_time)
 
 

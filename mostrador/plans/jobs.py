@@ -14,18 +14,19 @@ from mostrador.functions.months import in_months
 from mostrador.functions.retail import SHIPPED
 from mostrador.operators.columns import project_to_schema, union_by_name
 from mostrador.operators.joins import split_join
-from mostrador.plans import bronze, gold, maintenance
-from mostrador.plans.load import Load, run_load
+from mostrador.plans import bronze, corrections, gold, maintenance, silver
+from mostrador.plans.load import Load, run_layer, run_load
 from mostrador.plans.request import FULL, INCREMENTAL, request_scope
 from mostrador.plans.warehouse import Warehouse, row_counts
 from mostrador.session import in_parallel
 from mostrador.sources.extracts import EXTRACT_DATE, DataFolder, Extract
-from mostrador.sources.landing import unpack_delivery
+from mostrador.sources.landing import Feeds, unpack_delivery
 from mostrador.sources.scratch import materialize, new_folder
 from mostrador.star import current_star
 
 EARLIER_DELIVERY, CURRENT_DELIVERY = 1, 2
 LOAD_DATE = EXTRACT_DATE.isoformat()
+ERASURE_CUTOFF = date(2023, 7, 1)
 
 
 def _landing(spark: SparkSession, data_dir: str, delivery: int) -> str:
@@ -54,6 +55,17 @@ def _store_fact_inputs(load: Load, extract: Extract) -> None:
     )
 
 
+def _store_bronze(warehouse: Warehouse, extract: Extract) -> None:
+    for table, rows in zip(warehouse.bronze, (extract.purchases, extract.lines), strict=True):
+        table.overwrite(project_to_schema(rows, table.schema))
+
+
+def load_archived_delivery(warehouse: Warehouse, archive: DataFrame, delivery: int, feeds: Feeds = Feeds()) -> None:
+    """Restore the files of one delivery, and rebuild ``warehouse`` from those that ``feeds`` names."""
+    landing = unpack_delivery(archive, delivery, new_folder(warehouse.spark, "landing"), feeds)
+    run_load(warehouse, landing, FULL, LOAD_DATE, feeds=feeds)
+
+
 def warehouse_with_fact(spark: SparkSession, extract: Extract) -> Warehouse:
     """A temporary warehouse with the fact of ``extract`` and the tables that it is built from."""
     load = _first_load(spark)
@@ -85,7 +97,7 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     first.
     """
     warehouse = Warehouse.temporary(spark)
-    run_load(warehouse, _landing(spark, data_dir, CURRENT_DELIVERY), "Historico", LOAD_DATE)
+    load_archived_delivery(warehouse, DataFolder(spark, data_dir).landing_archive(), CURRENT_DELIVERY)
     return gold.monthly_sales(warehouse.fact.read())
 
 
@@ -200,9 +212,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     Every load starts with this declaration, so it must be harmless on a warehouse in use. Returns one
     row per table and view, with its columns, partitioning and size.
     """
-    extract, warehouse = DataFolder(spark, data_dir).current(), Warehouse.temporary(spark)
-    for table, rows in zip(warehouse.bronze, (extract.purchases, extract.lines), strict=True):
-        table.overwrite(project_to_schema(rows, table.schema))
+    warehouse = Warehouse.temporary(spark)
+    _store_bronze(warehouse, DataFolder(spark, data_dir).current())
     return warehouse.create().inventory()
 
 
@@ -424,3 +435,80 @@ def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _first_load(spark)
     load.run(DataFolder(spark, data_dir).current())
     return maintenance.export_star(load.warehouse, new_folder(spark, "export"))
+
+
+def layer_by_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run silver and gold one at a time from the stored layer below, and sum up the tables after each run.
+
+    A changed rule needs only its own layer to be redone, and no file to be read again. Runs 1 and 2
+    load the earlier extract in full, 3 and 4 merge the current one, and 5 rebuilds the fact alone.
+    """
+    folder, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    schedule = [
+        (folder.previous(), [("silver", FULL), ("gold", FULL)]),
+        (folder.current(), [("silver", INCREMENTAL), ("gold", INCREMENTAL), ("gold", FULL)]),
+    ]
+
+    def summary(table, run_number: int) -> DataFrame:
+        sales = money_sum("subtotal") if "subtotal" in table.schema else F.lit(None).cast("double")
+        return table.read().agg(
+            F.lit(run_number).alias("run_number"),
+            F.lit(table.short_name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            sales.alias("total_sales"),
+        )
+
+    reports = []
+    for extract, runs in schedule:
+        _store_bronze(warehouse, extract)
+        for layer, mode in runs:
+            run_layer(warehouse, layer, mode, LOAD_DATE)
+            summaries = (summary(table, len(reports) + 1) for table in (*warehouse.silver, warehouse.fact))
+            reports.append(materialize(union_by_name(*summaries)))
+    return union_by_name(*reports)
+
+
+def product_duplicates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge misspelled products in a loaded warehouse, moving their lines and fact rows to the survivor.
+
+    A typo makes a new product and splits the sales of the real one. Returns each product that is left,
+    with the spellings that it absorbed and its stored lines, fact rows and sales.
+    """
+    warehouse = warehouse_with_fact(spark, DataFolder(spark, data_dir).current())
+    merges = corrections.merge_duplicate_products(warehouse)
+    counts = ("merged_names", "line_rows", "fact_rows")
+    mentions = union_by_name(
+        warehouse.products.read(["producto_id", "producto"]),
+        merges.select(F.col("usual_id").alias("producto_id"), F.lit(1).alias("merged_names")),
+        warehouse.lines.read(["producto_id"]).withColumn("line_rows", F.lit(1)),
+        warehouse.fact.read(["producto_id", "subtotal"]).withColumn("fact_rows", F.lit(1)),
+    )
+    return (
+        mentions.groupBy("producto_id")
+        .agg(F.max("producto").alias("producto"), *(F.count(name).alias(name) for name in counts), gold.total_sales())
+        .drop("producto_id")
+    )
+
+
+def customer_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who have not ordered since July 2023 from every layer, keeping their sales.
+
+    Personal data may be kept only while it is needed. The raw table is erased too, so that a rebuild
+    brings nobody back. Returns each table's erased rows, and the rows and customers that it has left.
+    """
+    warehouse = Warehouse.temporary(spark)
+    _store_bronze(warehouse, DataFolder(spark, data_dir).current())
+    run_load(warehouse, None, FULL, LOAD_DATE, start="silver")
+    erased = corrections.erase_inactive_customers(warehouse, ERASURE_CUTOFF)
+
+    def summary(table) -> DataFrame:
+        rows = silver.type_purchases(table.read()) if table in warehouse.bronze else table.read()
+        return rows.agg(
+            F.lit(table.short_name).alias("table_name"),
+            F.lit(erased[table.short_name]).cast("bigint").alias("erased_rows"),
+            F.count("*").alias("row_count"),
+            gold.customer_count(),
+        )
+
+    tables = (warehouse.bronze_purchases, warehouse.customers, warehouse.purchases, warehouse.fact)
+    return union_by_name(*map(summary, tables))

@@ -11,8 +11,8 @@ silver_compras       replaced              the window's months replaced
 gold_fact_compras    replaced              the window's purchases merged by ``detalle_id``
 ===================  ====================  ==============================================
 
-Merges never delete. One mode holds for all layers, because a full load renumbers the products and
-would leave stale ids in a fact that is only merged.
+Merges never delete. One mode holds for all layers of a run. Layers can also be run alone, but a
+full silver load renumbers the products, so the gold load that follows it should be full as well.
 """
 
 import logging
@@ -33,13 +33,12 @@ from mostrador.plans.warehouse import Warehouse, row_counts
 from mostrador.schemas import UPDATED_AT
 from mostrador.session import in_parallel
 from mostrador.sources.extracts import Extract
+from mostrador.sources.landing import Feeds
 from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import Month, MonthlyTable, Table
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("bronze", "silver", "gold")
-
 _LINE_KEY = ["detalle_id"]
 
 
@@ -49,7 +48,8 @@ class Load:
     Bad parameters are refused here, before anything is written. A ``run_id`` that was used before
     resumes that run: finished tables are skipped and the rest get the same stamp. With ``strict``,
     a malformed value fails its table's load instead of becoming null. ``cut_documents`` stores only
-    the first eight characters of a document, for consumers that still match on those.
+    the first eight characters of a document, for consumers that still match on those. ``feeds`` says
+    which files to read.
     """
 
     def __init__(
@@ -62,25 +62,29 @@ class Load:
         window_months: int = WINDOW_MONTHS,
         strict: bool = False,
         cut_documents: bool = False,
+        feeds: Feeds = Feeds(),
     ):
         self.request = LoadRequest.parse(mode, load_date, window_months)
         self.journal = Journal(warehouse, self.request, run_id)
         self.warehouse = warehouse.create()
         self.strict = strict
         self.cut_documents = cut_documents
+        self.feeds = feeds
         self._spark = warehouse.spark
 
-    def run(self, source: str | Extract, stop_after: str | None = None) -> None:
-        """Load every layer from a landing folder, or silver and gold from a raw extract.
+    def run(self, source: str | Extract | None, stop_after: str | None = None, start_at: str | None = None) -> None:
+        """Load every layer from a landing folder, or silver and gold from a raw extract or stored bronze.
 
-        Purchases and lines don't meet before the fact, so they load side by side. ``stop_after``
-        names one of :attr:`Warehouse.tables`; those after it are left for when the run is resumed.
+        Purchases and lines don't meet before the fact, so they load side by side. ``start_at`` and
+        ``stop_after`` name one of :attr:`Warehouse.tables`. Tables before the one are taken as they
+        are stored, and those after the other are left for when the run is resumed.
         """
-        tables, from_files = self.warehouse, not isinstance(source, Extract)
-        names = [table.short_name for table in tables.tables if from_files or table not in tables.bronze]
-        if stop_after is not None and stop_after not in names:
-            raise ValueError(f"this load does not write a table {stop_after!r}")
-        due = names[: names.index(stop_after) + 1] if stop_after else names
+        tables, from_bronze = self.warehouse, not isinstance(source, Extract)
+        names = [table.short_name for table in tables.tables if isinstance(source, str) or table not in tables.bronze]
+        for name in (start_at, stop_after):
+            if name is not None and name not in names:
+                raise ValueError(f"this load does not write a table {name!r}")
+        due = names[names.index(start_at or names[0]) : names.index(stop_after or names[-1]) + 1]
 
         def step(table: Table | MonthlyTable, store: Callable, *inputs: object) -> None:
             if table.short_name in due:
@@ -88,7 +92,7 @@ class Load:
 
         def purchase_side() -> None:
             step(tables.bronze_purchases, self.store_bronze_purchases, source)
-            raw = tables.bronze_purchases.read() if from_files else source.purchases
+            raw = tables.bronze_purchases.read() if from_bronze else source.purchases
             in_parallel(
                 self._spark,
                 lambda: step(tables.customers, self.store_customers, raw),
@@ -97,7 +101,7 @@ class Load:
 
         def line_side() -> None:
             step(tables.bronze_lines, self.store_bronze_lines, source)
-            raw = tables.bronze_lines.read() if from_files else source.lines
+            raw = tables.bronze_lines.read() if from_bronze else source.lines
             step(tables.products, self.store_products, raw)
             step(tables.lines, self.store_lines, raw)
 
@@ -113,12 +117,14 @@ class Load:
         log.info("run %s: stored %s", self.journal.run_id, table_name)
 
     def store_bronze_purchases(self, landing: str) -> None:
-        rows = bronze.bronze_purchases(self._spark, landing, self.journal.run_time)
-        self.warehouse.bronze_purchases.overwrite_with_schema(rows)
+        with Scratch(self._spark) as scratch:
+            rows = bronze.bronze_purchases(self._spark, landing, self.journal.run_time, self.feeds, scratch)
+            self.warehouse.bronze_purchases.overwrite_with_schema(rows)
 
     def store_bronze_lines(self, landing: str) -> None:
-        rows = bronze.bronze_lines(self._spark, landing, self.journal.run_time)
-        self.warehouse.bronze_lines.overwrite_with_schema(rows)
+        with Scratch(self._spark) as scratch:
+            rows = bronze.bronze_lines(self._spark, landing, self.journal.run_time, self.feeds, scratch)
+            self.warehouse.bronze_lines.overwrite_with_schema(rows)
 
     def store_purchases(self, raw_purchases: DataFrame) -> None:
         table, request = self.warehouse.purchases, self.request
@@ -211,21 +217,31 @@ class Load:
 
 def run_load(
     warehouse: Warehouse,
-    landing: str,
+    landing: str | None,
     mode: str | None = None,
     load_date: str | None = None,
     through: str = "gold",
+    start: str = "bronze",
     **options,
 ) -> dict[str, int]:
-    """Load a landing folder ``through`` a layer; log and return the bronze and silver row counts.
+    """Load the layers from ``start`` ``through`` another; log and return the bronze and silver row counts.
 
-    ``mode`` is ``Historico`` or ``Incremental``, in any case. ``options`` go to :class:`Load`. A
-    scheduler can make each layer a task of its own by giving all three the same ``run_id``.
+    Bronze reads the ``landing`` folder, and each other layer the stored one below it. ``mode`` is
+    ``Historico`` or ``Incremental``, in any case. ``options`` go to :class:`Load`.
     """
-    if through not in LAYERS:
-        raise ValueError(f"unknown layer {through!r}; use one of {LAYERS}")
-    last_table = [table.short_name for table in warehouse.tables if table.short_name.startswith(through)][-1]
-    Load(warehouse, mode, load_date, **options).run(landing, stop_after=last_table)
+    first, last = warehouse.layer(start)[0], warehouse.layer(through)[-1]
+    if warehouse.tables.index(first) > warehouse.tables.index(last):
+        raise ValueError(f"{start} comes after {through}")
+    if first in warehouse.bronze and landing is None:
+        raise ValueError("loading bronze needs a landing folder")
+    Load(warehouse, mode, load_date, **options).run(landing, last.short_name, first.short_name)
     counts = dict(row_counts([*warehouse.bronze, *warehouse.silver]).collect())
     log.info("row counts: %s", counts)
     return counts
+
+
+def run_layer(
+    warehouse: Warehouse, layer: str, mode: str | None = None, load_date: str | None = None, **options
+) -> dict[str, int]:
+    """Load ``silver`` or ``gold`` alone from the stored layer below, leaving every other layer as it is."""
+    return run_load(warehouse, None, mode, load_date, through=layer, start=layer, **options)

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,32 @@ from pyspark.sql import functions as F
 from mostrador import schemas
 from mostrador.operators.columns import Schema, union_by_name
 from mostrador.schemas import stamped
-from mostrador.sources.folders import SharedPath
+from mostrador.sources.folders import SharedPath, below
 from mostrador.sources.scratch import new_folder
 from mostrador.sources.tables import MonthlyTable, PartitionedTable, Table, definition, sql_string
 
+LAYERS = ("bronze", "silver", "gold")
+
 CUSTOMER_VIEW = "gold_dim_clientes"
 PRODUCT_VIEW = "gold_dim_productos"
 
 
 class Warehouse:
-    """A database in the session catalog whose tables lie in folders under ``root``."""
+    """A ``database``, alone or as ``catalog.database``, whose tables lie in folders under ``root``.
+
+    ``locations`` moves a table, by its name, or a whole layer to another folder, which may be
+    relative to ``root``. In a layer's folder, tables go without the layer's prefix: ``silver/clientes``.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, root: str):
-        if not re.fullmatch(r"\w+", database, re.ASCII):
-            raise ValueError(f"{database!r} is not a plain database name")
+    def __init__(self, spark: SparkSession, database: str, root: str, locations: Mapping[str, str] | None = None):
+        if not re.fullmatch(r"(\w+\.)?\w+", database, re.ASCII):
+            raise ValueError(f"{database!r} is not a plain database name, with or without a catalog")
         self.spark = spark
         self.database = database
         self.root = SharedPath(spark, root).uri()
+        self._locations = {
+            name: SharedPath(spark, below(self.root, folder)).uri() for name, folder in (locations or {}).items()
+        }
 
         self.bronze_purchases = self.table("bronze_compras", schemas.BRONZE_PURCHASES)
         self.bronze_lines = self.table("bronze_detalles", schemas.BRONZE_LINES)
@@ -34,13 +44,19 @@ class Warehouse:
         self.customers = self.table("silver_clientes", stamped(schemas.CUSTOMERS))
         self.products = self.table("silver_productos", stamped(schemas.PRODUCTS))
         self.lines = self.table("silver_detalles", stamped(schemas.LINES))
-        self.fact = self.monthly_table("gold_fact_compras", stamped(schemas.FACT))
+        self.fact = self.monthly_table("gold_fact_compras", stamped(schemas.FACT), lookup_key="detalle_id")
 
         self.bronze = (self.bronze_purchases, self.bronze_lines)
         self.silver = (self.purchases, self.customers, self.products, self.lines)
         # Each table comes after those that it is built from.
         self.tables = (*self.bronze, *self.silver, self.fact)
 
+        if unknown := self._locations.keys() - {*LAYERS, *(table.short_name for table in self.tables)}:
+            raise ValueError(f"{sorted(unknown)} are neither layers nor tables")
+        for one, other in permutations(self.tables, 2):
+            if f"{one.location}/".startswith(f"{other.location}/"):
+                raise ValueError(f"{one.short_name} would lie in the folder of {other.short_name}")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse whose files last as long as the application."""
@@ -48,13 +64,21 @@ class Warehouse:
 
     def place(self, name: str, schema: Schema) -> tuple[SparkSession, str, Schema, str]:
         """The session, full name, schema and folder that make up a table of this warehouse."""
-        return self.spark, f"{self.database}.{name}", schema, f"{self.root}/{name}"
+        layer, _, rest = name.partition("_")
+        usual = f"{self._locations[layer]}/{rest}" if layer in self._locations else f"{self.root}/{name}"
+        return self.spark, f"{self.database}.{name}", schema, self._locations.get(name, usual)
+
+    def layer(self, name: str) -> list[Table | MonthlyTable]:
+        """The tables of ``bronze``, ``silver`` or ``gold``."""
+        if name not in LAYERS:
+            raise ValueError(f"unknown layer {name!r}; use one of {LAYERS}")
+        return [table for table in self.tables if table.short_name.startswith(name)]
 
     def table(self, name: str, schema: Schema) -> Table:
         return Table(*self.place(name, schema))
 
-    def monthly_table(self, name: str, schema: Schema) -> MonthlyTable:
-        return MonthlyTable(*self.place(name, schema))
+    def monthly_table(self, name: str, schema: Schema, lookup_key: str | None = None) -> MonthlyTable:
+        return MonthlyTable(*self.place(name, schema), lookup_key=lookup_key)
 
     def partitioned_table(self, name: str, schema: Schema, *by: str) -> PartitionedTable:
         return PartitionedTable(*self.place(name, schema), by)
@@ -87,6 +111,15 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return self.spark.table(f"{self.database}.{PRODUCT_VIEW}")
 
+    def layout(self) -> DataFrame:
+        """Each table's ``location`` in the catalog, relative to the root if it lies below, and its size."""
+
+        def describe(table: Table | MonthlyTable) -> DataFrame:
+            location = F.lit(table.registered_location().removeprefix(f"{self.root}/"))
+            return row_counts([table]).select("table_name", location.alias("location"), "row_count")
+
+        return union_by_name(*map(describe, self.tables))
+
     def inventory(self) -> DataFrame:
         """One row per table and view in the catalog, with its shape and its number of rows."""
 

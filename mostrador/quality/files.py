@@ -1,42 +1,45 @@
-"""Audits of a landing archive, with one row per file: ``path``, ``delivery`` and ``content``."""
+"""Audits of landed files, which judge each line and object by the very rules that load it.
 
-from pyspark.sql import Column, DataFrame
+They take the ``parts`` of an archive or of a folder; see :mod:`mostrador.sources.landing`.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.retail import store_from_file
-from mostrador.functions.text import has_text
 from mostrador.operators.columns import union_by_name
-from mostrador.sources.delimited import field_count, header_names
-from mostrador.sources.json_arrays import json_objects
+from mostrador.sources.delimited import field_count, header_names, is_record
+from mostrador.sources.json_arrays import whole_arrays
 from mostrador.sources.landing import IN_PERSON, ONLINE, STORE_LINES, Feed
-from mostrador.sources.scratch import materialize
+from mostrador.sources.scratch import Scratch, materialize
 
-# Deliveries are full extracts, so a source should keep at least this percentage of its records.
-KEPT_PERCENT = 95
 
-_LINE_END = r"\r?\n"
+def _is_csv() -> Column:
+    return IN_PERSON.owns("file") | STORE_LINES.owns("file")
 
 
-def _per_csv_feed(value) -> Column:
-    """``value(feed)`` for the CSV feed that the row's file belongs to; null for other files."""
-    return F.when(IN_PERSON.owns("path"), value(IN_PERSON)).when(
-        STORE_LINES.owns("path"), value(STORE_LINES)
-    )
+def _per_csv_feed(value: Callable[[Feed], Column]) -> Column:
+    """``value(feed)`` for the feed that the row's CSV file belongs to."""
+    return F.when(IN_PERSON.owns("file"), value(IN_PERSON)).otherwise(value(STORE_LINES))
 
 
-def header_drift(archive: DataFrame) -> DataFrame:
+def header_drift(parts: DataFrame) -> DataFrame:
     """The CSV header layouts of each delivery, with the columns each lacks, adds or reorders."""
-    header = F.split("content", _LINE_END, 2)[0]
 
     def describe(feed: Feed) -> Column:
         return F.struct(
             F.lit(feed.folder).alias("feed"),
             F.lit(list(feed.fields)).alias("expected"),
-            header_names(header, feed.separator).alias("names"),
+            header_names("header", feed.separator).alias("names"),
         )
 
+    first_record = F.min(F.when(is_record("value"), F.struct("split", "position", "value")))["value"]
     files = (
-        archive.where((F.col("content") != "") & (IN_PERSON.owns("path") | STORE_LINES.owns("path")))
+        parts.where(_is_csv() & (F.col("size") > 0))
+        .groupBy("delivery", "file")
+        .agg(F.coalesce(first_record, F.lit("")).alias("header"))
         .select("delivery", _per_csv_feed(describe).alias("header"))
         .select("delivery", "header.*")
     )
@@ -58,52 +61,51 @@ def header_drift(archive: DataFrame) -> DataFrame:
     )
 
 
-def file_audit(archive: DataFrame) -> DataFrame:
-    """Whether each file loads, how many records it gives, and how many are too short or too long."""
-    lines = F.filter(F.split("content", _LINE_END), lambda line: has_text(line))
-    measured = archive.select(
-        "path",
-        "delivery",
-        ONLINE.owns("path").alias("is_json"),
-        F.when(ONLINE.owns("path"), F.array_size(json_objects("content"))).alias("objects"),
-        _per_csv_feed(
-            lambda feed: F.transform(lines, lambda line: field_count(line, feed.separator))
-        ).alias("widths"),
+def _csv_counts(parts: DataFrame) -> DataFrame:
+    """Lines are first counted by their number of fields, so only a few rows per file meet its header."""
+    width, lines = F.col("width"), F.col("lines")
+    widths = (
+        parts.where(_is_csv() & is_record("value"))
+        .groupBy("file", _per_csv_feed(lambda feed: field_count("value", feed.separator)).alias("width"))
+        .agg(F.count("*").alias("lines"), F.min(F.struct("split", "position")).alias("first"))
+        .withColumn("expected", F.min_by(width, "first").over(Window.partitionBy("file")))
+    )
+    return widths.groupBy("file").agg(
+        (F.sum(lines) - 1).alias("record_count"),
+        F.sum(F.when(width < F.col("expected"), lines)).alias("short_records"),
+        F.sum(F.when(width > F.col("expected"), lines)).alias("long_records"),
     )
-    header_width = F.get("widths", 0)
-    records = F.greatest("objects", F.array_size("widths") - 1, F.lit(0))
 
-    def records_where(is_wrong) -> Column:
-        return F.coalesce(F.array_size(F.filter("widths", is_wrong)), F.lit(0)).cast("bigint")
 
+def file_audit(parts: DataFrame) -> DataFrame:
+    """Whether each file loads, how many records it gives, and how many are too short or too long."""
+    objects = whole_arrays(parts.where(ONLINE.owns("file") & F.isnotnull("value")), Scratch(parts.sparkSession))
+    counts = union_by_name(_csv_counts(parts), objects.groupBy("file").agg(F.count("fields").alias("record_count")))
     outcome = (
-        F.when(~F.col("is_json") & F.isnull("widths"), "ignored")
-        .when(F.col("is_json") & F.isnull("objects"), "unreadable")
-        .when(records == 0, "empty")
-        .otherwise("loaded")
-    )
-    return measured.select(
-        "path",
-        "delivery",
-        outcome.alias("outcome"),
-        records.cast("bigint").alias("record_count"),
-        records_where(lambda width: width < header_width).alias("short_records"),
-        records_where(lambda width: width > header_width).alias("long_records"),
+        F.when(~ONLINE.owns("file") & ~_is_csv(), "ignored")
+        .when(ONLINE.owns("file") & F.isnull("record_count"), "unreadable")
+        .when(F.col("record_count") > 0, "loaded")
+        .otherwise("empty")
     )
+    files = parts.select("file", "delivery").distinct().join(counts, "file", "left")
+    report = files.select(F.col("file").alias("path"), "delivery", outcome.alias("outcome"), *counts.columns[1:])
+    return report.fillna(0)
 
 
-def delivery_volumes(archive: DataFrame, kept_percent: int = KEPT_PERCENT) -> DataFrame:
+def delivery_volumes(parts: DataFrame) -> DataFrame:
     """Set the records that each channel and store delivered against its delivery before.
 
-    The verdict is ``missing`` or ``shrunk`` where a load would lose rows, else ``new`` or ``ok``.
+    Any drop makes the verdict ``missing`` or ``shrunk``, and ``lost_records`` is its size. Otherwise
+    the verdict is ``new`` or ``ok``.
     """
     source = (
         F.when(STORE_LINES.owns("path"), store_from_file(F.substring_index("path", "/", -1)))
-        .when(ONLINE.owns("path"), ONLINE.prefix)
-        .when(IN_PERSON.owns("path"), IN_PERSON.prefix)
+        .when(ONLINE.owns("path"), ONLINE.name)
+        .when(IN_PERSON.owns("path"), IN_PERSON.name)
     )
-    sent = materialize(
-        file_audit(archive.where(source.isNotNull()))
+    audited = materialize(file_audit(parts))
+    sent = (
+        audited.where(source.isNotNull())
         .groupBy("delivery", F.split("path", "/")[1].alias("feed"), source.alias("source"))
         .agg(
             F.count("*").alias("file_count"),
@@ -114,12 +116,12 @@ def delivery_volumes(archive: DataFrame, kept_percent: int = KEPT_PERCENT) -> Da
     expected = sent.select(
         (F.col("delivery") + 1).alias("delivery"), "feed", "source", F.col("record_count").alias("previous_records")
     )
-    first, last = sent.select(F.min("delivery")).scalar(), archive.select(F.max("delivery")).scalar()
+    first, last = sent.select(F.min("delivery")).scalar(), audited.select(F.max("delivery")).scalar()
     counts = ("file_count", "unreadable_files", "record_count", "previous_records")
     now, before = F.col("record_count"), F.col("previous_records")
     verdict = (
         F.when((now == 0) & (before > 0), "missing")
-        .when(now * 100 < before * kept_percent, "shrunk")
+        .when(now < before, "shrunk")
         .when((now > 0) & (before == 0), "new")
         .otherwise("ok")
     )
@@ -128,5 +130,5 @@ def delivery_volumes(archive: DataFrame, kept_percent: int = KEPT_PERCENT) -> Da
         .where((F.col("delivery") > first) & (F.col("delivery") <= last))
         .groupBy("delivery", "feed", "source")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
-        .withColumn("verdict", verdict)
+        .withColumns({"lost_records": F.greatest(before - now, F.lit(0)), "verdict": verdict})
     )

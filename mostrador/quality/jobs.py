@@ -11,6 +11,7 @@ from mostrador.plans.request import WINDOW_MONTHS
 from mostrador.quality import changes, files, integrity, keys, values
 from mostrador.schemas import NAMED_FACT
 from mostrador.sources.extracts import EXTRACT_DATE, DataFolder
+from mostrador.sources.landing import archive_parts
 from mostrador.sources.scratch import new_folder
 from mostrador.star import current_star
 
@@ -21,7 +22,7 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The readers cope with any layout, so a store that stops sending a column would show only as nulls.
     Returns one row per delivery, feed and layout, with the number of files that use it.
     """
-    return files.header_drift(DataFolder(spark, data_dir).landing_archive())
+    return files.header_drift(archive_parts(DataFolder(spark, data_dir).landing_archive()))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Loading skips stray and cut-off files and pads short records, all without an error. Returns one row
     per file, as ``loaded``, ``empty``, ``unreadable`` or ``ignored``.
     """
-    return files.file_audit(DataFolder(spark, data_dir).landing_archive())
+    return files.file_audit(archive_parts(DataFolder(spark, data_dir).landing_archive()))
 
 
 def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A load trusts its delivery to be complete and replaces whole months with it, so run this first.
     Returns one row per source and delivery after the first, with both counts and a verdict.
     """
-    return files.delivery_volumes(DataFolder(spark, data_dir).landing_archive())
+    return files.delivery_volumes(archive_parts(DataFolder(spark, data_dir).landing_archive()))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +128,9 @@ def sale_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Tills number sales one after another, so a gap is a lost file or a deleted sale, and auditors ask
     about both. Returns one row per gap, with the order dates on either side to narrow the search.
+    A number that is there but mistyped, such as ``V1234``, is listed apart as ``unreadable``.
     """
-    return keys.missing_sale_numbers(current_star(spark, data_dir).purchases)
+    return keys.missing_sale_numbers(DataFolder(spark, data_dir).current().purchases)
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

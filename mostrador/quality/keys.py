@@ -11,6 +11,8 @@ from mostrador.functions.text import has_text
 from mostrador.operators.columns import drop_null_keys, union_by_name
 from mostrador.operators.joins import split_join
 from mostrador.operators.ordering import with_previous_row
+from mostrador.plans import silver
+from mostrador.sources.scratch import materialize
 
 
 def repeated_key_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,15 +29,23 @@ def repeated_key_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_sale_numbers(purchases: DataFrame) -> DataFrame:
-    """Each run of sale numbers that no purchase has, with the order dates of the sales around it.
+def missing_sale_numbers(raw_purchases: DataFrame) -> DataFrame:
+    """Each run of sale numbers that no typed purchase has, with the order dates of the sales around it.
 
-    Runs are found between neighbours and never spelled out, so a stray huge number costs one row.
+    The ``cause`` is ``absent``, or ``unreadable`` for one number that the extract holds among other
+    characters; the dates are then that purchase's own. Runs are found between neighbours and never
+    spelled out, so a stray huge number costs one row.
     """
-    sales = drop_null_keys(purchases, ["venta_id"]).groupBy("venta_id").agg(F.min("fecha_orden").alias("ordered"))
-    number, before = F.col("venta_id"), F.col("previous.venta_id")
-    return (
-        with_previous_row(sales, [], ["venta_id"])
+    digits = F.regexp_extract("venta_id", r"\A[^0-9]*([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
+    sales = materialize(
+        silver.type_purchases(raw_purchases.withColumn("digits", digits))
+        .groupBy(F.coalesce("venta_id", "digits").alias("number"))
+        .agg(F.min("fecha_orden").alias("ordered"), F.count("venta_id").alias("readable"))
+        .where(F.isnotnull("number"))
+    )
+    number, before = F.col("number"), F.col("previous.number")
+    absent = (
+        with_previous_row(sales, [], ["number"])
         .where(before + 1 < number)
         .select(
             (before + 1).alias("first_missing"),
@@ -43,8 +53,11 @@ def missing_sale_numbers(purchases: DataFrame) -> DataFrame:
             F.try_subtract(number - 1, before).alias("missing_count"),
             F.col("previous.ordered").alias("ordered_before"),
             F.col("ordered").alias("ordered_after"),
+            F.lit("absent").alias("cause"),
         )
     )
+    unreadable = sales.where("readable = 0").select(number, number, F.lit(1), "ordered", "ordered", F.lit("unreadable"))
+    return absent.union(unreadable)
 
 
 def reconcile_invoices(typed_purchases: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
 WITH sales AS (
-    SELECT venta_id, min(fecha_orden) AS ordered
+    SELECT
+        coalesce(venta_id, try_cast(regexp_extract(raw.venta_id, '^[^0-9]*([0-9]+)[^0-9]*$', 1) AS BIGINT)) AS number,
+        min(fecha_orden) AS ordered,
+        count(venta_id) AS readable
     FROM @typed_purchases
-    WHERE venta_id IS NOT NULL
-    GROUP BY venta_id
+    GROUP BY number HAVING number IS NOT NULL
 ), neighbours AS (
-    SELECT *, lead(venta_id) OVER in_order AS next_id, lead(ordered) OVER in_order AS next_ordered
+    SELECT *, lead(number) OVER in_order AS next_number, lead(ordered) OVER in_order AS next_ordered
     FROM sales
-    WINDOW in_order AS (ORDER BY venta_id)
+    WINDOW in_order AS (ORDER BY number)
 )
 SELECT
-    venta_id + 1 AS first_missing,
-    next_id - 1 AS last_missing,
-    next_id - venta_id - 1 AS missing_count,
+    number + 1 AS first_missing,
+    next_number - 1 AS last_missing,
+    next_number - number - 1 AS missing_count,
     ordered AS ordered_before,
-    next_ordered AS ordered_after
+    next_ordered AS ordered_after,
+    'absent' AS cause
 FROM neighbours
-WHERE next_id - venta_id > 1
+WHERE next_number - number > 1
+UNION ALL
+SELECT number, number, 1, ordered, ordered, 'unreadable' FROM sales WHERE readable = 0

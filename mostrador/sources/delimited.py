@@ -5,21 +5,31 @@ columns and drops added ones. Here records are read by position and then matched
 their own file. It stays one splittable scan however many layouts and files there are.
 """
 
+import io
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions import ColumnOrName, as_column
-from mostrador.functions.text import has_text, snake_case_text
-from mostrador.sources.scratch import materialize
+from mostrador.functions.text import snake_case_text
+from mostrador.sources.hidden import as_written, with_hidden_files
+from mostrador.sources.scratch import Scratch
+from mostrador.sources.workers import locate, map_rows
 
 FILE_PATH = "_file_path"
 FILE_NAME = "_file_name"
 
-# A file's entry takes about 300 bytes, so this many fit a broadcast with room to spare.
-_MOST_FILES_TO_BROADCAST = 500_000
+# As Spark's CSV reader sees them: what ends a line, and what keeps one from being skipped as blank.
+LINE_END = r"\r\n?|\n"
+_NOT_BLANK = r"[^\x00-\x20]"
+
+
+def is_record(line: ColumnOrName) -> Column:
+    """False for a line of only spaces, tabs and control characters. The first record is the header."""
+    return F.rlike(line, F.lit(_NOT_BLANK))
 
 
 def _separators(separator: str) -> str:
@@ -29,7 +39,7 @@ def _separators(separator: str) -> str:
 
 def header_names(header: ColumnOrName, separator: str) -> Column:
     """The normalized field names in a header line, in file order."""
-    names = F.split(F.regexp_replace(header, r"\A\x{FEFF}", ""), _separators(separator))
+    names = F.split(header, _separators(separator))
     return F.transform(names, lambda name: snake_case_text(F.regexp_replace(name, r'\A"(.*)"\z', "$1")))
 
 
@@ -41,51 +51,42 @@ def field_count(line: ColumnOrName, separator: str) -> Column:
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(separator))) + 1
 
 
-def decode_path(path: ColumnOrName) -> Column:
-    """Spark reports paths as URIs, where a space is ``%20`` but a plus sign is itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def _read_headers(lines: DataFrame, separator: str) -> DataFrame:
-    """One row per file. Only the first split of a large file is opened."""
-    opening_lines = lines.where(F.col("_metadata.file_block_start") == 0).select(
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        "value",
-        F.monotonically_increasing_id().alias("position"),
-    )
-    first_line = F.min_by("value", "position")
-    return (
-        opening_lines.where(has_text("value"))
-        .groupBy(FILE_PATH)
-        .agg(header_names(first_line, separator).alias("names"))
-    )
+def _header_lines(uris: Iterator[tuple]) -> Iterator[tuple]:
+    """Read each file only as far as its header; a file without one is left out."""
+    for (uri,) in uris:
+        files, path = locate(unquote(uri))
+        with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as lines:
+            header = next((line for line in lines if re.search(_NOT_BLANK, line)), None)
+        if header is not None:
+            yield uri, header.removesuffix("\n")
 
 
 def read_delimited(
-    spark: SparkSession, paths: str | Sequence[str], separator: str, name_pattern: str = "*"
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    separator: str,
+    name_pattern: str = "*",
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Read the matching files as untrimmed text, one column per field that any header names.
+    """Read a folder or a list of files as untrimmed text, one column per field that any header names.
 
     Names are put in snake case. Empty and missing fields are null and surplus ones are dropped.
-    Each row also gets its file's ``_file_path``, as a URI, and ``_file_name``, as written.
+    Each row also gets its file's ``_file_path``, as a URI, and ``_file_name``, as written. The rows
+    can be read as long as ``scratch`` lasts, or without one until the application ends.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    files = materialize(_read_headers(spark.read.text(paths, pathGlobFilter=name_pattern), separator))
-    found = (
-        files.select(F.posexplode("names"))
-        .agg(F.collect_set("col"), F.max("pos"), F.count_if(F.col("pos") == 0))
-        .first()
-    )
-    names = sorted(set(found[0]) - {"", FILE_PATH, FILE_NAME})
-    width, file_count = (found[1] or 0) + 1, found[2]
+    scratch = scratch or Scratch(spark)
+    paths = with_hidden_files(spark, paths, name_pattern, scratch) if isinstance(paths, str) else list(paths)
+    listing = spark.read.format("binaryFile").load(paths, pathGlobFilter=name_pattern).select("_metadata.file_path")
+    headers = map_rows(listing, _header_lines, f"{FILE_PATH} string, header string")
+    files = scratch.keep(headers.select(FILE_PATH, header_names("header", separator).alias("names")))
+    found, last_position = files.select(F.posexplode("names")).agg(F.collect_set("col"), F.max("pos")).first()
+    names, width = sorted(set(found) - {"", FILE_PATH, FILE_NAME}), (last_position or 0) + 1
 
     layouts = files.select(
         FILE_PATH,
-        decode_path(F.substring_index(FILE_PATH, "/", -1)).alias(FILE_NAME),
+        as_written(F.substring_index(FILE_PATH, "/", -1)).alias(FILE_NAME),
         F.array(*(F.array_position("names", name) - 1 for name in names)).alias("positions"),
     )
-    if file_count <= _MOST_FILES_TO_BROADCAST:
-        layouts = F.broadcast(layouts)
 
     # With a spare column left unread, Spark pads short records instead of handling each as an error.
     slots = [f"_{position}" for position in range(width + 1)]

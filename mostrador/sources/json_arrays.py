@@ -1,7 +1,9 @@
 """JSON files that each hold one array of objects, read with every value as text.
 
-Spark reads a multi-line JSON file in one task. That suits small files. A large one is read in
-splits instead and cut between its objects, so a single export can hold a whole channel's sales.
+Spark reads a multi-line JSON file in one task. Here every file, whatever its size and layout, is
+instead read as text that is cut at each closing brace, so it spreads over tasks like a CSV file.
+Each part is then one object behind a bracket or a comma, and the last is the closing bracket. A file
+gives rows only if all its parts are just that.
 """
 
 from collections import defaultdict
@@ -9,112 +11,150 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions import ColumnOrName
 from mostrador.functions.text import snake_case
 from mostrador.operators.joins import split_join
 from mostrador.operators.ordering import running_totals
-from mostrador.sources.scratch import materialize
+from mostrador.sources.hidden import with_hidden_files
+from mostrador.sources.scratch import Scratch
 
-# Files up to this many bytes are parsed whole, which needs no shuffle.
-WHOLE_FILE_BYTES = 32 << 20
+PART_END = "}"
 
-_SPACE = "\ufeff \t\r\n"
+# Each field becomes a column. So many names mean that the keys are data, and the read is refused.
+MOST_FIELDS = 10_000
+
+_SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
-_OTHER_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity"
-# Steps over strings, integers and punctuation to the next number that a parser would rewrite.
-_NEXT_OTHER_NUMBER = rf'\G((?:[^"0-9NI-]++|{_STRING}|{_INTEGER})*+)({_OTHER_NUMBER})'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity"
+_NEXT_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!{_SPACE}(?:{_NUMBER})))*+:{_SPACE})({_NUMBER})'
+_BYTE_ORDER_MARK_SIZE = 3
+
 
+def text_parts(text: DataFrame) -> DataFrame:
+    """Rows of the text reader as ``file``, its ``size``, and each ``value`` at its ``split`` and ``position``."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        "value",
+    )
 
-def json_objects(document: ColumnOrName) -> Column:
-    """The document's objects as maps of text, or null unless it is a whole array of objects.
 
-    Bare numbers are put in quotes before parsing, so that ``1.50`` stays ``1.50``. A nested
-    value comes back as compact JSON.
-    """
-    text = F.btrim(document, F.lit(_SPACE))
-    quoted = F.regexp_replace(F.when(F.endswith(text, F.lit("]")), text), _NEXT_OTHER_NUMBER, '$1"$2"')
-    objects = F.from_json(quoted, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+def _parse(text: Column, **options: str) -> Column:
+    """An object as a map, or null. Numbers are put in quotes first, so that ``1.50`` stays ``1.50``."""
+    wrapped = F.concat(F.lit('{"fields":'), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), F.lit("}"))
+    options |= {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+    parsed = F.from_json(wrapped, "fields map<string,string>, corrupt string", options)
     # The one-element array names the parsed value, so that it is parsed only once.
-    complete = F.filter(F.array(objects), lambda parsed: ~F.exists(parsed, F.isnull))
-    return F.get(complete, 0)
+    return F.transform(F.array(parsed), lambda one: F.when(one["corrupt"].isNull(), one["fields"]))[0]
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """Regroup the lines of each ``file`` into numbered pieces of ``text`` that hold whole objects.
+def _quote_nested(text: Column) -> Column:
+    """A valid object with its arrays and objects turned into strings of their written text."""
 
-    A JSON string cannot span lines, so each line alone tells how it changes the depth of nesting.
-    A running total then shows the lines that start outside any object, and each opens a piece.
-    Files that aren't one balanced array are left out first, as they would make one huge piece.
-    """
-    text = F.btrim("value", F.lit(_SPACE))
-    bare = F.regexp_replace(text, _STRING, "")
-    numbered = lines.where(text != "").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        text.alias("text"),
-        (F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))).alias("step"),
-    )
+    def append(done: Column, token: Column) -> Column:
+        before = done["depth"]
+        after = before + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        written = (
+            F.when((before == 1) & (after == 2), F.concat(F.lit('"'), token))
+            .when((before == 2) & (after == 1), F.concat(token, F.lit('"')))
+            .when(before > 1, F.regexp_replace(token, r'["\\]', r"\\$0"))
+            .otherwise(token)
+        )
+        return F.struct(after.alias("depth"), F.concat(done["text"], written).alias("text"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_STRING + r'|[\[\]{}]|[^"\[\]{}]++'), 0)
+    return F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), append)["text"]
 
-    def so_far(rows: DataFrame, **measures: Column) -> DataFrame:
-        return running_totals(rows, ["file"], ["position"], measures, block=F.col("split"))
 
-    nested = materialize(so_far(numbered, depth=F.col("step")).where(F.col("depth_total") == 0))
-    depth_before = F.col("depth") - F.col("step")
-    is_stray = (depth_before <= 0) & ~F.startswith("text", F.lit("["))
-    in_order = F.array_sort(F.collect_list(F.struct("split", "position", "text")))
+def _classified(parts: DataFrame) -> DataFrame:
+    """Each part's ``fields`` and ``role``: the mark before its object, its brackets if it has none, or ``?``."""
+    value, text = F.col("value"), F.col("text")
+    is_nested = text.rlike(rf'\A\{{(?:[^"\[{{]++|{_STRING})*+[\[{{]')
+    exact = F.when(_parse(text).isNotNull(), _parse(_quote_nested(text), allowUnquotedControlChars="true"))
+    role = (
+        F.when(F.isnotnull("fields"), F.col("mark"))
+        .when(value.rlike(rf"\A{_SPACE}\[?{_SPACE}\]{_SPACE}\z"), F.regexp_replace(value, _SPACE, ""))
+        .otherwise("?")
+    )
     return (
-        so_far(nested, piece=(depth_before <= 1).cast("int"), strays=is_stray.cast("int"))
-        .where(F.col("strays_total") == 0)
-        .groupBy("file", "piece", "piece_total")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        parts.withColumn("mark", F.regexp_extract(value, rf"\A{_SPACE}([\[,]){_SPACE}\{{", 1))
+        .withColumn("text", F.when(F.col("mark") != "", F.concat(F.substr(value, F.instr(value, "{")), F.lit("}"))))
+        .withColumn("fields", F.when(is_nested, exact).otherwise(_parse(text)))
+        .select("file", "size", "split", "position", F.octet_length(value).alias("bytes"), role.alias("role"), "fields")
     )
 
 
-def _objects_in_splits(lines: DataFrame) -> DataFrame:
-    """The ``objects`` of each piece, for the files whose pieces all parse and join up with commas."""
-    text, is_first, is_last = F.col("text"), F.col("piece") == 1, F.col("piece") == F.col("piece_total")
-    is_enclosed = (~is_first | text.startswith("[")) & (~is_last | text.endswith("]"))
-    opening, closing = is_first.cast("int"), is_last.cast("int")
-    inside = F.btrim(F.substr(text, opening + 1, F.length(text) - opening - closing), F.lit(_SPACE))
-    listed = F.regexp_replace(inside, r"\A,|,\z", "")
-    parsed = materialize(
-        _pieces(lines).select(
-            "file",
-            (F.length(inside) - F.length(listed)).alias("commas"),
-            F.when(is_enclosed, json_objects(F.concat(F.lit("["), listed, F.lit("]")))).alias("objects"),
-        )
+def _faulty_files(parts: DataFrame) -> DataFrame:
+    """The files that aren't one whole array; ``is_tangled`` if a brace inside an object may be the reason."""
+    place = F.struct("split", "position", "role")
+    first, last, count = F.min(place)["role"], F.max(place)["role"], F.count("*")
+    is_listed = (first == "[") & (last == "]") & (F.count_if(F.col("role") == ",") == count - 2)
+    # A brace at the very end of a file leaves no part behind it, and shows only in the size.
+    ends_there = (F.max("size") - F.sum("bytes") - (count - 1)).isin(0, _BYTE_ORDER_MARK_SIZE)
+    is_whole = ends_there & (is_listed | ((count == 1) & (first == "[]")))
+    is_tangled = F.count_if(F.col("role") == "?") > (last == "?").cast("int")
+    return parts.groupBy("file").agg(is_whole.alias("is_whole"), is_tangled.alias("is_tangled")).where("NOT is_whole")
+
+
+def _rejoined(parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Undo the cuts at braces that lie in a string or close a nested object.
+
+    Running totals of quotes and then of braces show which parts start outside any object. Files
+    whose braces don't balance are left out, as they would make one huge part.
+    """
+
+    def so_far(rows: DataFrame, **measures: Column) -> DataFrame:
+        return running_totals(scratch.keep(rows), ["file"], ["position"], measures, block=F.col("split"))
+
+    unescaped = F.regexp_replace("value", r"(?s)\\.", "")
+    own_quotes = F.regexp_count(unescaped, F.lit('"'))
+    open_quote = F.repeat(F.lit('"'), ((F.col("quotes") - own_quotes) % 2).cast("int"))
+    bare = F.regexp_replace(F.concat(open_quote, unescaped, F.lit(PART_END)), '"[^"]*+"?', "")
+    step = F.regexp_count(bare, F.lit(r"\{")) - F.regexp_count(bare, F.lit(r"\}"))
+    nested = so_far(so_far(parts, quotes=own_quotes).withColumn("step", step), depth=F.col("step"))
+    numbered = so_far(nested.where("depth_total = -1"), number=(F.col("depth") <= F.col("step")).cast("int"))
+    in_order = F.array_sort(F.collect_list(F.struct("split", "position", "value")))
+    return numbered.groupBy("file", "size", F.col("number").alias("position")).agg(
+        F.min("split").alias("split"), F.array_join(in_order["value"], PART_END).alias("value")
     )
-    joins_up = F.sum("commas") == F.count_if(F.array_size("objects") > 0) - 1
-    files = parsed.groupBy("file").agg((F.bool_and(F.isnotnull("objects")) & joins_up).alias("is_whole"))
-    return split_join(parsed, files.where("is_whole"), ["file"], "left_semi").select("objects")
+
+
+def whole_arrays(parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``file`` and ``fields`` for each object of each file that parses, and null ``fields`` for its end.
+
+    ``parts`` has the columns of :func:`text_parts`. Each object is parsed once, and then stored.
+    """
+
+    def attempt(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+        classified = scratch.keep(_classified(pieces))
+        faulty = scratch.keep(_faulty_files(classified))
+        return split_join(classified.select("file", "fields"), faulty, ["file"], "left_anti"), faulty
+
+    objects, faulty = attempt(parts)
+    tangled = faulty.where("is_tangled")
+    if tangled.isEmpty():
+        return objects
+    return objects.union(attempt(_rejoined(split_join(parts, tangled, ["file"], "left_semi"), scratch))[0])
 
 
 def read_json_arrays(
-    spark: SparkSession, folder: str, name_pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, name_pattern: str = "*", scratch: Scratch | None = None
 ) -> DataFrame:
     """One row per object and one text column per field, with names in snake case.
 
-    Files may spell a name differently. A file that doesn't parse, because it was cut off for
-    instance, gives no rows and no columns. A file above ``whole_file_bytes`` is spread over many
-    tasks, provided that it has line breaks between its objects.
+    Files may spell a name differently. Numbers and nested values keep their written text. A file
+    that doesn't parse, because it was cut off for instance, gives no rows and no columns. The rows
+    can be read as long as ``scratch`` lasts, or without one until the application ends.
     """
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter=name_pattern).where(~is_large)
-    arrays = documents.select(json_objects("value").alias("objects"))
-    lines = spark.read.text(folder, pathGlobFilter=name_pattern).where(is_large)
-    if not lines.isEmpty():
-        arrays = arrays.union(_objects_in_splits(lines))
-    # A plain explode would add a test for empty arrays, which parses every document again.
-    objects = arrays.select(F.explode_outer("objects").alias("fields")).where(F.isnotnull("fields"))
+    scratch = scratch or Scratch(spark)
+    paths = with_hidden_files(spark, folder, name_pattern, scratch)
+    parts = text_parts(spark.read.text(paths, lineSep=PART_END, pathGlobFilter=name_pattern))
+    objects = whole_arrays(parts, scratch).where(F.isnotnull("fields"))
+    keys = objects.select(F.explode(F.map_keys("fields"))).distinct().take(MOST_FIELDS + 1)
+    if len(keys) > MOST_FIELDS:
+        raise ValueError(f"the objects in {folder} have more than {MOST_FIELDS} different fields")
     spellings = defaultdict(list)
-    for row in objects.select(F.explode(F.map_keys("fields"))).distinct().collect():
-        spellings[snake_case(row[0])].append(row[0])
-    return objects.select(
-        [
-            F.coalesce(*(F.col("fields")[key] for key in sorted(keys))).alias(name)
-            for name, keys in sorted(spellings.items())
-            if name
-        ]
-    )
+    for (key,) in sorted(keys):
+        spellings[snake_case(key)].append(F.col("fields")[key])
+    return objects.select([F.coalesce(*values).alias(name) for name, values in sorted(spellings.items()) if name])

@@ -1,93 +1,134 @@
 """The landing folder: which files belong to which feed, and archives of such folders."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions import ColumnOrName
+from mostrador.operators.columns import union_by_name
 from mostrador.schemas import LINE_FIELDS, PURCHASE_FIELDS
-from mostrador.sources.delimited import decode_path
+from mostrador.sources.delimited import LINE_END
 from mostrador.sources.folders import SharedPath
+from mostrador.sources.hidden import as_written, reveal
+from mostrador.sources.json_arrays import PART_END, text_parts
+from mostrador.sources.scratch import new_folder
+from mostrador.sources.workers import create_file, locate, map_rows
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The files ``<folder>/<prefix>*<suffix>`` of a delivery. JSON feeds have no separator."""
+    """The files that match ``pattern``, below a delivery unless it is absolute. JSON has no separator."""
 
-    folder: str
-    prefix: str
-    suffix: str
+    name: str
+    pattern: str
     separator: str | None
     fields: tuple[str, ...]
 
+    @property
+    def folder(self) -> str:
+        return self.pattern.rpartition("/")[0]
+
     @property
     def name_pattern(self) -> str:
-        return f"{self.prefix}*{self.suffix}"
+        return self.pattern.rpartition("/")[2]
 
     def owns(self, path: ColumnOrName) -> Column:
         """Whether an archive path, ``<delivery>/<folder>/<file>``, is one of this feed's files."""
-        pattern = rf"\A[^/]+/\Q{self.folder}/{self.prefix}\E[^/]*\Q{self.suffix}\E\z"
-        return F.rlike(path, F.lit(pattern))
+        pattern = re.escape(self.pattern).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
+        return F.rlike(path, F.lit(rf"\A[^/]+/{pattern}\z"))
+
+
+IN_PERSON = Feed("Presencial", "compras/Presencial*.csv", ";", PURCHASE_FIELDS)
+ONLINE = Feed("Online", "compras/Online*.json", None, PURCHASE_FIELDS)
+STORE_LINES = Feed("detalles", "detalles/*.csv", "|", LINE_FIELDS)
+
+
+class Feeds(NamedTuple):
+    """The three sources of a load."""
 
+    in_person: Feed = IN_PERSON
+    online: Feed = ONLINE
+    lines: Feed = STORE_LINES
 
-IN_PERSON = Feed("compras", "Presencial", ".csv", ";", PURCHASE_FIELDS)
-ONLINE = Feed("compras", "Online", ".json", None, PURCHASE_FIELDS)
-STORE_LINES = Feed("detalles", "", ".csv", "|", LINE_FIELDS)
-FEEDS = (IN_PERSON, ONLINE, STORE_LINES)
+    def with_patterns(self, **patterns: str) -> "Feeds":
+        """The same feeds in other places, such as ``lines="lineas/*.csv"``."""
+        return self._replace(**{name: replace(getattr(self, name), pattern=new) for name, new in patterns.items()})
 
 
-def archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read a folder of deliveries into ``path``, ``delivery``, ``arrived_at`` and ``content``.
+def archive_parts(archive: DataFrame) -> DataFrame:
+    """Cut each ``content`` as the loads' readers cut a file: CSV into lines, and JSON at its braces.
 
-    Deliveries are the subfolders of ``root``, numbered from 1 in the order of their names. A row
-    holds a whole file, so this fails on one of 2 GB or more; the loads' readers have no such limit.
+    Returns the ``delivery`` and the columns of :func:`text_parts`, with the archive's path as ``file``.
+    Every file has a row, which has no ``value`` if no feed owns the file.
     """
-    root_path = SharedPath(spark, root)
+    is_csv = IN_PERSON.owns("path") | STORE_LINES.owns("path")
+    text = F.regexp_replace("content", r"\A\x{FEFF}", "")
+    parts = F.when(is_csv, F.split(text, LINE_END)).when(ONLINE.owns("path"), F.split(text, re.escape(PART_END)))
+    sized = archive.withColumns({"size": F.octet_length("content"), "split": F.lit(0), "file": F.col("path")})
+    return sized.select("file", "delivery", "size", "split", F.posexplode_outer(parts).alias("position", "value"))
+
+
+def folder_parts(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`archive_parts` for a folder of deliveries, whose files may be of any size.
+
+    Deliveries are the subfolders of ``root``, numbered from 1 in the order of their names.
+    """
+    root_path, mirror = SharedPath(spark, root), new_folder(spark, "revealed")
     deliveries = F.lit(sorted(root_path.names(folders_only=True))).cast("array<string>")
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    path = F.substr(decode_path("_metadata.file_path"), F.lit(len(root_path.uri()) + 2))
-    return files.select(
-        path.alias("path"),
-        F.array_position(deliveries, F.substring_index(path, "/", 1)).cast("int").alias("delivery"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string"),
-    )
+    hidden = [reveal(spark, f"{root_path.uri()}/*/{feed.pattern}", mirror, levels=2) for feed in Feeds()]
+
+    def parts_below(top: str) -> Iterator[DataFrame]:
+        def relative(path: str) -> Column:
+            return F.substr(as_written(path), F.lit(len(top) + 2)).alias("file")
+
+        # No scan has a row for an empty file, so the names come from Spark's own listing.
+        listed = spark.read.text(top, recursiveFileLookup=True).inputFiles()
+        uris = spark.createDataFrame([(uri.replace(":///", ":/", 1),) for uri in listed], "uri string")
+        yield uris.select(relative("uri"))
+        for feed in Feeds():
+            cut_at = None if feed.separator else PART_END
+            text = spark.read.text(top, lineSep=cut_at, pathGlobFilter=feed.name_pattern, recursiveFileLookup=True)
+            yield text_parts(text).withColumn("file", relative("file")).where(feed.owns("file"))
+
+    tops = [root_path.uri(), mirror] if any(hidden) else [root_path.uri()]
+    parts = union_by_name(*(part for top in tops for part in parts_below(top)))
+    return parts.withColumn("delivery", F.array_position(deliveries, F.substring_index("file", "/", 1)).cast("int"))
+
+
+def _write_files(folder: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+    files, root = locate(folder)
+    if folder.startswith("file:") and files.get_file_info(root).type == fs.FileType.NotFound:
+        raise OSError(f"{folder} is not shared with this executor")
+    for path, content in rows:
+        if ".." in path.split("/"):
+            raise ValueError("an archived path leads out of the landing folder")
+        files.create_dir(f"{root}/{path}".rpartition("/")[0])
+        with create_file(f"{folder}/{path}") as file:
+            file.write(content)
+        yield (path,)
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to ``<folder>/<path>``, from the executors.
 
-    A task that is run again writes the same bytes to the same names. ``folder`` must be on a
-    file system that PyArrow can reach.
+    A task that is run again writes the same bytes to the same names. ``folder`` must be on a file
+    system that PyArrow can reach; one that an executor doesn't share fails the job.
     """
-    target = SharedPath(files.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
-
-    def write(batches):
-        from pyarrow import fs
-
-        scheme, _, rest = target.partition(":")
-        file_system, root = (
-            (fs.LocalFileSystem(), rest) if scheme == "file" else fs.FileSystem.from_uri(target)
-        )
-        for batch in batches:
-            paths = batch["path"].to_pylist()
-            if any(".." in path.split("/") for path in paths):
-                raise ValueError("an archived path leads out of the landing folder")
-            for parent in {f"{root}/{path}".rpartition("/")[0] for path in paths}:
-                file_system.create_dir(parent)
-            for path, content in zip(paths, batch["content"], strict=True):
-                with file_system.open_output_stream(f"{root}/{path}", compression=None) as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["path"])
-
-    written = files.select("path", "content").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
-
-
-def unpack_delivery(archive: DataFrame, delivery: int, folder: str) -> str:
+    target = SharedPath(files.sparkSession, folder)
+    target.make_folder()
+    rows = files.select("path", F.col("content").cast("binary"))
+    map_rows(rows, partial(_write_files, target.uri()), "path string").write.format("noop").mode("append").save()
+
+
+def unpack_delivery(archive: DataFrame, delivery: int, folder: str, feeds: Feeds = Feeds()) -> str:
     """Restore one archived delivery so that its feeds lie directly under ``folder``."""
-    for name in {feed.folder for feed in FEEDS}:
+    for name in {feed.folder for feed in feeds}:
         SharedPath(archive.sparkSession, f"{folder}/{name}").make_folder()
     files = archive.where(F.col("delivery") == delivery)
     unpack_files(files.withColumn("path", F.regexp_replace("path", r"\A[^/]*/", "")), folder)

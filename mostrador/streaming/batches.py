@@ -13,35 +13,59 @@ from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import PartitionedTable
 
 BATCH = "batch_id"
+COMPACT_EVERY = 100
 
 Store = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class BatchTable(PartitionedTable):
-    """An append-only table with partitions per batch, which a repeated batch just overwrites."""
+    """An append-only table with partitions per batch, which a repeated batch just overwrites.
+
+    Once ``COMPACT_EVERY`` batches have piled up, batch n gathers them under the id -n. Readers skip
+    them from then on, and a later batch empties them, when n can no longer be repeated.
+    """
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id >= COMPACT_EVERY:
+            self._compact(batch_id)
         rows = self._conform(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
         spread_over = [name for name in self.partition_columns if name != BATCH]
         self._insert(rows.hint("rebalance", *spread_over) if spread_over else rows)
         # A stream writes from a session of its own, which leaves this one's list of files stale.
         self.spark.catalog.refreshTable(self.name)
 
+    def _compact(self, batch_id: int) -> None:
+        partitions = self.partitions()
+        gathered = max([0, *(-int(values[-1]) for values in partitions if int(values[-1]) != -batch_id)])
+        if superseded := [values for values in partitions if 0 <= int(values[-1]) < gathered]:
+            left_over = self.read(self.partition_columns).where(F.col(BATCH).between(0, gathered - 1))
+            for values in left_over.distinct().collect():
+                self._empty(values)
+            self._drop(superseded)
+        if batch_id - gathered >= COMPACT_EVERY:
+            piled_up = self.read().where(F.col(BATCH).between(gathered, batch_id - 1))
+            self.write_partitions(piled_up.withColumn(BATCH, F.lit(-batch_id).cast("bigint")))
+
     def rows(self, before: int | None = None) -> DataFrame:
-        """The appended rows, or those of the batches ``before`` one."""
-        return self._rows_where(F.lit(True) if before is None else F.col(BATCH) < before)
+        """The appended rows, or those ``before`` the batch that is running."""
+        gathered = max([0, *(-int(values[-1]) for values in self.partitions())])
+        is_current = ~F.col(BATCH).between(0, gathered - 1)
+        return self._rows_where(is_current if before is None else is_current & (F.col(BATCH) < before))
 
     def batch(self, batch_id: int) -> DataFrame:
+        """The rows of the batch that is running."""
         return self._rows_where(F.col(BATCH) == batch_id)
 
     def _rows_where(self, condition: Column) -> DataFrame:
         return self.read().where(condition).select([name for name in self.schema if name != BATCH])
 
 
-def batch_table(warehouse: Warehouse, name: str, schema: Schema, *partition_by: str) -> BatchTable:
+def batch_table(
+    warehouse: Warehouse, name: str, schema: Schema, *partition_by: str, lookup_key: str | None = None
+) -> BatchTable:
     place = warehouse.place(name, {**schema, BATCH: "bigint"})
-    return BatchTable(*place, (*partition_by, BATCH)).create()
+    return BatchTable(*place, (*partition_by, BATCH), lookup_key).create()
 
 
 def staged(warehouse: Warehouse, store: Store) -> Store:

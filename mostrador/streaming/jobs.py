@@ -55,9 +55,9 @@ def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer dimension current from the feed.
 
     New customers then show up between two loads. The latest order decides a customer's details, so a
-    delayed message about an old one changes nothing. Returns the dimension's view.
+    delayed message about an old one changes nothing. Returns the stored customers.
     """
-    return _replay_feed(spark, data_dir, purchases.start_customer_upsert).dim_customers()
+    return purchases.live_customers(_replay_feed(spark, data_dir, purchases.start_customer_upsert))
 
 
 def stream_late_purchase_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's messages per hour and channel as they arrive.
 
     An hour without a row, or with many unreadable messages, means that a channel has stopped sending or
-    changed its format. Returns the stored counts.
+    changed its format. A late message is added to its own hour. Returns the stored counts.
     """
     warehouse = _replay_feed(spark, data_dir, traffic.start_hourly_traffic)
     return traffic.hourly_traffic(warehouse).read(list(traffic.HOURLY_TRAFFIC))
@@ -145,7 +145,7 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     stored report, which ends equal to ``monthly_sales_report``.
     """
     extract = DataFolder(spark, data_dir).current()
-    standing = materialize(silver.type_purchases(extract.purchases).select("factura", "periodo"))
+    standing = materialize(silver.type_purchases(extract.purchases).select("factura", "periodo").orderBy("factura"))
     warehouse = _replay_into(
         Warehouse.temporary(spark),
         extract.lines,

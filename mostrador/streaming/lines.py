@@ -1,8 +1,8 @@
 """Loads from streams of line files and of raw invoice lines."""
 
-import re
+from threading import Thread
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,18 +12,21 @@ from mostrador.functions.money import exact_sum, money_sum
 from mostrador.operators.columns import drop_null_keys, ensure_columns, stamp_audit, union_by_name
 from mostrador.operators.joins import not_matching, split_join
 from mostrador.operators.keys import assign_surrogate_keys
+from mostrador.operators.lookup import possible_matches
 from mostrador.plans import bronze, gold, silver
 from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import LOADED_AT, UPDATED_AT
 from mostrador.session import in_parallel
-from mostrador.sources.delimited import FILE_NAME, FILE_PATH, decode_path, read_delimited
+from mostrador.sources.delimited import FILE_NAME, FILE_PATH, read_delimited
 from mostrador.sources.folders import SharedPath
+from mostrador.sources.hidden import as_written, literal_path, reveal
 from mostrador.sources.landing import STORE_LINES
 from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import Table
 from mostrador.streaming.batches import BatchTable, batch_table, first_arrivals, staged, start_batches
 
 FILES_PER_BATCH = 10_000
+SECONDS_BETWEEN_REVEALS = 60
 
 # By default Spark skips a new file that is dated a week before the newest one, as a restored file is.
 _ANY_AGE = "36500d"
@@ -47,41 +50,46 @@ def start_file_ingest(landing: str, warehouse: Warehouse, interval: str | None =
     """Append the records of each ``<delivery>/detalles/*.csv`` under ``landing``, once per file.
 
     The stream carries only the names of new files, at most ``FILES_PER_BATCH`` at a time. The
-    batch reader then reads each by its own header. Unexpected fields go to ``other_fields``.
+    batch reader then reads each by its own header. Unexpected fields go to ``other_fields``. Files
+    whose names Spark hides are copied to a second watched folder, in the warehouse.
     """
     spark, table = warehouse.spark, landed_lines(warehouse)
-    below_root = F.lit(len(SharedPath(spark, landing).uri()) + 2)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .load(
-            landing,
-            recursiveFileLookup=True,
-            pathGlobFilter=STORE_LINES.name_pattern,
-            maxFilesPerTrigger=FILES_PER_BATCH,
-            maxFileAge=_ANY_AGE,
-        )
-        .select("path")
-        .where(STORE_LINES.owns(F.substr("path", below_root)))
-    )
+    landing, mirror = SharedPath(spark, landing).uri(), f"{warehouse.root}/revealed"
+    SharedPath(spark, mirror).make_folder()
+
+    def reveal_hidden_files() -> None:
+        reveal(spark, f"{landing}/*/{STORE_LINES.pattern}", mirror, levels=2)
+
+    def new_files(root: str) -> DataFrame:
+        listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        options = {"maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": _ANY_AGE, "recursiveFileLookup": True}
+        paths = listing.load(root, pathGlobFilter=STORE_LINES.name_pattern, **options).select("path")
+        return paths.where(STORE_LINES.owns(F.substr("path", F.lit(len(root) + 2))))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in batch.collect()]
-        if not literal_paths:
-            return
-        records = read_delimited(spark, literal_paths, STORE_LINES.separator)
-        others = [name for name in records.columns if name not in (*schemas.LINE_FIELDS, FILE_PATH, FILE_NAME)]
-        other_fields = F.create_map(*(part for name in others for part in (F.lit(name), quoted(name))))
-        rows = records.withColumns(
-            {
-                "other_fields": F.map_filter(other_fields.cast("map<string,string>"), lambda _, v: v.isNotNull()),
-                "path": F.substr(decode_path(FILE_PATH), below_root),
-            }
-        )
-        rows = ensure_columns(stamp_audit(bronze.with_source_file(rows), LOADED_AT), _LANDED_LINES)
-        table.append(rows.select(*_LANDED_LINES), batch_id)
+        if paths := [literal_path(row.path) for row in batch.collect()]:
+            with Scratch(spark) as scratch:
+                records = read_delimited(spark, paths, STORE_LINES.separator, scratch=scratch)
+                origin = F.substring_index(as_written(FILE_PATH), "/", -3)
+                rows = records.withColumns({"other_fields": _other_fields(records), "path": origin})
+                rows = ensure_columns(stamp_audit(bronze.with_source_file(rows), LOADED_AT), _LANDED_LINES)
+                table.append(rows.select(*_LANDED_LINES), batch_id)
 
-    return start_batches(files, warehouse, table.short_name, store, interval)
+    def keep_revealing() -> None:
+        while not query.awaitTermination(SECONDS_BETWEEN_REVEALS):
+            reveal_hidden_files()
+
+    reveal_hidden_files()
+    query = start_batches(new_files(landing).union(new_files(mirror)), warehouse, table.short_name, store, interval)
+    if interval:
+        Thread(target=keep_revealing, daemon=True).start()
+    return query
+
+
+def _other_fields(records: DataFrame) -> Column:
+    others = [name for name in records.columns if name not in (*schemas.LINE_FIELDS, FILE_PATH, FILE_NAME)]
+    fields = F.create_map(*(part for name in others for part in (F.lit(name), quoted(name))))
+    return F.map_filter(fields.cast("map<string,string>"), lambda _, value: value.isNotNull())
 
 
 def keyed_lines(warehouse: Warehouse) -> BatchTable:
@@ -116,11 +124,12 @@ def start_fact_join(
 
     A partner may come arbitrarily late, so both sides must be kept for good. They are kept as
     tables rather than as join state, which would hold all data in the state store and all lines
-    of a catch-all invoice in one task. A pair is written by the batch that completes it.
+    of a catch-all invoice in one task. A pair is written by the batch that completes it, which
+    reads only the parts of the stored sides that can hold its invoices.
     """
     fact = streamed_fact(warehouse)
-    purchase_side = batch_table(warehouse, "stream_lado_compras", schemas.FACT_FROM_PURCHASE)
-    line_side = batch_table(warehouse, "stream_lado_detalles", _LINE_SIDE)
+    purchase_side = batch_table(warehouse, "stream_lado_compras", schemas.FACT_FROM_PURCHASE, lookup_key="factura")
+    line_side = batch_table(warehouse, "stream_lado_detalles", _LINE_SIDE, lookup_key="factura")
     arrivals = union_by_name(
         silver.type_purchases(raw_purchases).select(*schemas.FACT_FROM_PURCHASE),
         _named_lines(raw_lines).select(*_LINE_SIDE),
@@ -133,9 +142,15 @@ def start_fact_join(
             lambda: purchase_side.append(batch.where(~is_line).select(*schemas.FACT_FROM_PURCHASE), batch_id),
             lambda: line_side.append(batch.where(is_line).select(*_LINE_SIDE), batch_id),
         )
+        new_purchases, new_lines = purchase_side.batch(batch_id), line_side.batch(batch_id)
+        their_lines, their_purchases = in_parallel(
+            warehouse.spark,
+            lambda: possible_matches(line_side.rows(before=batch_id + 1), new_purchases, "factura"),
+            lambda: possible_matches(purchase_side.rows(before=batch_id), new_lines, "factura"),
+        )
         completed = union_by_name(
-            gold.gold_fact(purchase_side.batch(batch_id), line_side.rows(before=batch_id + 1), schemas.NAMED_FACT),
-            gold.gold_fact(purchase_side.rows(before=batch_id), line_side.batch(batch_id), schemas.NAMED_FACT),
+            gold.gold_fact(new_purchases, their_lines, schemas.NAMED_FACT),
+            gold.gold_fact(their_purchases, new_lines, schemas.NAMED_FACT),
         )
         fact.append(completed, batch_id)
 
@@ -153,7 +168,8 @@ def start_monthly_sales(
     """Keep the monthly report current as lines arrive for a standing table of typed ``purchases``.
 
     The stream's state remembers which invoices have had a line, so each counts once. Every batch
-    stores what it adds to each month, unrounded, and the report is the sum of those few rows.
+    stores what it adds to each month, unrounded, and the report is the sum of those few rows. If
+    ``purchases`` is stored in the order of its invoices, a small batch reads only a small part of it.
     """
     report = live_monthly_report(warehouse)
     changes = batch_table(warehouse, "stream_monthly_changes", _MONTH_CHANGES)
@@ -162,8 +178,9 @@ def start_monthly_sales(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         invoices = batch.groupBy("factura").agg(F.max("is_new").alias("is_new"), F.sum("subtotal").alias("sales"))
+        months = possible_matches(purchases.select("factura", "periodo"), batch, "factura")
         added = (
-            split_join(purchases.select("factura", "periodo"), invoices, ["factura"])
+            split_join(months, invoices, ["factura"])
             .groupBy("periodo")
             .agg(
                 F.count_distinct(F.when(F.col("is_new"), F.col("factura"))).alias("new_invoices"),

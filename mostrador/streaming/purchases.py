@@ -16,12 +16,16 @@ from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import LOADED_AT, PURCHASE_TEXT, PURCHASES, UPDATED_AT
 from mostrador.session import in_parallel
 from mostrador.sources.scratch import Scratch
-from mostrador.sources.tables import MonthlyTable
+from mostrador.sources.tables import MonthlyTable, PartitionedTable
 from mostrador.streaming.batches import BATCH, BatchTable, batch_table, first_arrivals, staged, start_batches
 
 ACCEPTED = "accepted"
 SHIPPING_HOURS = 168
 
+# Runs of 65,536 customer ids take turns over a fixed number of partitions.
+_ID_RANGE_BITS = 16
+_ID_RANGES = 4096
+
 _STATE_VALUES = ("factura", "fecha_orden", "fecha_envio", "estado", "dias_envio", "grupo_dias_envio", "periodo")
 PURCHASE_STATE = {name: PURCHASES[name] for name in ("venta_id", *_STATE_VALUES)} | {"message_count": "bigint"}
 _MESSAGES = PURCHASES | {LOADED_AT: "timestamp_ntz"}
@@ -41,7 +45,7 @@ def start_deduplication(feed: DataFrame, warehouse: Warehouse, interval: str | N
 
 
 def purchase_states(warehouse: Warehouse) -> MonthlyTable:
-    return warehouse.monthly_table("stream_compras", PURCHASE_STATE).create()
+    return warehouse.monthly_table("stream_compras", PURCHASE_STATE, lookup_key="venta_id").create()
 
 
 def start_purchase_state(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -61,16 +65,31 @@ def start_purchase_state(feed: DataFrame, warehouse: Warehouse, interval: str |
     return start_batches(states, warehouse, table.short_name, staged(warehouse, store), interval)
 
 
+def _streamed_customers(warehouse: Warehouse) -> PartitionedTable:
+    schema = warehouse.customers.schema | {"id_range": "int"}
+    return warehouse.partitioned_table("stream_clientes", schema, "id_range").create()
+
+
+def live_customers(warehouse: Warehouse) -> DataFrame:
+    """The customers that the feed has shown, and the loaded dimension's rows for all others."""
+    loaded = warehouse.dim_customers()
+    return replace_by_key(loaded, _streamed_customers(warehouse).read(loaded.columns), ["cliente_id"])
+
+
 def start_customer_upsert(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep the customer dimension at each customer's latest order, whenever its message arrives.
+    """Keep a customer table at each customer's latest order, whenever its message arrives.
 
-    The stream's state holds the latest order that the feed has shown. The table has no order dates,
-    so a customer's first message always replaces what a batch load stored.
+    The stream's state holds the latest order that the feed has shown. The table is partitioned by
+    ranges of ids, and a batch rewrites only those that it touches; read it by :func:`live_customers`.
     """
-    table = warehouse.customers.create()
+    table = _streamed_customers(warehouse)
+    id_range = F.pmod(F.shiftright("cliente_id", _ID_RANGE_BITS), F.lit(_ID_RANGES)).cast("int")
 
     def store(changed: DataFrame, _: int) -> None:
-        table.upsert(stamp_audit(changed, UPDATED_AT), ["cliente_id"], replace_by_key)
+        rows = stamp_audit(changed, UPDATED_AT).withColumn("id_range", id_range)
+        touched = [row.id_range for row in rows.select("id_range").distinct().collect()]
+        stored = table.read().where(F.col("id_range").isin(touched))
+        table.write_partitions(replace_by_key(stored, rows, ["cliente_id"]))
 
     customers = silver.silver_customers(silver.type_purchases(feed))
     return start_batches(customers, warehouse, table.short_name, staged(warehouse, store), interval)
@@ -137,14 +156,16 @@ def start_unshipped_alerts(feed: DataFrame, warehouse: Warehouse, interval: str
 
     def store(batch: DataFrame, batch_id: int) -> None:
         earlier = watched.read().where(F.col(BATCH) == batch_id - 1).select(*messages.columns)
-        arrived = batch.where(F.isnull("is_new")).drop("is_new")
+        arrived = batch.where(F.isnull("is_new"))
+        # A sale number on a large share of the messages is reduced to its statuses before the join.
+        reached = arrived.groupBy("venta_id", "estado").agg(F.min(LOADED_AT).alias(LOADED_AT))
         of_interest = batch.where("is_new").select("venta_id").union(earlier.select("venta_id"))
         first_seen = F.min(LOADED_AT).over(Window.partitionBy("venta_id"))
         deadline = F.col("first_seen") + F.expr(f"INTERVAL {SHIPPING_HOURS} HOURS")
         clock = arrived.select(F.max(LOADED_AT)).scalar()
         with Scratch(warehouse.spark) as scratch:
             statuses = scratch.keep(
-                matching(arrived, of_interest, ["venta_id"])
+                matching(reached, of_interest, ["venta_id"])
                 .unionByName(earlier)
                 .groupBy("venta_id", "estado")
                 .agg(F.min(LOADED_AT).alias(LOADED_AT))

@@ -6,57 +6,56 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mostrador.functions.months import month_start
 from mostrador.functions.retail import PLACED, SHIPPED
-from mostrador.operators.merge import replace_by_key
+from mostrador.operators.joins import join_groups
 from mostrador.plans import silver
 from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import LOADED_AT
-from mostrador.sources.tables import MonthlyTable
-from mostrador.streaming.batches import staged, start_batches
-
-# How long after its arrival stamp a message may still reach the stream.
-GRACE = "1 day"
+from mostrador.sources.scratch import Scratch
+from mostrador.sources.tables import MonthlyTable, distinct_months
+from mostrador.streaming.batches import BATCH, start_batches
 
 _HOUR_KEY = {"arrival_day": "date", "arrival_hour": "int", "tipo_compra": "string"}
-HOURLY_TRAFFIC = _HOUR_KEY | dict.fromkeys(
-    ("message_count", "placed_count", "shipped_count", "unreadable_count"), "bigint"
-)
+_COUNTS = ("message_count", "placed_count", "shipped_count", "unreadable_count")
+HOURLY_TRAFFIC = _HOUR_KEY | dict.fromkeys(_COUNTS, "bigint")
 
 
 def hourly_traffic(warehouse: Warehouse) -> MonthlyTable:
-    return warehouse.monthly_table("stream_trafico", HOURLY_TRAFFIC | {"periodo": "date"}).create()
-
+    """The counts, with the last batch that added to each hour."""
+    return warehouse.monthly_table("stream_trafico", HOURLY_TRAFFIC | {BATCH: "bigint", "periodo": "date"}).create()
 
-def count_per_hour(feed: DataFrame) -> DataFrame:
-    """Messages per hour of arrival and channel. One without a sale number or status is unreadable.
 
-    The feed must come in order of arrival, give or take ``GRACE``. The watermark then retires
-    finished hours, so the state holds a day's worth of rows however long the stream runs.
-    """
-    # A watermark needs an instant. Counting from the epoch keeps the session's time zone out of it.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    instant = F.timestamp_seconds((F.col(LOADED_AT) - epoch).cast("bigint"))
-    hour = epoch + F.make_dt_interval(secs=F.unix_seconds("window.start"))
+def count_per_hour(messages: DataFrame) -> DataFrame:
+    """Messages per hour of arrival and channel. One without a sale number or status is unreadable."""
     return (
-        silver.type_purchases(feed)
-        .select("venta_id", "estado", "tipo_compra", instant.alias("arrived"))
-        .withWatermark("arrived", GRACE)
-        .groupBy(F.window("arrived", "1 hour"), "tipo_compra")
+        silver.type_purchases(messages)
+        .groupBy(F.to_date(LOADED_AT).alias("arrival_day"), F.hour(LOADED_AT).alias("arrival_hour"), "tipo_compra")
         .agg(
             F.count("*").alias("message_count"),
             F.count_if(F.col("estado") == PLACED).alias("placed_count"),
             F.count_if(F.col("estado") == SHIPPED).alias("shipped_count"),
             F.count_if(F.isnull("venta_id") | F.isnull("estado")).alias("unreadable_count"),
         )
-        .withColumns({"arrival_day": F.to_date(hour), "arrival_hour": F.hour(hour)})
-        .select(*HOURLY_TRAFFIC)
     )
 
 
 def start_hourly_traffic(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`count_per_hour` in a table, the running hour included."""
-    table = hourly_traffic(warehouse)
+    """Keep :func:`count_per_hour` in a table, the running hour included.
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(changed.withColumn("periodo", month_start("arrival_day")), list(_HOUR_KEY), replace_by_key)
+    Each batch adds its counts to the stored hours, so the stream has no state and a message counts
+    however late it comes. A repeated batch skips the hours that it has already added to.
+    """
+    table = hourly_traffic(warehouse)
 
-    return start_batches(count_per_hour(feed), warehouse, table.short_name, staged(warehouse, store), interval)
+    def store(messages: DataFrame, batch_id: int) -> None:
+        stamps = {BATCH: F.lit(batch_id).cast("bigint"), "periodo": month_start("arrival_day")}
+        with Scratch(warehouse.spark) as scratch:
+            added = scratch.keep(count_per_hour(messages).withColumns(stamps))
+            stored = table.read_months(distinct_months(added))
+            due = join_groups(added, stored.where(F.col(BATCH) == batch_id), list(_HOUR_KEY), "left_anti")
+            table.write_partitions(
+                stored.unionByName(due)
+                .groupBy(*_HOUR_KEY, "periodo")
+                .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.max(BATCH).alias(BATCH))
+            )
+
+    return start_batches(feed, warehouse, table.short_name, store, interval)

@@ -1,24 +1,30 @@
 """Reading landing files, against plain Python. File contents written here are made up."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from mostrador.plans import bronze
 from mostrador.plans import jobs as loads
 from mostrador.quality import jobs as audits
-from mostrador.quality.files import delivery_volumes
+from mostrador.quality.files import delivery_volumes, file_audit, header_drift
 from mostrador.schemas import LINE_FIELDS, LINE_TEXT, PURCHASE_FIELDS, PURCHASE_TEXT
 from mostrador.sources.delimited import read_delimited
 from mostrador.sources.json_arrays import read_json_arrays
-from mostrador.sources.landing import archive_folder, unpack_files
+from mostrador.sources.landing import archive_parts, folder_parts, unpack_files
 from mostrador.streaming import jobs as streaming
 from tests import made_up
 from tests.brute_force import landed_files
 from tests.helpers import LOADED, assert_same_rows, cases, frame, query, rows_of, session_with, tuples
 
+ARCHIVE = "path string, delivery int, content string"
+
 
 def delivered(folder: str, delivery: int) -> dict[str, list[dict]]:
     """The records of one delivery, by the raw table that they belong in."""
@@ -132,7 +138,7 @@ def test_each_source_is_set_against_its_delivery_before(job, folder, result, fol
 
 
 def test_a_source_that_shrinks_or_stays_away_is_flagged(spark):
-    sizes = {"Igual": (20, 19), "Menos": (20, 18), "Cerrada": (5, None), "Nueva": (None, 5)}
+    sizes = {"Igual": (20, 20), "Menos": (200, 199), "Cerrada": (5, None), "Nueva": (None, 5)}
     files = [
         (f"d{delivery}/detalles/{store}.csv", delivery, "Factura\n" + "B-1\n" * size)
         for store, per_delivery in sizes.items()
@@ -140,13 +146,13 @@ def test_a_source_that_shrinks_or_stays_away_is_flagged(spark):
         if size
     ]
     files += [("d1/compras/Online.json", 1, "[{}]"), ("d2/compras/Online.json", 2, "[{}")]
-    volumes = delivery_volumes(frame(spark, files, "path string, delivery int, content string"))
-    assert rows_of(volumes, "source", "file_count", "unreadable_files", "verdict") == [
-        ("Cerrada", 0, 0, "missing"),
-        ("Igual", 1, 0, "ok"),
-        ("Menos", 1, 0, "shrunk"),
-        ("Nueva", 1, 0, "new"),
-        ("Online", 1, 1, "missing"),
+    volumes = delivery_volumes(archive_parts(frame(spark, files, ARCHIVE)))
+    assert rows_of(volumes, "source", "file_count", "unreadable_files", "lost_records", "verdict") == [
+        ("Cerrada", 0, 0, 5, "missing"),
+        ("Igual", 1, 0, 0, "ok"),
+        ("Menos", 1, 0, 1, "shrunk"),
+        ("Nueva", 1, 0, 0, "new"),
+        ("Online", 1, 1, 1, "missing"),
     ]
 
 
@@ -182,6 +188,7 @@ def test_a_large_delimited_file_is_read_in_splits(spark, tmp_path):
 
 def test_json_values_keep_their_written_text(spark, tmp_path):
     values = ["1.50", "-0", "1E+2", "NaN", "true", "12345678901234567890"]
+    values += ['{"x": 1.50}', '[1.0,\n\t{"y": [NaN, "}\\"\\u00f1"]}, {}]', "[ ]"]
     objects = [f'{{"Valor": {value}}}' for value in values] + ['{"valor": "\\u00f1 1.0"}', '{"Valor": ""}', "{}"]
     (tmp_path / "one.json").write_text("[" + ",\n".join(objects) + "]")
     read = [value for (value,) in read_json_arrays(spark, str(tmp_path)).collect()]
@@ -210,7 +217,7 @@ def test_large_json_files_are_read_in_splits_and_only_if_whole(spark, tmp_path):
     for name, content in (whole | broken | {"small": '[{"Archivo": "small"}]'}).items():
         (tmp_path / f"{name}.json").write_bytes(content.encode())
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
-    records = read_json_arrays(session, str(tmp_path), whole_file_bytes=100)
+    records = read_json_arrays(session, str(tmp_path))
     assert records.columns == ["archivo", "texto"]
     expected = [tuple(one.values()) for name in whole for one in objects(name)]
     assert Counter(map(tuple, records.collect())) == Counter([*expected, ("small", None)])
@@ -223,10 +230,69 @@ def test_a_promotion_column_that_no_store_sends_is_null(spark, tmp_path):
     assert rows_of(lines, "detalle_id", "oferta_id", "nombre_archivo") == [("1", None, "San Luis.csv")]
 
 
-def test_an_archive_survives_unpacking_and_packing(spark, tmp_path):
-    files = [("2025-05-15/detalles/a+b 100%.csv", 1, "\ufeffñ\r\n"), ("2025-06-30/compras/x[1].json", 2, "[]")]
-    unpack_files(frame(spark, files, "path string, delivery int, content string"), str(tmp_path))
-    assert rows_of(archive_folder(spark, str(tmp_path)), "path", "delivery", "content") == files
+def test_objects_that_share_their_lines_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "one.json").write_text("[{\n" + "\n}, {\n".join(f'"N": {n}' for n in range(3000)) + "\n}]")
+    records = read_json_arrays(session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"}), str(tmp_path))
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) < 600
+
+
+def parsed_objects(text: str) -> list[dict] | None:
+    try:
+        objects = json.loads(text)
+    except ValueError:
+        return None
+    return objects if isinstance(objects, list) and all(isinstance(one, dict) for one in objects) else None
+
+
+NOT_ONE_ARRAY = ['[{"f":"a"}]\n[{"f":"b"}]', '[{"f":"a"}] junk ]', '[\n{"f":"a"}\n{"f":"b"},\n]']
+NOT_ONE_ARRAY += ["[{}]}", "", "[{1.5:2}]", '[{"f":01.5}]']
+TEXTS = st.text('{}[],:"\\ \n1añ', max_size=5)
+VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats() | TEXTS,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(TEXTS, inner, max_size=2),
+    max_leaves=4,
+)
+ARRAYS = st.lists(st.dictionaries(st.sampled_from("fg"), VALUES), max_size=3)
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, phases=["generate"], suppress_health_check=list(HealthCheck))
+@given(st.lists(ARRAYS, min_size=30, max_size=30))
+def test_loader_and_audit_accept_just_what_a_json_parser_accepts(spark, tmp_path_factory, arrays):
+    """Each array is also damaged on purpose, by one character that is added, replaced or removed."""
+    rng, texts = random.Random(0), list(NOT_ONE_ARRAY)
+    for array in arrays:
+        text = json.dumps(array, indent=rng.choice([None, 1]), ensure_ascii=False)
+        edits = [(rng.randrange(len(text)), rng.choice(["", *'{}[],:"\\0.x\n']), rng.randrange(2)) for _ in range(7)]
+        texts += [text, *(text[:at] + new + text[at + removed :] for at, new, removed in edits)]
+    root = tmp_path_factory.mktemp("json")
+    (folder := root / "d" / "compras").mkdir(parents=True)
+    for number, text in enumerate(texts):
+        (folder / f"Online{number:04d}.json").write_text(text)
+
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "8"})
+    expected = list(map(parsed_objects, texts))
+    audited = rows_of(file_audit(folder_parts(session, str(root))), "path", "outcome", "record_count")
+    for text, objects, (_, outcome, count) in zip(texts, expected, audited, strict=True):
+        assert (outcome == "unreadable", count) == (objects is None, len(objects or [])), text
+    assert read_json_arrays(spark, str(folder)).count() == sum(len(objects or []) for objects in expected)
+
+
+def test_loader_and_audits_agree_on_blank_lines_and_hidden_names(spark, tmp_path):
+    files = [
+        ("2025-05-15/detalles/_Outlet 1%.csv", 1, "\ufeff\r\n \nFactura|Producto\n\t\nB-1|ñ\rB-2\n"),
+        ("2025-05-15/detalles/.a+b.csv", 1, "Factura|Producto\nB-3|x"),
+        ("2025-05-15/detalles/Empty.csv", 1, ""),
+        ("2025-06-30/compras/x[1].json", 2, "[]"),
+    ]
+    archive = frame(spark, files, ARCHIVE)
+    unpack_files(archive, str(tmp_path))
+    loaded = rows_of(bronze.bronze_lines(spark, f"{tmp_path}/2025-05-15"), "factura", "nombre_archivo")
+    assert loaded == [("B-1", "_Outlet 1%.csv"), ("B-2", "_Outlet 1%.csv"), ("B-3", ".a+b.csv")]
+    outcomes = [("loaded", 2, 1, 0), ("loaded", 1, 0, 0), ("empty", 0, 0, 0), ("ignored", 0, 0, 0)]
+    for parts in (archive_parts(archive), folder_parts(spark, str(tmp_path))):
+        assert rows_of(file_audit(parts)) == sorted(file[:2] + seen for file, seen in zip(files, outcomes, strict=True))
+        assert rows_of(header_drift(parts), "layout", "file_count") == [("factura,producto", 2)]
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):

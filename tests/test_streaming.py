@@ -29,7 +29,7 @@ STATEMENTS = {
 def crashing_runs(spark, folders):
     """Runs the loads side by side. Each batch dies once after its writes, before Spark notes it as done.
 
-    Gives, per job, its rows and the ids of the batches that died.
+    Every batch also compacts those before it. Gives, per job, its rows and the ids of the batches that died.
     """
     this_job = threading.local()
 
@@ -62,6 +62,7 @@ def crashing_runs(spark, folders):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STATEMENTS)) as pool:
         for module in (purchases, lines, traffic):
             patch.setattr(module, "start_batches", start_batches)
+        patch.setattr(batches, "COMPACT_EVERY", 1)
         patch.setattr(jobs, "replay", replay_with_restarts)
         return {name: pool.submit(run, name) for name in STATEMENTS}
 
@@ -69,24 +70,56 @@ def crashing_runs(spark, folders):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_repeated_batches_change_nothing(folders, crashing_runs, name):
     result, crashed_batches = crashing_runs[name].result()
-    # A watermark follows each wave with a batch that has no rows and only retires state.
-    batches_per_wave = 2 if name == "stream_hourly_traffic" else 1
-    assert crashed_batches == list(range(replay.WAVES * batches_per_wave))
+    assert crashed_batches == list(range(replay.WAVES))
     assert_same_rows(tuples(result), query(folders["awkward"], "FROM expected", expected=STATEMENTS[name]))
 
 
-def test_finished_hours_leave_the_state_and_ignore_the_time_zone(spark, tmp_path):
-    # Clocks in Madrid skip the hour from two to three on this day.
-    arrivals = [datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 3, 30), datetime(2025, 4, 5, 9)]
-    messages = extract(spark, [raw_purchase(fecha_carga=time) for time in arrivals]).purchases
-    messages.write.parquet(f"{tmp_path}/feed")
+def test_late_messages_count_without_state_and_whatever_the_time_zone(spark, tmp_path):
     session = session_with(spark, {"spark.sql.session.timeZone": "Europe/Madrid"})
     warehouse = Warehouse.temporary(session)
-    feed = session.readStream.schema(messages.schema).parquet(f"{tmp_path}/feed")
-    stream = traffic.start_hourly_traffic(feed, warehouse)
-    stream.awaitTermination()
-    assert rows_of(traffic.hourly_traffic(warehouse).read(), "arrival_hour") == [(2,), (3,), (9,)]
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+    # Clocks in Madrid skip the hour from two to three on this day.
+    skipped_hour = datetime(2025, 3, 30, 2, 30)
+    for arrivals in ([skipped_hour, datetime(2025, 3, 30, 3, 30), datetime(2025, 4, 5, 9)], [skipped_hour]):
+        messages = extract(spark, [raw_purchase(fecha_carga=time) for time in arrivals]).purchases
+        messages.write.parquet(f"{tmp_path}/feed", mode="append")
+        feed = session.readStream.schema(messages.schema).parquet(f"{tmp_path}/feed")
+        (stream := traffic.start_hourly_traffic(feed, warehouse)).awaitTermination()
+    counts = rows_of(traffic.hourly_traffic(warehouse).read(), "arrival_hour", "message_count")
+    assert counts == [(2, 2), (3, 1), (9, 1)]
+    assert stream.lastProgress.stateOperators == []
+
+
+def test_watching_takes_hidden_files_compacts_batches_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 4)
+    monkeypatch.setattr(lines, "FILES_PER_BATCH", 1)
+    shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": f"{tmp_path}/shared"}
+    warehouse = Warehouse.temporary(session_with(spark, shared))
+    names = ["_Outlet.1.csv", *(f"Norte.{number}.csv" for number in range(10))]
+    (folder := tmp_path / "landing" / "d" / "detalles").mkdir(parents=True)
+    for name in names:
+        (folder / name).write_text("Factura\nB-1\n")
+    for _ in range(2):
+        lines.start_file_ingest(f"{tmp_path}/landing", warehouse).awaitTermination()
+
+    table = lines.landed_lines(warehouse)
+    expected = sorted((name, f"d/detalles/{name}") for name in names)
+    assert rows_of(table.rows(), "nombre_archivo", "path") == expected
+    assert sorted(int(batch) for (batch,) in table.partitions()) == [-8, -4, 8, 9]
+    assert list(tmp_path.glob("shared/*/scratch-*")) == []
+    spark.sql(f"DROP TABLE {table.name}")
+    assert rows_of(table.create().rows(), "nombre_archivo", "path") == expected
+
+
+def test_a_customer_batch_rewrites_only_its_id_ranges(spark, warehouse, tmp_path):
+    def files_after(*codes: str) -> set[str]:
+        messages = extract(spark, [raw_purchase(cliente_code=code) for code in codes]).purchases
+        messages.write.parquet(str(tmp_path), mode="append")
+        feed = spark.readStream.schema(messages.schema).parquet(str(tmp_path))
+        purchases.start_customer_upsert(feed, warehouse).awaitTermination()
+        return set(spark.table(f"{warehouse.database}.stream_clientes").inputFiles())
+
+    assert len(files_after("1-1", "100000-1", "200000-1") & files_after("2-1")) == 2
+    assert rows_of(purchases.live_customers(warehouse), "cliente_id") == [(1,), (2,), (100_000,), (200_000,)]
 
 
 def test_an_alert_is_raised_when_its_deadline_passes_and_never_withdrawn(spark, warehouse, tmp_path):
