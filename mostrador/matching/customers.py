@@ -1,5 +1,6 @@
 """People who registered more than once."""
 
+from collections import Counter
 from functools import reduce
 from operator import mul
 
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.retail import customer_document, pad_document
 from mostrador.functions.text import fold_text, has_text
+from mostrador.matching.products import one_edit_links
 from mostrador.operators.columns import drop_null_keys
 from mostrador.operators.components import links_within_groups, with_components
-from mostrador.operators.joins import split_join
+from mostrador.operators.joins import not_matching, split_join
 from mostrador.sources.scratch import materialize
 
-# Given names are often shortened, so their first letters are compared as well.
-_STEM_LENGTH = 5
-_COMPARED = ("family", "given", "stem", "region")
+# Each name is compared as it is written and, failing that, by the spelling that its variants share.
+_NAMES = ("family", "given")
+_COMPARED = (*_NAMES, *(f"{name}_variant" for name in _NAMES), "region")
 
 
 def _documents(typed_purchases: DataFrame) -> DataFrame:
@@ -64,12 +66,48 @@ def _profiles(typed_purchases: DataFrame) -> DataFrame:
             fold_text(latest("nombres")).alias("given"),
             F.mode(region, deterministic=True).alias("region"),
         )
-        .withColumn("stem", F.substring("given", 1, _STEM_LENGTH))
     )
 
 
-def _agreement_counts(profiles: DataFrame, known_links: DataFrame) -> dict[tuple[str, ...], int]:
-    """How many known duplicates agree in exactly each set of fields; there are twelve such sets."""
+def _completions(forms: DataFrame) -> DataFrame:
+    """Link a whole given name to the one longer name of its family that it is the beginning of.
+
+    It may stop inside a word only if it is no word in its own right, as "Maria" is where someone is
+    called "Maria Elena". So "Rodri" meets "Rodrigo", but "Maria" never meets "Mariano".
+    """
+    leading_words = F.slice(F.split("given", " "), 1, F.size(F.split("given", " ")) - 1)
+    cut = F.left("given", F.col("length"))
+    beginnings = forms.where(F.length("given") > 1).withColumn(
+        "length", F.explode(F.sequence(F.lit(1), F.length("given") - 1))
+    )
+    inside_word = F.substr("given", F.col("length") + 1, F.lit(1)) != " "
+    beginnings = beginnings.select(
+        F.xxhash64("family", cut).alias("node"),
+        F.col("node").alias("hub"),
+        F.when(inside_word, F.xxhash64(F.substring_index(cut, " ", -1))).alias("word"),
+    )
+    words = forms.select(F.explode(leading_words)).select(F.xxhash64("col").alias("word"))
+    written = split_join(beginnings, forms.select("node"), ["node"], "left_semi")
+    unambiguous = not_matching(written, words, ["word"]).groupBy("node").agg(F.min("hub"), F.count("*").alias("count"))
+    return unambiguous.where("count = 1").drop("count")
+
+
+def _with_variants(profiles: DataFrame) -> DataFrame:
+    """Add one spelling for the full names that a typo in either name, or a cut-off given name, connects."""
+    named = drop_null_keys(profiles, _NAMES).select(F.xxhash64(*_NAMES).alias("node"), *_NAMES)
+    forms = materialize(named.distinct())
+    typos = [
+        one_edit_links(forms.select("node", F.col(name).alias("text"), F.col(other).alias("scope")))
+        for name, other in (_NAMES, _NAMES[::-1])
+    ]
+    links = reduce(DataFrame.union, typos, _completions(forms))
+    spellings = forms.toDF("component", *(f"{name}_variant" for name in _NAMES))
+    labelled = with_components(profiles.withColumn("form", F.xxhash64(*_NAMES)), "form", links)
+    return split_join(labelled, spellings, ["component"], "left").drop("form", "component")
+
+
+def _agreement_counts(profiles: DataFrame, known_links: DataFrame) -> Counter[tuple[str, ...]]:
+    """How many known duplicates agree in exactly each set of fields; there are seventeen such sets."""
     pairs = known_links
     for end in ("node", "hub"):
         values = profiles.select(F.col("node").alias(end), F.struct(*_COMPARED).alias(f"{end}_values"))
@@ -78,11 +116,11 @@ def _agreement_counts(profiles: DataFrame, known_links: DataFrame) -> dict[tuple
         F.coalesce(F.col(f"node_values.{name}") == F.col(f"hub_values.{name}"), F.lit(False)).alias(name)
         for name in _COMPARED
     ]
-    counts = {}
+    counts = Counter()
     for row in pairs.groupBy(*agrees).count().collect():
-        fields = tuple(name for name in _COMPARED if row[name] and not (name == "stem" and row["given"]))
-        if fields:
-            counts[fields] = row["count"]
+        implied = [f"{name}_variant" for name in _NAMES if row[name]]
+        if fields := tuple(name for name in _COMPARED if row[name] and name not in implied):
+            counts[fields] += row["count"]
     return counts
 
 
@@ -118,7 +156,7 @@ def link_records(typed_purchases: DataFrame, threshold: float = 0.8) -> DataFram
     ``name_probability`` is the best chance, if at least ``threshold``, that another id with like
     names is the same person. ``shares_document`` tells whether a document confirms a duplicate.
     """
-    profiles = materialize(_profiles(typed_purchases))
+    profiles = materialize(_with_variants(materialize(_profiles(typed_purchases))))
     by_document = materialize(_document_links(_documents(typed_purchases)).distinct())
     likely = materialize(name_evidence(profiles, by_document).where(F.col("probability") >= threshold))
     by_name = links_within_groups(likely, ["values"])

@@ -31,7 +31,7 @@ def _segments(forms: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(0), longer - 1, width)))
         .select(
             "node",
-            _digest("digits", longer.cast("string"), F.left("text", start), F.right("text", tail)).alias("context"),
+            _digest("scope", longer.cast("string"), F.left("text", start), F.right("text", tail)).alias("context"),
             F.substr("text", start + 1, length - start - tail).alias("segment"),
             (length < longer).alias("is_short"),
         )
@@ -39,7 +39,7 @@ def _segments(forms: DataFrame) -> DataFrame:
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
-    """Connect the ``node`` of distinct ``text`` values one edit apart whose ``digits`` are equal.
+    """Connect the ``node`` of distinct ``text`` values one edit apart whose ``scope`` is equal.
 
     Within a context that several texts share, each segment is listed once per position with a
     hole there: a full one loses a character and a short one is opened up. Texts that then look
@@ -70,7 +70,7 @@ def name_clusters(lines: DataFrame) -> DataFrame:
         .withColumn("text", fold_text("producto"))
         .withColumn("node", _digest("text"))
     )
-    forms = names.select("node", "text", F.regexp_replace("text", "[^0-9]+", "").alias("digits")).distinct()
+    forms = names.select("node", "text", F.regexp_replace("text", "[^0-9]+", "").alias("scope")).distinct()
     members = with_components(names.drop("text"), "node", one_edit_links(forms))
     most_lines = F.struct((-F.col("line_count")).alias("fewer"), "producto")
     clusters = members.groupBy("component").agg(

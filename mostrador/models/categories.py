@@ -16,9 +16,9 @@ HOLD_OUT_EVERY = 5
 def _terms(name: str) -> Column:
     """A name's words, their first letters, which survive typos and endings, and its first word.
 
-    Words with digits are model codes, which no two products share.
+    A word is any run of letters, whatever stands next to it.
     """
-    words = F.regexp_extract_all(F.lower(name), F.lit(r"(?<!\S)[\p{L}\p{M}]++(?!\S)"), 0)
+    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}]+"), 0)
     stems = F.transform(words, lambda word: F.concat(F.substring(word, 1, 4), F.lit("-")))
     leading = F.transform(F.slice(words, 1, 1), lambda word: F.concat(F.lit("^"), word))
     return F.concat(words, stems, leading)

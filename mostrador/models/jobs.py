@@ -81,6 +81,6 @@ def promotion_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each promotion's extra sales, net of season and of what other products lost.
 
     Most of what sells under a promotion would have sold anyway. Returns one row per promotion, with a
-    standard error to tell a real effect from noise.
+    standard error to tell a real effect from noise, and with what could not be measured.
     """
     return promotions.promotion_uplift(current_star(spark, data_dir))

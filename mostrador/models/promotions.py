@@ -1,43 +1,59 @@
 """What promotions add to sales, beyond what would have sold anyway."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.money import money_sum
 from mostrador.operators.columns import drop_null_keys
-from mostrador.operators.joins import split_join
+from mostrador.operators.joins import join_groups, split_join
 from mostrador.reports.products import invoice_months, paid_lines
 from mostrador.sources.scratch import materialize
 from mostrador.star import Star
 
 # A product's own units per line count for half once it has this many regular lines.
 _CREDIBLE_LINES = 10
-# A price this many times above or below the product's median is taken for a typing error.
-_PLAUSIBLE_PRICE_FACTOR = 4
+
+
+def _median_price(price: Column) -> Column:
+    return F.percentile_approx(price, 0.5, 200)
+
+
+def _with_repaired_prices(lines: DataFrame) -> DataFrame:
+    """Move slipped decimal points back, judging a price by its own product under its own promotion.
+
+    No line is dropped, and ``stated`` keeps its amount. It takes three lines to tell which price is the odd one.
+    """
+    peers = ["producto", "oferta_id"]
+    typical = lines.groupBy(*peers).agg(F.when(F.count("*") > 2, _median_price(F.col("precio_unitario"))).alias("peer"))
+    slip = F.coalesce(F.pow(10, F.round(F.log10(F.col("precio_unitario") / F.col("peer")))), F.lit(1.0))
+    is_slipped = (slip != 1) & (F.col("precio_unitario") / slip / F.col("peer")).between(0.5, 2)
+    factor = F.when(is_slipped, slip).otherwise(1.0)
+    repaired = {name: F.col(name) / factor for name in ("precio_unitario", "subtotal")}
+    return join_groups(lines, typical, peers).withColumns(repaired | {"stated": F.col("subtotal")}).drop("peer")
 
 
 def _with_expected_sales(lines: DataFrame) -> DataFrame:
-    """Add the units and sales that each line would have had on an invoice without promotions."""
-    is_control = F.col("promoted_lines") == 0
-    controls = lines.where(is_control)
-    common_units = controls.select(F.avg("unidades")).scalar()
-    usual_units = (F.col("units") + common_units * _CREDIBLE_LINES) / (F.col("lines") + _CREDIBLE_LINES)
-    usual = (
-        controls.groupBy("producto")
-        .agg(
-            F.sum("unidades").alias("units"),
-            F.count("*").alias("lines"),
-            F.percentile_approx("precio_unitario", 0.5, 200).alias("usual_price"),
-        )
-        .select("producto", "usual_price", usual_units.alias("usual_units"))
+    """Add the units and sales that each line would have had on an invoice without promotions.
+
+    A product that never sold without one goes by its subcategory, and a month without a control by
+    the whole period. Lines that have no baseline even then are left out.
+    """
+    is_control, is_regular = F.col("promoted_lines") == 0, F.isnull("oferta_id")
+    common_units = lines.where(is_control).select(F.avg("unidades")).scalar()
+    regular_price = _median_price(F.when(is_regular, F.col("precio_unitario")))
+    group_prices = lines.groupBy("subcategoria").agg(regular_price.alias("group_price"))
+    products = lines.groupBy("producto", "subcategoria").agg(
+        F.sum(F.when(is_control, F.col("unidades")).otherwise(0)).alias("units"),
+        F.count_if(is_control).alias("lines"),
+        regular_price.alias("own_price"),
     )
-    price_ratio = F.col("precio_unitario") / F.col("usual_price")
-    compared = materialize(
-        split_join(lines, usual, ["producto"])
-        .where(price_ratio.between(1 / _PLAUSIBLE_PRICE_FACTOR, _PLAUSIBLE_PRICE_FACTOR))
-        .withColumn("usual_sales", F.col("usual_units") * F.col("usual_price"))
-        .drop("producto")
+    usual_units = (F.col("units") + common_units * _CREDIBLE_LINES) / (F.col("lines") + _CREDIBLE_LINES)
+    usual = join_groups(products, group_prices, ["subcategoria"]).select(
+        "producto",
+        usual_units.alias("usual_units"),
+        (usual_units * F.coalesce("own_price", "group_price")).alias("usual_sales"),
     )
+    compared = materialize(split_join(lines, usual.dropna(), ["producto"]).drop("producto", "subcategoria"))
     seasons = (
         compared.where(is_control)
         .groupBy("periodo")
@@ -46,10 +62,10 @@ def _with_expected_sales(lines: DataFrame) -> DataFrame:
             (F.sum("subtotal") / F.sum("usual_sales")).alias("sales_season"),
         )
     )
-    return split_join(compared.where(~is_control), seasons, ["periodo"]).withColumns(
+    return split_join(compared.where(~is_control), seasons, ["periodo"], "left").withColumns(
         {
-            "expected_units": F.col("usual_units") * F.col("units_season"),
-            "expected_sales": F.col("usual_sales") * F.col("sales_season"),
+            "expected_units": F.col("usual_units") * F.coalesce("units_season", F.lit(1.0)),
+            "expected_sales": F.col("usual_sales") * F.coalesce("sales_season", F.lit(1.0)),
         }
     )
 
@@ -82,12 +98,15 @@ def promotion_uplift(star: Star) -> DataFrame:
     month's departure from it. A promoted line is credited only with what it sold beyond that,
     since it may just have replaced another purchase. What the invoice's other lines fell short by
     is ``displaced_sales``, shared among its promoted lines. That is the noisiest part, so it is
-    pooled over promotions. Only lines with a plausible price and a control for their product and
-    month are measured.
+    pooled over promotions.
+
+    Every promotion has a row. Its returns, gifts, unreadable lines and lines without any baseline are
+    its ``unmeasured_lines`` and ``unmeasured_sales``; if there are no others, its effect is null.
     """
-    lines = paid_lines(star).select("factura", "producto", "oferta_id", "unidades", "precio_unitario", "subtotal")
-    promoted_counts = lines.groupBy("factura").agg(F.count("oferta_id").alias("promoted_lines"))
-    invoices = promoted_counts.join(invoice_months(star), "factura")
+    paid = paid_lines(star).select("factura", "producto", "oferta_id", "unidades", "precio_unitario", "subtotal")
+    lines = split_join(_with_repaired_prices(paid), star.products.select("producto", "subcategoria"), ["producto"])
+    promoted_counts = paid.groupBy("factura").agg(F.count("oferta_id").alias("promoted_lines"))
+    invoices = promoted_counts.join(invoice_months(star), "factura", "left")
     measured = _with_expected_sales(materialize(split_join(lines, invoices, ["factura"])))
 
     gain = F.col("subtotal") - F.col("expected_sales")
@@ -102,6 +121,8 @@ def promotion_uplift(star: Star) -> DataFrame:
         .groupBy("oferta_id")
         .agg(
             F.count("*").alias("measured_lines"),
+            F.count_if(F.col("stated") != F.col("subtotal")).alias("repriced_lines"),
+            money_sum("stated").alias("stated_sales"),
             F.round(F.sum(F.col("unidades") - F.col("expected_units")), 2).alias("extra_units"),
             money_sum("subtotal").alias("promoted_sales"),
             money_sum("expected_sales").alias("expected_sales"),
@@ -113,9 +134,20 @@ def promotion_uplift(star: Star) -> DataFrame:
     line_count = F.col("measured_lines")
     displaced_sales = F.round(F.col("displaced") * line_count, 2)
     error = F.sqrt(F.col("gain_variance") + F.col("displaced_variance")) * line_count
-    return pool_estimates(promotions, "displaced", "displaced_variance").select(
+    pooled = pool_estimates(promotions, "displaced", "displaced_variance")
+    every_promotion = (
+        drop_null_keys(star.lines, ["oferta_id"])
+        .groupBy("oferta_id")
+        .agg(F.count("*").alias("all_lines"), money_sum("subtotal").alias("all_sales"))
+        .join(pooled, "oferta_id", "left")
+        .fillna(0, ["measured_lines", "repriced_lines", "stated_sales", "all_sales"])
+    )
+    return every_promotion.select(
         "oferta_id",
         "measured_lines",
+        "repriced_lines",
+        (F.col("all_lines") - line_count).alias("unmeasured_lines"),
+        F.round(F.col("all_sales") - F.col("stated_sales"), 2).alias("unmeasured_sales"),
         "extra_units",
         "promoted_sales",
         "expected_sales",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.months import date_literal
 from mostrador.functions.retail import WALK_IN_CUSTOMER
-from mostrador.operators.joins import split_join
+from mostrador.operators.joins import salted_join
 from mostrador.operators.ordering import running_totals
 from mostrador.sources.scratch import materialize
 from mostrador.star import Star
@@ -49,13 +49,13 @@ def recommend_products(star: Star, cutoff: date, count: int = 10) -> DataFrame:
     deeper than ``count`` plus what the customer already has there. Only those are scored.
     """
     history = materialize(
-        star.sales("cliente_id", "fecha_orden", "producto", "subcategoria")
+        star.combinations("cliente_id", "fecha_orden", "producto", "subcategoria")
         .where((F.col("cliente_id") != WALK_IN_CUSTOMER) & (F.col("fecha_orden") < date_literal(cutoff)))
         .select("cliente_id", "producto", "subcategoria")
         .distinct()
     )
     depth = F.col("owned") + count
-    wanted_pages = (
+    wanted_pages = materialize(
         _on_both_shelves(history)
         .groupBy("cliente_id", "shelf")
         .agg(F.count("*").alias("owned"))
@@ -64,7 +64,7 @@ def recommend_products(star: Star, cutoff: date, count: int = 10) -> DataFrame:
     shelf_share = F.col("shelf_buyers_total") / history.count()
     taste = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("owned") / shelf_share)
     candidates = (
-        split_join(wanted_pages, _shelf_pages(history), ["shelf", "page"])
+        salted_join(wanted_pages, _shelf_pages(history), ["shelf", "page"])
         .select("*", F.inline("products"))
         .where(F.col("place") <= depth)
         .select("cliente_id", "producto", (F.col("buyers") * (taste + PRIOR_PURCHASES)).alias("score"))

@@ -9,19 +9,29 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import has_text
 from mostrador.operators.cooccurrence import frequent_pairs
-from mostrador.operators.joins import split_join
+from mostrador.operators.joins import salted_join, split_join
 from mostrador.sources.scratch import materialize
 from mostrador.star import Star
 
 
 def product_pairs(star: Star, min_baskets: int = 3) -> DataFrame:
-    """Products that share at least ``min_baskets`` invoices, with confidence and lift."""
-    entries = materialize(star.sales("producto").select("factura", "producto").distinct().toDF("basket", "item"))
-    all_baskets = entries.select(F.count_distinct("basket")).scalar()
-    holders = entries.groupBy("item").count()
-    pairs = frequent_pairs(entries, min_baskets).toDF("product_a", "product_b", "pair_baskets")
+    """Products that share at least ``min_baskets`` invoices, with confidence and lift.
+
+    A product in fewer baskets than that can be in no such pair. The others are paired by number, as
+    their names can be a thousand characters long.
+    """
+    entries = materialize(star.combinations("factura", "producto"))
+    all_baskets = entries.select(F.count_distinct("factura")).scalar()
+    holders = entries.groupBy("producto").count().where(F.col("count") >= min_baskets)
+    items = materialize(holders.withColumn("item", F.monotonically_increasing_id()))
+    numbered = salted_join(entries, items, ["producto"], sizes=items).select(F.col("factura").alias("basket"), "item")
+    pairs = frequent_pairs(materialize(numbered), min_baskets).withColumnRenamed("baskets", "pair_baskets")
     for side in ("a", "b"):
-        pairs = split_join(pairs, holders.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
+        described = items.select("item", F.struct("producto", "count")).toDF(side, f"named_{side}")
+        pairs = split_join(pairs, described, [side])
+    for side, pick in (("a", F.least), ("b", F.greatest)):
+        product = pick("named_a", "named_b")
+        pairs = pairs.withColumns({f"product_{side}": product["producto"], f"baskets_{side}": product["count"]})
     shared = F.col("pair_baskets").cast("double")
     return pairs.select(
         "product_a",
@@ -42,7 +52,7 @@ def frequent_subcategory_sets(
     A basket holds each subcategory once, so it stays short however many lines its invoice has.
     """
     baskets = materialize(
-        star.sales("subcategoria")
+        star.combinations("factura", "subcategoria")
         .where(has_text("subcategoria"))
         .groupBy("factura")
         .agg(F.collect_set("subcategoria").alias("items"))

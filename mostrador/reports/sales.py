@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.money import money_sum, whole_cents
+from mostrador.functions.money import exact_sum, money_sum, whole_cents
 from mostrador.functions.months import month_number
 from mostrador.functions.retail import UNKNOWN_SELLER
 from mostrador.operators.columns import drop_null_keys, union_by_name
@@ -59,14 +59,24 @@ def category_rollup(star: Star) -> DataFrame:
 
 
 def payment_cube(star: Star) -> DataFrame:
-    """Totals for every combination of filters. Each bit of ``rolled_up`` is a column left out."""
+    """Totals for every combination of filters. Each bit of ``rolled_up`` is a column left out.
+
+    Each measure is rolled up apart from its own finest grain, as two distinct counts in one cube
+    would copy every row 24 times.
+    """
     filters = ["departamento", "metodo_pago", "tipo_compra"]
-    return (
-        star.sales(*filters, "cliente_id")
-        .cube(*filters)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), total_invoices(), customer_count(), total_sales())
-        .select("rolled_up", *filters, "total_invoices", "customer_count", "total_sales")
+    sales = materialize(star.sales(*filters, "cliente_id").drop("fact_rows", "unidades"))
+
+    def cube(finest: DataFrame, measure: Column) -> DataFrame:
+        return finest.cube(*filters).agg(F.grouping_id().cast("int").alias("rolled_up"), measure)
+
+    cubes = union_by_name(
+        cube(sales.select(*filters, "factura").distinct(), total_invoices()),
+        cube(sales.select(*filters, "cliente_id").distinct(), customer_count()),
+        cube(sales.groupBy(*filters).agg(exact_sum("subtotal").alias("subtotal")), total_sales()),
     )
+    measures = ("total_invoices", "customer_count", "total_sales")
+    return cubes.groupBy("rolled_up", *filters).agg(*(F.max(name).alias(name) for name in measures))
 
 
 def customer_category_sales(star: Star) -> DataFrame:
@@ -123,7 +133,8 @@ def year_on_year_bridge(star: Star) -> DataFrame:
 
     Products sold in both months give a volume effect, at last year's mean price, and a price effect.
     The others are gained or dropped. The price effect takes the rounding, so the four add up to the
-    change. Returns are left out, and so are months without a counterpart.
+    change. A category that is wholly new or gone has 0 on the other side. Returns are left out, and so
+    are the months of which one side lies before the first or after the last month with sales.
     """
     is_paid = (F.col("unidades") > 0) & (F.col("subtotal") > 0)
     monthly = materialize(
@@ -131,11 +142,13 @@ def year_on_year_bridge(star: Star) -> DataFrame:
         .groupBy("producto", "periodo")
         .agg(F.sum("unidades").alias("units"), money_sum("subtotal").alias("sales"))
     )
+    first, last = (monthly.agg(end("periodo")).scalar() for end in (F.min, F.max))
     year_before = monthly.withColumn("periodo", F.add_months("periodo", 12)).withColumnsRenamed(
         {"units": "prior_units", "sales": "prior_sales"}
     )
     products = (
         union_by_name(monthly, year_before)
+        .where(F.col("periodo").between(F.add_months(first, 12), last))
         .groupBy("producto", "periodo")
         .agg(*(F.sum(name).alias(name) for name in ("units", "sales", "prior_units", "prior_sales")))
     )
@@ -150,13 +163,12 @@ def year_on_year_bridge(star: Star) -> DataFrame:
         split_join(products, star.products, ["producto"])
         .groupBy("categoria", "periodo")
         .agg(
-            money_sum(prior_sales).alias("prior_sales"),
-            money_sum(sales).alias("total_sales"),
+            effect(prior_sales).alias("prior_sales"),
+            effect(sales).alias("total_sales"),
             effect(F.when(prior_sales.isNull(), sales)).alias("gained_effect"),
             effect(F.when(sales.isNull(), -prior_sales)).alias("dropped_effect"),
             effect(added_units * prior_sales / F.col("prior_units")).alias("volume_effect"),
         )
-        .dropna(subset=["prior_sales", "total_sales"])
         .withColumn("price_effect", (whole_cents("total_sales") - explained) / 100)
     )
 

@@ -10,8 +10,8 @@ WITH monthly AS (
     SELECT
         categoria,
         periodo,
-        sum(old_sales) AS prior,
-        sum(sales) AS total,
+        coalesce(sum(old_sales), 0) AS prior,
+        coalesce(sum(sales), 0) AS total,
         coalesce(sum(sales) FILTER (old_sales IS NULL), 0) AS gained,
         coalesce(-sum(old_sales) FILTER (sales IS NULL), 0) AS dropped,
         coalesce(round(sum(((units - old_units) * old_sales::DOUBLE / old_units)::DECIMAL(38, 8)), 2), 0) AS volume
@@ -28,4 +28,4 @@ SELECT
     volume::DOUBLE AS volume_effect,
     (total - prior - gained - dropped - volume)::DOUBLE AS price_effect
 FROM effects
-WHERE prior IS NOT NULL AND total IS NOT NULL
+WHERE periodo BETWEEN (SELECT min(periodo) FROM year_before) AND (SELECT max(periodo) FROM monthly)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from mostrador.functions.retail import store_from_file
 from mostrador.operators.columns import drop_null_keys
 from mostrador.operators.dedup import one_per_key
-from mostrador.operators.joins import split_join
+from mostrador.operators.joins import salted_join, split_join
 from mostrador.plans import gold, silver
 from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import CATEGORIES, LINES, PURCHASES
 from mostrador.sources.extracts import DataFolder, Extract
+from mostrador.sources.scratch import materialize
 
 
 class Star(ABC):
@@ -34,6 +35,10 @@ class Star(ABC):
         or ``subtotal``.
         """
 
+    def combinations(self, *attributes: str) -> DataFrame:
+        """The distinct values that ``attributes``, which may include ``factura``, take together in the fact."""
+        return self.sales(*(name for name in attributes if name != "factura")).select(*attributes).distinct()
+
 
 class WarehouseStar(Star):
     """The stored silver and gold tables."""
@@ -120,6 +125,18 @@ class ExtractStar(Star):
         pairs = gold.join_purchase_lines(purchases, lines)
         return pairs.select("factura", *attributes, "fact_rows", *measures)
 
+    def combinations(self, *attributes: str) -> DataFrame:
+        """Both sides are cut down to their distinct rows first, and keys that are still hot are salted."""
+        of_purchase = [name for name in attributes if name in PURCHASES and name != "factura"]
+        of_line = [name for name in attributes if name not in PURCHASES]
+        named = drop_null_keys(self.typed_lines, ["factura", "producto"])
+        own = [name for name in of_line if name not in ("producto", *CATEGORIES)]
+        lines = materialize(named.select("factura", "producto", *own).distinct())
+        if set(of_line) & set(CATEGORIES):
+            lines = materialize(salted_join(lines, self.products, ["producto"]).select("factura", *of_line).distinct())
+        purchases = self.purchases.select("factura", *of_purchase).distinct()
+        return salted_join(lines, purchases, ["factura"]).select(*attributes).distinct()
+
 
 def current_star(spark: SparkSession, data_dir: str) -> ExtractStar:
     """The star of the current extract in a data folder."""

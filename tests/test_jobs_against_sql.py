@@ -3,8 +3,10 @@
 import pytest
 
 from mostrador.jobs import all_jobs
+from mostrador.reports.sales import year_on_year_bridge
+from mostrador.star import ExtractStar
 from mostrador.statements import STATEMENT_NAMES, statement
-from tests.helpers import assert_same_rows, duck, query, tuples
+from tests.helpers import assert_same_rows, duck, extract, query, raw_line, raw_purchase, rows_of, tuples
 
 JOBS = all_jobs()
 
@@ -61,3 +63,14 @@ def test_job_copes_with_empty_tables(job, folder, result, folders):
         assert_matches(result, folders[folder], job.__name__)
     else:
         assert result.num_rows == 0
+
+
+def test_the_bridge_shows_categories_that_are_wholly_new_or_gone(spark):
+    purchases = [raw_purchase(factura=year, fecha_orden=f"{year}-03-01") for year in ("2024", "2025")]
+    lines = [
+        raw_line(factura=year, producto=name, categoria=name, unidades="1", precio_unitario="5")
+        for year, name in [("2024", "GONE"), ("2024", "KEPT"), ("2025", "KEPT"), ("2025", "NEW")]
+    ]
+    bridge = year_on_year_bridge(ExtractStar(extract(spark, purchases, lines)))
+    shown = rows_of(bridge, "categoria", "prior_sales", "total_sales", "gained_effect", "dropped_effect")
+    assert shown == [("GONE", 5, 0, 0, -5), ("KEPT", 5, 5, 0, 0), ("NEW", 0, 5, 5, 0)]

@@ -5,8 +5,11 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from mostrador.matching import customers, jobs, products
 from mostrador.plans import silver
+from mostrador.star import current_star
 from tests.brute_force import clusters, folded, within_one_edit
 from tests.helpers import cases, extract, frame, query, raw_purchase, rows_of, tuples
 
@@ -45,7 +48,10 @@ def test_an_edit_is_found_at_any_place_in_a_name_of_any_length(spark):
 
 
 def test_linkage_finds_held_out_duplicates_but_not_namesakes(spark):
-    """Of 100 people who registered twice, 40 did so with another document. 60 strangers share a name."""
+    """Of 100 people who registered twice, 40 did so with another document. 60 strangers share a name.
+
+    A second record may have a cut-off given name or a typo. Relatives whose names start alike stay apart.
+    """
     rng = random.Random(5)
 
     def word() -> str:
@@ -57,7 +63,11 @@ def test_linkage_finds_held_out_duplicates_but_not_namesakes(spark):
     for number in range(2, 102):
         given, family, region = people[number]
         document = number if number < 62 else number + 5000
-        records.append((number + 1000, document, rng.choice([given, given[:5]]), family.upper(), region))
+        names = rng.choice([(given, family.upper()), (given[:5], family), (given, family[:3] + family[4:])])
+        records.append((number + 1000, document, *names, region))
+    alike = ["Maria Elena", "Mariano", "Rodrigo", "Rodriga Paz"]
+    records += [(3000 + number, 3000 + number, given, "Valderrama", "A") for number, given in enumerate(alike)]
+    records += [(3010, 3010, "Maria", "Quispe", "A"), (3011, 3011, "Mariano", "Quispe", "A")]
     purchases = [
         raw_purchase(cliente_code=f"{number}-{document}", nombres=given, apellidos=family, departamento=region)
         for number, document, given, family, region in records
@@ -68,3 +78,31 @@ def test_linkage_finds_held_out_duplicates_but_not_namesakes(spark):
     merged = {customer: master for customer, master in rows_of(linked, "cliente_id", "master_id") if customer != master}
     assert linked.count() == len(records) + 3
     assert merged == {number + 1000: number for number in range(2, 102)}
+
+
+def test_linkage_recovers_known_duplicates_whose_documents_are_hidden(spark, folders):
+    purchases = current_star(spark, folders["large"]).typed_purchases
+    hidden = purchases.withColumn("cliente_code", F.when(F.col("cliente_id") % 3 != 0, F.col("cliente_code")))
+
+    def hidden_pairs(clustered) -> set[tuple[int, int]]:
+        groups = defaultdict(list)
+        for customer, master in rows_of(clustered, "cliente_id", "master_id"):
+            groups[master].append(customer)
+        return {(a, b) for ids in groups.values() for a, b in combinations(ids, 2) if a % 3 == 0 or b % 3 == 0}
+
+    known = hidden_pairs(customers.identity_clusters(purchases))
+    assert len(known & hidden_pairs(customers.link_records(hidden))) >= 0.8 * len(known)
+
+
+def test_linkage_leaves_strangers_with_real_names_alone(spark, folders):
+    """A link that no document confirms may still be right, so wrong ones are counted among made-up people."""
+    star, rng, ids = current_star(spark, folders["large"]), random.Random(7), range(10**12, 10**12 + 1000)
+    fields = ("nombres", "apellidos", "departamento")
+    real = rows_of(star.typed_purchases.groupBy("cliente_id").agg(*map(F.min, fields)).drop("cliente_id"))
+    strangers = [
+        raw_purchase(cliente_code=f"{number}", **{name: rng.choice(real)[at] for at, name in enumerate(fields)})
+        for number in ids
+    ]
+    purchases = silver.type_purchases(star.raw.purchases.union(extract(spark, strangers).purchases))
+    merged = customers.link_records(purchases).where(f"cliente_id >= {ids[0]} AND cluster_size > 1")
+    assert merged.count() <= 0.01 * len(ids)

@@ -11,11 +11,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from mostrador.models import customers, jobs, logistic, promotions, shipping
+from mostrador.models import categories, customers, jobs, logistic, promotions, shipping
 from mostrador.sources.extracts import DataFolder, Extract
 from mostrador.star import ExtractStar
 from tests.brute_force import area_under_curve
-from tests.helpers import assert_same_rows, cases, extract, frame, query, raw_line, raw_purchase, tuples
+from tests.helpers import assert_same_rows, cases, extract, frame, query, raw_line, raw_purchase, rows_of, tuples
 
 
 def test_scores_equal_the_fitted_models_own_also_after_a_load_observed_metrics(spark, monkeypatch):
@@ -180,6 +180,32 @@ def test_uplift_finds_planted_effects_net_of_season_and_displacement(spark):
     assert abs(idle.net_uplift) < 0.01 * idle.promoted_sales
 
 
+def test_every_promotion_has_a_row_that_accounts_for_all_its_lines(spark):
+    """1 is 80% off, once with a slipped decimal point. 2 and 3 sell what never sells otherwise. 4 is a return."""
+    sold = [("Lamp", "Home", "1", "10", None)] * 20 + [("Lamp", "Home", "8", "2", "1")] * 9
+    sold += [("Lamp", "Home", "8", "200", "1"), ("Vase", "Home", "3", "10", "2"), ("Kite", "Toys", "1", "7", "3")]
+    sold += [("Lamp", "Home", "-1", "10", "4")]
+    fields = ("producto", "subcategoria", "unidades", "precio_unitario", "oferta_id")
+    lines = [raw_line(factura=f"F{n}", **dict(zip(fields, line, strict=True))) for n, line in enumerate(sold)]
+    purchases = [raw_purchase(factura=f"F{n}", fecha_orden="2024-11-05") for n in range(len(sold))]
+    uplift = promotions.promotion_uplift(ExtractStar(extract(spark, purchases, lines)))
+    shown = ("oferta_id", "measured_lines", "repriced_lines", "unmeasured_lines", "unmeasured_sales", "net_uplift")
+    assert rows_of(uplift, *shown) == [
+        (1, 10, 1, 0, 0.0, 60.0),
+        (2, 1, 0, 0, 0.0, 20.0),
+        (3, 0, 0, 1, 7.0, None),
+        (4, 0, 0, 1, -10.0, None),
+    ]
+
+
+def test_words_next_to_punctuation_and_digits_decide_a_category(spark):
+    known = [("Champú suave", "Aseo"), ("Mesa grande", "Hogar"), ("Mesa baja", "Hogar"), ("Silla azul x", "Hogar")]
+    lines = [raw_line(producto=name, categoria=label) for name, label in known]
+    lines += [raw_line(producto=name) for name in ("Champú, suave.", "(champú400)")]
+    predicted = categories.predict_categories(ExtractStar(extract(spark, lines=lines)))
+    assert rows_of(predicted, "predicted_categoria") == [("ASEO",)] * 2
+
+
 def test_pooling_brings_noisy_estimates_closer_to_the_truth_and_leaves_exact_ones(spark):
     rng = random.Random(2)
     truths = [rng.gauss(5, 1) for _ in range(200)]

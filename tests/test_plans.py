@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import split_join
+from mostrador.operators.lookup import possible_matches
 from mostrador.operators.merge import separate_routine
 from mostrador.plans import silver
-from mostrador.reports import products, sales
+from mostrador.reports import baskets, products, sales
 from mostrador.sources.scratch import Scratch
 from mostrador.star import current_star
-from tests.helpers import physical_plan, session_with
+from tests.helpers import physical_plan, rows_scanned, session_with
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +75,32 @@ def test_the_routine_rows_of_a_merge_are_not_shuffled(spark):
         parts = separate_routine(spark.range(5000), spark.range(10, 6000), ["id"], scratch)
         assert not any("Exchange hashpartitioning" in physical_plan(part) for part in parts)
         assert [part.count() for part in parts] == [5990, 10, 0]
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('B-%09d', id)"])
+def test_a_lookup_reads_and_passes_on_no_more_when_history_grows_tenfold(spark, tmp_path, key):
+    def scanned_and_passed(size: int) -> tuple[int, int]:
+        spark.range(size, numPartitions=size // 5000).selectExpr(f"{key} AS key").write.parquet(f"{tmp_path}/{size}")
+        batch = spark.range(size - 900, size, 3).union(spark.range(7, 8)).selectExpr(f"{key} AS key")
+        found = possible_matches(spark.read.parquet(f"{tmp_path}/{size}"), batch, "key")
+        passed = found.collect()
+        assert set(batch.collect()) <= set(passed)
+        return rows_scanned(found), len(passed)
+
+    assert scanned_and_passed(20_000) == pytest.approx(scanned_and_passed(200_000), rel=0.05)
+
+
+def test_the_cube_never_copies_rows_that_are_already_copies(star):
+    plan = physical_plan(sales.payment_cube(star))
+    assert [branch.count("Expand") for branch in plan.split("FileScan")[:-1]] == [1, 1, 1]
+
+
+def test_pairs_are_formed_from_the_numbers_of_frequent_products_only(star, monkeypatch):
+    def check_entries(entries, min_baskets):
+        assert dict(entries.dtypes)["item"] == "bigint"
+        assert entries.groupBy("item").count().agg(F.min("count")).first()[0] == min_baskets
+        raise InterruptedError
+
+    monkeypatch.setattr(baskets, "frequent_pairs", check_entries)
+    with pytest.raises(InterruptedError):
+        baskets.product_pairs(star)
