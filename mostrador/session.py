@@ -28,18 +28,6 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# For small data on one machine, where checksum files, listing jobs and state on disk only cost time.
-LOCAL_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.buffer.pageSize": "2m",
-    # A table of a few megabytes still has dozens of months, whose files all cores should write.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``master`` is left to spark-submit if None."""

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from mostrador.plans.warehouse import Warehouse
-from mostrador.session import LOCAL_SETTINGS, build_session
+from mostrador.session import build_session
 from tests import made_up
+from tests.settings import LOCAL_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,8 @@ def warehouse(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
