@@ -21,11 +21,11 @@ from xxhash import xxh3_128_digest
 
 from mostrador.llm.documents import document_bytes, document_key, whole_row
 from mostrador.llm.minhash import CirculantMinHash, shingle_hashes, shingles
-from mostrador.llm.workers import map_rows, type_of
 from mostrador.operators.bloom import BloomFilter, sparse_join
 from mostrador.operators.components import connected_components
 from mostrador.operators.joins import salted_join
 from mostrador.sources.scratch import Scratch, materialize
+from mostrador.sources.workers import map_rows, type_of
 
 
 @dataclass(frozen=True)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.llm.documents import document_bytes, document_id, document_key, without_documents
-from mostrador.llm.workers import map_rows, type_of
 from mostrador.operators.joins import split_join
 from mostrador.sources.scratch import materialize
+from mostrador.sources.workers import map_rows, type_of
 
 # The kinds of characters whose shares of a text are measured.
 _CHARACTER_CLASSES = (ascii_uppercase, digits, "\n", ".", ",;:", "!?", "#$%&*+<=>@^_~", "|/\\()[]{}")

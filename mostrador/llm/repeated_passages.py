@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.bwt import window_occurrences
 from mostrador.llm.documents import document_bytes, document_key, merge_spans
-from mostrador.llm.workers import map_rows, type_of
 from mostrador.operators.bloom import BloomFilter, sparse_join
 from mostrador.operators.joins import salted_join
 from mostrador.sources.scratch import Scratch, materialize
+from mostrador.sources.workers import map_rows, type_of
 
 # Long texts are handled in pieces of this many windows, which also bounds the length of a region.
 _PIECE = 1 << 15

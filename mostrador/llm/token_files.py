@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mostrador.llm.documents import document_bytes, document_id
-from mostrador.llm.workers import create_file, map_rows, open_file, output_name, unused_folder
+from mostrador.llm.outputs import output_name, unused_folder
 from mostrador.operators.ordering import running_totals
 from mostrador.sources.folders import SharedPath
 from mostrador.sources.scratch import Scratch
+from mostrador.sources.workers import create_file, map_rows, open_file
 
 _MANIFEST = "manifest"
 _REMEMBERED_WORDS = 1_000_000

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm.exact_dedup import settle_repeats
+from mostrador.llm.outputs import output_name, unused_folder
 from mostrador.llm.warc_format import base32, read_records, write_record
-from mostrador.llm.workers import create_file, map_rows, open_file, output_name, unused_folder
 from mostrador.operators.joins import salted_join
 from mostrador.sources.folders import SharedPath
 from mostrador.sources.scratch import materialize
+from mostrador.sources.workers import create_file, map_rows, open_file
 
 CHUNK_BYTES = 1 << 16
 
