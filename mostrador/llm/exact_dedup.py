@@ -19,6 +19,8 @@ _WHITESPACE = " \t\n\v\f\r"
 _COUNTERS = 15
 _COUNTER_BITS = 4
 _PROBES = 3
+# Only blocks that are used exist as rows, so a roomy filter costs nothing and flags few by chance.
+_BLOCKS_PER_ROW = 16
 
 
 def _block(blocks: int) -> Column:
@@ -51,16 +53,16 @@ def _seen_twice(rows: DataFrame, blocks: int) -> BitTable:
     may_have_overflowed = F.col("rows") > 1 << _COUNTER_BITS
     flags = F.when(may_have_overflowed, F.col("seen")).otherwise(beyond_one.bitwiseAND(F.col("seen")))
     bits = materialize(counted.select(*_packed(F.col("block"), flags)).where("mask != 0"))
-    return BitTable(bits, blocks // _COUNTER_BITS)
+    return BitTable(bits, bits.count())
 
 
 def mark_possible_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``suspect``: true wherever ``digest`` occurs twice, and for about 1% of the other rows.
+    """Add ``suspect``: true wherever ``digest`` occurs twice, and for under 1% of the other rows.
 
-    The broadcast flags stop growing at 64 MB, which is 33 million rows. Beyond that they overlap,
-    and more and more unique rows become suspects.
+    The broadcast flags grow with the repeated digests, not with the rows, and stop at 64 MB. Beyond
+    some 30 million repeated digests they overlap, and more and more unique rows become suspects.
     """
-    blocks = 1 << rows.count().bit_length()
+    blocks = _BLOCKS_PER_ROW << rows.count().bit_length()
     return _seen_twice(rows, blocks).mark(rows, *_packed(_block(blocks), _increments()), "suspect")
 
 
