@@ -1,7 +1,10 @@
 """From raw documents to token files: filter by quality, deduplicate, decontaminate, mix and encode.
 
 Each stage's result is written as Parquet and read again as the next one's input, so a stage can be
-rerun or inspected alone. All but the last return the columns of the documents.
+rerun or inspected alone. All but the last return the columns of the documents, extra ones included.
+
+Every stage takes null ids, texts and sources, texts of any length and empty tables. A null text counts
+as empty. Repeated rows share their verdicts, until deduplication leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, MIX)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Write token files, and return the place, length and checksum of every copy of every document."""
-    return tokenize_and_verify(docs)
+    return tokenize_and_verify(docs, token_folder)
 
 
 STAGES = [
@@ -48,10 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the report of the last."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the report of the last.
+
+    The token files go to ``token_folder``; without one they last only as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in STAGES[:-1]:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(STAGES[-1][1](spark, docs, sf_dir))
+        return materialize(STAGES[-1][1](spark, docs, sf_dir, token_folder))
