@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mostrador.operators.bloom import BloomFilter
 from mostrador.operators.joins import split_join
 from mostrador.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, chunk_size: int = CHUNK
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(split_join(entries, sizes.where(F.col("size") > chunk_size), ["basket"]))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    withheld = (
+    withheld = materialize(
         large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .select("basket", "item")
@@ -55,7 +56,12 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, chunk_size: int = CHUNK
     chunked = small.select("basket", "item", F.lit(1).alias("chunk_count")).union(
         offered.select("basket", "item", F.ceil(F.col("size") / chunk_size))
     )
-    met = materialize(_pairs_in_chunks(chunked).groupBy("a", "b").agg(F.count("*").alias("baskets")))
+    counted = _pairs_in_chunks(chunked).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    # A pair that is not frequent yet is stored only if withheld baskets could still make it so.
+    is_withheld = BloomFilter(withheld.select("item"))
+    counted = is_withheld.mark(is_withheld.mark(counted, "a", "open_a"), "b", "open_b")
+    could_be_frequent = (F.col("baskets") >= min_baskets) | (F.col("open_a") & F.col("open_b"))
+    met = materialize(counted.where(could_be_frequent).drop("open_a", "open_b"))
 
     withheld_from = withheld.groupBy("item").agg(F.collect_list("basket").alias("from"))
     suspects = met

@@ -137,7 +137,7 @@ def test_a_run_that_dies_before_emptying_a_month_does_not_double_the_row_that_le
         raise InterruptedError(month)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MonthlyTable, "_clear", die)
+        patch.setattr(MonthlyTable, "_empty", die)
         june().run(current)
     june().run(current)
     assert contents(warehouse) == contents(merged)
