@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, mark_possible_repeats
 from mostrador.operators import bloom
+from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows
 
 ROWS = [
@@ -38,6 +39,12 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     assert same_rows(kept.select("doc_id"), [row[:1] for row in brute_force(ROWS) if row[3]])
 
 
+def test_unique_rows_go_from_the_scan_to_the_result_without_a_shuffle(spread_spark, data_root):
+    docs = spread_spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
+    down_to_first_scan, scan = physical_plan(drop_exact_duplicates(docs)).split("FileScan")[:2]
+    assert "Exchange" not in down_to_first_scan and "text#" in scan.splitlines()[0]
+
+
 def _suspects(spark):
     """40,000 unique digests, and others that occur from 2 to 300 times, so that counters overflow."""
     copies = spark.range(2, 301).select(-F.col("id"), F.explode(F.sequence(F.lit(1), "id"))).drop("col")
@@ -48,7 +55,7 @@ def _suspects(spark):
 
 def test_the_filter_holds_back_all_repeats_and_few_others(spark):
     suspects = _suspects(spark)
-    assert suspects[True] == 1 and suspects[False] < 0.02
+    assert suspects[True] == 1 and suspects[False] < 0.01
 
 
 def test_a_filter_at_its_size_limit_still_holds_back_all_repeats(spark, monkeypatch):

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -8,7 +9,8 @@ import pytest
 
 import corpus_pipeline
 from mostrador.llm import jobs, statements
-from mostrador.sources.scratch import materialize
+from mostrador.sources.scratch import Scratch, materialize
+from tests.helpers import physical_plan
 from tests.llm import test_decontamination, test_near_dedup, test_repeated_passages, test_secret_scan
 from tests.llm.corpora import ODD_ROWS, documents, given_rows, same_rows, table
 
@@ -41,6 +43,21 @@ def test_reports_digest_what_the_operators_find(spark, data_root):
     assert same_rows(jobs.secret_spans(spark, folder).drop("spans"), secrets)
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.boilerplate_lines, jobs.benchmark_overlap, jobs.secret_spans, jobs.exact_duplicates, jobs.source_mix]
+)
+def test_every_step_stays_in_the_jvm_and_joins_by_keys(spark, data_root, monkeypatch, job):
+    plans, keep = [], Scratch.keep
+
+    def keep_and_note(scratch, df):
+        plans.append(physical_plan(df))
+        return keep(scratch, df)
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_note)
+    materialize(job(spark, str(data_root / "sf0.001")))
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = documents(spark, given_rows(data_root, "documents", "doc_id", "text", "source"))

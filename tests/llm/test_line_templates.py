@@ -42,7 +42,7 @@ def brute_force(rows, min_documents=3, depth=2, similarity=0.7):
 def test_variable_fields_are_generalized_and_prose_is_left_alone(spark):
     bodies = [f"It was {prose(number, 8)}" for number in range(6)]
     rows = [
-        (n, f"Last edited by {prose(-n - 1, 1)} on the wiki\n{body}\n\n{n} {n + 9}\nPage  {n} of 20{n}, x{n}@a.example\r")
+        (n, f"Last edited by {prose(-n - 1, 1)} on the wiki\n{body}\n\n{n} {n + 9}\nPage  {n} of 20{n}, x@a.example\r")
         for n, body in enumerate(bodies)
     ]
     rows += [(10, "Only in two documents\nfirst"), (11, "Only in two documents\nsecond"), (12, "same\nsame\nsame")]

@@ -85,7 +85,8 @@ def test_plain_archives_of_other_writers_are_read_and_damage_is_reported(spark,
     (tmp_path / "whole.warc").write_bytes(archive)
     (tmp_path / "cut.warc").write_bytes(archive[: archive.index(b"llo")])
     found = describe_records(read_chunks(paths(spark, tmp_path / "whole.warc"))).select(DESCRIBED)
-    assert same_rows(found, [(None, 5, digest(b"hello"), "resource", None, False), (*[None] * 3, "revisit", None, None)])
+    dangling = (None, None, None, "revisit", None, None)
+    assert same_rows(found, [(None, 5, digest(b"hello"), "resource", None, False), dangling])
     with pytest.raises(Exception, match="cut.warc is damaged"):
         read_chunks(paths(spark, tmp_path / "cut.warc")).collect()
 
