@@ -15,7 +15,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -23,7 +23,7 @@ from mostrador.llm.documents import document_bytes, document_key, whole_row
 from mostrador.llm.minhash import CirculantMinHash, shingle_hashes, shingles
 from mostrador.operators.bloom import BloomFilter, sparse_join
 from mostrador.operators.components import connected_components
-from mostrador.operators.joins import salted_join
+from mostrador.operators.joins import salted_join, split_join
 from mostrador.sources.scratch import Scratch, materialize
 from mostrador.sources.workers import map_rows, type_of
 
@@ -152,17 +152,22 @@ def _bridging_pairs(nodes: DataFrame, similarity: Similarity, scratch: Scratch)
         .select("shingle", "component", "node", "size", F.col("remains").cast("long"))
     )
 
-    def enough(overlap, sizes):
+    def enough(overlap: Column, sizes: Column) -> Column:
         return overlap * (numerator + denominator) >= sizes * numerator
 
-    smaller = prefixes.where(enough(F.col("remains"), 2 * F.col("size"))).select("shingle", F.struct("*").alias("own"))
-    # Going by way of the components never enumerates the pairs inside one.
-    outward = salted_join(smaller, prefixes.select("shingle", "component").distinct(), ["shingle"])
-    pairs = salted_join(scratch.keep(outward.where("component != own.component")), prefixes, ["shingle", "component"])
+    # A set meets the smaller ones by way of their sizes and then their components. That never lists
+    # the pairs that their position rules out, nor those inside a component.
+    smaller = prefixes.where(enough(F.col("remains"), 2 * F.col("size")))
+    smaller = smaller.toDF("shingle", *(f"small_{name}" for name in prefixes.columns[1:]))
+    of_size, both_sizes = ["shingle", "small_size"], F.col("small_size") + F.col("size")
+    sizes = smaller.groupBy(*of_size).agg(F.min("small_component").alias("low"), F.max("small_component").alias("high"))
+    reachable = salted_join(prefixes, sizes, ["shingle"]).where(enough(F.col("remains"), both_sizes))
+    reachable = reachable.where("small_size <= size AND (low != component OR high != component)")
+    outward = split_join(reachable, smaller.select(*of_size, "small_component").distinct(), of_size)
+    pairs = split_join(outward.where("small_component != component"), smaller, [*of_size, "small_component"])
     return scratch.keep(
-        pairs.where(F.struct("own.size", "own.node") < F.struct("size", "node"))
-        .where(enough(F.least("own.remains", "remains"), F.col("own.size") + F.col("size")))
-        .select(F.col("own.node").alias("one"), F.col("node").alias("other"))
+        pairs.where(F.expr("small_size < size OR small_node < node") & enough(F.col("small_remains"), both_sizes))
+        .select(F.col("small_node").alias("one"), F.col("node").alias("other"))
         .distinct()
     )
 
