@@ -9,15 +9,19 @@ such that equal ones always meet:
    one text that holds them, so that a copied passage stays in one piece.
 3. These *regions* are cut out and counted, and each block of whole homes is indexed by
    :mod:`mostrador.llm.bwt`, which decides for every window whether it repeats.
-4. The regions of a home that is too large for a block start again at 1, with finer homes.
+4. The regions of a home that is too large for a block all start again at 1, with finer homes. Their
+   anchors now shun the grams of some *examples* of that home, so the windows that reach out of a
+   very common passage scatter by what sets them apart.
 
-Hashes only choose where bytes are compared, so a collision costs time and changes no result.
+Anchors and examples only choose where bytes are compared, so they change the cost and never the result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,6 +36,7 @@ from mostrador.sources.workers import map_rows, type_of
 
 # Long texts are handled in pieces of this many windows, which also bounds the length of a region.
 _PIECE = 1 << 15
+_TEXT = ("key", "data", "copies")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,7 +54,8 @@ class _Dealing:
         return self.gram == self.window and not self.home_by_text
 
     def finer(self) -> "_Dealing":
-        return _Dealing(self.window, (self.window + 1) // 2 if self.home_by_text else self.window)
+        slack = self.window // 2 if self.home_by_text else (self.window - self.gram) // 4
+        return _Dealing(self.window, self.window - slack)
 
 
 def _gram_hashes(piece: bytes, gram: int) -> np.ndarray:
@@ -73,11 +79,25 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_ranges(dealing: _Dealing, texts: Iterator[tuple]) -> Iterator[tuple]:
+def _with_shunned_grams(gram: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Give each text of a part the sorted gram hashes of the examples that open the part, if any."""
+    for _, part in groupby(rows, itemgetter(0)):
+        shunned = None
+        for is_example, texts in groupby(part, itemgetter(1)):
+            if is_example:
+                shunned = np.sort(np.concatenate([_gram_hashes(data, gram) for *_, data, _ in texts]))
+            else:
+                yield from ((*text[2:], shunned) for text in texts)
+
+
+def _anchor_ranges(dealing: _Dealing, rows: Iterator[tuple]) -> Iterator[tuple]:
     """For each piece of each text, its runs of windows with one anchor, and if that recurs by itself."""
-    for key, data, copies in texts:
+    for key, data, copies, shunned in _with_shunned_grams(dealing.gram, rows):
         for first in range(0, len(data) - dealing.window + 1, _PIECE):
             hashes = _gram_hashes(data[first : first + _PIECE + dealing.window - 1], dealing.gram)
+            if shunned is not None:
+                is_shunned = shunned.take(np.searchsorted(shunned, hashes), mode="clip") == hashes
+                hashes = hashes >> np.uint64(1) | is_shunned.astype(np.uint64) << np.uint64(63)
             least = _sliding_minimum(hashes, dealing.window - dealing.gram + 1)
             changes = np.flatnonzero((least[1:] != least[:-1]) | dealing.is_finest) + 1
             bounds = np.concatenate([[0], changes, [len(least)]], dtype=np.int32)
@@ -102,11 +122,11 @@ def _cut_regions(dealing: _Dealing, texts: Iterator[tuple]) -> Iterator[tuple]:
             yield key, start, sha256(region).digest(), home, region, copies
 
 
-def _regions(texts: DataFrame, dealing: _Dealing, scratch: Scratch) -> DataFrame:
+def _regions(texts: DataFrame, parts: DataFrame, dealing: _Dealing, scratch: Scratch) -> DataFrame:
     """Every window that may repeat, once, in regions of ``key``, ``offset``, ``digest``, ``home`` and ``data``."""
     key = f"key {type_of(texts, 'key')}"
     columns = f"{key}, piece int, anchor array<long>, start array<int>, windows array<int>, recurs array<boolean>"
-    pieces = map_rows(texts, partial(_anchor_ranges, dealing), columns)
+    pieces = map_rows(parts.select("part", "is_example", *_TEXT), partial(_anchor_ranges, dealing), columns)
     with Scratch(texts.sparkSession) as short_lived:
         ranges = short_lived.keep(
             pieces.select("key", "piece", F.inline(F.arrays_zip("anchor", "start", "windows", "recurs")))
@@ -125,7 +145,7 @@ def _regions(texts: DataFrame, dealing: _Dealing, scratch: Scratch) -> DataFrame
         )
     sources = BloomFilter(wanted.select("key")).candidates(texts, "key").join(wanted, "key")
     return map_rows(
-        sources.select("key", "data", "copies", "ranges.start", "ranges.windows", "ranges.home"),
+        sources.select(*_TEXT, "ranges.start", "ranges.windows", "ranges.home"),
         partial(_cut_regions, dealing),
         f"{key}, offset int, digest binary, home long, data binary, copies long",
     )
@@ -160,16 +180,26 @@ def _index_blocks(window: int, block_bytes: int, regions: Iterator[tuple]) -> It
         yield from _block_repeats(block, window)
 
 
+def _in_parts(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Spread each crowded ``home`` of ``size`` bytes over parts, which all open with the same examples of it."""
+    parts, lot = F.ceil(F.col("size") / block_bytes), F.xxhash64("key")
+    examples = texts.where(F.pmod(lot, 8 * parts) == 0).withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = texts.withColumns({"salt": F.pmod(lot, parts), "is_example": F.lit(False)})
+    rows = examples.withColumn("is_example", F.lit(True)).union(dealt).withColumn("part", F.struct("home", "salt"))
+    return rows.repartition("part").sortWithinPartitions("part", F.desc("is_example"))
+
+
 def _repeated_windows(texts: DataFrame, dealing: _Dealing, block_bytes: int, scratch: Scratch) -> DataFrame:
     """From texts of ``key``, ``data`` and ``copies`` to the ``start`` and ``end`` of their repeated windows."""
-    regions = scratch.keep(_regions(texts, dealing, scratch))
+    as_they_lie = texts.withColumns({"part": F.lit(0), "is_example": F.lit(False)})
+    parts = as_they_lie if dealing.home_by_text else _in_parts(texts, block_bytes)
+    regions = scratch.keep(_regions(texts, parts, dealing, scratch))
     distinct = scratch.keep(regions.groupBy("home", "digest", "data").agg(F.sum("copies").alias("copies")))
-    crowded = scratch.keep(
-        distinct.groupBy("home").agg(F.sum(F.length("data")).alias("size")).where(F.col("size") > block_bytes)
-    )
+    homes = distinct.groupBy("home").agg(F.sum(F.length("data")).alias("size"), F.count("*").alias("count"))
+    crowded = scratch.keep(homes.where(F.col("size") > block_bytes))
 
-    def indexed(homes: DataFrame) -> DataFrame:
-        by_home = homes.select("home", "digest", "data", "copies").repartition("home").sortWithinPartitions("home")
+    def indexed(due: DataFrame) -> DataFrame:
+        by_home = due.select("home", "digest", "data", "copies").repartition("home").sortWithinPartitions("home")
         return map_rows(by_home, partial(_index_blocks, dealing.window, block_bytes), "key binary, start int, end int")
 
     if dealing.is_finest or crowded.isEmpty():
@@ -177,7 +207,8 @@ def _repeated_windows(texts: DataFrame, dealing: _Dealing, block_bytes: int, scr
     else:
         # A home that the filter takes for crowded by mistake is merely dealt out again, as a whole.
         marked = BloomFilter(crowded.select("home")).mark(distinct, "home", "crowded")
-        again = scratch.keep(marked.where("crowded").select(F.col("digest").alias("key"), "data", "copies"))
+        sized = salted_join(marked.where("crowded"), crowded, ["home"], "left", sizes=crowded).fillna(1, ["size"])
+        again = scratch.keep(sized.withColumnRenamed("digest", "key").select(*_TEXT, "home", "size"))
         found = indexed(marked.where("NOT crowded")).union(
             _repeated_windows(again, dealing.finer(), block_bytes, scratch)
         )

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
+from mostrador.llm import repeated_passages
 from mostrador.llm.bwt import Transform, bounded_common_prefixes, sorted_rotations
 from mostrador.llm.repeated_passages import remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, documents, given_rows, prose, same_rows, true_runs
@@ -69,6 +70,19 @@ def test_crowded_homes_are_split_without_changing_the_result(spark, length, bloc
     assert same_rows(found, brute_force(rows, length))
 
 
+def test_a_very_common_passage_is_not_cut_into_single_windows(spark, monkeypatch):
+    counts, regions = [], repeated_passages._regions
+
+    def counting(*arguments):
+        counts.append((found := regions(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(repeated_passages, "_regions", counting)
+    rows = [(n, f"{prose(n, 30)} {prose('hot', 60)} {prose(f'after {n}', 30)}") for n in range(1500)]
+    assert same_rows(remove_repeated_passages(documents(spark, rows), block_bytes=100_000), brute_force(rows))
+    assert len(counts) > 1 and sum(counts) < 20 * len(rows)
+
+
 def test_given_documents_match_brute_force(spark, data_root):
     rows = given_rows(data_root, "documents", "doc_id", "text")
     assert same_rows(remove_repeated_passages(documents(spark, rows)), brute_force(rows))
