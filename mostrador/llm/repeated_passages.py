@@ -48,6 +48,10 @@ class _Dealing:
     gram: int
     home_by_text: bool = False
 
+    @property
+    def grams_per_window(self) -> int:
+        return self.window - self.gram + 1
+
     @property
     def is_finest(self) -> bool:
         """Each window is then its own anchor and home, so that no home can be crowded."""
@@ -79,6 +83,18 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _run_bounds(anchors: np.ndarray, longest: int | None) -> np.ndarray:
+    """Where each run of one anchor starts, and where the last ends.
+
+    Periodic text keeps its anchor for any length. Cut into equal runs, it collapses like copies do.
+    """
+    bounds = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(anchors)]])
+    if longest is not None:
+        into_run = np.arange(len(anchors)) - np.repeat(bounds[:-1], np.diff(bounds))
+        bounds = np.append(np.flatnonzero(into_run % longest == 0), len(anchors))
+    return bounds.astype(np.int32)
+
+
 def _with_shunned_grams(gram: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Give each text of a part the sorted gram hashes of the examples that open the part, if any."""
     for _, part in groupby(rows, itemgetter(0)):
@@ -98,9 +114,8 @@ def _anchor_ranges(dealing: _Dealing, rows: Iterator[tuple]) -> Iterator[tuple]:
             if shunned is not None:
                 is_shunned = shunned.take(np.searchsorted(shunned, hashes), mode="clip") == hashes
                 hashes = hashes >> np.uint64(1) | is_shunned.astype(np.uint64) << np.uint64(63)
-            least = _sliding_minimum(hashes, dealing.window - dealing.gram + 1)
-            changes = np.flatnonzero((least[1:] != least[:-1]) | dealing.is_finest) + 1
-            bounds = np.concatenate([[0], changes, [len(least)]], dtype=np.int32)
+            least = _sliding_minimum(hashes, dealing.grams_per_window)
+            bounds = _run_bounds(least, None if dealing.home_by_text else dealing.grams_per_window)
             anchors = least[bounds[:-1]]
             hashes = np.sort(hashes)
             twice = hashes[1:][hashes[1:] == hashes[:-1]]
@@ -113,7 +128,7 @@ def _cut_regions(dealing: _Dealing, texts: Iterator[tuple]) -> Iterator[tuple]:
     for key, data, copies, *ranges in texts:
         merged = []
         for start, windows, home in zip(*ranges, strict=True):
-            if merged and merged[-1][1:] == [start, home] and start % _PIECE and not dealing.is_finest:
+            if dealing.home_by_text and merged and merged[-1][1:] == [start, home] and start % _PIECE:
                 merged[-1][1] += windows
             else:
                 merged.append([start, start + windows, home])

@@ -70,7 +70,7 @@ def test_crowded_homes_are_split_without_changing_the_result(spark, length, bloc
     assert same_rows(found, brute_force(rows, length))
 
 
-def test_a_very_common_passage_is_not_cut_into_single_windows(spark, monkeypatch):
+def test_very_common_and_periodic_passages_are_not_cut_into_single_windows(spark, monkeypatch):
     counts, regions = [], repeated_passages._regions
 
     def counting(*arguments):
@@ -79,8 +79,9 @@ def test_a_very_common_passage_is_not_cut_into_single_windows(spark, monkeypatch
 
     monkeypatch.setattr(repeated_passages, "_regions", counting)
     rows = [(n, f"{prose(n, 30)} {prose('hot', 60)} {prose(f'after {n}', 30)}") for n in range(1500)]
+    rows += [(-n, "the " * (200 + n)) for n in range(1, 200)]
     assert same_rows(remove_repeated_passages(documents(spark, rows), block_bytes=100_000), brute_force(rows))
-    assert len(counts) > 1 and sum(counts) < 20 * len(rows)
+    assert len(counts) == 2 and sum(counts) < 20 * len(rows)
 
 
 def test_given_documents_match_brute_force(spark, data_root):
