@@ -31,9 +31,10 @@ from mostrador.sources.workers import create_file, map_rows, open_file
 _MANIFEST = "manifest"
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
+_PUNCTUATION = b'!"#$%&)*,-.:;?]}'
 
 # A tokenizer that can go word by word gives this text the same ids either way.
-_PROBE = "It's  one\ttest,\n with 2 ÉÑ ends. \u0301x ".encode()
+_PROBE = "It's  one\ttest,\n with 2 ÉÑ ends. \u0301x ".encode() + b" ".join(b"a%c" % mark for mark in _PUNCTUATION)
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ class Encoding:
     """A ``tokenizers`` JSON file, and the id that ends each document.
 
     ``by_word`` encodes each distinct word once and remembers it, which is many times faster. It is
-    for tokenizers that drop white space and never merge across it, and is refused for others.
+    for tokenizers that drop white space, and merge neither across it nor between a letter and the
+    punctuation after it. One that fails a trial of this is refused.
     """
 
     tokenizer_path: str
@@ -56,6 +58,9 @@ class _KnownWords(dict):
         self._encode = encode
 
     def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        if stem != word and stem[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
         if len(self) >= _REMEMBERED_WORDS:
             # Frequent words turn up early, so the newest are the ones to forget.
             for _ in range(_REMEMBERED_WORDS // 4):

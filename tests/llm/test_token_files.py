@@ -1,11 +1,15 @@
 import os
+import random
+import string
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from mostrador.llm import token_files
 from mostrador.llm.jobs import token_ids
 from mostrador.llm.token_files import Encoding, read_token_files, write_token_files
 from tests.llm.corpora import ODD_ROWS, documents, given_rows, prose, same_rows
@@ -13,6 +17,7 @@ from tests.llm.corpora import ODD_ROWS, documents, given_rows, prose, same_rows
 ROWS = [
     *ODD_ROWS,
     (5, "it 's it's ΟΔΟΣ e ́ é a<|endoftext|>b \x1c x\x85y 12,5"),
+    (6, "it's. it'. é! a.. a., a'' (a) <|endoftext|>. <|endoftext?|> 5% -a- a/b; ... a\u0301!"),
     *((400 - number, prose(number, 30)) for number in range(200)),
 ]
 
@@ -50,6 +55,13 @@ def test_given_documents_match_the_tokenizer(spark, data_root):
     assert same_rows(token_ids(spark, str(data_root / "sf0.01")), expected)
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 20)
+    by_word, whole = (token_files._Encoder(Path(tokenizer_path()).read_text(), 2, flag) for flag in (True, False))
+    text = "".join(random.Random(1).choices("aBst1é\u0301  \n" + string.punctuation, k=50_000)).encode()
+    assert by_word.document(text) == whole.document(text)
+
+
 def test_a_cut_file_is_noticed(spark, tmp_path):
     write_token_files(documents(spark, [(1, "some words")]), str(tmp_path), Encoding(tokenizer_path(), 2))
     (tokens,) = tmp_path.glob("*.tokens")
