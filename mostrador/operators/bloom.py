@@ -1,29 +1,42 @@
 """Bloom filters of bounded size, built and probed with column expressions alone.
 
 They keep rows that cannot match out of a join's shuffle. A filter never loses a match, so its
-size changes how much is shuffled and nothing else.
+size changes how much is shuffled and nothing else. The bound is 64 MB, unless the session sets
+``spark.mostrador.bloomFilter.maxMegabytes`` to what its executors can spare.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions import ColumnOrName
 
-MAX_WORDS = 1 << 23  # 64 MB, the most that is ever broadcast.
+SIZE_SETTING = "spark.mostrador.bloomFilter.maxMegabytes"
+MAX_WORDS = 1 << 23
+_WORDS_PER_MEGABYTE = 1 << 17
+_MOST_MEGABYTES = 1024
 _PAGE_BITS = 8
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 _FULL_KEYS_PER_WORD = 24  # From here on, more than a third of all other keys would pass.
 
 
+def _max_words(spark: SparkSession) -> int:
+    if (setting := spark.conf.get(SIZE_SETTING, None)) is None:
+        return MAX_WORDS
+    megabytes = int(setting)
+    if not 0 < megabytes <= _MOST_MEGABYTES or megabytes.bit_count() != 1:
+        raise ValueError(f"{SIZE_SETTING} must be a power of two up to {_MOST_MEGABYTES}")
+    return megabytes * _WORDS_PER_MEGABYTE
+
+
 class BitTable:
-    """An array of 64-bit words that is broadcast, and so never grows beyond ``MAX_WORDS``.
+    """An array of 64-bit words that is broadcast, and so never grows beyond the session's bound.
 
     ``bits`` has rows of ``word`` and ``mask``. Word numbers beyond the array wrap around.
     """
 
     def __init__(self, bits: DataFrame, words: int):
-        self._size = min(1 << max((words - 1).bit_length(), _PAGE_BITS), MAX_WORDS)
+        self._size = min(1 << max((words - 1).bit_length(), _PAGE_BITS), _max_words(bits.sparkSession))
         empty = bits.sparkSession.range(self._size).withColumn("mask", F.lit(0))
         self._pages = (
             bits.select(self._wrapped(F.col("word")).alias("word"), "mask")
@@ -72,7 +85,8 @@ class BloomFilter:
         count = keys.count() if count is None else count
         word, mask = _word_and_mask(keys.columns[0])
         bits = keys.select(word.alias("word"), mask.alias("mask"))
-        self._table = BitTable(bits, count // _KEYS_PER_WORD) if count < MAX_WORDS * _FULL_KEYS_PER_WORD else None
+        is_selective = count < _max_words(keys.sparkSession) * _FULL_KEYS_PER_WORD
+        self._table = BitTable(bits, count // _KEYS_PER_WORD) if is_selective else None
 
     def mark(self, df: DataFrame, key: ColumnOrName, name: str) -> DataFrame:
         """Add the column ``name``, false only where ``key``, of the keys' type, is not among them."""

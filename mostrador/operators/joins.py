@@ -1,10 +1,13 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.functions import quoted
+
 _HASH = "_key_hash"
 _GROUP = "_key_group"
 
@@ -38,6 +41,11 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     )
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of all columns but those that hold a map or a variant, which Spark refuses to hash."""
+    return F.xxhash64(*(quoted(name) for name, kind in df.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", kind)))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -57,7 +65,7 @@ def salted_join(
         )
     )
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = left.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    dealt = left.join(hot, list(keys), "left").withColumn("_salt", F.pmod(_row_hash(left), salts))
     repeated = right.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 

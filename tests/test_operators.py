@@ -11,8 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from mostrador.functions.parsing import parse_integer
-from mostrador.operators import bloom
-from mostrador.operators import columns, merge, ordering
+from mostrador.operators import bloom, columns, merge, ordering
 from mostrador.operators.components import connected_components
 from mostrador.operators.cooccurrence import frequent_pairs
 from mostrador.operators.dedup import latest_per_key, one_per_key
@@ -20,7 +19,7 @@ from mostrador.operators.joins import join_groups, matching, not_matching, salte
 from mostrador.operators.keys import assign_surrogate_keys
 from mostrador.sources.scratch import Scratch
 from tests.brute_force import clusters
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, session_with
 
 PAIRS = "key bigint, value string"
 
@@ -209,6 +208,14 @@ def test_salted_join_spreads_a_hot_key(spread_spark):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 7000
 
 
+def test_salted_join_carries_columns_that_cannot_be_hashed(spark):
+    left = spark.range(500).selectExpr(
+        "0L AS key", "id AS `a.b`", "named_struct('tags', map('n', id)) AS nested", "parse_json('[1]') AS json"
+    )
+    joined = salted_join(left, spark.range(3).toDF("key"), ["key"])
+    assert joined.columns == left.columns and joined.where("nested.tags.n = `a.b`").count() == 500
+
+
 @pytest.mark.parametrize(("max_words", "most_passing"), [(1 << 23, 5500), (256, 25_000), (8, 50_000)])
 def test_a_bloom_filter_of_any_size_loses_no_match(spark, monkeypatch, max_words, most_passing):
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
@@ -216,3 +223,13 @@ def test_a_bloom_filter_of_any_size_loses_no_match(spark, monkeypatch, max_words
     passing = bloom.BloomFilter(findings.select("id")).candidates(rows, "id")
     assert passing.where("id % 10 = 0").count() == 5000 and passing.count() <= most_passing
     assert bloom.sparse_join(rows, findings, "id").agg(F.count("*"), F.sum("found")).first() == (50_000, 5000)
+
+
+def test_the_session_sets_the_largest_bloom_filter(spark):
+    def passing(megabytes: str) -> int:
+        session = session_with(spark, {bloom.SIZE_SETTING: megabytes})
+        return bloom.BloomFilter(session.range(10), count=4_000_000).candidates(session.range(1000), "id").count()
+
+    assert (passing("1"), passing("2")) == (1000, 10)
+    with pytest.raises(ValueError, match="power of two"):
+        passing("3")
