@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.money import money_sum
 from mostrador.operators.columns import Schema
 from mostrador.operators.joins import split_join
+from mostrador.operators.lookup import possible_matches
 from mostrador.schemas import FACT, FACT_FROM_PURCHASE
 
 
@@ -21,6 +22,11 @@ def gold_fact(purchases: DataFrame, lines: DataFrame, columns: Schema = FACT) ->
     return pairs.select(*columns)
 
 
+def partial_fact(some_purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`gold_fact` for a stored minority of the purchases. The lines of the others are not shuffled."""
+    return gold_fact(some_purchases, possible_matches(lines, some_purchases, "factura"))
+
+
 def with_product_names(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The fact's business columns, with ``producto`` next to its id."""
     columns = list(FACT)

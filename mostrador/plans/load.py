@@ -187,7 +187,7 @@ class Load:
         if self.request.is_full:
             table.overwrite(self._stamp(gold.gold_fact(purchases.read(), lines.read())))
             return None
-        recent = gold.gold_fact(purchases.read_months(self.request.months), lines.read())
+        recent = gold.partial_fact(purchases.read_months(self.request.months), lines.read())
         with Scratch(self._spark) as scratch:
             return table.upsert(self._quarantine_conflicts(recent, table, scratch), _LINE_KEY, self._upsert_once)
 

@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -96,3 +99,10 @@ def rows_scanned(df) -> int:
     """How many rows the leftmost file scan of a collected frame has read."""
     node = df._jdf.queryExecution().executedPlan().executedPlan().plan()
     return node.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def rows_shuffled(df) -> float:
+    """How many rows all shuffles of a collected frame have written, each to three digits."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))

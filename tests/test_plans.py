@@ -6,14 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from mostrador.operators.columns import ensure_columns
 from mostrador.operators.joins import split_join
 from mostrador.operators.lookup import possible_matches
 from mostrador.operators.merge import separate_routine
-from mostrador.plans import silver
+from mostrador.plans import gold, silver
 from mostrador.reports import baskets, products, sales
+from mostrador.schemas import LINES, PURCHASES
 from mostrador.sources.scratch import Scratch
 from mostrador.star import current_star
-from tests.helpers import physical_plan, rows_scanned, session_with
+from tests.helpers import physical_plan, rows_scanned, rows_shuffled, session_with
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +92,20 @@ def test_a_lookup_reads_and_passes_on_no_more_when_history_grows_tenfold(spark,
     assert scanned_and_passed(20_000) == pytest.approx(scanned_and_passed(200_000), rel=0.05)
 
 
+def test_the_fact_of_recent_purchases_shuffles_no_more_when_history_grows_tenfold(spread_spark):
+    def shuffled(build, invoices: int) -> float:
+        def numbered(numbers, schema):
+            return ensure_columns(numbers.selectExpr(f"format_string('B-%09d', id % {invoices}) AS factura"), schema)
+
+        recent = numbered(spread_spark.range(0, invoices, invoices // 500), PURCHASES)
+        fact = build(recent, numbered(spread_spark.range(3 * invoices), LINES))
+        assert len(fact.collect()) == 1500
+        return rows_shuffled(fact)
+
+    assert shuffled(gold.partial_fact, 50_000) == pytest.approx(shuffled(gold.partial_fact, 5000), rel=0.05)
+    assert shuffled(gold.gold_fact, 50_000) > 150_000
+
+
 def test_the_cube_never_copies_rows_that_are_already_copies(star):
     plan = physical_plan(sales.payment_cube(star))
     assert [branch.count("Expand") for branch in plan.split("FileScan")[:-1]] == [1, 1, 1]
