@@ -1,7 +1,5 @@
 """Loads from streams of line files and of raw invoice lines."""
 
-from threading import Thread
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,19 +16,15 @@ from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import LOADED_AT, UPDATED_AT
 from mostrador.session import in_parallel
 from mostrador.sources.delimited import FILE_NAME, FILE_PATH, read_delimited
-from mostrador.sources.folders import SharedPath
-from mostrador.sources.hidden import as_written, literal_path, reveal
+from mostrador.sources.hidden import as_written, literal_path
 from mostrador.sources.landing import STORE_LINES
 from mostrador.sources.scratch import Scratch
 from mostrador.sources.tables import Table
+from mostrador.streaming.arrivals import Arrivals
 from mostrador.streaming.batches import BatchTable, batch_table, first_arrivals, staged, start_batches
 
 FILES_PER_BATCH = 10_000
-SECONDS_BETWEEN_REVEALS = 60
 
-# By default Spark skips a new file that is dated a week before the newest one, as a restored file is.
-_ANY_AGE = "36500d"
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDED_LINES = schemas.BRONZE_LINES | {"other_fields": "map<string,string>", "path": "string"}
 _LINE_SIDE = {"factura": "string"} | {
     name: kind for name, kind in schemas.NAMED_FACT.items() if name not in schemas.FACT_FROM_PURCHASE
@@ -49,25 +43,14 @@ def landed_lines(warehouse: Warehouse) -> BatchTable:
 def start_file_ingest(landing: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append the records of each ``<delivery>/detalles/*.csv`` under ``landing``, once per file.
 
-    The stream carries only the names of new files, at most ``FILES_PER_BATCH`` at a time. The
-    batch reader then reads each by its own header. Unexpected fields go to ``other_fields``. Files
-    whose names Spark hides are copied to a second watched folder, in the warehouse.
+    The stream carries only the names of new files, in batches of bounded size, whatever their names
+    and dates. The batch reader then reads each by its own header. Unexpected fields go to ``other_fields``.
     """
     spark, table = warehouse.spark, landed_lines(warehouse)
-    landing, mirror = SharedPath(spark, landing).uri(), f"{warehouse.root}/revealed"
-    SharedPath(spark, mirror).make_folder()
-
-    def reveal_hidden_files() -> None:
-        reveal(spark, f"{landing}/*/{STORE_LINES.pattern}", mirror, levels=2)
-
-    def new_files(root: str) -> DataFrame:
-        listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-        options = {"maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": _ANY_AGE, "recursiveFileLookup": True}
-        paths = listing.load(root, pathGlobFilter=STORE_LINES.name_pattern, **options).select("path")
-        return paths.where(STORE_LINES.owns(F.substr("path", F.lit(len(root) + 2))))
+    arrivals = Arrivals(landing, STORE_LINES, warehouse, FILES_PER_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if paths := [literal_path(row.path) for row in batch.collect()]:
+        if paths := [literal_path(path) for path in arrivals.take(batch, batch_id)]:
             with Scratch(spark) as scratch:
                 records = read_delimited(spark, paths, STORE_LINES.separator, scratch=scratch)
                 origin = F.substring_index(as_written(FILE_PATH), "/", -3)
@@ -75,14 +58,10 @@ def start_file_ingest(landing: str, warehouse: Warehouse, interval: str | None =
                 rows = ensure_columns(stamp_audit(bronze.with_source_file(rows), LOADED_AT), _LANDED_LINES)
                 table.append(rows.select(*_LANDED_LINES), batch_id)
 
-    def keep_revealing() -> None:
-        while not query.awaitTermination(SECONDS_BETWEEN_REVEALS):
-            reveal_hidden_files()
-
-    reveal_hidden_files()
-    query = start_batches(new_files(landing).union(new_files(mirror)), warehouse, table.short_name, store, interval)
+    arrivals.sweep()
+    query = start_batches(arrivals.stream(), warehouse, table.short_name, staged(warehouse, store), interval)
     if interval:
-        Thread(target=keep_revealing, daemon=True).start()
+        arrivals.keep_sweeping(query)
     return query
 
 

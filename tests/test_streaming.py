@@ -1,6 +1,8 @@
 """Streaming loads give the same tables when Spark has to deliver every batch twice."""
 
+import os
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from mostrador.jobs import all_jobs
 from mostrador.plans.warehouse import Warehouse
-from mostrador.streaming import batches, jobs, lines, purchases, replay, traffic
+from mostrador.streaming import arrivals, batches, jobs, lines, purchases, replay, traffic
 from tests.helpers import assert_same_rows, extract, query, raw_purchase, rows_of, session_with, tuples
 
 STATEMENTS = {
@@ -79,8 +81,8 @@ def test_late_messages_count_without_state_and_whatever_the_time_zone(spark, tmp
     warehouse = Warehouse.temporary(session)
     # Clocks in Madrid skip the hour from two to three on this day.
     skipped_hour = datetime(2025, 3, 30, 2, 30)
-    for arrivals in ([skipped_hour, datetime(2025, 3, 30, 3, 30), datetime(2025, 4, 5, 9)], [skipped_hour]):
-        messages = extract(spark, [raw_purchase(fecha_carga=time) for time in arrivals]).purchases
+    for times in ([skipped_hour, datetime(2025, 3, 30, 3, 30), datetime(2025, 4, 5, 9)], [skipped_hour]):
+        messages = extract(spark, [raw_purchase(fecha_carga=arrived) for arrived in times]).purchases
         messages.write.parquet(f"{tmp_path}/feed", mode="append")
         feed = session.readStream.schema(messages.schema).parquet(f"{tmp_path}/feed")
         (stream := traffic.start_hourly_traffic(feed, warehouse)).awaitTermination()
@@ -110,6 +112,53 @@ def test_watching_takes_hidden_files_compacts_batches_and_leaves_no_scratch(spar
     assert rows_of(table.create().rows(), "nombre_archivo", "path") == expected
 
 
+def land(landing, name: str, days_old: int) -> None:
+    (folder := landing / "d" / "detalles").mkdir(parents=True, exist_ok=True)
+    (unfinished := folder / f"{name}.tmp").write_text("Factura\nB-1\n")
+    os.utime(unfinished, (time.time() - days_old * 86_400,) * 2)
+    unfinished.replace(folder / name)
+
+
+def test_files_of_any_date_are_taken_once_although_batches_crash(warehouse, tmp_path, monkeypatch):
+    crashed = []
+
+    def start_batches(stream, warehouse, name, store, interval):
+        def store_then_crash(batch, batch_id):
+            store(batch, batch_id)
+            if batch_id not in crashed:
+                crashed.append(batch_id)
+                raise InterruptedError("crashed after writing")
+
+        return batches.start_batches(stream, warehouse, name, store_then_crash, interval)
+
+    def names_after(days_old: dict[str, int]) -> list[str]:
+        for name, days in days_old.items():
+            land(tmp_path, name, days)
+        with pytest.raises(StreamingQueryException, match="crashed after writing"):
+            lines.start_file_ingest(str(tmp_path), warehouse).awaitTermination()
+        lines.start_file_ingest(str(tmp_path), warehouse).awaitTermination()
+        return [name for (name,) in rows_of(lines.landed_lines(warehouse).rows(), "nombre_archivo")]
+
+    monkeypatch.setattr(lines, "start_batches", start_batches)
+    assert names_after({"new.csv": 1, "touched.csv": 30}) == ["new.csv", "touched.csv"]
+    assert names_after({"restored +1.csv": 400, "touched.csv": 0}) == ["new.csv", "restored +1.csv", "touched.csv"]
+
+
+def test_a_running_watch_finds_a_file_with_an_old_date(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "SECONDS_BETWEEN_SWEEPS", 1)
+    land(tmp_path, "new.csv", 0)
+    stream = lines.start_file_ingest(str(tmp_path), warehouse, interval="200 milliseconds")
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, "restored.csv", 400)
+        deadline = time.monotonic() + 120
+        while sum(batch.numInputRows for batch in stream.recentProgress) < 2 and time.monotonic() < deadline:
+            stream.awaitTermination(1)
+    finally:
+        stream.stop()
+    assert rows_of(lines.landed_lines(warehouse).rows(), "nombre_archivo") == [("new.csv",), ("restored.csv",)]
+
+
 def test_a_customer_batch_rewrites_only_its_id_ranges(spark, warehouse, tmp_path):
     def files_after(*codes: str) -> set[str]:
         messages = extract(spark, [raw_purchase(cliente_code=code) for code in codes]).purchases
