@@ -19,7 +19,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": jvm,
     }
-    session = build_session("local[*]", LOCAL_SETTINGS | settings)
+    # A task that fails gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", LOCAL_SETTINGS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
