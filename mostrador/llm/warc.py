@@ -2,17 +2,21 @@
 
 In both directions a payload travels as rows of record id and chunk number, so Python never holds a
 whole record and one that is read may be larger than any Spark value. Each chunk that is read carries
-the size and SHA-1 of its payload so far; a record's last chunk therefore describes all of it.
+the size and SHA-1 of its payload so far; a record's last chunk therefore describes all of it. The
+table loses nothing, so its records can be filtered and written to new archives byte for byte.
 """
 
 import gzip
+import hashlib
 import io
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, count, islice
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.exact_dedup import settle_repeats
 from mostrador.llm.outputs import output_name, unused_folder
-from mostrador.llm.warc_format import base32, read_records, write_record
+from mostrador.llm.warc_format import base32, read_records, response_head, write_record
 from mostrador.operators.joins import salted_join
 from mostrador.sources.folders import SharedPath
 from mostrador.sources.scratch import materialize
@@ -32,11 +36,24 @@ CHUNK_BYTES = 1 << 16
 _MANIFEST = "manifest"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_ID = "Page-ID"
-_CHUNK_COLUMNS = """
-    record_id string, record_type string, page_id string, url string, refers_to_record string, stated_digest string,
-    chunk_number int, data binary, bytes_so_far long, digest_so_far string, is_last boolean
+_COLUMNS_OF_FIELDS = {
+    "WARC-Record-ID": "record_id",
+    "WARC-Type": "record_type",
+    _PAGE_ID: "page_id",
+    "WARC-Target-URI": "url",
+    "WARC-Date": "captured_at",
+    "WARC-Refers-To": "refers_to_record",
+    "WARC-Payload-Digest": "stated_digest",
+}
+_CHUNK_COLUMNS = f"""
+    archive string, record_number long, {", ".join(f"{name} string" for name in _COLUMNS_OF_FIELDS.values())},
+    http_status int, content_type string,
+    chunk_number int, head binary, data binary, bytes_so_far long, digest_so_far string, is_last boolean
 """
 
+# Each record's head and the chunks of its payload, which are used up before the next record is taken.
+_Records = Iterator[tuple[bytes, Iterable[bytes]]]
+
 
 @dataclass(frozen=True)
 class Archiving:
@@ -77,29 +94,66 @@ def _page_chunks(pages: DataFrame, archiving: Archiving) -> DataFrame:
     )
 
 
-def _write_archives(folder: str, archiving: Archiving, date: str, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for sequence, first in zip(count(), rows):
-        name, records = f"{output_name(sequence)}.warc.gz", 0
+def _page_records(namespace: uuid.UUID, date: str, rows: Iterator[tuple]) -> _Records:
+    for page_id, url, digest, kept, is_revisit, sha1, size, chunks, data in rows:
+        # Revisits can name their response without meeting it, as its id follows from the payload.
+        response_id = uuid.uuid5(namespace, digest.hex())
+        fields = {
+            "WARC-Type": "revisit" if is_revisit else "response",
+            "WARC-Record-ID": f"<{(response_id if kept else uuid.uuid4()).urn}>",
+            "WARC-Date": date,
+            "WARC-Target-URI": quote(url, safe=punctuation) if url else "about:blank",
+            "WARC-Payload-Digest": f"sha1:{base32(sha1)}",
+            _PAGE_ID: page_id,
+        }
+        if is_revisit:
+            fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{response_id.urn}>"}
+        payload = () if is_revisit else chain([data], (row[-1] for row in islice(rows, chunks - 1)))
+        yield response_head(fields, size, with_payload=not is_revisit), payload
+
+
+def _verified(place: tuple[str, int], chunks: Iterator[tuple]) -> Iterator[bytes]:
+    """The data of a record's chunks, as long as they bear out their running digests to the end."""
+    digest, is_whole = hashlib.sha1(usedforsecurity=False), False
+    for *_, data, digest_so_far, is_last in chunks:
+        digest.update(data or b"")
+        is_sound = data is not None and base32(digest.digest()) == digest_so_far
+        is_whole = is_sound and is_last
+        if not is_sound:
+            break
+        yield data
+    if not is_whole:
+        raise ValueError("{}: record {} has a missing, repeated or changed chunk".format(*place))
+
+
+def _copied_records(rows: Iterator[tuple]) -> _Records:
+    for place, chunks in groupby(rows, itemgetter(0, 1)):
+        first = next(chunks)
+        yield first[2] or b"", _verified(place, chain([first], chunks))
+
+
+def _write_files(
+    folder: str, archiving: Archiving, as_records: Callable[[Iterator[tuple]], _Records], rows: Iterator[tuple]
+) -> Iterator[tuple]:
+    records = as_records(rows)
+    for sequence, first in zip(count(), records):
+        name, written = f"{output_name(sequence)}.warc.gz", 0
         with create_file(f"{folder}/{name}") as file:
-            for page_id, url, digest, kept, is_revisit, sha1, size, chunks, data in chain([first], rows):
-                # Revisits can name their response without meeting it, as its id follows from the payload.
-                response_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}#{digest.hex()}")
-                fields = {
-                    "WARC-Type": "revisit" if is_revisit else "response",
-                    "WARC-Record-ID": f"<{(response_id if kept else uuid.uuid4()).urn}>",
-                    "WARC-Date": date,
-                    "WARC-Target-URI": quote(url, safe=punctuation) if url else "about:blank",
-                    "WARC-Payload-Digest": f"sha1:{base32(sha1)}",
-                    _PAGE_ID: page_id,
-                }
-                if is_revisit:
-                    fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{response_id.urn}>"}
-                payload = None if is_revisit else chain([data], (row[-1] for row in islice(rows, chunks - 1)))
-                write_record(file, fields, size, payload, archiving.compression_level)
-                records += 1
+            for head, payload in chain([first], records):
+                write_record(file, head, payload, archiving.compression_level)
+                written += 1
                 if file.tell() >= archiving.file_bytes:
                     break
-        yield name, records
+        yield name, written
+
+
+def _write_folder(
+    rows: DataFrame, as_records: Callable[[Iterator[tuple]], _Records], folder: str, archiving: Archiving
+) -> DataFrame:
+    folder = unused_folder(rows.sparkSession, folder)
+    manifest = map_rows(rows, partial(_write_files, folder, archiving, as_records), "name string, n_records long")
+    manifest.write.parquet(f"{folder}/{_MANIFEST}")
+    return archive_paths(rows.sparkSession, folder)
 
 
 def write_archives(
@@ -112,32 +166,40 @@ def write_archives(
     record, and of repeated rows one is the response. Null html is empty. A null or empty URL is
     written as ``about:blank``; white space, control and non-ASCII characters are percent-encoded.
     """
-    spark = pages.sparkSession
-    folder = unused_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archives, folder, archiving, date)
-    manifest = map_rows(_page_chunks(pages, archiving), write, "name string, n_records long")
-    manifest.write.parquet(f"{folder}/{_MANIFEST}")
-    return archive_paths(spark, folder)
+    return _write_folder(_page_chunks(pages, archiving), partial(_page_records, uuid.uuid4(), date), folder, archiving)
+
+
+def write_chunks(chunks: DataFrame, folder: str, archiving: Archiving = Archiving()) -> DataFrame:
+    """Write the records in rows of :func:`read_chunks` as they were read; returns :func:`archive_paths`.
+
+    ``folder`` must be empty or new. The rows may come in any order, and no record is ever held whole.
+    Records of one archive stay in their order, and go through one task as they did when read. A
+    record with a missing, repeated or changed chunk fails the job.
+    """
+    ordered = chunks.repartition("archive").sortWithinPartitions("archive", "record_number", "chunk_number")
+    rows = ordered.select("archive", "record_number", "head", "data", "digest_so_far", "is_last")
+    return _write_folder(rows, _copied_records, folder, archiving)
 
 
 def archive_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive that :func:`write_archives` completed in ``folder``."""
+    """The ``path`` of each archive that was completed in ``folder``."""
     folder = SharedPath(spark, folder).uri()
     return spark.read.parquet(f"{folder}/{_MANIFEST}").select(F.concat(F.lit(f"{folder}/"), "name").alias("path"))
 
 
 def _read_archives(chunk_bytes: int, with_data: bool, paths: Iterator[tuple]) -> Iterator[tuple]:
-    names = ("WARC-Record-ID", "WARC-Type", _PAGE_ID, "WARC-Target-URI", "WARC-Refers-To", "WARC-Payload-Digest")
+    names = [name.lower() for name in _COLUMNS_OF_FIELDS]
     for (path,) in paths:
         with io.BufferedReader(open_file(path), 1 << 20) as file:
             stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(b"\x1f\x8b") else file
             try:
-                for fields, chunks in read_records(stream, chunk_bytes):
-                    record = [fields.get(name.lower()) for name in names]
+                for place, (head, fields, status, content_type, chunks) in enumerate(read_records(stream, chunk_bytes)):
+                    record = (path, place, *map(fields.get, names), status, content_type)
                     for number, (data, *progress) in enumerate(chunks):
-                        yield *record, number, data if with_data else None, *progress
-            except (ValueError, EOFError, gzip.BadGzipFile) as error:
+                        content = (None if number else head, data) if with_data else (None, None)
+                        yield *record, number, *content, *progress
+            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
 
@@ -145,13 +207,16 @@ def read_chunks(paths: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: boo
     """Stream the plain or gzipped archives at each ``path`` URI, one per task, into the chunked record table.
 
     A row has ``record_id``, ``chunk_number``, at most ``chunk_bytes`` of the payload as ``data``,
-    ``bytes_so_far``, ``digest_so_far`` (SHA-1 in base32) and ``is_last``, and repeats the record's
-    ``record_type``, ``page_id``, ``url``, ``refers_to_record`` and ``stated_digest``. An empty payload
+    ``bytes_so_far``, ``digest_so_far`` (SHA-1 in base32) and ``is_last``. It repeats the record's
+    ``archive``, ``record_number``, ``record_type``, ``page_id``, ``url``, ``captured_at``,
+    ``refers_to_record``, ``stated_digest``, ``http_status`` and the payload's ``content_type``, which
+    are null where absent or malformed. Chunk 0 has the record's headers as ``head``. An empty payload
     has one empty chunk. A damaged archive fails the job, and is named in the error.
     """
     spread = paths.select("path").repartitionByRange(max(paths.count(), 1), "path")
     chunks = map_rows(spread, partial(_read_archives, chunk_bytes, with_data), _CHUNK_COLUMNS)
-    return chunks.withColumn("page_id", F.col("page_id").try_cast("long"))
+    types = {"page_id": "long", "captured_at": "timestamp"}
+    return chunks.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
 def describe_records(chunks: DataFrame) -> DataFrame:
@@ -161,7 +226,8 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     those of the record that it names, and that record's page as ``refers_to``; they are null if that
     is not among the chunks. ``intact`` says if the digest is the one that the record states.
     """
-    records = materialize(chunks.where("is_last").drop("data", "chunk_number", "is_last")).withColumnsRenamed(
+    stated = ["record_id", "record_type", "page_id", "url", "refers_to_record", "stated_digest"]
+    records = materialize(chunks.where("is_last").select(*stated, "bytes_so_far", "digest_so_far")).withColumnsRenamed(
         {"bytes_so_far": "payload_bytes", "digest_so_far": "payload_digest"}
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")

@@ -2,13 +2,25 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 _VERSION = "WARC/1.1"
 _RECORD_END = b"\r\n\r\n"
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
+_LONGEST_HTTP_HEAD = 1 << 20
+
+
+class Record(NamedTuple):
+    """``head`` is all that comes before the payload, as it was written. Fields go by their lower-case names."""
+
+    head: bytes
+    fields: dict[str, str]
+    http_status: int | None
+    content_type: str | None
+    chunks: Iterator[tuple[bytes, int, str, bool]]
 
 
 def base32(digest: bytes) -> str:
@@ -20,27 +32,30 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([*lines, "", ""]).encode()
 
 
-def write_record(
-    file: BinaryIO, fields: dict[str, object], payload_bytes: int, chunks: Iterable[bytes] | None, level: int
-) -> None:
-    """Write an HTTP response as one gzip member. Without ``chunks`` it is cut after its header, as a revisit is."""
+def response_head(fields: dict[str, object], payload_bytes: int, with_payload: bool) -> bytes:
+    """The head of a record that holds an HTML page, or only its HTTP header, as a revisit does."""
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": payload_bytes})
     block = {
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(http) + (0 if chunks is None else payload_bytes),
+        "Content-Length": len(http) + (payload_bytes if with_payload else 0),
     }
+    return _head(_VERSION, fields | block) + http
+
+
+def write_record(file: BinaryIO, head: bytes, chunks: Iterable[bytes], level: int) -> None:
+    """Write a record as one gzip member."""
     member = zlib.compressobj(level, wbits=_GZIP_MEMBER)
-    file.write(member.compress(_head(_VERSION, fields | block) + http))
-    for chunk in chunks or ():
+    file.write(member.compress(head))
+    for chunk in chunks:
         file.write(member.compress(chunk))
     file.write(member.compress(_RECORD_END) + member.flush())
 
 
-def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """Header fields by their lower-case names, up to a blank line or ``limit`` bytes, and the bytes read."""
-    fields, name, size = {}, "", 0
-    while line := stream.readline(limit - size):
-        size += len(line)
+def _read_head(stream: BinaryIO, limit: int) -> tuple[bytes, dict[str, str]]:
+    """The bytes through the next blank line, at most ``limit``, and the fields in them."""
+    head, fields, name = bytearray(), {}, ""
+    while line := stream.readline(limit - len(head)):
+        head += line
         text = line.decode(errors="replace")
         if not text.strip("\r\n"):
             break
@@ -49,7 +64,7 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
         elif ":" in text:
             name, value = text.split(":", 1)
             fields[name := name.lower()] = value.strip()
-    return fields, size
+    return bytes(head), fields
 
 
 def _payload_chunks(stream: BinaryIO, size: int, chunk_bytes: int) -> Iterator[tuple[bytes, int, str, bool]]:
@@ -64,20 +79,23 @@ def _payload_chunks(stream: BinaryIO, size: int, chunk_bytes: int) -> Iterator[t
         yield data, end, base32(digest.digest()), end == size
 
 
-def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[dict[str, str], Iterator[tuple]]]:
-    """Each record's fields and payload chunks, which must be used up before the next record is taken.
+def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[Record]:
+    """Each record, whose chunks must be used up before the next is taken.
 
     The payload of an HTTP message is its body as it was transferred; otherwise it is the whole block.
+    Where an HTTP header has not ended after a megabyte, the rest counts as its body.
     """
     while line := stream.readline(64):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record, found {line[:20]!r}")
-        fields, _ = _read_fields(stream, 1 << 31)
+        head, fields = _read_head(stream, 1 << 31)
         if not fields.get("content-length", "").isdigit():
             raise ValueError("a record does not state its length")
-        size = int(fields["content-length"])
+        size, http, of_payload = int(fields["content-length"]), b"", fields
         if fields.get("content-type", "").startswith("application/http"):
-            size -= _read_fields(stream, size)[1]
-        yield fields, _payload_chunks(stream, size, chunk_bytes)
+            http, of_payload = _read_head(stream, min(size, _LONGEST_HTTP_HEAD))
+        status = re.match(rb"HTTP/\S+ +(\d{3})", http)
+        chunks = _payload_chunks(stream, size - len(http), chunk_bytes)
+        yield Record(line + head + http, fields, status and int(status[1]), of_payload.get("content-type"), chunks)

@@ -1,5 +1,6 @@
 import base64
 import gzip
+import io
 import re
 from collections import defaultdict
 from hashlib import sha1
@@ -8,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from mostrador.llm.jobs import archived_pages
-from mostrador.llm.warc import Archiving, describe_records, read_chunks, write_archives
+from mostrador.llm.warc import Archiving, describe_records, read_chunks, write_archives, write_chunks
+from mostrador.llm.warc_format import read_records
 from tests.llm.corpora import ODD_ROWS, given_rows, prose, same_rows, table, with_clashing_columns
 
 # These pages are made up for the test; some imitate the framing of a record.
@@ -91,5 +93,36 @@ def test_plain_archives_of_other_writers_are_read_and_damage_is_reported(spark,
         read_chunks(paths(spark, tmp_path / "cut.warc")).collect()
 
 
+def response(block: bytes) -> bytes:
+    fields = b"WARC-Type: response\r\nWARC-Date: 1970-01-01T00:01:00Z\r\nContent-Type: application/http\r\n"
+    return b"WARC/1.0\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (fields, len(block), block)
+
+
+def test_chosen_records_are_copied_byte_for_byte_and_broken_ones_refused(spark, tmp_path):
+    # Responses that are made up for the test.
+    records = [
+        response(b"HTTP/1.1 200 OK\r\ncontent-type: video/mp4\r\nX-Own: kept\r\n\r\n" + bytes(range(256)) * 40),
+        response(b"HTTP/2 404\r\n\r\ngone"),
+        response(b"HTTP/1.0 200 OK\r\nContent-Type: text/plain\r\n\r\n"),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    chunks = read_chunks(paths(spark, tmp_path / "crawl.warc"), chunk_bytes=1000)
+    stated = chunks.where("is_last").selectExpr("http_status", "content_type", "unix_seconds(captured_at)")
+    assert same_rows(stated, [(200, "video/mp4", 60), (404, None, 60), (200, "text/plain", 60)])
+
+    write_chunks(chunks.where("http_status = 200").repartition(3).cache(), f"{tmp_path}/copy")
+    (copy,) = tmp_path.glob("copy/*.warc.gz")
+    assert gzip.decompress(copy.read_bytes()) == records[0] + records[2]
+    for lost in (0, 4, 10):
+        with pytest.raises(Exception, match="record 0 has a missing"):
+            write_chunks(chunks.where(f"chunk_number != {lost}"), f"{tmp_path}/without-{lost}")
+
+
+def test_a_header_that_never_ends_is_not_read_whole():
+    record = next(read_records(io.BytesIO(response(b"x" * (3 << 20))), 1 << 16))
+    assert len(record.head) < 2 << 20 and [len(chunk[0]) for chunk in record.chunks] == [1 << 16] * 32
+
+
 def test_empty_table(spark, tmp_path):
-    assert describe_records(read_chunks(write_archives(pages(spark, []), str(tmp_path)))).collect() == []
+    chunks = read_chunks(write_archives(pages(spark, []), f"{tmp_path}/pages"))
+    assert describe_records(chunks).collect() == write_chunks(chunks, f"{tmp_path}/copy").collect() == []
