@@ -20,6 +20,7 @@ from mostrador.operators.ordering import running_totals
 from mostrador.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 
 # The scale of points is joined with the sources in cells of 64.
 _CELL_BITS = 6
@@ -151,15 +152,13 @@ def _blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
-    """Schedule the words of ``docs``, which also needs a ``source``, by ``recipe``.
-
-    Every source supplies its target to the nearest word, and the same input and seed give the same
-    mix however it is partitioned. Null is a source of its own. Null and blank texts have no words
-    and are never taken. Repeated rows and rows without an id are documents like any other.
-    """
+def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
     size = F.regexp_count(document_text(), F.lit(WORD)).cast("long").alias("size")
-    sized = materialize(docs.select(F.monotonically_increasing_id().alias("row"), document_key(), _source(), size))
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(docs.select(row, document_key(), _source(), size, *carried))
+
+
+def _plan(sized: DataFrame, recipe: Recipe) -> Mix:
     # Inside a struct, the null source joins like any other.
     sources = _targets(sized, recipe).withColumn("group", F.struct("source")).drop("source")
     grouped = sized.withColumn("group", F.struct("source"))
@@ -171,6 +170,42 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     )
 
 
+def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
+    """Schedule the words of ``docs``, which also needs a ``source``, by ``recipe``.
+
+    Every source supplies its target to the nearest word, and the same input and seed give the same
+    mix however it is partitioned. Null is a source of its own. Null and blank texts have no words
+    and are never taken. Repeated rows and rows without an id are documents like any other.
+    """
+    return _plan(_sized(docs), recipe)
+
+
+def mix_blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The text of :func:`plan_mix`: one row per block, with ``slot``, ``source``, ``n_words`` and its ``pieces``.
+
+    A trainer that reads the blocks by ascending slot sees the sources in their proportions from
+    the start. A piece has ``doc_id``, ``epoch`` and the ``text`` of its words, each with the white
+    space after it. Only the last block of a source can be short, and a long document spans many.
+    """
+    sized = _sized(docs, document_text())
+    cut = F.struct("slot", "offset", "epoch", "first_word", "n_words")
+    cuts = _plan(sized.drop("text"), recipe).pieces.groupBy("row").agg(F.collect_list(cut).alias("cuts"))
+    # A text is shuffled once, however many blocks it spans. Testing its words has them found only once too.
+    pieces = (
+        sized.join(cuts.hint("shuffle_hash"), "row")
+        .withColumn("words", F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0))
+        .select("doc.doc_id", "source", "words", F.inline_outer(F.when(F.size("words") > 0, F.col("cuts"))))
+    )
+    words = F.slice("words", F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
+    piece = F.struct("doc_id", F.col("epoch").cast("int").alias("epoch"), F.array_join(words, "").alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "piece")))["piece"]
+    return (
+        pieces.select("slot", "source", "offset", "n_words", piece.alias("piece"))
+        .groupBy("slot", "source")
+        .agg(F.sum("n_words").alias("n_words"), in_order.alias("pieces"))
+    )
+
+
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row, with all its columns, as many times as :func:`plan_mix` takes it.
 

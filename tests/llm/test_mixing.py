@@ -1,8 +1,9 @@
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from mostrador.llm.mixing import Recipe, mix_documents, plan_mix
+from mostrador.llm.mixing import Recipe, mix_blocks, mix_documents, plan_mix
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 SOURCES = ["Z", "a", "b", "é", "Ａ", "😀", None]
@@ -65,6 +66,20 @@ def test_reruns_agree_however_the_input_is_partitioned(spark, mix):
     assert described(again.collect()) == described(mix[1])
 
 
+def test_blocks_hold_the_words_that_the_plan_names(spark):
+    odd = [(9100 + number, text, None) for number, (_, text) in enumerate(ODD_ROWS)]
+    rows, recipe = [*ROWS, *odd, (-4, " two\n\nlines\t", "Z")], Recipe((5, 2, 1), block_words=100)
+    words = {doc_id: re.findall("[^ \t-\r]+[ \t-\r]*", text or "") for doc_id, text, _ in rows}
+    source_of, expected = {doc_id: source for doc_id, _, source in rows}, defaultdict(list)
+    for piece in plan_mix(documents(spark, rows), recipe).pieces.orderBy("offset").collect():
+        text = "".join(words[piece.doc_id][piece.first_word : piece.first_word + piece.n_words])
+        expected[piece.slot, source_of[piece.doc_id]].append((piece.doc_id, piece.epoch, text))
+
+    blocks = mix_blocks(documents(spark, rows), recipe).collect()
+    assert {(block.slot, block.source): block.pieces for block in blocks} == expected
+    assert all(block.n_words == sum(len(piece.text.encode().split()) for piece in block.pieces) for block in blocks)
+
+
 def test_rows_are_repeated_or_left_out_by_named_weights(spark):
     rows = [(*row, None) for row in ODD_ROWS] + [(1, "left out", "other")]
     docs = documents(spark, rows)
@@ -78,3 +93,4 @@ def test_rows_are_repeated_or_left_out_by_named_weights(spark):
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     usage = plan_mix(documents(spark, rows), RECIPE).usage().collect()
     assert [(row.target, row.taken) for row in usage] == [(0.0, 0)] * len(rows)
+    assert mix_blocks(documents(spark, rows), RECIPE).collect() == []
