@@ -43,12 +43,14 @@ class Encoding:
 
     ``by_word`` encodes each distinct word once and remembers it, which is many times faster. It is
     for tokenizers that drop white space, and merge neither across it nor between a letter and the
-    punctuation after it. One that fails a trial of this is refused.
+    punctuation after it. One that fails a trial of this is refused. A document that spells out a
+    special token gets that token's id, unless ``specials_as_text`` has it encoded like any other text.
     """
 
     tokenizer_path: str
     end_id: int
     by_word: bool = False
+    specials_as_text: bool = False
 
 
 class _KnownWords(dict):
@@ -74,10 +76,11 @@ class _KnownWords(dict):
 class _Encoder:
     """Turns a UTF-8 text into the bytes of its ids, in the narrowest type that holds them all."""
 
-    def __init__(self, definition: str, end_id: int, by_word: bool):
+    def __init__(self, definition: str, end_id: int, by_word: bool, specials_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = specials_as_text
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._known = _KnownWords(self._whole)
@@ -127,7 +130,8 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding, shard_to
     without an id last. A shard ends with the document that brings it to ``shard_tokens``.
     """
     spark = docs.sparkSession
-    settings = (SharedPath(spark, encoding.tokenizer_path).read_text(), encoding.end_id, encoding.by_word)
+    definition = SharedPath(spark, encoding.tokenizer_path).read_text()
+    settings = (definition, encoding.end_id, encoding.by_word, encoding.specials_as_text)
     _encoder(*settings)
     folder = unused_folder(spark, folder)
     order = [F.asc_nulls_last("doc_id"), "tie"]

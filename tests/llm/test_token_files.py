@@ -62,6 +62,14 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     assert by_word.document(text) == whole.document(text)
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_document_can_be_kept_from_spelling_a_special_token(spark, tmp_path, as_text):
+    special = Tokenizer.from_file(tokenizer_path()).token_to_id("<|endoftext|>")
+    encoding = Encoding(tokenizer_path(), 2, by_word=True, specials_as_text=as_text)
+    write_token_files(documents(spark, [(1, "one <|endoftext|> two")]), str(tmp_path), encoding)
+    assert (special in read_token_files(spark, str(tmp_path)).first().ids) != as_text
+
+
 def test_a_cut_file_is_noticed(spark, tmp_path):
     write_token_files(documents(spark, [(1, "some words")]), str(tmp_path), Encoding(tokenizer_path(), 2))
     (tokens,) = tmp_path.glob("*.tokens")
