@@ -59,8 +59,9 @@ def _seen_twice(rows: DataFrame, blocks: int) -> BitTable:
 def mark_possible_repeats(rows: DataFrame) -> DataFrame:
     """Add ``suspect``: true wherever ``digest`` occurs twice, and for under 1% of the other rows.
 
-    The broadcast flags grow with the repeated digests, not with the rows, and stop at 64 MB. Beyond
-    some 30 million repeated digests they overlap, and more and more unique rows become suspects.
+    The broadcast flags grow with the repeated digests, not with the rows, and stop at the bound of
+    :mod:`mostrador.operators.bloom`. Beyond half a million repeated digests for each of its megabytes
+    they overlap, and more and more unique rows become suspects.
     """
     blocks = _BLOCKS_PER_ROW << rows.count().bit_length()
     return _seen_twice(rows, blocks).mark(rows, *_packed(_block(blocks), _increments()), "suspect")

@@ -26,7 +26,9 @@ def table(spark, rows, **types):
 
 
 def with_clashing_columns(df):
-    return df.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    """Add those names, and a map, which Spark can neither hash nor compare."""
+    metadata = F.create_map(F.lit("licence"), F.lit("none")).alias("metadata")
+    return df.select("*", *(F.lit(name).alias(name) for name in CLASHING), metadata)
 
 
 def documents(spark, rows):
