@@ -7,15 +7,24 @@ Every stage takes null ids, texts and sources, texts of any length and empty tab
 as empty. Repeated rows share their verdicts, until deduplication leaves one of them.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mostrador.llm.decontamination import drop_contaminated
 from mostrador.llm.jobs import MIX, QUALITY_THRESHOLD, read_table, tokenize_and_verify, training_labels
 from mostrador.llm.mixing import mix_documents
 from mostrador.llm.near_dedup import Similarity, drop_near_duplicates
 from mostrador.llm.quality import drop_low_quality
+from mostrador.llm.stages import StageResults
+from mostrador.session import build_session
 from mostrador.sources.scratch import Scratch, materialize
 
+INPUTS = ("documents", "labels", "benchmark")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier that is fitted on the folder's ``labels`` rejects."""
@@ -51,13 +60,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, token_folder: str | None = None, stage_folder: str | None = None
+) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the report of the last.
 
-    The token files go to ``token_folder``; without one they last only as long as the application.
+    The token files go to ``token_folder``, which must be empty or new; without one they last only as
+    long as the application. The other stages' results are kept if there is a ``stage_folder``, and a
+    later run on the same input files skips those that it finds complete there.
     """
     docs = read_table(spark, sf_dir, "documents")
+    inputs = [f"{sf_dir}/{table}.parquet" for table in INPUTS]
     with Scratch(spark) as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
+        results = StageResults(spark, stage_folder or scratch.new_path(), inputs)
+        for name, stage in STAGES[:-1]:
+            docs = results.get(name, partial(stage, spark, docs, sf_dir))
         return materialize(STAGES[-1][1](spark, docs, sf_dir, token_folder))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help=f"the folder with the tables {', '.join(INPUTS)}")
+    parser.add_argument("tokens", help="an empty or new folder for the token files")
+    parser.add_argument("--stages", help="keep each stage's result in this folder, and resume from those in it")
+    options = parser.parse_args(arguments)
+    report = run(build_session(), options.corpus, options.tokens, options.stages)
+    report.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
