@@ -4,11 +4,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+import corpus_pipeline
 from mostrador.llm import token_files, warc
 from mostrador.llm.stages import StageResults
 from mostrador.sources.workers import map_rows
 from tests.llm import test_token_files, test_warc
-from tests.llm.corpora import documents, same_rows
+from tests.llm.corpora import documents, given_rows, same_rows
 
 
 def map_rows_losing_first_attempts(df, function, columns):
@@ -52,3 +53,20 @@ def test_a_stage_is_computed_until_it_completes_and_only_for_the_same_inputs(spa
     (tmp_path / "input").write_text("another")
     with pytest.raises(ValueError, match="other input files"):
         result(pytest.fail)
+
+
+def test_the_pipeline_resumes_after_its_last_complete_stage(spark, data_root, tmp_path, monkeypatch):
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), last])
+        corpus_pipeline.main([str(data_root / "sf0.001"), f"{tmp_path}/tokens", "--stages", f"{tmp_path}/stages"])
+
+    def stop(*_):
+        raise InterruptedError
+
+    last = corpus_pipeline.STAGES[-1]
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(InterruptedError):
+        run(lambda spark, docs, folder: docs.where("doc_id % 2 = 0"), stop)
+    run(stop, lambda spark, docs, folder: docs.where("doc_id % 3 = 0"))
+    expected = [row for row in given_rows(data_root, "documents", "doc_id", scale="sf0.001") if row[0] % 6 == 0]
+    assert same_rows(token_files.read_token_files(spark, f"{tmp_path}/tokens").select("doc_id"), expected)
