@@ -4,7 +4,8 @@ Lines go down the fixed-depth tree of the Drain log parser (He, Zhu, Zheng and L
 their number of tokens, then by their leading tokens. Drain merges the lines of a leaf one by one,
 which depends on their order and needs the whole leaf in one place. Here each token is instead
 counted at its position in the leaf. A line keeps its best-supported tokens, and the rest become
-wildcards, so "Last edited by Ana on Monday" meets "Last edited by Luis on Monday".
+wildcards, so "Last edited by Ana on Monday" meets "Last edited by Luis on Monday". Lines whose own
+template is rare are then compared with the recurring templates of their leaf.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.documents import document_key, document_text
 from mostrador.operators.bloom import BloomFilter
-from mostrador.operators.joins import salted_join
+from mostrador.operators.joins import salted_join, split_join
 from mostrador.sources.scratch import Scratch, materialize
 
 WILDCARD = "<*>"
@@ -43,26 +44,72 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     return masked.withColumn("leaf", F.xxhash64(spaces, F.substring_index("masked", " ", depth)))
 
 
-def _generalized(shapes: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """The ``template`` of each ``shape``, for distinct masked lines that come with all of their leaf."""
-    tokens = shapes.select("leaf", "shape", F.posexplode(F.split("masked", " ")).alias("position", "token")).select(
-        "shape", "position", "token", F.xxhash64("leaf", "position", "token").alias("cell")
-    )
+def _cells(lines: DataFrame, *columns: str) -> DataFrame:
+    """A row for each of the ``tokens``, with the ``cell`` that stands for its leaf, position and text."""
+    tokens = lines.select("*", F.posexplode("tokens").alias("position", "token"))
+    return tokens.select(*columns, F.xxhash64("leaf", "position", "token").alias("cell"))
+
+
+def _supported(shapes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``tokens`` of each ``shape`` and their ``supports``, for distinct masked lines with all of their leaf."""
+    tokens = _cells(shapes.withColumn("tokens", F.split("masked", " ")), "leaf", "shape", "position", "token")
     shared = scratch.keep(tokens.groupBy("cell").count().where("count > 1"))
     supported = F.struct("position", "token", F.coalesce("count", F.lit(1)).alias("support"))
-    constants = F.ceil(F.round(F.size("tokens") * similarity, 6)).cast("int")
-    lines = (
+    return (
         salted_join(tokens, shared, ["cell"], "left", sizes=shared)
-        .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(supported)).alias("tokens"))
+        .groupBy("leaf", "shape")
+        .agg(F.sort_array(F.collect_list(supported)).alias("line"))
+        .select("leaf", "shape", F.col("line.token").alias("tokens"), F.col("line.support").alias("supports"))
+    )
+
+
+def _generalized(lines: DataFrame, similarity: float) -> DataFrame:
+    """Add each line's ``template``, and the number of positions ``needed`` to agree with it."""
+    least_support = F.element_at(F.sort_array("supports", asc=False), F.col("needed"))
+    is_constant = F.zip_with("supports", F.array_repeat(least_support, F.size("tokens")), lambda n, least: n >= least)
+    template = F.zip_with("tokens", is_constant, lambda token, constant: F.when(constant, token).otherwise(WILDCARD))
+    needed = F.ceil(F.round(F.size("tokens") * similarity, 6)).cast("int")
+    return lines.withColumn("needed", needed).withColumn("template", F.xxhash64(F.array_join(template, " ")))
+
+
+def _variants(lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``shape`` of the ``lines`` that have ``needed`` cells in common with the ``members`` of one template.
+
+    A much-varied line has many templates, and pairing them all with its variants would be quadratic.
+    So each cell first votes for the commonest template that holds it, which settles most lines.
+    The others meet every template that they could agree with, by way of their rarest cells.
+    """
+    held = scratch.keep(_cells(members, "template", "documents", "needed").distinct())
+    leads = scratch.keep(
+        held.groupBy("cell").agg(
+            F.max(F.struct("documents", "template", "needed")).alias("lead"),
+            F.count("*").alias("holders"),
+            F.min("needed").alias("least"),
+        )
     )
-    least_support = F.element_at(F.sort_array("tokens.support", asc=False), constants)
-    template = F.zip_with(
-        "tokens",
-        F.array_repeat(least_support, F.size("tokens")),
-        lambda token, least: F.when(token["support"] >= least, token["token"]).otherwise(WILDCARD),
+    cells = scratch.keep(BloomFilter(leads.select("cell")).candidates(_cells(lines, "shape"), "cell"))
+    voted = scratch.keep(
+        salted_join(cells, leads, ["cell"])
+        .repartition("shape")
+        .groupBy("shape", "lead")
+        .agg(F.collect_list(F.struct("holders", "cell")).alias("votes"), F.min("least").alias("least"))
+        .groupBy("shape")
+        .agg(
+            F.bool_or(F.size("votes") >= F.col("lead.needed")).alias("settled"),
+            F.sort_array(F.flatten(F.collect_list("votes")))["cell"].alias("cells"),
+            (F.sum(F.size("votes")) - F.min("least")).cast("int").alias("spare"),
+        )
+        .where("spare >= 0")
     )
-    return lines.select("shape", F.xxhash64(F.array_join(template, " ")).alias("template"))
+    settled, unsettled = voted.where("settled").select("shape"), voted.where("NOT settled")
+    if unsettled.isEmpty():
+        return settled
+    # A template that agrees lacks at most ``spare`` of the cells, so it holds one of any more than that.
+    probes = unsettled.select("shape", "cells", F.explode(F.slice("cells", 1, F.col("spare") + 1)).alias("cell"))
+    pairs = salted_join(probes, held, ["cell"]).select("shape", "template", "cells").distinct()
+    compared = pairs.select("shape", "template", F.explode("cells").alias("cell"))
+    agreement = split_join(compared, held, ["template", "cell"]).groupBy("shape", "template", "needed").count()
+    return settled.union(agreement.where("count >= needed").select("shape"))
 
 
 def _recurring_lines(docs: DataFrame, min_documents: int, depth: int, similarity: float) -> DataFrame:
@@ -79,20 +126,30 @@ def _recurring_lines(docs: DataFrame, min_documents: int, depth: int, similarity
         mixed = leaves.where("mixed").select("leaf")
         shapes = scratch.keep(BloomFilter(mixed).candidates(parsed, "leaf").groupBy("leaf", "shape", "masked").count())
         shapes = scratch.keep(salted_join(shapes, mixed, ["leaf"], "left_semi", sizes=leaves))
-        templates = scratch.keep(_generalized(shapes, similarity, scratch))
+        shape_sizes = shapes.select("shape", "count")
+        templates = scratch.keep(_generalized(_supported(shapes, scratch), similarity).drop("supports"))
 
-        shared = BloomFilter(leaves.select("leaf")).candidates(lines, "leaf").drop("leaf")
+        shared = BloomFilter(leaves.select("leaf")).candidates(lines, "leaf")
         templated = scratch.keep(
-            salted_join(shared, templates, ["shape"], "left", sizes=shapes.select("shape", "count")).select(
-                "doc", "line_number", F.coalesce("template", "shape").alias("template")
+            salted_join(shared, templates.select("shape", "template"), ["shape"], "left", sizes=shape_sizes).withColumn(
+                "template", F.coalesce("template", "shape")
             )
         )
         recurring = scratch.keep(
-            templated.groupBy("template")
+            templated.groupBy("leaf", "template")
             .agg(F.count_distinct("doc").alias("documents"), F.count("*").alias("count"))
             .where(F.col("documents") >= min_documents)
         )
-        dropped = salted_join(templated, recurring, ["template"], "left_semi", sizes=recurring)
+        nearby = BloomFilter(recurring.select("leaf")).candidates(templates, "leaf")
+        nearby = scratch.keep(
+            salted_join(nearby, recurring.select("template", "documents"), ["template"], "left", sizes=recurring)
+        )
+        variants = _variants(nearby.where("documents IS NULL"), nearby.where("documents IS NOT NULL"), scratch)
+
+        def lines_of(found: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+            return salted_join(templated.select("doc", "line_number", key), found, [key], "left_semi", sizes).drop(key)
+
+        dropped = lines_of(recurring, "template", recurring).union(lines_of(variants, "shape", shape_sizes))
         numbers = F.sort_array(F.collect_set("line_number"))
         return materialize(dropped.groupBy("doc").agg(numbers.alias("dropped_lines")))
 
@@ -104,8 +161,11 @@ def drop_recurring_lines(
 
     Lines share a template only if they have as many tokens, the same first ``depth`` tokens, and
     agree in at least the share ``similarity`` of their positions. Tokens of equal support are kept
-    or generalized together. Templates are compared by 64-bit hashes. Remove copies of whole
-    documents first, or a much-copied one loses all its lines.
+    or generalized together. A line also goes if it agrees that far with a recurring template, where
+    a wildcard agrees with the values that it takes in the template's lines.
+
+    Templates are compared by 64-bit hashes. Remove copies of whole documents first, or a much-copied
+    one loses all its lines.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines`` and the ``dropped_lines``, counted from 0.
     Blank lines stay. A null or empty text has no lines and comes back as it was. Repeated rows

@@ -18,27 +18,49 @@ def brute_force(rows, min_documents=3, depth=2, similarity=0.7):
     def cells(line):
         return [(len(line), line[:depth], position, token) for position, token in enumerate(line)]
 
+    def needed(line):
+        return math.ceil(round(len(line) * similarity, 6))
+
     shapes = {tokens(line) for _, text in rows for line in (text or "").split("\n")} - {()}
     support = Counter(cell for shape in shapes for cell in cells(shape))
     templates = {}
     for shape in shapes:
         counts = [support[cell] for cell in cells(shape)]
-        least = sorted(counts)[-math.ceil(round(len(shape) * similarity, 6))]
+        least = sorted(counts)[-needed(shape)]
         templates[shape] = tuple(token if n >= least else "<*>" for token, n in zip(shape, counts, strict=True))
     holders = defaultdict(set)
     for doc_id, text in rows:
         for shape in filter(None, map(tokens, (text or "").split("\n"))):
             holders[templates[shape]].add((doc_id, text))
+    recurring = defaultdict(set)
+    for shape, template in templates.items():
+        if len(holders[template]) >= min_documents:
+            recurring[template].update(cells(shape))
+    unwanted = set()
+    for shape in shapes:
+        own = set(cells(shape))
+        if any(len(own & held) >= needed(shape) for held in recurring.values()):
+            unwanted.add(shape)
 
     expected = []
     for doc_id, text in rows:
         lines = text.split("\n") if text else []
-        dropped = [n for n, line in enumerate(lines) if len(holders[templates.get(tokens(line))]) >= min_documents]
+        dropped = [n for n, line in enumerate(lines) if tokens(line) in unwanted]
         left = "\n".join(lines[n] for n in sorted(set(range(len(lines))) - set(dropped)))
         expected.append((doc_id, left if dropped else text, len(lines), dropped))
     return expected
 
 
+def kept_lines(spark, lines):
+    """What stays of documents of one line each."""
+    found = drop_recurring_lines(documents(spark, list(enumerate(lines))))
+    return [row.text for row in sorted(found.collect()) if row.text]
+
+
+def varied(line, positions, seed):
+    return " ".join(prose(f"{seed} {n}", 1) if n in positions else word for n, word in enumerate(line.split()))
+
+
 def test_variable_fields_are_generalized_and_prose_is_left_alone(spark):
     bodies = [f"It was {prose(number, 8)}" for number in range(6)]
     rows = [
@@ -52,6 +74,22 @@ def test_variable_fields_are_generalized_and_prose_is_left_alone(spark):
     assert [found[doc_id].text for doc_id, _ in rows[6:]] == [text for _, text in rows[6:]]
 
 
+def test_variants_of_a_hot_line_go_wherever_they_differ(spark):
+    draw, footer, notice = random.Random(2), prose("footer", 10), prose("notice", 60)
+    lines = [footer, notice] * 1000 + [varied(footer, [n], n) for n in (2, 4, 6, 8)]
+    lines += [varied(notice, draw.sample(range(2, 60), 3), f"notice {n}") for n in range(1000)]
+    just_alike = [varied(footer, range(7, 10), "near"), varied(notice, range(42, 60), "near")]
+    unlike = [varied(footer, range(6, 10), "far"), varied(notice, range(41, 60), "far")]
+    assert kept_lines(spark, lines + just_alike + unlike) == unlike
+
+
+def test_a_variant_finds_its_template_behind_a_commoner_one(spark):
+    common = prose("common", 10)
+    rarer = varied(common, range(5, 10), "rarer")
+    halfway = " ".join(common.split()[:6] + rarer.split()[6:7] + prose("halfway", 3).split())
+    assert kept_lines(spark, [common] * 9 + [rarer] * 3 + [varied(rarer, [3, 9], "variant"), halfway]) == [halfway]
+
+
 def test_crowded_leaves_and_odd_rows_match_brute_force(spread_spark):
     draw = random.Random(1)
     words = ["a", "b", "c", "d", "é", "f", "g", "7", "x:y", "ftp://z"]
