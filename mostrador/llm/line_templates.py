@@ -4,8 +4,9 @@ Lines go down the fixed-depth tree of the Drain log parser (He, Zhu, Zheng and L
 their number of tokens, then by their leading tokens. Drain merges the lines of a leaf one by one,
 which depends on their order and needs the whole leaf in one place. Here each token is instead
 counted at its position in the leaf. A line keeps its best-supported tokens, and the rest become
-wildcards, so "Last edited by Ana on Monday" meets "Last edited by Luis on Monday". Lines whose own
-template is rare are then compared with the recurring templates of their leaf.
+wildcards, so "Last edited by Ana on Monday" meets "Last edited by Luis on Monday". A short line has few
+tokens to spare that way, so positions that take many values among otherwise equal lines are fields
+too. Lines whose own templates are rare are then compared with the recurring ones of their leaf.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,7 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
 
 def _cells(lines: DataFrame, *columns: str) -> DataFrame:
     """A row for each of the ``tokens``, with the ``cell`` that stands for its leaf, position and text."""
-    tokens = lines.select("*", F.posexplode("tokens").alias("position", "token"))
+    tokens = lines.select("*", F.posexplode("tokens").alias("position", "token")).where("token IS NOT NULL")
     return tokens.select(*columns, F.xxhash64("leaf", "position", "token").alias("cell"))
 
 
@@ -63,13 +64,41 @@ def _supported(shapes: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _constants(least_support: Column) -> Column:
+    """The ``tokens``, with null for those that have less support."""
+    is_constant = F.zip_with("supports", F.array_repeat(least_support, F.size("tokens")), lambda n, least: n >= least)
+    return F.zip_with("tokens", is_constant, lambda token, constant: F.when(constant, token))
+
+
+def _ranked_support(rank: Column) -> Column:
+    return F.element_at(F.sort_array("supports", asc=False), rank.cast("int"))
+
+
 def _generalized(lines: DataFrame, similarity: float) -> DataFrame:
     """Add each line's ``template``, and the number of positions ``needed`` to agree with it."""
-    least_support = F.element_at(F.sort_array("supports", asc=False), F.col("needed"))
-    is_constant = F.zip_with("supports", F.array_repeat(least_support, F.size("tokens")), lambda n, least: n >= least)
-    template = F.zip_with("tokens", is_constant, lambda token, constant: F.when(constant, token).otherwise(WILDCARD))
     needed = F.ceil(F.round(F.size("tokens") * similarity, 6)).cast("int")
-    return lines.withColumn("needed", needed).withColumn("template", F.xxhash64(F.array_join(template, " ")))
+    template = F.array_join(_constants(_ranked_support(needed)), " ", WILDCARD)
+    return lines.withColumns({"needed": needed, "template": F.xxhash64(template)})
+
+
+def _frames(lines: DataFrame, min_values: int, scratch: Scratch) -> DataFrame:
+    """A second ``template`` for lines with more fields than their first one has room for.
+
+    A token is a field if half of its line has ``min_values`` times its support. What is left is a
+    frame if that many different lines fill it. Its ``tokens`` are null at the fields, and all others
+    are ``needed`` to agree with it.
+    """
+    constants = _constants(F.floor(_ranked_support(F.ceil(F.size("tokens") / 2)) / min_values) + 1)
+    frames = scratch.keep(
+        lines.where(F.array_max("supports") >= min_values)
+        .withColumn("tokens", constants)
+        .withColumn("constants", F.size(F.array_compact("tokens")))
+        .where("constants < needed")
+        .select("leaf", "shape", "tokens", F.col("constants").alias("needed"))
+        .withColumn("template", F.xxhash64(F.array_join("tokens", " ", "")))
+    )
+    filled = scratch.keep(frames.groupBy("template").count().where(F.col("count") >= min_values))
+    return scratch.keep(salted_join(frames, filled, ["template"], "left_semi", sizes=filled))
 
 
 def _variants(lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -112,7 +141,7 @@ def _variants(lines: DataFrame, members: DataFrame, scratch: Scratch) -> DataFra
     return settled.union(agreement.where("count >= needed").select("shape"))
 
 
-def _recurring_lines(docs: DataFrame, min_documents: int, depth: int, similarity: float) -> DataFrame:
+def _recurring_lines(docs: DataFrame, min_documents: int, depth: int, similarity: float, min_values: int) -> DataFrame:
     """For each ``doc`` that has any, the numbers of its ``dropped_lines``."""
     parsed = _parsed_lines(docs, depth).withColumn("shape", F.xxhash64("masked"))
     with Scratch(docs.sparkSession) as scratch:
@@ -127,7 +156,9 @@ def _recurring_lines(docs: DataFrame, min_documents: int, depth: int, similarity
         shapes = scratch.keep(BloomFilter(mixed).candidates(parsed, "leaf").groupBy("leaf", "shape", "masked").count())
         shapes = scratch.keep(salted_join(shapes, mixed, ["leaf"], "left_semi", sizes=leaves))
         shape_sizes = shapes.select("shape", "count")
-        templates = scratch.keep(_generalized(_supported(shapes, scratch), similarity).drop("supports"))
+        generalized = scratch.keep(_generalized(_supported(shapes, scratch), similarity))
+        frames = _frames(generalized, min_values, scratch).withColumn("is_frame", F.lit(True))
+        templates = generalized.drop("supports").withColumn("is_frame", F.lit(False)).unionByName(frames)
 
         shared = BloomFilter(leaves.select("leaf")).candidates(lines, "leaf")
         templated = scratch.keep(
@@ -144,7 +175,9 @@ def _recurring_lines(docs: DataFrame, min_documents: int, depth: int, similarity
         nearby = scratch.keep(
             salted_join(nearby, recurring.select("template", "documents"), ["template"], "left", sizes=recurring)
         )
-        variants = _variants(nearby.where("documents IS NULL"), nearby.where("documents IS NOT NULL"), scratch)
+        members = nearby.where("documents IS NOT NULL")
+        rare = nearby.where("documents IS NULL AND NOT is_frame").join(members.where("is_frame"), "shape", "left_anti")
+        variants = _variants(rare, members, scratch)
 
         def lines_of(found: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
             return salted_join(templated.select("doc", "line_number", key), found, [key], "left_semi", sizes).drop(key)
@@ -155,7 +188,7 @@ def _recurring_lines(docs: DataFrame, min_documents: int, depth: int, similarity
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 3, depth: int = 2, similarity: float = 0.7
+    docs: DataFrame, min_documents: int = 3, depth: int = 2, similarity: float = 0.7, min_values: int = 10
 ) -> DataFrame:
     """Remove every line whose template occurs in at least ``min_documents`` documents.
 
@@ -164,6 +197,10 @@ def drop_recurring_lines(
     or generalized together. A line also goes if it agrees that far with a recurring template, where
     a wildcard agrees with the values that it takes in the template's lines.
 
+    Whatever the ``similarity``, up to half of a line's positions are fields if they take ``min_values``
+    values among lines that agree in all the others, as in "Posted by <name>". Fewer such lines are
+    taken for prose that happens to start alike.
+
     Templates are compared by 64-bit hashes. Remove copies of whole documents first, or a much-copied
     one loses all its lines.
 
@@ -173,7 +210,9 @@ def drop_recurring_lines(
     """
     if min_documents < 2 or depth < 1 or not 0 < similarity <= 1:
         raise ValueError("need min_documents of 2 or more, a depth of 1 or more and a similarity in (0, 1]")
-    dropped = _recurring_lines(docs, min_documents, depth, similarity)
+    if min_values < 2:
+        raise ValueError("need min_values of 2 or more")
+    dropped = _recurring_lines(docs, min_documents, depth, similarity, min_values)
     # Hashing the line numbers spares the texts a sort.
     joined = docs.select(document_key(), F.col("text").cast("string")).join(dropped.hint("shuffle_hash"), "doc", "left")
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped_lines")

@@ -9,7 +9,7 @@ from mostrador.llm.line_templates import drop_recurring_lines
 from tests.llm.corpora import ODD_ROWS, documents, given_rows, prose, same_rows
 
 
-def brute_force(rows, min_documents=3, depth=2, similarity=0.7):
+def brute_force(rows, min_documents=3, depth=2, similarity=0.7, min_values=10):
     def tokens(line):
         plain = re.findall(r"[^ \t-\r]+", line)
         masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in plain]
@@ -23,15 +23,20 @@ def brute_force(rows, min_documents=3, depth=2, similarity=0.7):
 
     shapes = {tokens(line) for _, text in rows for line in (text or "").split("\n")} - {()}
     support = Counter(cell for shape in shapes for cell in cells(shape))
-    templates = {}
+    templates, frames = {}, {}
     for shape in shapes:
         counts = [support[cell] for cell in cells(shape)]
         least = sorted(counts)[-needed(shape)]
         templates[shape] = tuple(token if n >= least else "<*>" for token, n in zip(shape, counts, strict=True))
+        middle = sorted(counts)[len(shape) // 2]
+        frames[shape] = frozenset(cell for cell in cells(shape) if min_values * support[cell] > middle)
     holders = defaultdict(set)
     for doc_id, text in rows:
         for shape in filter(None, map(tokens, (text or "").split("\n"))):
             holders[templates[shape]].add((doc_id, text))
+            holders[frames[shape]].add((doc_id, text))
+    fillings = Counter(frames.values())
+    filled = [frame for frame, n in fillings.items() if n >= min_values and len(holders[frame]) >= min_documents]
     recurring = defaultdict(set)
     for shape, template in templates.items():
         if len(holders[template]) >= min_documents:
@@ -39,7 +44,8 @@ def brute_force(rows, min_documents=3, depth=2, similarity=0.7):
     unwanted = set()
     for shape in shapes:
         own = set(cells(shape))
-        if any(len(own & held) >= needed(shape) for held in recurring.values()):
+        is_alike = any(len(own & held) >= needed(shape) for held in recurring.values())
+        if is_alike or any(frame <= own for frame in filled):
             unwanted.add(shape)
 
     expected = []
@@ -90,6 +96,22 @@ def test_a_variant_finds_its_template_behind_a_commoner_one(spark):
     assert kept_lines(spark, [common] * 9 + [rarer] * 3 + [varied(rarer, [3, 9], "variant"), halfway]) == [halfway]
 
 
+def test_short_lines_with_word_fields_go_and_prose_beside_them_stays(spark):
+    forms = ["Posted by {}", "Photo by {} {}", "Last edited by {} in {}", "Last edited by {} on {}"]
+    lines = [form.format(*prose(f"{form} {n}", 2).split()) for form in forms for n in range(500)]
+    clean = ["Posted letters arrive", "Last edited by hand long ago", "It was late", "It was cold", "It was over"]
+    clean += [f"It was {prose(f'clean {n}', 3 + n % 4)}" for n in range(400)] + [prose(n, 3) for n in range(100)]
+    assert kept_lines(spark, lines + clean) == clean
+
+
+def test_a_frame_needs_many_values_in_enough_documents_and_takes_every_line_that_fits(spread_spark):
+    gone = [f"Sent by {prose(n, 1)}" for n in range(10)]
+    gone += ["Seen by {} in {}".format(*prose(n, 2).split()) for n in range(20)]
+    gone += [f"Seen by Ana on {prose(n, 1)}" for n in range(50)] + ["Seen by Ana in Lima"]
+    kept = [f"Told by {prose(n, 1)}" for n in range(9)] + ["\n".join(f"Made by {prose(n, 1)}" for n in range(20))]
+    assert kept_lines(spread_spark, gone + kept) == kept
+
+
 def test_crowded_leaves_and_odd_rows_match_brute_force(spread_spark):
     draw = random.Random(1)
     words = ["a", "b", "c", "d", "é", "f", "g", "7", "x:y", "ftp://z"]
