@@ -16,6 +16,8 @@ ENCODINGS = {
     "decimal": digits,
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "lower": ascii_lowercase,
+    "upper": ascii_uppercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -28,6 +30,25 @@ ENCODINGS = {
 _STEPS_PER_DECADE = 20
 _SMALLEST_P = 1e-12
 
+# A third of the alphabet, but about two thirds of the letters of words in European languages.
+_COMMON_LETTERS = "aehinorst"
+
+# A token may be a key of a wider encoding if this share of such keys have only symbols of its own.
+_PLAUSIBLE_SHARE = 1e-3
+
+
+def least_length(symbols: str, min_bits: float) -> int:
+    """How long a token of these ``symbols`` must be to hold ``min_bits``, and to have neighbours to test.
+
+    A short key often lacks the symbols that mark its encoding, as most base64 keys lack + and /.
+    """
+    lengths = {wider: max(math.ceil(min_bits / math.log2(len(wider))), 2) for wider in ENCODINGS.values()}
+    return min(
+        length
+        for wider, length in lengths.items()
+        if set(symbols) <= set(wider) and (len(symbols) / len(wider)) ** length >= _PLAUSIBLE_SHARE
+    )
+
 
 def _infer_alphabet(token: Column) -> Column:
     """The narrowest alphabet that holds the token; null if none does."""
@@ -77,11 +98,19 @@ def _serial_correlation(values: Column, alphabet: Column) -> Column:
     return _total(_neighbour_products(values)) / variance / F.sqrt(F.size(values) - 1)
 
 
+def _common_letters(token: Column, alphabet: Column) -> Column:
+    """The excess of the letters that words favour, as a normal deviate; null unless the alphabet has them all."""
+    others = f"(?i)[^{_COMMON_LETTERS}]"
+    n, count = F.length(token), F.length(F.regexp_replace(token, others, ""))
+    share = F.length(F.regexp_replace(alphabet, others, "")) / F.length(alphabet)
+    return F.when(F.length(alphabet) >= len(ascii_lowercase), (count - n * share) / F.sqrt(n * share * (1 - share)))
+
+
 def with_p_values(tokens: DataFrame, min_bits: float) -> DataFrame:
     """Replace each ``token`` by its ``alphabet``, its ``length_band`` and the battery's ``p_value``.
 
-    Tokens in no known encoding, or too short to hold ``min_bits`` in theirs, are left out. The
-    three tests are combined by Simes's rule, which holds although they are correlated.
+    Tokens in no known encoding, or too short to hold ``min_bits``, are left out. The tests
+    that apply are combined by Simes's rule, which holds although they are correlated.
     """
     token, alphabet, values = F.col("token"), F.col("alphabet"), F.col("values")
     centred = F.transform(F.split(token, ""), lambda s: F.position(s, alphabet) - (F.length(alphabet) + 1) / 2)
@@ -89,14 +118,16 @@ def with_p_values(tokens: DataFrame, min_bits: float) -> DataFrame:
         "uniformity": _uniformity(token, alphabet),
         "runs": F.abs(_runs(values)),
         "serial": F.abs(_serial_correlation(values, alphabet)),
+        "letters": _common_letters(token, alphabet),
     }
-    tails = F.array(
-        _normal_tail(F.col("uniformity")), 2 * _normal_tail(F.col("runs")), 2 * _normal_tail(F.col("serial"))
-    )
-    combined = F.array_min(F.transform(F.sort_array(tails), lambda p, rank: p * len(deviates) / (rank + 1)))
+    sides = {"uniformity": 1, "runs": 2, "serial": 2, "letters": 1}
+    tails = F.array_compact(F.array(*(sides[name] * _normal_tail(F.col(name)) for name in deviates)))
+    applied = len(deviates) - F.col("letters").isNull().cast("int")
+    combined = F.array_min(F.transform(F.sort_array(tails), lambda p, rank: p * applied / (rank + 1)))
+    least = F.coalesce(*(F.when(alphabet == known, least_length(known, min_bits)) for known in ENCODINGS.values()))
     return (
         tokens.withColumn("alphabet", _infer_alphabet(token))
-        .where(F.length(token) * F.log2(F.length(alphabet)) >= min_bits)
+        .where(F.length(token) >= least)
         .withColumn("values", centred)
         .withColumns(deviates)
         .withColumns({"length_band": F.floor(F.log2(F.length(token))), "p_value": F.least(combined, F.lit(1.0))})

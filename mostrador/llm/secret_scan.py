@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.llm.documents import document_key, document_text
-from mostrador.llm.randomness import not_refuted, with_p_values
+from mostrador.llm.randomness import ENCODINGS, least_length, not_refuted, with_p_values
 from mostrador.sources.scratch import Scratch, materialize
 
 RANDOM = "random"
@@ -26,18 +26,12 @@ class _Rule:
 _ASSIGNMENT = _Rule(
     "assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
 )
-_LONG_RUN = _Rule(RANDOM, r"[A-Za-z0-9+/_-]{20,}")
-_RULES = (
-    _ASSIGNMENT,
-    _Rule("access", r"AKIA[A-Z0-9]{16,}"),
-    _Rule("hex", r"[0-9a-f]{24,}"),
-    _LONG_RUN,
-    # A key may also be one part of a path or of a prefixed name.
-    _Rule(RANDOM, r"[A-Za-z0-9]{20,}"),
-)
+_KNOWN_FORMS = (_ASSIGNMENT, _Rule("access", r"AKIA[A-Z0-9]{16,}"), _Rule("hex", r"[0-9a-f]{24,}"))
+_ACCESS_KEY_LENGTH = 20
+_KEY_SYMBOL = "[A-Za-z0-9+/_-]"
 
-# Without a digit or a capital inside a word, a run is a word or a phrase.
-_NOT_PROSE = r"[0-9]|[a-z][A-Z]"
+# Without a digit or a capital inside a word, a run is a word or a phrase, unless it is all letters of one case.
+_NOT_PROSE = r"[0-9]|[a-z][A-Z]|^[a-z]+$|^[A-Z]+$"
 
 
 def _rule_matches(number: int, rule: _Rule) -> Column:
@@ -55,12 +49,16 @@ def _rule_matches(number: int, rule: _Rule) -> Column:
     )
 
 
-def _matches(docs: DataFrame) -> DataFrame:
+def _matches(docs: DataFrame, min_bits: float) -> DataFrame:
     """All rules' matches by ``number``. A document without any has one row with a null number."""
     text = F.col("text")
     may_assign = (text.contains(":") | text.contains("=")) & text.rlike(_ASSIGNMENT.pattern)
-    found = F.concat(*(_rule_matches(number, rule) for number, rule in enumerate(_RULES)))
-    matches = F.posexplode_outer(F.when(may_assign | text.rlike(_LONG_RUN.pattern), found))
+    shortest = min(least_length(symbols, min_bits) for symbols in ENCODINGS.values())
+    # A key may also be one part of a path or of a prefixed name.
+    runs = [_Rule(RANDOM, f"{symbol}{{{shortest},}}") for symbol in (_KEY_SYMBOL, "[A-Za-z0-9]")]
+    found = F.concat(*(_rule_matches(number, rule) for number, rule in enumerate([*_KNOWN_FORMS, *runs])))
+    has_long_run = text.rlike(f"{_KEY_SYMBOL}{{{min(shortest, _ACCESS_KEY_LENGTH)}}}")
+    matches = F.posexplode_outer(F.when(may_assign | has_long_run, found))
     return (
         docs.select(document_key(), document_text())
         .select("doc", matches.alias("number", "match"))
@@ -85,15 +83,16 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, min_bits:
     * ``assign``: the value, of 6 characters or more, given to a password, secret, token or API key.
     * ``access``: a cloud access key id, ``AKIA`` and at least 16 capitals or digits.
     * ``hex``: 24 or more lower-case hexadecimal digits.
-    * ``random``: a token of 20 characters or more that can hold ``min_bits`` and passes the tests
-      of :mod:`mostrador.llm.randomness` at ``false_discovery_rate``.
+    * ``random``: a token that is long enough to hold ``min_bits`` and passes the tests of
+      :mod:`mostrador.llm.randomness` at ``false_discovery_rate``. Capitalized words and joined
+      phrases, with neither a digit nor a capital after a small letter, are not tested.
 
     Positions count code points from 0 and exclude the end. Kinds are found independently, so spans
     may overlap; they are sorted by start, and ties by kind as listed. Null and empty texts have no
     spans. Repeated rows are tested once, and each gets the same result.
     """
     with Scratch(docs.sparkSession) as scratch:
-        matches = scratch.keep(_matches(docs))
+        matches = scratch.keep(_matches(docs, min_bits))
         located = scratch.keep(_located(matches))
         candidates = located.where((F.col("kind") == RANDOM) & F.col("token").rlike(_NOT_PROSE)).distinct()
         random = not_refuted(scratch.keep(with_p_values(candidates, min_bits)), false_discovery_rate)
