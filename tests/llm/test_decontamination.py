@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
+from mostrador.llm import decontamination
 from mostrador.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, table, true_runs
 
@@ -78,3 +79,16 @@ def test_dropping_keeps_exactly_the_clean_rows(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert same_rows(find_contamination(documents(spark, ODD_ROWS), benchmark(spark, [])), brute_force(ODD_ROWS, []))
+
+
+def test_only_documents_with_a_prefix_are_split_into_words_again(spark, monkeypatch):
+    split, shingles = [], decontamination._document_shingles
+
+    def count_and_split(docs, widths):
+        split.append(docs.count())
+        return shingles(docs, widths)
+
+    monkeypatch.setattr(decontamination, "_document_shingles", count_and_split)
+    rows = [(-1, QUESTION), *((number, prose(number, 30)) for number in range(200))]
+    assert same_rows(find_contamination(documents(spark, rows), benchmark(spark, ITEMS)), brute_force(rows, ITEMS))
+    assert split == [201, 1]
