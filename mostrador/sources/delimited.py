@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ FILE_NAME = "_file_name"
 LINE_END = r"\r\n?|\n"
 _NOT_BLANK = r"[^\x00-\x20]"
 
+# Named files with more fields than this are listed a second time.
+_USUAL_WIDTH = 64
+
 
 def is_record(line: ColumnOrName) -> Column:
     """False for a line of only spaces, tabs and control characters. The first record is the header."""
@@ -75,8 +79,20 @@ def read_delimited(
     can be read as long as ``scratch`` lasts, or without one until the application ends.
     """
     scratch = scratch or Scratch(spark)
-    paths = with_hidden_files(spark, paths, name_pattern, scratch) if isinstance(paths, str) else list(paths)
-    listing = spark.read.format("binaryFile").load(paths, pathGlobFilter=name_pattern).select("_metadata.file_path")
+
+    def read_slots(width: int) -> DataFrame:
+        # With a spare column left unread, Spark pads short records instead of handling each as an error.
+        slots = ", ".join(f"_{position} string" for position in range(width + 1))
+        return spark.read.csv(list(paths), slots, separator, header=True, escape='"', pathGlobFilter=name_pattern)
+
+    if isinstance(paths, str):
+        paths, slots = with_hidden_files(spark, paths, name_pattern, scratch), None
+        listing = spark.read.format("binaryFile").load(paths, pathGlobFilter=name_pattern).select("_metadata.file_path")
+    else:
+        # Every reader looks up named files one by one, so the headers use the listing of the records.
+        slots = read_slots(_USUAL_WIDTH)
+        uris = pa.array([uri.replace(":///", ":/", 1) for uri in slots.inputFiles()], pa.string())
+        listing = spark.createDataFrame(pa.table({FILE_PATH: uris}))
     headers = map_rows(listing, _header_lines, f"{FILE_PATH} string, header string")
     files = scratch.keep(headers.select(FILE_PATH, header_names("header", separator).alias("names")))
     found, last_position = files.select(F.posexplode("names")).agg(F.collect_set("col"), F.max("pos")).first()
@@ -88,16 +104,10 @@ def read_delimited(
         F.array(*(F.array_position("names", name) - 1 for name in names)).alias("positions"),
     )
 
-    # With a spare column left unread, Spark pads short records instead of handling each as an error.
-    slots = [f"_{position}" for position in range(width + 1)]
-    records = spark.read.csv(
-        paths,
-        schema=", ".join(f"{slot} string" for slot in slots),
-        sep=separator,
-        header=True,
-        escape='"',
-        pathGlobFilter=name_pattern,
-    ).select(F.col("_metadata.file_path").alias(FILE_PATH), F.array(*slots[:-1]).alias("fields"))
+    if slots is None or width > _USUAL_WIDTH:
+        slots = read_slots(width)
+    fields = F.array(*slots.columns[:width]).alias("fields")
+    records = slots.select(F.col("_metadata.file_path").alias(FILE_PATH), fields)
     return records.join(layouts, FILE_PATH).select(
         *(
             F.get("fields", F.col("positions")[index].cast("int")).alias(name)

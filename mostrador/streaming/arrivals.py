@@ -6,15 +6,17 @@ over: those whose names it hides, and those that land with an older date, as res
 """
 
 import logging
+import uuid
 from threading import Thread
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from mostrador.operators.joins import not_matching
 from mostrador.operators.lookup import possible_matches
 from mostrador.plans.warehouse import Warehouse
+from mostrador.session import session_for_many_files
 from mostrador.sources.folders import SharedPath
 from mostrador.sources.hidden import reveal
 from mostrador.sources.landing import Feed
@@ -33,6 +35,16 @@ _FILE = {"path": "string", "modified_millis": "bigint"}
 _Reader = DataFrameReader | DataStreamReader
 
 
+def _handed_to(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Another session's stream, such that its query is among the ``streams`` of ``spark``."""
+    view = f"arrivals_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 class Arrivals:
     """The files of one ``feed`` under ``landing``. What is known about them is kept in ``warehouse``."""
 
@@ -55,13 +67,14 @@ class Arrivals:
 
     def stream(self) -> DataFrame:
         """New, hidden and overdue files, at most ``files_per_batch`` of each kind. One may come twice."""
+        session = session_for_many_files(self._spark)
 
         def reader() -> DataStreamReader:
             age = f"{_REMEMBERED_MILLIS}ms"
-            return self._spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge=age)
+            return session.readStream.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge=age)
 
         listed = self._files(reader(), self._landing).union(self._files(reader(), self._mirror))
-        return listed.union(self._overdue_files(reader()))
+        return _handed_to(self._spark, listed.union(self._overdue_files(reader())))
 
     def take(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Record and return the paths of a stored batch that no earlier one took, the same if it is repeated."""

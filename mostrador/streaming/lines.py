@@ -14,7 +14,7 @@ from mostrador.operators.lookup import possible_matches
 from mostrador.plans import bronze, gold, silver
 from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import LOADED_AT, UPDATED_AT
-from mostrador.session import in_parallel
+from mostrador.session import in_parallel, session_for_many_files
 from mostrador.sources.delimited import FILE_NAME, FILE_PATH, read_delimited
 from mostrador.sources.hidden import as_written, literal_path
 from mostrador.sources.landing import STORE_LINES
@@ -52,7 +52,7 @@ def start_file_ingest(landing: str, warehouse: Warehouse, interval: str | None =
     def store(batch: DataFrame, batch_id: int) -> None:
         if paths := [literal_path(path) for path in arrivals.take(batch, batch_id)]:
             with Scratch(spark) as scratch:
-                records = read_delimited(spark, paths, STORE_LINES.separator, scratch=scratch)
+                records = read_delimited(session_for_many_files(spark), paths, STORE_LINES.separator, scratch=scratch)
                 origin = F.substring_index(as_written(FILE_PATH), "/", -3)
                 rows = records.withColumns({"other_fields": _other_fields(records), "path": origin})
                 rows = ensure_columns(stamp_audit(bronze.with_source_file(rows), LOADED_AT), _LANDED_LINES)

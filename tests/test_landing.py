@@ -299,3 +299,13 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out"):
         unpack_files(frame(spark, [("../x", "")], "path string, content string"), str(tmp_path / "inner"))
     assert not (tmp_path / "x").exists()
+
+
+@pytest.mark.parametrize("width", [2, 70])
+def test_named_files_of_any_width_read_like_their_folder(spark, tmp_path, width):
+    header, record = ("|".join(f"{prefix}{n}" for n in range(width)) for prefix in "fv")
+    for name, text in {"Río +1%.csv": f'{header}\n{record}|surplus\n"a|b"\n', "empty.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    named = rows_of(read_delimited(spark, [str(path) for path in tmp_path.iterdir()], "|"))
+    assert named == rows_of(read_delimited(spark, str(tmp_path), "|"))
+    assert [len(row) for row in named] == [width + 2] * 2

@@ -159,6 +159,19 @@ def test_a_running_watch_finds_a_file_with_an_old_date(warehouse, tmp_path, monk
     assert rows_of(lines.landed_lines(warehouse).rows(), "nombre_archivo") == [("new.csv",), ("restored.csv",)]
 
 
+def test_landed_files_do_not_get_a_task_each(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+    warehouse, tracker = Warehouse.temporary(session), spark.sparkContext.statusTracker()
+    for number in range(200):
+        land(tmp_path, f"{number}.csv", 0)
+    stream = lines.start_file_ingest(str(tmp_path), warehouse)
+    assert [active.id for active in session.streams.active] == [stream.id]
+    stream.awaitTermination()
+    stages = [stage for job in tracker.getJobIdsForGroup(stream.runId) for stage in tracker.getJobInfo(job).stageIds]
+    assert 200 not in {stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage}
+    assert stages and lines.landed_lines(warehouse).rows().count() == 200
+
+
 def test_a_customer_batch_rewrites_only_its_id_ranges(spark, warehouse, tmp_path):
     def files_after(*codes: str) -> set[str]:
         messages = extract(spark, [raw_purchase(cliente_code=code) for code in codes]).purchases
