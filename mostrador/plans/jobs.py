@@ -56,8 +56,12 @@ def _store_fact_inputs(load: Load, extract: Extract) -> None:
 
 
 def _store_bronze(warehouse: Warehouse, extract: Extract) -> None:
-    for table, rows in zip(warehouse.bronze, (extract.purchases, extract.lines), strict=True):
-        table.overwrite(project_to_schema(rows, table.schema))
+    purchases, lines = warehouse.bronze
+    in_parallel(
+        warehouse.spark,
+        lambda: purchases.overwrite(project_to_schema(extract.purchases, purchases.schema)),
+        lambda: lines.overwrite(project_to_schema(extract.lines, lines.schema)),
+    )
 
 
 def load_archived_delivery(warehouse: Warehouse, archive: DataFrame, delivery: int, feeds: Feeds = Feeds()) -> None:

@@ -148,7 +148,7 @@ class Load:
         table = self.warehouse.products
         number = partial(assign_surrogate_keys, natural_key="producto", id_column="producto_id")
         with Scratch(self._spark) as scratch:
-            catalog = scratch.keep(silver.product_catalog(silver.type_lines(raw_lines, self.strict)))
+            catalog = scratch.keep(silver.product_catalog(silver.first_filings(raw_lines, self.strict)))
             if self.request.is_full:
                 rows = number(self._stamp(catalog))
             else:

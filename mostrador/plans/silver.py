@@ -103,6 +103,18 @@ def silver_customers(typed_purchases: DataFrame, cut_documents: bool = False) ->
     return describe_customers(latest_purchase_per_customer(typed_purchases), cut_documents)
 
 
+def first_filings(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """All that :func:`product_catalog` needs of raw lines: the first for each spelling of name and categories.
+
+    Spark finds a least number by hashing, but a least row only by sorting. Reducing the lines first
+    spares them that sort, and each spelling is tidied once.
+    """
+    typed, derived = _line_rules(raw.sparkSession.sparkContext.applicationId, strict)
+    names = ("producto", *CATEGORIES)
+    first = raw.groupBy(*names).agg(F.min(typed["detalle_id"]).alias("detalle_id"))
+    return first.withColumns({name: derived[name] for name in names})
+
+
 def product_catalog(typed_lines: DataFrame) -> DataFrame:
     """One row per product name, filed under the category of its first line. It has no ids yet."""
     named = drop_null_keys(typed_lines, ["producto"])
