@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.months import date_literal
 from mostrador.functions.retail import WALK_IN_CUSTOMER
-from mostrador.operators.joins import salted_join
+from mostrador.operators.joins import salted_join, split_join
 from mostrador.operators.ordering import running_totals
 from mostrador.sources.scratch import materialize
 from mostrador.star import Star
@@ -25,50 +25,87 @@ def _on_both_shelves(df: DataFrame) -> DataFrame:
     return df.withColumn("shelf", F.explode(F.array(F.lit(_ALL_PRODUCTS), own_shelf)))
 
 
-def _shelf_pages(history: DataFrame) -> DataFrame:
-    """Each shelf's products from most to fewest buyers, in pages, with the shelf's total buyers."""
-    products = history.groupBy("producto", "subcategoria").agg(F.count("*").alias("buyers"))
-    placed = running_totals(
+def _shelf_places(products: DataFrame) -> DataFrame:
+    """Each product's ``place`` on its shelves, from most to fewest buyers, with the shelf's total buyers."""
+    return running_totals(
         _on_both_shelves(products),
         ["shelf"],
         [F.desc("buyers"), "producto"],
         {"place": F.lit(1), "shelf_buyers": F.col("buyers")},
-    )
+    ).select("shelf", "place", "producto", "buyers", "shelf_buyers_total")
+
+
+def _shelf_pages(places: DataFrame) -> DataFrame:
     page = F.floor((F.col("place") - 1) / _PAGE_SIZE).alias("page")
-    return placed.groupBy("shelf", page, "shelf_buyers_total").agg(
+    return places.groupBy("shelf", page, "shelf_buyers_total").agg(
         F.collect_list(F.struct("place", "producto", "buyers")).alias("products")
     )
 
 
+def scored_candidates(history: DataFrame, dimension: DataFrame, count: int) -> DataFrame:
+    """Rows of ``cliente_id``, ``producto`` and ``score`` that hold each customer's ``count`` best new products.
+
+    ``history`` has each customer's products once, and should be stored. Some of those are among the
+    candidates, and a product may come a second time with a lower score.
+
+    At worst, what a customer has on a shelf are its very leaders. The ``count`` best scores of the
+    places after those, over all their subcategories, are thus assured, and what scores less is out.
+    """
+    buyers = history.groupBy("producto").agg(F.count("*").alias("buyers"))
+    products = materialize(split_join(buyers, dimension.select("producto", "subcategoria"), ["producto"]))
+    sizes = products.select("producto", F.col("buyers").alias("count"))
+    filed = salted_join(history, products.drop("buyers"), ["producto"], sizes=sizes)
+    shelves = materialize(_on_both_shelves(filed).groupBy("cliente_id", "shelf").agg(F.count("*").alias("owned")))
+    places = materialize(_shelf_places(products))
+
+    depth = F.col("owned") + count
+    shelf_share = F.col("shelf_buyers_total") / history.count()
+    taste = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("owned") / shelf_share)
+    score = F.col("buyers") * (taste + PRIOR_PURCHASES)
+    assured = (
+        shelves.where(F.col("shelf") != _ALL_PRODUCTS)
+        .select("shelf", "owned")
+        .distinct()
+        .withColumn("place", F.explode(F.sequence(F.col("owned") + 1, depth)))
+        .join(places, ["shelf", "place"])
+        .groupBy("shelf", "owned")
+        .agg(F.collect_list(score).alias("scores"))
+    )
+    least_score = F.get(F.sort_array(F.flatten(F.collect_list("scores")), asc=False), count - 1)
+    wanted_pages = materialize(
+        salted_join(shelves, assured, ["shelf", "owned"], "left")
+        .repartition("cliente_id")
+        .groupBy("cliente_id")
+        .agg(
+            F.coalesce(least_score, F.lit(0)).alias("least_score"),
+            F.collect_list(F.struct("shelf", "owned")).alias("shelves"),
+        )
+        .select("cliente_id", "least_score", F.inline("shelves"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PAGE_SIZE))))
+    )
+    return (
+        salted_join(wanted_pages, _shelf_pages(places), ["shelf", "page"])
+        .select("*", F.inline("products"))
+        .where((F.col("place") <= depth) & (score >= F.col("least_score")))
+        .select("cliente_id", "producto", score.alias("score"))
+    )
+
+
 def recommend_products(star: Star, cutoff: date, count: int = 10) -> DataFrame:
     """The ``count`` best products for each customer, learned from the orders before ``cutoff``.
 
     A product scores its number of buyers, times how much more than everyone else the customer
     buys in its subcategory. Within a subcategory the order is thus the same for all, so the exact
-    best lie among the leaders of the customer's own subcategories and of the whole range: no
-    deeper than ``count`` plus what the customer already has there. Only those are scored.
+    best lie among the leaders of the customer's own subcategories and of the whole range. Only the
+    :func:`scored_candidates` among those are shuffled and ranked.
     """
     history = materialize(
-        star.combinations("cliente_id", "fecha_orden", "producto", "subcategoria")
+        star.combinations("cliente_id", "fecha_orden", "producto")
         .where((F.col("cliente_id") != WALK_IN_CUSTOMER) & (F.col("fecha_orden") < date_literal(cutoff)))
-        .select("cliente_id", "producto", "subcategoria")
+        .select("cliente_id", "producto")
         .distinct()
     )
-    depth = F.col("owned") + count
-    wanted_pages = materialize(
-        _on_both_shelves(history)
-        .groupBy("cliente_id", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PAGE_SIZE))))
-    )
-    shelf_share = F.col("shelf_buyers_total") / history.count()
-    taste = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("owned") / shelf_share)
-    candidates = (
-        salted_join(wanted_pages, _shelf_pages(history), ["shelf", "page"])
-        .select("*", F.inline("products"))
-        .where(F.col("place") <= depth)
-        .select("cliente_id", "producto", (F.col("buyers") * (taste + PRIOR_PURCHASES)).alias("score"))
-    )
+    candidates = scored_candidates(history, star.products, count)
     owned = history.select("cliente_id", "producto", F.lit(None).cast("double").alias("score"))
     best_first = Window.partitionBy("cliente_id").orderBy(F.desc("score"), "producto")
     return (

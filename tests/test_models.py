@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from mostrador.models import categories, customers, jobs, logistic, promotions, shipping
+from mostrador.models import categories, customers, jobs, logistic, promotions, recommendations, shipping
 from mostrador.sources.extracts import DataFolder, Extract
 from mostrador.star import ExtractStar
 from tests.brute_force import area_under_curve
@@ -226,3 +226,26 @@ def test_sham_promotions_on_real_sales_show_no_uplift(spark, folders):
     scores = np.array([row.net_uplift / row.standard_error for row in uplift.collect()])
     assert len(scores) == 60
     assert np.mean(np.abs(scores) < 2) >= 0.85
+
+
+def test_few_candidates_are_ranked_and_the_result_is_that_of_scoring_every_product(spread_spark):
+    draw = random.Random(7)
+    shelf = {f"P{group}-{n}": f"S{group}" if group else None for group in range(20) for n in range(1, 6 + 2 * group)}
+    weights = [1 / int(product.split("-")[1]) for product in shelf]
+    owned = {n: set(draw.choices(list(shelf), weights, k=5000 if n == 2 else 15)) for n in range(2, 400)}
+    pairs = [(customer, product) for customer, products in owned.items() for product in products]
+    buyers, shelf_buyers = Counter(name for _, name in pairs), Counter(shelf[name] for _, name in pairs)
+    expected = []
+    for customer, products in owned.items():
+        own = Counter(map(shelf.get, products))
+        taste = {name: own[name] / (total / len(pairs)) for name, total in shelf_buyers.items()}
+        new = buyers.keys() - products
+        scored = sorted((-buyers[name] * (taste[shelf[name]] + recommendations.PRIOR_PURCHASES), name) for name in new)
+        expected += [(customer, rank, name) for rank, (_, name) in enumerate(scored[:10], 1)]
+
+    purchases = [raw_purchase(factura=f"B-{n}", cliente_code=f"{n}-1", fecha_orden="2024-05-01") for n in owned]
+    lines = [raw_line(factura=f"B-{n}", producto=name, subcategoria=shelf[name]) for n, name in pairs]
+    star = ExtractStar(extract(spread_spark, purchases, lines))
+    assert rows_of(recommendations.recommend_products(star, date(2025, 1, 1))) == expected
+    history = frame(spread_spark, pairs, "cliente_id bigint, producto string")
+    assert recommendations.scored_candidates(history, star.products, 10).count() < 50 * len(owned)
