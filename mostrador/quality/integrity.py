@@ -1,62 +1,73 @@
 """Audits of a loaded warehouse: the keys that Parquet cannot enforce, and what merges set aside."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.columns import union_by_name
 from mostrador.plans.warehouse import Warehouse
 from mostrador.schemas import UPDATED_AT
+from mostrador.sources.tables import MonthlyTable, Table
+
+
+class KeyRule(NamedTuple):
+    """Whether a key should be ``unique`` in ``table``, and the ``parent`` table that it refers to."""
 
+    table: Table | MonthlyTable
+    unique: bool = False
+    parent: Table | MonthlyTable | None = None
 
-def key_health(rows: DataFrame, key: str, unique: bool = False, parent: DataFrame | None = None) -> DataFrame:
-    """Count the ``rows`` whose ``key`` is null, shared with another row, or missing from ``parent``.
 
-    Counts for a rule that doesn't apply are null. Both tables are stacked and counted by key, so
-    a dominant value is reduced to one row per task before the shuffle.
+def key_health(key: str, rules: Sequence[KeyRule]) -> DataFrame:
+    """Per rule, count the rows whose ``key`` is null, shared with another row, or missing from the parent.
+
+    Counts for a rule that doesn't apply are null. All tables are stacked and counted by key, so each
+    is read once, and a dominant value is reduced to one row per task before the shuffle.
     """
-    values = rows.select(key, F.lit(1).alias("is_own"))
-    if parent is not None:
-        values = values.union(parent.select(key, F.lit(0)))
-    counted = values.groupBy(key).agg(F.sum("is_own").alias("rows"), (F.min("is_own") == 0).alias("has_parent"))
+    tables = {table.short_name: table for rule in rules for table in (rule.table, rule.parent) if table}
+    values = union_by_name(*(table.read([key]).withColumn(name, F.lit(1)) for name, table in tables.items()))
+    counted = values.groupBy(key).agg(*(F.count(name).alias(name) for name in tables))
 
-    def rows_where(condition: Column, applies: bool = True) -> Column:
-        count = F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
-        return count if applies else F.lit(None).cast("bigint")
+    def health(rule: KeyRule) -> Column:
+        rows, parent_rows = F.col(rule.table.short_name), F.col((rule.parent or rule.table).short_name)
 
-    return counted.agg(
-        rows_where(F.lit(True)).alias("row_count"),
-        rows_where(F.isnull(key)).alias("null_rows"),
-        rows_where(F.isnotnull(key) & (F.col("rows") > 1), unique).alias("repeated_rows"),
-        rows_where(F.isnotnull(key) & ~F.col("has_parent"), parent is not None).alias("orphan_rows"),
-    )
+        def rows_where(condition: Column, applies: bool = True) -> Column:
+            count = F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
+            return count if applies else F.lit(None).cast("bigint")
+
+        return F.struct(
+            F.lit(rule.table.short_name).alias("table_name"),
+            F.lit(key).alias("key_name"),
+            rows_where(F.lit(True)).alias("row_count"),
+            rows_where(F.isnull(key)).alias("null_rows"),
+            rows_where(F.isnotnull(key) & (rows > 1), rule.unique).alias("repeated_rows"),
+            rows_where(F.isnotnull(key) & (parent_rows == 0), rule.parent is not None).alias("orphan_rows"),
+        )
+
+    return counted.agg(F.array(*map(health, rules)).alias("health")).select(F.inline("health"))
 
 
 def key_integrity(warehouse: Warehouse) -> DataFrame:
     """The :func:`key_health` of every key that the loads and reports rely on."""
-    purchases, customers, products, lines = warehouse.silver
-    # Table, key, whether it should be unique, and the table that it refers to.
-    keys = [
-        (customers, "cliente_id", True, None),
-        (products, "producto_id", True, None),
-        (products, "producto", True, None),
-        (purchases, "factura", True, None),
-        (purchases, "cliente_id", False, customers),
-        (lines, "detalle_id", True, None),
-        (lines, "factura", False, purchases),
-        (lines, "producto_id", False, products),
-        (warehouse.fact, "detalle_id", True, lines),
-        (warehouse.fact, "factura", False, purchases),
-        (warehouse.fact, "cliente_id", False, customers),
-        (warehouse.fact, "producto_id", False, products),
-    ]
-    return union_by_name(
-        *(
-            key_health(table.read(), key, unique, parent.read() if parent else None).select(
-                F.lit(table.short_name).alias("table_name"), F.lit(key).alias("key_name"), "*"
-            )
-            for table, key, unique, parent in keys
-        )
-    )
+    (purchases, customers, products, lines), fact = warehouse.silver, warehouse.fact
+    rules = {
+        "cliente_id": [
+            KeyRule(customers, unique=True),
+            KeyRule(purchases, parent=customers),
+            KeyRule(fact, parent=customers),
+        ],
+        "producto_id": [
+            KeyRule(products, unique=True),
+            KeyRule(lines, parent=products),
+            KeyRule(fact, parent=products),
+        ],
+        "producto": [KeyRule(products, unique=True)],
+        "factura": [KeyRule(purchases, unique=True), KeyRule(lines, parent=purchases), KeyRule(fact, parent=purchases)],
+        "detalle_id": [KeyRule(lines, unique=True), KeyRule(fact, unique=True, parent=lines)],
+    }
+    return union_by_name(*(key_health(key, of_key) for key, of_key in rules.items()))
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:

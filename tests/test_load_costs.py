@@ -5,6 +5,7 @@ import re
 import pytest
 
 from mostrador.plans.load import Load
+from mostrador.quality.integrity import key_integrity
 from mostrador.sources.extracts import Extract
 from mostrador.sources.scratch import Scratch, materialize
 from tests.helpers import extract, physical_plan, raw_line, raw_purchase, rows_of
@@ -33,3 +34,8 @@ def test_products_are_found_without_sorting_the_lines(warehouse, delivery, kept)
     Load(warehouse, "Historico", "2025-06-30").store_products(delivery.lines)
     assert rows_of(warehouse.products.read(), "producto", "categoria") == [("Mesa", "FIRST"), ("Silla", "ONLY")]
     assert not re.search("Sort", physical_plan(kept[0]).rpartition("Exchange")[2])
+
+
+def test_the_key_audit_reads_each_key_column_once(warehouse):
+    audit = key_integrity(warehouse)
+    assert physical_plan(audit).count("FileScan") == audit.count() == 12
