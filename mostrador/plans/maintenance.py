@@ -80,8 +80,8 @@ def resync(warehouse: Warehouse, extract: Extract) -> list[Month]:
             lambda: warehouse.purchases.sync(scratch.keep(purchases)),
             lambda: warehouse.lines.overwrite(stamp_audit(lines, UPDATED_AT, now)),
         )
-        fact = scratch.keep(gold.gold_fact(warehouse.purchases.read(), warehouse.lines.read()))
-        return warehouse.fact.sync(stamp_audit(fact, UPDATED_AT, now))
+    fact = gold.gold_fact(warehouse.purchases.read(), warehouse.lines.read())
+    return warehouse.fact.sync(stamp_audit(fact, UPDATED_AT, now))
 
 
 def refresh_monthly_report(warehouse: Warehouse, months: Sequence[Month] | None = None) -> Table:

@@ -28,6 +28,7 @@ from mostrador.functions.months import in_months
 from mostrador.operators.columns import Schema
 from mostrador.operators.lookup import possible_matches
 from mostrador.operators.merge import upsert_all
+from mostrador.session import in_parallel
 from mostrador.sources.folders import SharedPath
 
 Month = date | None
@@ -278,16 +279,19 @@ class MonthlyTable(PartitionedTable):
 
         Months are compared by their number of rows and the sum of their rows' hashes, so nothing
         but one row per month is shuffled. Timestamps are audit columns and don't count as a
-        difference. ``df`` is read twice, so pass one that is stored.
+        difference. ``df`` is read again for the months that differ, and must give the same rows then.
         """
         rows = self._conform(df)
         compared = [name for name, kind in rows.dtypes if kind != "timestamp"]
-        row_hash = F.xxhash64(*compared, *map(F.isnull, compared)).cast("decimal(20, 0)")
+        row_hash = F.xxhash64(*compared, *map(F.isnull, compared))
+        # The halves of a hash add up in plain integers; whole hashes would need slow, wide decimals.
+        halves = [F.sum(F.shiftright(bits, 32)) for bits in (F.col("_hash"), F.shiftleft("_hash", 32))]
 
         def fingerprints(side: DataFrame) -> set:
-            return set(side.groupBy("periodo").agg(F.count("*"), F.sum(row_hash)).collect())
+            return set(side.withColumn("_hash", row_hash).groupBy("periodo").agg(F.count("*"), *halves).collect())
 
-        months = list({row.periodo for row in fingerprints(self.read()) ^ fingerprints(rows)})
+        stored, wanted = in_parallel(self.spark, lambda: fingerprints(self.read()), lambda: fingerprints(rows))
+        months = list({row.periodo for row in stored ^ wanted})
         if months:
             self._replace(rows.where(in_months("periodo", months)), months)
         return months

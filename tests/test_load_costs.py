@@ -1,10 +1,12 @@
 """Work that loads and audits must not do for every line."""
 
 import re
+from datetime import date
 
 import pytest
 
 from mostrador.plans.load import Load
+from mostrador.plans.maintenance import resync
 from mostrador.quality.integrity import key_integrity
 from mostrador.sources.extracts import Extract
 from mostrador.sources.scratch import Scratch, materialize
@@ -39,3 +41,10 @@ def test_products_are_found_without_sorting_the_lines(warehouse, delivery, kept)
 def test_the_key_audit_reads_each_key_column_once(warehouse):
     audit = key_integrity(warehouse)
     assert physical_plan(audit).count("FileScan") == audit.count() == 12
+
+
+def test_a_resync_writes_no_copy_of_the_fact(warehouse, delivery, kept):
+    Load(warehouse, "Historico", "2025-06-30").store_products(delivery.lines)
+    assert resync(warehouse, delivery) == [date(2025, 6, 1)]
+    assert warehouse.fact.read().count() == 4
+    assert not any({"venta_id", "detalle_id"} <= set(rows.columns) for rows in kept)
