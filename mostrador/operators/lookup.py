@@ -22,18 +22,19 @@ def _neighbourhoods(keys: DataFrame, key: str) -> list[Column]:
     return [F.isnull(key)]
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def possible_matches(stored: DataFrame, batch: DataFrame, key: str, most_ranges: int = _MOST_RANGES) -> DataFrame:
     """The ``stored`` rows whose ``key`` occurs in ``batch``, and a few others. ``batch`` should be stored.
 
     A few dozen ranges that cover the batch's keys go down to the scan, which skips the row groups
     and pages outside them if the files are sorted by key. A Bloom filter takes out most other rows.
+    Each row that is read is compared with the ranges in turn, so files in any order call for fewer.
     """
     keys = batch.select(key).where(F.isnotnull(key))
     options = _neighbourhoods(keys, key)
     count, *groups = keys.agg(F.count("*"), *(F.approx_count_distinct(option, 0.2) for option in options)).first()
     if count == 0:
         return stored.limit(0)
-    finest = next(option for option, size in zip(options, groups, strict=True) if size <= _MOST_RANGES)
+    finest = next(option for option, size in zip(options, groups, strict=True) if size <= most_ranges)
     ranges = keys.groupBy(finest).agg(F.min(key), F.max(key)).collect()
     in_range = stored.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges)))
     return BloomFilter(keys, count).candidates(in_range, key)

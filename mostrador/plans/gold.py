@@ -9,6 +9,9 @@ from mostrador.operators.joins import split_join
 from mostrador.operators.lookup import possible_matches
 from mostrador.schemas import FACT, FACT_FROM_PURCHASE
 
+# Lines are not stored by invoice, so finer ranges cost every line more comparisons and skip little.
+_INVOICE_RANGES = 4
+
 
 def join_purchase_lines(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Pair purchases and lines by invoice. Orphans drop out; a reused invoice multiplies its lines."""
@@ -24,7 +27,7 @@ def gold_fact(purchases: DataFrame, lines: DataFrame, columns: Schema = FACT) ->
 
 def partial_fact(some_purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """:func:`gold_fact` for a stored minority of the purchases. The lines of the others are not shuffled."""
-    return gold_fact(some_purchases, possible_matches(lines, some_purchases, "factura"))
+    return gold_fact(some_purchases, possible_matches(lines, some_purchases, "factura", _INVOICE_RANGES))
 
 
 def with_product_names(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -267,8 +267,7 @@ class MonthlyTable(PartitionedTable):
         """
         source = self._conform(source)
         candidates = possible_matches(self.read([*keys, "periodo"]), source, keys[0])
-        stored = candidates.groupBy(*keys).agg(F.collect_set(F.struct("periodo")).alias("months"))
-        overwritten = stored.join(source, list(keys), "left_semi").select(F.inline("months"))
+        overwritten = candidates.distinct().join(source, list(keys), "left_semi").select("periodo")
         months = distinct_months(source.select("periodo").union(overwritten))
         if months:
             self._replace(merge(self.read_months(months), source, keys), months)

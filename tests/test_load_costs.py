@@ -5,9 +5,12 @@ from datetime import date
 
 import pytest
 
+from mostrador.operators.columns import ensure_columns
+from mostrador.plans.gold import partial_fact
 from mostrador.plans.load import Load
 from mostrador.plans.maintenance import resync
 from mostrador.quality.integrity import key_integrity
+from mostrador.schemas import LINES, PURCHASES
 from mostrador.sources.extracts import Extract
 from mostrador.sources.scratch import Scratch, materialize
 from tests.helpers import extract, physical_plan, raw_line, raw_purchase, rows_of
@@ -48,3 +51,10 @@ def test_a_resync_writes_no_copy_of_the_fact(warehouse, delivery, kept):
     assert resync(warehouse, delivery) == [date(2025, 6, 1)]
     assert warehouse.fact.read().count() == 4
     assert not any({"venta_id", "detalle_id"} <= set(rows.columns) for rows in kept)
+
+
+def test_lines_are_compared_with_few_ranges_of_invoices(spark):
+    invoices = spark.range(20).selectExpr("format_string('B-%09d', id * 1000) AS factura")
+    fact = partial_fact(*(materialize(ensure_columns(invoices, schema)) for schema in (PURCHASES, LINES)))
+    assert 1 <= len(set(re.findall(r">= (B-\d{9})", physical_plan(fact)))) <= 4
+    assert fact.count() == 20
