@@ -30,7 +30,7 @@ from mostrador.plans import bronze, gold, silver
 from mostrador.plans.journal import Journal
 from mostrador.plans.request import WINDOW_MONTHS, LoadRequest
 from mostrador.plans.warehouse import Warehouse, row_counts
-from mostrador.schemas import UPDATED_AT
+from mostrador.schemas import LINE_FIELDS, UPDATED_AT
 from mostrador.session import in_parallel
 from mostrador.sources.extracts import Extract
 from mostrador.sources.landing import Feeds
@@ -166,17 +166,20 @@ class Load:
     def store_lines(self, raw_lines: DataFrame) -> None:
         """Lines take their ids from the stored products, so those must be stored first.
 
-        A merge sorts out its keys on the raw lines, before products are looked up, so the largest
-        table is written only once.
+        A merge sorts out its keys on the raw lines, before their values are typed and products are
+        looked up, so the largest table is typed and written only once.
         """
-        table = self.warehouse.lines
-        typed = silver.named_lines(silver.type_lines(raw_lines, self.strict))
-        with_ids = partial(silver.silver_lines, products=self.warehouse.products.read())
+        table, products = self.warehouse.lines, self.warehouse.products.read()
+        keyed = silver.type_line_ids(drop_null_keys(raw_lines.select(*LINE_FIELDS), ["producto"]), self.strict)
+
+        def with_ids(lines: DataFrame) -> DataFrame:
+            return silver.silver_lines(silver.type_line_values(lines, self.strict), products)
+
         if self.request.is_full:
-            table.overwrite(self._stamp(with_ids(typed)))
+            table.overwrite(self._stamp(with_ids(keyed)))
             return
         with Scratch(self._spark) as scratch:
-            routine, stored, sent = separate_routine(table.read(), typed, _LINE_KEY, scratch)
+            routine, stored, sent = separate_routine(table.read(), keyed, _LINE_KEY, scratch)
             mergeable = self._quarantine_conflicts(with_ids(sent), table, scratch)
             merged = self._upsert_once(stored, mergeable, _LINE_KEY)
             table.overwrite(self._stamp(with_ids(routine)).unionByName(merged))

@@ -72,10 +72,21 @@ def type_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
     return raw.withColumns(typed).withColumns(derived)
 
 
+def type_line_ids(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Type ``detalle_id`` alone, so that lines can be picked by it before the rest is paid for."""
+    typed, _ = _line_rules(raw.sparkSession.sparkContext.applicationId, strict)
+    return raw.withColumn("detalle_id", typed["detalle_id"])
+
+
+def type_line_values(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """What :func:`type_lines` does after :func:`type_line_ids`."""
+    typed, derived = _line_rules(lines.sparkSession.sparkContext.applicationId, strict)
+    return lines.withColumns({name: rule for name, rule in typed.items() if name != "detalle_id"}).withColumns(derived)
+
+
 def type_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Clean, type and price lines, one row out per row in. Columns without a rule pass through."""
-    typed, derived = _line_rules(raw.sparkSession.sparkContext.applicationId, strict)
-    return raw.withColumns(typed).withColumns(derived)
+    return type_line_values(type_line_ids(raw, strict), strict)
 
 
 def silver_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:

@@ -58,3 +58,12 @@ def test_lines_are_compared_with_few_ranges_of_invoices(spark):
     fact = partial_fact(*(materialize(ensure_columns(invoices, schema)) for schema in (PURCHASES, LINES)))
     assert 1 <= len(set(re.findall(r">= (B-\d{9})", physical_plan(fact)))) <= 4
     assert fact.count() == 20
+
+
+def test_a_merge_picks_its_exceptions_before_it_reads_their_prices(warehouse, delivery, kept):
+    load = Load(warehouse, "Incremental", "2025-06-30")
+    load.store_products(delivery.lines)
+    load.store_lines(delivery.lines)
+    assert rows_of(warehouse.lines.read(), "detalle_id", "subtotal") == [(9, 3), (10, 3), (None, 3), (None, 3)]
+    (exceptions,) = [plan for plan in map(physical_plan, kept) if "trim(precio_unitario" in plan]
+    assert "LeftOuter" in exceptions and "trim(precio_unitario" not in exceptions.partition("LeftOuter")[2]
